@@ -122,14 +122,15 @@ def market_faults(drill: Drill, nodes: DataFrame, policy: Policy = DEFAULT_POLIC
     noise = {"processing_lag_hours": noisy_lag, "decimal_comma": False}
     throttled = F.col("node_id").isin(_busiest(drill, 5)) & event_date().isin(*THROTTLED_DAYS)
 
-    tiers = nodes.select("node_id", holds(F.col("tier") == "metropolitan").alias("metro_count"))
+    tiers = nodes.select("node_id", holds(F.col("tier") == "metropolitan").alias("metropolitan"))
+    metro_count = is_type(SNAPSHOT) & F.col("metropolitan")
     return (
         replace(drill, rows=with_traits(drill.rows, tiers, only=is_type(SNAPSHOT)))
         .alter(18, sale & F.col("sftp_xml"), Share(0.15), units_sold=taxed.cast("bigint"))
         .alter(19, before_renaming, Every(), product_id=decode("product_id", former_ids))
         .alter(20, sale & F.col("high_failure"), Count(2), **stuck_key)
         .alter(21, sale & F.col("sftp_csv"), Share(0.08), **noise)
-        .alter(22, F.col("metro_count"), Count(10), stock_on_hand=drill.roll(22, -200, -5))
+        .alter(22, metro_count, Count(10), stock_on_hand=drill.roll(22, -200, -5))
         .drop(23, sale & throttled, Share(0.5))
     )
 

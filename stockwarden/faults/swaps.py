@@ -54,20 +54,15 @@ def swap_timestamps(drill: Drill, mode: int, pairs: int, reach: timedelta, polic
 
 
 def _proposals(rows: DataFrame, reach: timedelta, policy: Policy) -> DataFrame:
-    """Every ``delivery`` with a sale within reach, and the ``sale`` next after it or else before."""
+    """Every ``delivery`` with a sale in reach, and the ``sale`` next after it or else before."""
     time = F.col("event.time")
     event = F.struct(F.col("event_timestamp").alias("time"), row_key().alias("key"), "event_id")
     candidates = rows.where(is_type(DELIVERY, SALE) & F.isnotnull("product_id")).select(
         "node_id", canonical_product(policy).alias("product"), "event_type", event.alias("event")
     )
     sale = F.when(is_type(SALE), F.col("event"))
-    neighbours = scan(
-        candidates,
-        ["node_id", "product"],
-        ["event"],
-        before=running_max(sale),
-        after=running_min(sale, backwards=True),
-    )
+    sides = {"before": running_max(sale), "after": running_min(sale, backwards=True)}
+    neighbours = scan(candidates, ["node_id", "product"], ["event"], sides)
 
     def within_reach(side: str) -> Column:
         return F.when(F.col(f"{side}.time").between(time - reach, time + reach), F.col(side))

@@ -37,12 +37,12 @@ def clock_time(time: str | Column) -> Column:
 
 def in_first_second(time: str | Column) -> Column:
     """Whether the clock shows 00:00:00, fractions of a second aside."""
-    return clock_time(time) < timedelta(seconds=1)
+    return (F.hour(time) == 0) & (F.minute(time) == 0) & (F.second(time) == 0)
 
 
 def in_last_second(time: str | Column) -> Column:
     """Whether the clock shows 23:59:59, fractions of a second aside."""
-    return clock_time(time) >= LAST_SECOND
+    return (F.hour(time) == 23) & (F.minute(time) == 59) & (F.second(time) == 59)
 
 
 def in_seconds(interval: Column) -> Column:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from stockwarden.functions.clock import event_date
 from stockwarden.functions.logic import decode, or_zero
-from stockwarden.functions.parsing import parse_date
 from stockwarden.policy import Policy
 from stockwarden.vocabulary import DELIVERY, LATERAL, RETURN, SALE, SESSION_TAG_OF_EVENT, SNAPSHOT
 
@@ -43,16 +42,19 @@ def row_hash() -> Column:
     return F.substring(F.md5(text), 1, 16)
 
 
+def as_digits(day: Column) -> Column:
+    """A date as the eight digits that session ids hold."""
+    return F.replace(day.cast("string"), F.lit("-"))
+
+
 def session_key() -> Column:
     """The session id that the event's node, time and type imply; null if one is unknown."""
     hour_minute = F.hour("event_timestamp") * 100 + F.minute("event_timestamp")
     count_tag = F.concat(F.lit("SNAP_"), F.lpad(hour_minute.cast("string"), 4, "0"))
     tag = F.when(is_type(SNAPSHOT), count_tag).otherwise(decode("event_type", SESSION_TAG_OF_EVENT))
-    day = F.replace(event_date().cast("string"), F.lit("-"))
-    return F.concat(F.lit("SES_"), "node_id", F.lit("_"), day, F.lit("_"), tag)
+    return F.concat(F.lit("SES_"), "node_id", F.lit("_"), as_digits(event_date()), F.lit("_"), tag)
 
 
-def session_date() -> Column:
-    """The business date recorded in the session id, which clock faults leave alone."""
-    digits = F.regexp_extract("session_id", _SESSION_DAY, 1)
-    return parse_date(F.regexp_replace(digits, "(....)(..)(..)", "$1-$2-$3"))
+def session_day() -> Column:
+    """The digits of the business date in the session id, which clock faults leave alone."""
+    return F.regexp_extract("session_id", _SESSION_DAY, 1)

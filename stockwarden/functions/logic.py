@@ -49,6 +49,18 @@ def decode(label: str | Column, table: Mapping[str, object], default: object = N
     return F.coalesce(F.try_element_at(entries, label), F.lit(default))
 
 
-def labels_where(conditions: Mapping[object, Column]) -> Column:
-    """An array of the labels whose condition is true, in the mapping's order."""
-    return F.array_compact(F.array(*(F.when(test, label) for label, test in conditions.items())))
+def sort_prefix(*keys: str | Column) -> Column:
+    """A column to put before the keys of a window or of a sorting aggregate, to speed it up.
+
+    Spark sorts by the first eight bytes of the first key before it compares whole rows. Most ids
+    share those bytes, whereas a hash settles nearly every comparison between groups at that step.
+    """
+    return F.xxhash64(*keys).alias("_sort_prefix")
+
+
+def labels_where(conditions: Mapping[str, Column] | Mapping[int, Column]) -> Column:
+    """An array of the labels whose condition is true, in order. No label may be empty or 0."""
+    # Removing a blank compiles with the rest of the stage, which removing nulls does not.
+    blank = type(next(iter(conditions)))()
+    slots = (F.when(test, label).otherwise(blank) for label, test in conditions.items())
+    return F.array_remove(F.array(*slots), blank)

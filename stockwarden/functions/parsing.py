@@ -12,9 +12,11 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+_DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+_NUMBER = rf"\A *+{_DECIMAL} *+\z"
+_QUANTITY = rf"\A *+{_DECIMAL}(?: *+|\s*+(?i:units)\s*+)\z"
 _SHORT_INTEGER = r"\A-?+[0-9]{1,9}+\z"
-_UNITS_SUFFIX = r"(?i)(?<!\s)\s*+units\s*+\z"
+_SUFFIX_CHARACTERS = "unitsUNITS \t\n\v\f\r"
 _DAY = r"(?!0000)[0-9]{4}-[0-9][0-9]-[0-9][0-9]"
 _CLOCK = r"[0-9][0-9]:[0-9][0-9]:[0-9][0-9](?:\.[0-9]{1,6}+)?+"
 _DATE = rf"\A *+{_DAY} *+\z"
@@ -47,25 +49,29 @@ def parse_decimal_comma(text: Column) -> Column:
 
 def parse_decimal(text: Column, precision: int, scale: int) -> Column:
     """A decimal, rounded half away from zero; null if it does not fit the type."""
+    return F.when(is_number(text), _to_decimal(text, precision, scale))
+
+
+def _to_decimal(number: Column, precision: int, scale: int) -> Column:
     # Rounding 1e-999999999 digit by digit would stall the task, so tiny values become 0 first.
-    tame = F.when(F.abs(text.try_cast("double")) < _NEGLIGIBLE, "0").otherwise(text)
-    return F.when(is_number(text), tame).try_cast(f"decimal({precision},{scale})")
+    tame = F.when(F.abs(number.try_cast("double")) < _NEGLIGIBLE, "0").otherwise(number)
+    return tame.try_cast(f"decimal({precision},{scale})")
 
 
 def parse_whole(text: Column, whole_type: str = "int") -> Column:
     """An ``int`` or ``bigint``, rounded half away from zero; null beyond the type's range."""
-    return _whole(text, text, whole_type)
+    return _whole(text, _NUMBER, text, whole_type)
 
 
 def parse_quantity(text: Column) -> Column:
     """A ``bigint`` that may be followed by the word "units", as typed by hand."""
-    return _whole(text, F.regexp_replace(text, _UNITS_SUFFIX, ""), "bigint")
+    return _whole(text, _QUANTITY, F.rtrim(text, F.lit(_SUFFIX_CHARACTERS)), "bigint")
 
 
-def _whole(text: Column, cleaned: Column, whole_type: str) -> Column:
+def _whole(text: Column, pattern: str, number: Column, whole_type: str) -> Column:
     """Cast plain integers directly; only the rare other spellings go through a decimal."""
-    return F.when(text.rlike(_SHORT_INTEGER), text.try_cast(whole_type)).otherwise(
-        parse_decimal(cleaned, 20, 0).try_cast(whole_type)
+    return F.when(text.rlike(_SHORT_INTEGER), text.try_cast(whole_type)).when(
+        text.rlike(pattern), _to_decimal(number, 20, 0).try_cast(whole_type)
     )
 
 
@@ -97,4 +103,5 @@ def exceeds_decimals(text: Column, places: int) -> Column:
     fraction = F.regexp_extract(text, r"\.([0-9]*+)", 1)
     exponent = F.regexp_substr(text, F.lit(r"(?<=[eE])[+-]?+[0-9]++")).try_cast("double")
     needed = F.length(fraction) - (F.length(digits) - F.length(significant))
-    return (significant != "") & (needed - F.coalesce(exponent, F.lit(0)) > places)
+    long_enough = text.rlike(rf"\.[0-9]{{{places + 1}}}|[eE]")
+    return long_enough & (significant != "") & (needed - F.coalesce(exponent, F.lit(0)) > places)

@@ -108,8 +108,8 @@ def layer_summary(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataF
 def flag_samples(bronze: DataFrame, per_flag: int = 5) -> DataFrame:
     """The first few offending rows of each flag, beside the flag's total, for triage."""
     shown = ("event_id", "node_id", "product_id", "event_timestamp")
-    raised = F.explode(labels_where({flag: F.col(flag) for flag in FLAG_COLUMNS}))
-    offenders = checkpoint(bronze.where("any_flag").select(raised.alias("flag"), *shown))
+    raised = F.when(F.col("any_flag"), labels_where({flag: F.col(flag) for flag in FLAG_COLUMNS}))
+    offenders = checkpoint(bronze.select(F.explode(raised).alias("flag"), *shown))
     totals = offenders.groupBy("flag").agg(F.count("*").alias("flagged_rows"))
     # Spark applies the rank limit before the shuffle too, so each task sends only its best rows.
     rank = F.row_number().over(Window.partitionBy("flag").orderBy(*map(F.asc_nulls_last, shown)))

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwarden.functions import clock
-from stockwarden.functions.events import is_type, session_date, session_key
+from stockwarden.functions.events import as_digits, is_type, session_day, session_key
 from stockwarden.functions.logic import holds, or_zero, present
+from stockwarden.operators.ingest import having, timed
 from stockwarden.operators.ordered import position, scan
 from stockwarden.operators.skew import hot_keys
 from stockwarden.operators.traits import with_traits
@@ -45,7 +46,7 @@ def device_clock_profile(events: DataFrame, devices: DataFrame) -> DataFrame:
     """
     at_night = clock.clock_time("event_timestamp") < clock.UTC_OFFSET
     counts = checkpoint(
-        events.where(present("device_id", "event_timestamp"))
+        having(events, "device_id", "event_timestamp")
         .groupBy("device_id")
         .agg(
             F.count("*").alias("events"),
@@ -70,8 +71,8 @@ def device_clock_profile(events: DataFrame, devices: DataFrame) -> DataFrame:
 def sessions_spanning_dates(events: DataFrame) -> DataFrame:
     """Sessions seen on more than one date: a shifted clock, or a return that crossed midnight."""
     return (
-        events.select("session_id", clock.event_date().alias("day"))
-        .where(present("session_id", "day"))
+        having(events, "session_id", "event_timestamp")
+        .withColumn("day", clock.event_date())
         .groupBy("session_id")
         .agg(
             F.count_distinct("day").alias("dates"),
@@ -92,7 +93,7 @@ def compare_session_keys(events: DataFrame) -> DataFrame:
 def timestamp_bursts(events: DataFrame, more_than: int = 10) -> DataFrame:
     """Instants at which one scanner stamped implausibly many events: a buffered upload."""
     return (
-        events.where(present("device_id", "event_timestamp"))
+        having(events, "device_id", "event_timestamp")
         .groupBy("device_id", "event_timestamp")
         .agg(F.count("*").alias("events"), F.count_distinct("node_id").alias("nodes"))
         .where(F.col("events") > more_than)
@@ -121,7 +122,7 @@ def is_future_dated() -> Column:
 
 def arrival_delay(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The events whose ``status`` is ``late`` or ``future``, with their ``delay_hours``."""
-    return events.where(arrived_late(policy) | is_future_dated()).withColumns(
+    return timed(events).where(arrived_late(policy) | is_future_dated()).withColumns(
         {
             "delay_hours": clock.in_seconds(delay()) / 3600,
             "status": F.when(is_future_dated(), "future").otherwise("late"),
@@ -138,7 +139,7 @@ def as_known_at(events: DataFrame, cutoff: Column | None = None) -> DataFrame:
         cutoff = clock.midnight("event_timestamp") + timedelta(days=1)
     known = F.col("arrived_at") <= cutoff
     return (
-        events.where(is_type(SALE) & present("node_id", "event_timestamp"))
+        having(events.where(is_type(SALE)), "node_id", "event_timestamp")
         .groupBy("node_id", clock.event_date().alias("event_date"))
         .agg(
             F.count_if(known).alias("known_sales"),
@@ -153,11 +154,12 @@ def as_known_at(events: DataFrame, cutoff: Column | None = None) -> DataFrame:
 def resequence_events(events: DataFrame) -> DataFrame:
     """Number each shelf's events by time and by arrival, and show where the two disagree."""
     shown = ("event_id", "event_timestamp", "arrived_at")
-    timed = events.where(present(*SHELF, "event_timestamp")).select(*SHELF, *shown)
-    hot = hot_keys(timed, SHELF)
+    shelved = events.where(present(*SHELF)).select(*SHELF, *shown)
+    hot = hot_keys(shelved, SHELF)
     by_time = ["event_timestamp", "event_id", "arrived_at"]
-    numbered = scan(timed, SHELF, by_time, hot, event_seq=position())
-    numbered = scan(numbered, SHELF, ["arrived_at", "event_seq"], hot, arrival_seq=position())
+    numbered = scan(timed(shelved), SHELF, by_time, {"event_seq": position()}, hot=hot)
+    by_arrival = ["arrived_at", "event_seq"]
+    numbered = scan(numbered, SHELF, by_arrival, {"arrival_seq": position()}, hot=hot)
     moved = (F.col("event_seq") != F.col("arrival_seq")).alias("out_of_sequence")
     return numbered.select(*SHELF, "event_seq", "arrival_seq", *shown, moved)
 
@@ -172,7 +174,7 @@ def repair_device_clocks(events: DataFrame, devices: DataFrame) -> DataFrame:
     Use this instead of ``silver.correct_utc_drift``, never after it.
     """
     time, on_utc = F.col("event_timestamp"), F.col("dead_rtc") & F.isnotnull("event_timestamp")
-    a_day_late = F.date_diff(clock.event_date(), session_date()) == 1
+    a_day_late = session_day() == as_digits(F.date_sub(clock.event_date(), 1))
     converted_twice = F.col("old_firmware") & in_dead_hours() & ~holds(is_type(RETURN)) & a_day_late
     correction = F.when(on_utc, UTC_CORRECTION).when(converted_twice, DOUBLE_CONVERSION_CORRECTION)
     repaired = (

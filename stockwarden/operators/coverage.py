@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from stockwarden.functions.clock import dates_through, event_date
 from stockwarden.functions.events import is_type
+from stockwarden.functions.logic import sort_prefix
+from stockwarden.operators.ingest import timed
 from stockwarden.operators.network import active_node_days, stores
 from stockwarden.policy import DEFAULT_POLICY, Policy
 from stockwarden.sources.scratch import checkpoint
@@ -17,8 +19,7 @@ from stockwarden.vocabulary import COUNT_TIMES, SNAPSHOT, STORE
 
 def observed_dates(events: DataFrame, *by: str) -> DataFrame:
     """The distinct dates on which events happened, overall or per value of the ``by`` columns."""
-    dated = events.select(*by, event_date().alias("event_date"))
-    return dated.where(F.isnotnull("event_date")).distinct()
+    return timed(events).select(*by, event_date().alias("event_date")).distinct()
 
 
 def silent_dates(events: DataFrame, nodes: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -70,7 +71,7 @@ def snapshot_completeness(
 ) -> DataFrame:
     """Every open store-day with its stock counts, telling blackouts from skipped counts."""
     store_day = ["node_id", "business_date"]
-    received = events.groupBy("node_id", event_date().alias("business_date")).agg(
+    received = timed(events).groupBy("node_id", event_date().alias("business_date")).agg(
         F.count("*").alias("events"), F.count_if(is_type(SNAPSHOT)).alias("snapshots")
     )
     due = len(COUNT_TIMES[STORE])
@@ -92,25 +93,27 @@ def fill_blackouts(
     Events are reduced to store-days first, and everything before the window to one day, so a store
     brings at most two rows per day of the window to the carry-forward.
     """
+    store_day = ("node_id", "business_date")
     is_count = is_type(SNAPSHOT) & F.isnotnull("stock_on_hand")
     count = F.when(is_count, F.struct("event_timestamp", "stock_on_hand"))
     day = F.greatest(event_date(), F.lit(policy.window_start - timedelta(days=1)))
     heard = (
-        events.where(event_date() <= policy.window_end)
-        .groupBy("node_id", day.alias("business_date"))
+        timed(events)
+        .withColumn("business_date", day)
+        .where(F.col("business_date") <= policy.window_end)
+        .groupBy(sort_prefix(*store_day), *store_day)
         .agg(F.max(count).alias("last_count"))
         .withColumn("heard_on", F.col("business_date"))
     )
     through_day = Window.partitionBy("node_id").orderBy("business_date")
     return (
         active_node_days(stores(nodes), policy)
-        .select("node_id", "business_date")
+        .select(*store_day)
         .unionByName(heard, allowMissingColumns=True)
         .withColumns({name: F.max(name).over(through_day) for name in ("heard_on", "last_count")})
         .where(~F.col("heard_on").eqNullSafe(F.col("business_date")))
         .select(
-            "node_id",
-            "business_date",
+            *store_day,
             "last_count.stock_on_hand",
             F.col("last_count.event_timestamp").alias("carried_from"),
             F.lit("inferred").alias("source"),

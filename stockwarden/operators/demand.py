@@ -12,6 +12,7 @@ from stockwarden import vocabulary
 from stockwarden.functions.clock import dates_through, event_date
 from stockwarden.functions.events import canonical_product, is_type
 from stockwarden.functions.logic import decode, exact, holds, or_zero, present
+from stockwarden.operators.ingest import timed
 from stockwarden.operators.network import active_node_days, stores
 from stockwarden.operators.skew import lookup
 from stockwarden.policy import DEFAULT_POLICY, Policy
@@ -126,7 +127,7 @@ def return_rates(
 def daily_sale_counts(events: DataFrame, *by: str) -> DataFrame:
     """The number of ``sales`` per ``event_date``, overall or per value of the ``by`` columns."""
     return (
-        events.where(is_type(SALE) & F.isnotnull("event_timestamp"))
+        timed(events.where(is_type(SALE)))
         .groupBy(*by, event_date().alias("event_date"))
         .agg(F.count("*").alias("sales"))
     )

@@ -25,7 +25,7 @@ def gap_to_previous(
 ) -> DataFrame:
     """Add ``gap``, the interval since the group's previous event; null if either has no time."""
     order = ["event_timestamp", *tiebreak]
-    ordered = scan(events, keys, order, _previous_time=previous("event_timestamp"), **further)
+    ordered = scan(events, keys, order, {"_previous_time": previous("event_timestamp"), **further})
     gap = F.col("event_timestamp") - F.col("_previous_time")
     return ordered.withColumn("gap", gap).drop("_previous_time")
 
@@ -41,7 +41,7 @@ def _same_instant() -> Column:
 def subsecond_echoes(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Sales that follow another of their shelf closely, but not at the same instant."""
     shown = ("event_id", *SHELF, "event_timestamp")
-    sales = events.where(is_type(SALE) & present(*SHELF, "event_timestamp")).select(*shown)
+    sales = events.where(is_type(SALE) & present(*SHELF)).select(*shown)
     return (
         gap_to_previous(sales, SHELF, ["event_id"])
         .where(_too_close(policy) & ~_same_instant())

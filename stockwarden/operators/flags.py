@@ -244,15 +244,13 @@ def with_neighbours(
     same time and quantity. ``tiebreak`` decides which of several copies is the first. Any
     ``further`` measures are taken in the same shuffle.
     """
-    compared = scan(
-        events,
-        ECHO_GROUP,
-        list(dict.fromkeys(("event_timestamp", "event_id", "units_sold", *tiebreak))),
-        hot,
-        _previous_time=previous("event_timestamp"),
+    order = list(dict.fromkeys(("event_timestamp", "event_id", "units_sold", *tiebreak)))
+    measures = {
+        "_previous_time": previous("event_timestamp"),
         **further,
-        group_size=total(F.lit(1), by=["event_timestamp", "units_sold"]),
-    )
+        "group_size": total(F.lit(1), by=["event_timestamp", "units_sold"]),
+    }
+    compared = scan(events, ECHO_GROUP, order, measures, hot=hot)
     gap = clock.in_seconds(F.col("event_timestamp") - F.col("_previous_time"))
     return compared.withColumn("gap_seconds", gap).drop("_previous_time")
 

@@ -8,12 +8,14 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockwarden.functions.logic import present
 from stockwarden.functions.parsing import (
     parse_decimal_comma,
     parse_quantity,
     parse_time,
     parse_whole,
 )
+from stockwarden.sources.schemas import EVENTS
 
 # A typed event, with the two fields that are most often poisoned also kept as received.
 CAST_COLUMNS = (
@@ -72,6 +74,24 @@ def cast_events(raw: DataFrame) -> DataFrame:
     )
 
 
+def having(events: DataFrame, *names: str) -> DataFrame:
+    """The typed events in which none of the named columns is null.
+
+    Spark moves a plain filter below the parser by copying the parser into it, so each condition on
+    a time would parse it again. Exploding the value from a one-element array ends that for the
+    named columns, while filters on all others still reach the files.
+    """
+    for name in names:
+        if EVENTS[name] != "string":
+            events = events.withColumn(name, F.explode(F.array(name)))
+    return events.where(present(*names))
+
+
+def timed(events: DataFrame) -> DataFrame:
+    """The typed events that have a time."""
+    return having(events, "event_timestamp")
+
+
 def lacks_identity() -> Column:
     """Whether an event has no id, no node and no time to be known by."""
     return F.isnull("event_id") & F.isnull("node_id") & F.isnull("event_timestamp")

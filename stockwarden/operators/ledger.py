@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from stockwarden.functions.clock import clock_time, event_date, midnight
 from stockwarden.functions.events import canonical_product, is_type
-from stockwarden.functions.logic import holds, or_zero, present
+from stockwarden.functions.logic import holds, or_zero, present, sort_prefix
 from stockwarden.operators.flags import flag_lateral_orphan
+from stockwarden.operators.ingest import having
 from stockwarden.operators.network import active_node_days
 from stockwarden.operators.ordered import running_sum, scan
-from stockwarden.operators.skew import lookup
+from stockwarden.operators.skew import hot_keys, lookup
 from stockwarden.policy import DEFAULT_POLICY, Policy
 from stockwarden.sources.scratch import checkpoint
 from stockwarden.vocabulary import COUNT_TIMES, DELIVERY, LATERAL, RETURN, SALE, SHELF, STORE
@@ -40,12 +41,19 @@ def stock_legs(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     )
     product = canonical_product(policy).alias("product_id")
     return (
-        events.where(present("product_id", "event_timestamp"))
+        having(events, "product_id", "event_timestamp")
         .select(product, "event_id", "event_timestamp", F.inline(legs))
         .where(present("node_id", "stock_change"))
     )
 
 
+def _shelves_moved(events: DataFrame, policy: Policy) -> DataFrame:
+    """The shelves of the legs, found without parsing a single time or quantity."""
+    both_ends = F.when(is_type(DELIVERY, LATERAL), F.array("source_node", "destination_node"))
+    nodes = F.explode(both_ends.when(is_type(SALE, RETURN), F.array("node_id")))
+    return events.select(nodes, canonical_product(policy)).toDF(*SHELF)
+
+
 def _with_opening(legs: DataFrame, opening: DataFrame) -> DataFrame:
     """Add the opening stock as legs without a time, which saves joining it to every leg."""
     first_legs = opening.select(*SHELF, F.col("stock").alias("stock_change"))
@@ -61,8 +69,8 @@ def stock_ledger(
         _with_opening(stock_legs(events, policy), opening),
         SHELF,
         [is_movement, "event_timestamp", "event_id", "stock_change"],
-        leg_seq=running_sum(is_movement.cast("int")),
-        balance=running_sum("stock_change"),
+        {"leg_seq": running_sum(is_movement.cast("int")), "balance": running_sum("stock_change")},
+        hot=hot_keys(_shelves_moved(events, policy), SHELF),
     )
     return booked.where(is_movement).select(
         *SHELF, "leg_seq", "event_id", "event_timestamp", "stock_change", "balance"
@@ -90,7 +98,7 @@ def scheduled_snapshots(
     )
     # Opening stock has no time, so it falls on the window's start together with all earlier legs.
     booked_at = F.greatest(midnight("event_timestamp") + next_slot, midnight(policy.window_start))
-    legs = stock_legs(events.where(event_date() <= policy.window_end), policy)
+    legs = stock_legs(events, policy).where(event_date() <= policy.window_end)
     changes = (
         _with_opening(legs, opening)
         .withColumn("clock", clock_time("event_timestamp"))
@@ -120,8 +128,9 @@ def latest_reports(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
     """Each shelf's most recent reported stock. Applying it to its own output changes nothing."""
     report = F.struct("event_timestamp", "event_id", "stock_on_hand")
     return (
-        events.where(present(*SHELF, "event_timestamp", "stock_on_hand"))
-        .groupBy("node_id", canonical_product(policy).alias("product_id"))
+        having(events, *SHELF, "event_timestamp", "stock_on_hand")
+        .withColumn("product_id", canonical_product(policy))
+        .groupBy(sort_prefix(*SHELF), *SHELF)
         .agg(F.max(report).alias("latest"))
         .select(*SHELF, "latest.event_id", "latest.event_timestamp", "latest.stock_on_hand")
     )

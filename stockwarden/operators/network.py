@@ -125,7 +125,7 @@ def devices_per_node(scanners: DataFrame) -> DataFrame:
     """Each node's device ids as a numbered list, in which a zone's scanners follow each other."""
     order = ["scanner_zone", "device_id"]
     listed = scanners.select(F.col("assigned_node_id").alias("node_id"), *order)
-    return scan(listed, ["node_id"], order, slot=position())
+    return scan(listed, ["node_id"], order, {"slot": position()})
 
 
 def attribute_device(events: DataFrame, scanners: DataFrame) -> DataFrame:

@@ -2,113 +2,125 @@
 
 A plain window sends a whole group to one task. ``scan`` does that for ordinary groups only. The
 rows of hot groups are cut, in order, into slices of a task's size. Each slice is windowed by itself
-and then corrected with a one-row summary of the slices before it, as in a parallel prefix sum.
+and then corrected with a carry from the other slices' summaries, as in a parallel prefix sum.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stockwarden.functions.logic import column, or_zero
-from stockwarden.operators.skew import hot_keys, is_hot
+from stockwarden.functions.logic import column, or_zero, sort_prefix
+from stockwarden.operators.skew import hot_keys, is_hot, shuffle_partitions
 from stockwarden.sources.scratch import stash
 
 Order = Sequence[str | Column]
 
-_SLICE = "_slice"
-_PLACE = "_place"
-
-
-def group_window(keys: Sequence[str], order: Order, backwards: bool = False) -> WindowSpec:
-    """A window in the order that ``scan`` promises, or in exactly the opposite one."""
-    direction = F.desc_nulls_first if backwards else F.asc_nulls_last
-    return Window.partitionBy(*keys).orderBy(*map(direction, order))
-
-
-def whole_group(keys: Sequence[str], order: Order) -> WindowSpec:
-    """A frame of all the group's rows. With an order, it shares a pass with ordered frames."""
-    frame = Window.unboundedPreceding, Window.unboundedFollowing
-    return group_window(keys, order).rowsBetween(*frame)
+# Columns of sliced rows: the slice's number, the row's rising place, and the slice's correction.
+SLICE = "_slice"
+PLACE = "_place"
+CARRY = "_carry"
 
 
 class Measure(ABC):
     """A value that each row gets from the other rows of its group."""
 
+    # Further columns that narrow the group for this measure alone.
+    by: Sequence[str] = ()
+
     @abstractmethod
     def over(self, keys: Sequence[str], order: Order) -> Column:
         """The measure as a window expression, for groups that fit one task."""
 
     @abstractmethod
-    def across_slices(self, slices: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-        """The rows of hot groups, with the measure added as column ``name``."""
+    def carries(self, slices: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """One row per slice and group, with what it has to know about the group's other slices."""
+
+    @abstractmethod
+    def carried(self, keys: Sequence[str]) -> Column:
+        """The measure for a sliced row, from its own slice and its carry."""
 
 
 def scan(
     rows: DataFrame,
     keys: Sequence[str],
     order: Order,
+    *steps: Mapping[str, Measure],
     hot: Sequence[int] | None = None,
-    **measures: Measure,
 ) -> DataFrame:
     """Add measures taken within groups of equal ``keys``, ordered ascending with nulls last.
 
-    Null keys equal each other. A measure may use the ones named before it, and all of them share
-    one shuffle. Pass ``hot`` when the hot keys can be found more cheaply than from ``rows``.
+    Null keys equal each other. Each step names some measures, which may use those of earlier steps.
+    All of them share one shuffle. Pass ``hot`` if the hot keys can be found more cheaply than from
+    ``rows`` themselves.
     """
     hot = hot_keys(rows, keys) if hot is None else hot
     if not hot:
-        return _scan_whole_groups(rows, keys, order, measures)
-
+        return _scan_whole_groups(rows, keys, order, steps)
+    ordinary = _scan_whole_groups(rows.where(~is_hot(keys, hot)), keys, order, steps)
     slices = _cut_into_slices(rows.where(is_hot(keys, hot)), keys, order)
-    for name, measure in measures.items():
-        slices = measure.across_slices(slices, keys, name)
-    ordinary = _scan_whole_groups(rows.where(~is_hot(keys, hot)), keys, order, measures)
-    return ordinary.unionByName(slices.drop(_SLICE, _PLACE))
+    return ordinary.unionByName(_scan_slices(slices, keys, steps))
 
 
 def _scan_whole_groups(
-    rows: DataFrame, keys: Sequence[str], order: Order, measures: dict[str, Measure]
+    rows: DataFrame, keys: Sequence[str], order: Order, steps: Sequence[Mapping[str, Measure]]
 ) -> DataFrame:
-    # Sorting starts from the first eight bytes of the first column, which most ids share. A hash
-    # in front settles nearly all comparisons between groups at that step.
-    rows = rows.repartition(*keys).withColumn("_hash", F.xxhash64(*keys))
-    for name, measure in measures.items():
-        rows = rows.withColumn(name, measure.over(["_hash", *keys], order))
-    return rows.drop("_hash")
+    rows = rows.repartition(*keys).select("*", sort_prefix(*keys).alias("_prefix"))
+    for step in steps:
+        rows = rows.withColumns({n: m.over(["_prefix", *keys], order) for n, m in step.items()})
+    return rows.drop("_prefix")
 
 
 def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Number the rows in order and store them, so that every later pass sees the same cuts.
 
     Ties are broken by the partition of origin, which lets a cut fall inside a run of identical
-    rows and does not change when a task reruns.
+    rows and does not change when a task reruns. The number of slices is fixed: such rows compress
+    to almost nothing, and Spark would merge their slices again if it went by size.
     """
     ranking = [F.asc_nulls_last(part) for part in (*keys, *order, "_origin")]
     ranked = (
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*ranking)
+        .repartitionByRange(shuffle_partitions(rows), *ranking)
         .sortWithinPartitions(*ranking)
-        .withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
+        .withColumns({SLICE: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()})
     )
     return stash(ranked.drop("_origin"), "slices")
 
 
-def _with_carry(
-    slices: DataFrame, carries: DataFrame, keys: Sequence[str], by: Sequence[str]
+def _scan_slices(
+    slices: DataFrame, keys: Sequence[str], steps: Sequence[Mapping[str, Measure]]
 ) -> DataFrame:
-    """Join each row to the ``_carry`` of its group and slice, where there is one."""
-    piece = F.struct(_SLICE, *keys, *by).alias("_piece")
-    carries = carries.where(F.col("_carry").isNotNull()).select(piece, "_carry")
-    if not by:
-        # Only the first and last group of a slice can reach into another: two rows per slice.
-        carries = F.broadcast(carries)
-    return slices.select("*", piece).join(carries, "_piece", "left").drop("_piece")
+    # Hashing would put several slices in one task and leave other tasks idle.
+    rows = slices.repartitionById(shuffle_partitions(slices), SLICE)
+    for step in steps:
+        for name, measure in step.items():
+            piece = F.struct(SLICE, *keys, *measure.by).alias("_piece")
+            carries = measure.carries(slices, keys).where(F.isnotnull(CARRY)).select(piece, CARRY)
+            # Without ``by`` there is at most one row per slice plus one per hot key. With it, the
+            # carries are stored, so that Spark chooses the join by their true size.
+            carries = stash(carries, "carries") if measure.by else F.broadcast(carries)
+            joined = rows.select("*", piece).join(carries, "_piece", "left")
+            rows = joined.withColumn(name, measure.carried(keys)).drop("_piece", CARRY)
+        slices = rows
+    return rows.drop(SLICE, PLACE)
+
+
+def group_window(keys: Sequence[str], order: Order, backwards: bool = False) -> WindowSpec:
+    """A window in the order that ``scan`` promises, or in exactly the opposite one."""
+    direction = F.desc_nulls_first if backwards else F.asc_nulls_last
+    return Window.partitionBy(*keys).orderBy(*map(direction, order))
+
+
+def whole_group(keys: Sequence[str], order: Order) -> WindowSpec:
+    """A frame of all the group's rows. With an order, it shares a pass with ordered frames."""
+    frame = Window.unboundedPreceding, Window.unboundedFollowing
+    return group_window(keys, order).rowsBetween(*frame)
 
 
 @dataclass(frozen=True, eq=False)
@@ -131,17 +143,14 @@ class _Running(Measure):
         so_far = self._window(keys, order).rowsBetween(Window.unboundedPreceding, 0)
         return self.aggregate(self.value).over(so_far)
 
-    def across_slices(self, slices: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    def carries(self, slices: DataFrame, keys: Sequence[str]) -> DataFrame:
         summary = self.aggregate(self.value) if self.summary is None else self.summary
-        earlier = self._window(keys, [_SLICE]).rowsBetween(Window.unboundedPreceding, -1)
-        carries = (
-            slices.groupBy(_SLICE, *keys, *self.by)
-            .agg(summary.alias("_summary"))
-            .withColumn("_carry", self.aggregate(F.col("_summary")).over(earlier))
-        )
-        local = slices.withColumn(name, self.over([_SLICE, *keys], [_PLACE]))
-        carried = _with_carry(local, carries, keys, self.by)
-        return carried.withColumn(name, self.combine(F.col(name), F.col("_carry"))).drop("_carry")
+        earlier = self._window(keys, [SLICE]).rowsBetween(Window.unboundedPreceding, -1)
+        summaries = slices.groupBy(SLICE, *keys, *self.by).agg(summary.alias("_summary"))
+        return summaries.withColumn(CARRY, self.aggregate(F.col("_summary")).over(earlier))
+
+    def carried(self, keys: Sequence[str]) -> Column:
+        return self.combine(self.over([SLICE, *keys], [PLACE]), F.col(CARRY))
 
 
 @dataclass(frozen=True, eq=False)
@@ -151,17 +160,13 @@ class _Previous(Measure):
     def over(self, keys: Sequence[str], order: Order) -> Column:
         return F.lag(self.value).over(group_window(keys, order))
 
-    def across_slices(self, slices: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-        # Boxed in a struct, a null value can be told from the lack of a previous row.
-        boxed = F.struct(self.value.alias("value"))
-        carries = (
-            slices.groupBy(_SLICE, *keys)
-            .agg(F.max_by(boxed, _PLACE).alias("_last"))
-            .withColumn("_carry", _Previous(F.col("_last")).over(keys, [_SLICE]))
-        )
-        local = slices.withColumn(name, _Previous(boxed).over([_SLICE, *keys], [_PLACE]))
-        carried = _with_carry(local, carries, keys, ())
-        return carried.withColumn(name, F.coalesce(name, "_carry")["value"]).drop("_carry")
+    def carries(self, slices: DataFrame, keys: Sequence[str]) -> DataFrame:
+        ends = slices.groupBy(SLICE, *keys).agg(F.max_by(self.value, PLACE).alias("_last"))
+        return ends.withColumn(CARRY, F.lag("_last").over(group_window(keys, [SLICE])))
+
+    def carried(self, keys: Sequence[str]) -> Column:
+        opens_slice = F.lag(PLACE).over(group_window([SLICE, *keys], [PLACE])).isNull()
+        return F.when(opens_slice, F.col(CARRY)).otherwise(self.over([SLICE, *keys], [PLACE]))
 
 
 @dataclass(frozen=True, eq=False)
@@ -172,17 +177,14 @@ class _Total(Measure):
     def over(self, keys: Sequence[str], order: Order) -> Column:
         return F.sum(self.value).over(whole_group([*keys, *self.by], () if self.by else order))
 
-    def across_slices(self, slices: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    def carries(self, slices: DataFrame, keys: Sequence[str]) -> DataFrame:
         group = Window.partitionBy(*keys, *self.by)
+        sums = slices.groupBy(SLICE, *keys, *self.by).agg(F.sum(self.value).alias("_sum"))
         is_cut = F.count("*").over(group) > 1
-        carries = (
-            slices.groupBy(_SLICE, *keys, *self.by)
-            .agg(F.sum(self.value).alias("_sum"))
-            .withColumn("_carry", F.when(is_cut, F.sum("_sum").over(group)))
-        )
-        local = slices.withColumn(name, self.over([_SLICE, *keys], ()))
-        carried = _with_carry(local, carries, keys, self.by)
-        return carried.withColumn(name, F.coalesce("_carry", name)).drop("_carry")
+        return sums.withColumn(CARRY, F.when(is_cut, F.sum("_sum").over(group)))
+
+    def carried(self, keys: Sequence[str]) -> Column:
+        return F.coalesce(CARRY, self.over([SLICE, *keys], [PLACE]))
 
 
 def previous(value: str | Column) -> Measure:
@@ -196,7 +198,7 @@ def running_sum(value: str | Column, by: Sequence[str] = ()) -> Measure:
 
 
 def position(by: Sequence[str] = ()) -> Measure:
-    """The row's number from 1, as a ``bigint``, among the rows that also share the ``by`` columns."""
+    """The row's number from 1, as a ``bigint``, among rows that also share the ``by`` columns."""
     return running_sum(F.lit(1), by)
 
 
@@ -213,7 +215,7 @@ def running_max(value: str | Column) -> Measure:
 def last_known(value: str | Column) -> Measure:
     """The nearest non-null value at or before this row."""
     value = column(value)
-    last_of_slice = F.max_by(value, F.when(value.isNotNull(), F.col(_PLACE)))
+    last_of_slice = F.max_by(value, F.when(value.isNotNull(), F.col(PLACE)))
     return _Running(value, partial(F.last, ignorenulls=True), F.coalesce, summary=last_of_slice)
 
 

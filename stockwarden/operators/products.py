@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from stockwarden.functions.clock import event_date
 from stockwarden.functions.events import canonical_product
-from stockwarden.functions.logic import present
 from stockwarden.operators.clocks import is_future_dated
+from stockwarden.operators.ingest import having
 from stockwarden.operators.skew import lookup
 from stockwarden.policy import DEFAULT_POLICY, Policy
 from stockwarden.sources.scratch import checkpoint
@@ -24,7 +24,8 @@ def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
 def sku_lifespan(events: DataFrame) -> DataFrame:
     """Events, first date and last date per product id, leaving out future-dated events."""
     return (
-        events.where(F.isnotnull("product_id") & ~is_future_dated())
+        having(events, "product_id", "event_timestamp")
+        .where(~is_future_dated())
         .groupBy("product_id")
         .agg(
             F.count("*").alias("events"),
@@ -77,7 +78,7 @@ def sku_history(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame
     """A type 2 dimension of product ids: each is valid until the product's next id appears."""
     versions = Window.partitionBy("canonical_id").orderBy("valid_from", "product_id")
     return (
-        events.where(present("product_id", "event_timestamp"))
+        having(events, "product_id", "event_timestamp")
         .groupBy("product_id")
         .agg(F.min("event_timestamp").alias("valid_from"))
         .withColumn("canonical_id", canonical_product(policy))

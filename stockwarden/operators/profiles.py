@@ -12,6 +12,7 @@ from stockwarden.functions.events import is_type
 from stockwarden.functions.logic import or_zero
 from stockwarden.functions.parsing import is_number, parse_time
 from stockwarden.operators import flags
+from stockwarden.operators.ingest import timed
 from stockwarden.operators.ordered import position, scan
 from stockwarden.operators.statistics import frequencies, moments, quantiles
 from stockwarden.operators.stock_checks import is_oversold
@@ -89,7 +90,7 @@ def value_counts(rows: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> Dat
         .agg(F.count("*").alias("row_count"))
     )
     commonest_first = [-F.col("row_count"), "column_value"]
-    return scan(checkpoint(counts), ["column_name"], commonest_first, value_rank=position())
+    return scan(checkpoint(counts), ["column_name"], commonest_first, {"value_rank": position()})
 
 
 def busiest_nodes(events: DataFrame, limit: int = 5, offset: int = 0) -> DataFrame:
@@ -214,10 +215,11 @@ def feed_comparison(
 
 def hourly_profile(events: DataFrame) -> DataFrame:
     """Events and sales per hour of the day, where broken clocks show as spikes."""
-    per_hour = events.groupBy(F.hour("event_timestamp").alias("event_hour")).agg(
-        F.count("*").alias("events"), F.count_if(is_type(SALE)).alias("fulfillments")
+    return (
+        timed(events)
+        .groupBy(F.hour("event_timestamp").alias("event_hour"))
+        .agg(F.count("*").alias("events"), F.count_if(is_type(SALE)).alias("fulfillments"))
     )
-    return per_hour.where(F.isnotnull("event_hour"))
 
 
 def lag_histogram(events: DataFrame, bins: int = 80, cap_hours: float = 200.0) -> DataFrame:

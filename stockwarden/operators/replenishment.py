@@ -58,7 +58,7 @@ def allocate_replenishment(needs: DataFrame, stock: DataFrame, nodes: DataFrame)
 
     at_regional = ["regional_hub_id", "product_id"]
     queue = _with_hub_stock(requests.where(present(*at_regional)), stock, at_regional)
-    queue = scan(queue, at_regional, ["node_id"], asked=running_sum("need"))
+    queue = scan(queue, at_regional, ["node_id"], {"asked": running_sum("need")})
     left_at_turn = F.col("available") - (F.col("asked") - F.col("need"))
     queue = checkpoint(queue.withColumn("allocated", F.least("need", left_at_turn)))
 
@@ -90,14 +90,15 @@ def _grant_whole_needs(requests: DataFrame, stock: DataFrame) -> DataFrame:
     at_mother = ["mother_hub_id", "product_id"]
     fits = F.col("need") <= F.col("available")
     granted = F.col("asked") <= F.col("available")
-    measures = {"asked": running_sum("need"), "given": total(F.when(granted, F.col("need")))}
+    asked, given = {"asked": running_sum("need")}, {"given": total(F.when(granted, F.col("need")))}
     waiting = _with_hub_stock(requests, stock, at_mother).where(fits)
     passes = []
     while not passes or not waiting.isEmpty():
-        queue = checkpoint(scan(waiting, at_mother, ["node_id"], **measures))
+        queue = checkpoint(scan(waiting, at_mother, ["node_id"], asked, given))
         passes.append(queue.where(granted))
         left = F.col("available") - F.col("given")
-        waiting = queue.where(~granted).withColumn("available", left).where(fits).drop(*measures)
+        refused = queue.where(~granted).withColumn("available", left)
+        waiting = refused.where(fits).drop(*asked, *given)
     return reduce(DataFrame.unionByName, passes).select(
         *SHELF, F.col("mother_hub_id").alias("source_node"), F.col("need").alias("allocated")
     )
@@ -120,7 +121,7 @@ def rebalance_laterally(
         .select(*group, "node_id", "surplus", is_donor)
     )
     return (
-        scan(parties, group, ["node_id"], turn=position(by=["is_donor"]))
+        scan(parties, group, ["node_id"], {"turn": position(by=["is_donor"])})
         .groupBy(*group, "turn")
         .agg(
             F.max(F.when(is_donor, F.col("node_id"))).alias("source_node"),

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwarden.functions.logic import holds
+from stockwarden.sources.scratch import stash
 from stockwarden.sources.sizes import fits_broadcast, input_bytes
 
 # Inputs up to this size fit one task whole, so they are not searched for hot keys.
@@ -22,6 +23,8 @@ MIN_GROUP_ROWS = "spark.stockwarden.skew.minGroupRows"
 
 _DEFAULTS = {MIN_INPUT_BYTES: 32 * 1024 * 1024, MIN_GROUP_ROWS: 250_000}
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+# A task sorts this many times the minimum group without trouble.
+_COMFORTABLE_MULTIPLE = 20
 
 
 def _setting(rows: DataFrame, name: str) -> int:
@@ -42,19 +45,23 @@ def _fingerprint(keys: Sequence[str]) -> Column:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Fingerprints of the keys that hold more than one task's fair share of the rows.
+    """Fingerprints of the keys that are worth splitting: at most one per shuffle partition.
 
-    There are always fewer of them than shuffle partitions.
+    Those are keys that would keep one core busy long after the others are done, and keys with more
+    rows than both a task's fair share and what it can comfortably sort.
     """
     if _fits_one_task(rows):
         return []
-    tasks, min_rows = shuffle_partitions(rows), _setting(rows, MIN_GROUP_ROWS)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / max(min_rows, 1))
+    tasks, cores = shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism
+    min_rows = max(_setting(rows, MIN_GROUP_ROWS), 1)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
     sample = rows.select(*keys).sample(fraction, seed=0).select(_fingerprint(keys).alias("key"))
-    largest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(tasks + 1))
-    sampled_rows = largest.pop(None, 0)
-    limit = max(sampled_rows / tasks, min_rows * fraction)
-    return [key for key, count in largest.items() if count > limit]
+    largest = sample.rollup("key").count().orderBy(F.desc("count")).take(tasks + 1)
+    estimated = {key: count / fraction for key, count in largest}
+    all_rows = estimated.pop(None, 0)
+    straggling = max(2 * all_rows / cores, min_rows)
+    oversized = max(all_rows / tasks, _COMFORTABLE_MULTIPLE * min_rows)
+    return [key for key, count in estimated.items() if count > min(straggling, oversized)]
 
 
 def is_hot(keys: Sequence[str], hot: Sequence[int]) -> Column:
@@ -68,32 +75,29 @@ def lookup(
     """Add the columns of a table with one row per key; rows without a match get nulls.
 
     Spark broadcasts the table while it is within the session's limit. Beyond that the rows are
-    shuffled, with hot keys salted. ``only`` names the rows that need the columns: the others get
-    nulls and stay out of the shuffle.
+    shuffled, with hot keys salted. ``only`` names the rows that need the columns: the others stay
+    out of that shuffle, and may get nulls.
     """
+    shown = [*rows.columns, *(name for name in table.columns if name not in keys)]
+    if fits_broadcast(table) or _fits_one_task(rows):
+        return rows.join(table, list(keys), "left").select(*shown)
+    # Estimates for a computed table are often far too high. Once stored, its size is known.
+    table = stash(table, "lookup")
+    if fits_broadcast(table):
+        return rows.join(table, list(keys), "left").select(*shown)
+
     wanted = F.lit(True) if only is None else holds(only)
-    if _fits_one_task(rows) or fits_broadcast(table):
-        return _salted_join(rows, table, keys, F.when(wanted, 0), F.lit(0))
-
-    needy = rows.where(wanted)
-    row_salt = table_salts = F.lit(0)
-    if hot := hot_keys(needy, keys):
-        # The partition of origin tells identical rows apart, and is the same when a task reruns.
-        salts = F.when(is_hot(keys, hot), shuffle_partitions(rows)).otherwise(1)
-        row_salt = F.spark_partition_id() % salts
-        table_salts = F.explode(F.sequence(F.lit(0), salts - 1))
-    joined = _salted_join(needy, table, keys, row_salt, table_salts)
-    if only is None:
-        return joined
+    joined = _salted_join(rows.where(wanted), table, keys).select(*shown)
     return joined.unionByName(rows.where(~wanted), allowMissingColumns=True)
 
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_salt: Column, table_salts: Column
-) -> DataFrame:
-    added = [name for name in table.columns if name not in keys]
-    return (
-        rows.withColumn("_salt", row_salt)
-        .join(table.withColumn("_salt", table_salts), [*keys, "_salt"], "left")
-        .select(*rows.columns, *added)
-    )
+def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join that spreads each hot key over all tasks, repeating its one row of the table."""
+    hot = hot_keys(rows, keys)
+    if not hot:
+        return rows.join(table, list(keys), "left")
+    salts = F.when(is_hot(keys, hot), shuffle_partitions(rows)).otherwise(1)
+    # The partition of origin tells identical rows apart, and is the same when a task reruns.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*keys, "_salt"], "left")

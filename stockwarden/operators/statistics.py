@@ -9,20 +9,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwarden.functions.logic import column
-from stockwarden.operators.ordered import Measure, Order, running_sum, scan, total, whole_group
+from stockwarden.operators.ordered import (
+    CARRY,
+    SLICE,
+    Measure,
+    Order,
+    running_sum,
+    scan,
+    total,
+    whole_group,
+)
 from stockwarden.operators.skew import lookup
 from stockwarden.sources.scratch import checkpoint
 
 
 def frequencies(rows: DataFrame, keys: Sequence[str], value: str | Column) -> DataFrame:
     """How many ``times`` each non-null ``value`` occurs per group, computed once."""
-    known = rows.select(*keys, column(value).alias("value")).where(F.col("value").isNotNull())
-    return checkpoint(known.groupBy(*keys, "value").agg(F.count("*").alias("times")))
+    counted = rows.groupBy(*keys, column(value).alias("value")).agg(F.count("*").alias("times"))
+    return checkpoint(counted).where(F.isnotnull("value"))
 
 
 def quantiles(counted: DataFrame, keys: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
     """Exact, linearly interpolated quantiles from ``frequencies``, one column per named level."""
-    ranked = scan(counted, keys, ["value"], through=running_sum("times"), size=total("times"))
+    counts = {"through": running_sum("times"), "size": total("times")}
+    ranked = scan(counted, keys, ["value"], counts)
 
     def value_at(index: Column) -> Column:
         return F.min(F.when(F.col("through") > index, F.col("value").cast("double")))
@@ -71,11 +81,14 @@ class Median(Measure):
     def over(self, keys: Sequence[str], order: Order) -> Column:
         return F.percentile(self.value, 0.5).over(whole_group(keys, order))
 
-    def across_slices(self, slices: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    def carries(self, slices: DataFrame, keys: Sequence[str]) -> DataFrame:
+        # Boxed in a struct, null keys match each other.
         group = F.struct(*keys).alias("_group")
-        # One row per hot key, and there are fewer of those than shuffle partitions.
-        of_group = F.broadcast(medians(slices, keys, self.value, name).select(group, name))
-        return slices.select("*", group).join(of_group, "_group", "left").drop("_group")
+        of_group = medians(slices, keys, self.value, CARRY).select(group, CARRY)
+        return slices.select(SLICE, *keys).distinct().select("*", group).join(of_group, "_group")
+
+    def carried(self, keys: Sequence[str]) -> Column:
+        return F.col(CARRY)
 
 
 def with_dense_rank(rows: DataFrame, count: str, name: str) -> DataFrame:

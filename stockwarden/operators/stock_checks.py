@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockwarden.functions.events import is_type, own_stock_change
 from stockwarden.functions.logic import holds, or_zero, present
+from stockwarden.operators.ingest import having, timed
 from stockwarden.operators.ordered import (
     last_known,
     previous,
@@ -15,6 +16,7 @@ from stockwarden.operators.ordered import (
     running_sum,
     scan,
 )
+from stockwarden.operators.skew import hot_keys
 from stockwarden.policy import DEFAULT_POLICY, Policy
 from stockwarden.vocabulary import DELIVERY, LATERAL, RETURN, SALE, SHELF, SNAPSHOT
 
@@ -35,7 +37,7 @@ def ghost_sales(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame
         *_IDENTITY, "event_type", "units_sold", "stock_on_hand", delivery.alias("delivery")
     )
     deliveries_first = ["event_timestamp", is_type(SALE)]
-    sales = scan(relevant, SHELF, deliveries_first, latest=running_max("delivery"))
+    sales = scan(relevant, SHELF, deliveries_first, {"latest": running_max("delivery")})
 
     latest = F.when(F.isnotnull("event_timestamp"), F.col("latest"))
     excess = F.try_subtract("units_sold", "stock_on_hand")
@@ -55,10 +57,9 @@ def ghost_sales(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame
 def return_balance_breaks(events: DataFrame) -> DataFrame:
     """Returns after which the shelf's stock rose by less than the returned units."""
     order = ("event_timestamp", "event_id", "stock_on_hand", "event_type", "units_rto")
-    reports = events.where(present(*SHELF, "event_timestamp", "stock_on_hand"))
-    ordered = scan(
-        reports.select(*SHELF, *order), SHELF, order, stock_before=previous("stock_on_hand")
-    )
+    shelved = events.where(present(*SHELF)).select(*SHELF, *order)
+    reports, hot = having(shelved, "event_timestamp", "stock_on_hand"), hot_keys(shelved, SHELF)
+    ordered = scan(reports, SHELF, order, {"stock_before": previous("stock_on_hand")}, hot=hot)
     missing = F.col("stock_before").cast("bigint") + F.col("units_rto") - F.col("stock_on_hand")
     return ordered.where(is_type(RETURN) & (missing > 0)).select(
         *_IDENTITY, "units_rto", "stock_before", "stock_on_hand", missing.alias("missing_units")
@@ -72,18 +73,17 @@ def out_of_order_events(events: DataFrame) -> DataFrame:
     """
     quantities = ("stock_on_hand", "units_sold", "units_rto", "units_transferred")
     order = ("event_timestamp", "event_id", "event_type", *quantities)
-    movements = events.where(
-        is_type(SALE, RETURN, DELIVERY, LATERAL) & present(*SHELF, "event_timestamp")
-    )
+    movements = events.where(is_type(SALE, RETURN, DELIVERY, LATERAL) & present(*SHELF))
     # A delivery fixes the offset between the running flow and the real stock until the next one.
     offset = F.col("stock_on_hand") - F.col("flow")
     anchor = F.when(is_type(DELIVERY), F.struct("event_id", offset.alias("offset")))
     ordered = scan(
-        movements.select(*SHELF, *order),
+        timed(movements).select(*SHELF, *order),
         SHELF,
         order,
-        flow=running_sum(own_stock_change()),
-        anchor=last_known(anchor),
+        {"flow": running_sum(own_stock_change())},
+        {"anchor": last_known(anchor)},
+        hot=hot_keys(movements, SHELF),
     )
     expected = F.col("anchor.offset") + F.col("flow")
     return ordered.where(is_type(SALE) & (F.col("stock_on_hand") < expected)).select(
@@ -106,13 +106,14 @@ def phantom_replenishment(events: DataFrame) -> DataFrame:
     opening = F.when(is_count, F.struct(counted, flow))
     greatest_first = (-counted.cast("bigint")).alias("rank")
     closing = F.when(is_count, F.struct("event_timestamp", greatest_first, counted, flow))
+    movements = _node_movements(events)
     bracketed = scan(
-        _node_movements(events),
+        timed(movements),
         ["node_id"],
         ["event_timestamp", is_count, counted],
-        flow=running_sum("change"),
-        before=last_known(opening),
-        after=running_min(closing, backwards=True),
+        {"flow": running_sum("change")},
+        {"before": last_known(opening), "after": running_min(closing, backwards=True)},
+        hot=hot_keys(movements, ["node_id"]),
     )
     net_flow = F.col("after.flow") - F.col("before.flow")
     shortfall = F.col("before.counted") + net_flow - F.col("after.counted")
@@ -146,5 +147,4 @@ def _node_movements(events: DataFrame) -> DataFrame:
         "event_timestamp",
         or_zero("units_transferred").alias("change"),
     )
-    movements = own.unionByName(received, allowMissingColumns=True)
-    return movements.where(present("node_id", "event_timestamp"))
+    return own.unionByName(received, allowMissingColumns=True).where(present("node_id"))

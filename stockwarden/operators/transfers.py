@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stockwarden.functions.clock import clock_time, event_date
 from stockwarden.functions.events import canonical_product, is_type
 from stockwarden.functions.logic import present
+from stockwarden.operators.ingest import timed
 from stockwarden.operators.ordered import running_min, scan
 from stockwarden.operators.skew import hot_keys, lookup
 from stockwarden.policy import DEFAULT_POLICY, Policy
@@ -63,9 +64,11 @@ def pair_transfers_with_sales(
     time, is_sale = F.col("event_timestamp"), F.isnotnull("sale")
     keys = ("node_id", "product")
     no_id = F.isnull("event_id").alias("no_id")
-    rows = events.where(is_type(DELIVERY, SALE) & present(*SHELF, "event_timestamp")).select(
+    shelved = events.where(is_type(DELIVERY, SALE) & present(*SHELF))
+    shelved = shelved.withColumn("product", canonical_product(policy))
+    rows = timed(shelved).select(
         *SHELF,
-        canonical_product(policy).alias("product"),
+        "product",
         time,
         F.when(is_type(DELIVERY), F.col("event_id")).alias("transfer_event_id"),
         F.when(is_type(SALE), F.struct("arrived_at", time, no_id, "event_id")).alias("sale"),
@@ -79,12 +82,12 @@ def pair_transfers_with_sales(
         sale = F.col(found)["sale"]
         return F.when(sale["event_timestamp"].between(time - reach, time + reach), sale)
 
-    hot = hot_keys(rows, keys)
+    hot = hot_keys(shelved, keys)
     at_band_end = [F.when(is_sale, time).otherwise(time + reach), ~is_sale]
-    rows = scan(rows, keys, at_band_end, hot, head=running_min(best_of_nearest(-block)))
+    rows = scan(rows, keys, at_band_end, {"head": running_min(best_of_nearest(-block))}, hot=hot)
     at_band_start = [F.when(is_sale, time).otherwise(time - reach), is_sale]
     tail = running_min(best_of_nearest(block), backwards=True)
-    rows = scan(rows, keys, at_band_start, hot, tail=tail)
+    rows = scan(rows, keys, at_band_start, {"tail": tail}, hot=hot)
 
     return (
         rows.where(~is_sale)

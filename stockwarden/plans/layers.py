@@ -182,8 +182,8 @@ def gold_daily_sales(
 ) -> DataFrame:
     """Publish trusted daily sales and returns for every store, regional hub and mother hub."""
     inputs = Inputs(spark, data_dir, policy)
-    timed = silver.settle_times(inputs.accepted, inputs.devices, policy)
-    events = flags.with_flags(timed, [flags.flag_fat_finger], policy)
+    settled = silver.settle_times(ingest.timed(inputs.accepted), inputs.devices, policy)
+    events = flags.with_flags(settled, [flags.flag_fat_finger], policy)
     rows = demand.daily_sales_rollup(events, flatten_hierarchy(inputs["dim_node"]))
     return Warehouse(spark, warehouse).replace("gold", "daily_sales", rows)
 

@@ -15,7 +15,13 @@ from stockwarden.streaming.increments import MergedEvents
 
 
 def _catch_up(sink: sinks.Sink, data_dir: str, files_per_batch: int | None) -> DataFrame:
-    sink.start(read_event_stream(sink.store.spark, data_dir, files_per_batch)).awaitTermination()
+    queries = sink.start(read_event_stream(sink.store.spark, data_dir, files_per_batch))
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
     return sink.read()
 
 

@@ -95,17 +95,30 @@ class MergeTable:
 
         Passing the ``partitions`` that the changes fall into saves a pass over them.
         """
-        if partitions is None:
-            partitions = [part for (part,) in changes.select(self._partition).distinct().collect()]
         manifest = self._manifest()
+        if partitions is not None or not manifest["partitions"]:
+            self._write_version(manifest, self.read(partitions), changes, progress)
+            return
+        # Persisted rows keep their lineage, so a lost executor only costs time.
+        changes.persist()
+        try:
+            touched = [part for (part,) in changes.select(self._partition).distinct().collect()]
+            self._write_version(manifest, self.read(touched), changes, progress)
+        finally:
+            changes.unpersist()
+
+    def _write_version(
+        self, manifest: dict, stored: DataFrame, changes: DataFrame, progress: Mapping[str, object]
+    ) -> None:
         version = manifest["version"] + 1
-        merged = self._combine(self.read(partitions).unionByName(changes.select(*self._schema)))
+        merged = self._combine(stored.unionByName(changes.select(*self._schema)))
         parted = merged.select(*self._schema, self._partition.alias("part"))
         writer = parted.write.option("partitionOverwriteMode", "static").partitionBy("part")
         writer.parquet(f"{self._folder.path}/version={version}", mode="overwrite")
 
+        written = self._folder.names(f"version={version}/part=*")
         manifest["version"] = version
-        manifest["partitions"] |= {str(part): version for part in partitions}
+        manifest["partitions"] |= {name.removeprefix("part="): version for name in written}
         manifest["progress"] |= progress
         self._manifests.publish_text(f"{version:012d}.json", json.dumps(manifest, indent=1))
 

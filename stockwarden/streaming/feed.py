@@ -1,13 +1,12 @@
-"""The scanner feed as a stream, and running a sink over it."""
+"""The scanner feed as a stream."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stockwarden.functions.clock import UTC_OFFSET
 from stockwarden.functions.logic import holds
@@ -47,16 +46,10 @@ def is_timely(policy: Policy) -> Column:
     return holds(delay().between(timedelta(), longest))
 
 
-def start(
-    events: DataFrame,
-    write_batch: Callable[[DataFrame, int], None],
-    checkpoint_path: str,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Feed batches to a sink, resuming from the checkpoint.
+def start(writer: DataStreamWriter, checkpoint_path: str, every: str | None) -> StreamingQuery:
+    """Start a stream, resuming from its checkpoint.
 
     The query stops when it has caught up, unless ``every`` gives an interval such as "1 minute".
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = events.writeStream.foreachBatch(write_batch).trigger(**trigger)
-    return writer.option("checkpointLocation", checkpoint_path).start()
+    return writer.trigger(**trigger).option("checkpointLocation", checkpoint_path).start()

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwarden.functions.clock import month_number
-from stockwarden.functions.logic import decode, holds, or_zero
+from stockwarden.functions.logic import decode, holds, or_zero, sort_prefix
 from stockwarden.operators.ingest import lacks_identity
 from stockwarden.sources.incremental import AppendTable, MergeTable
 from stockwarden.sources.schemas import ARRIVED_EVENTS, event_columns
@@ -51,7 +51,7 @@ def _event_month() -> Column:
 
 
 def _one_row_per_event(versions: DataFrame) -> DataFrame:
-    merged = versions.groupBy(*_IDENTITY).agg(
+    merged = versions.groupBy(sort_prefix(*_IDENTITY), *_IDENTITY).agg(
         F.max(F.struct("last_arrived_at", *_VALUES)).alias("latest"),
         F.sum("copies").alias("copies"),
         F.min("first_arrived_at").alias("first_arrived_at"),
@@ -77,11 +77,13 @@ class MergedEvents:
         loaded_through = decode(month.cast("string"), self.table.progress).cast("timestamp_ntz")
         months = (
             events.where(~holds(F.col("arrived_at") <= loaded_through))
-            .groupBy(month)
+            .groupBy(month.alias("month"), _event_month().alias("event_month"))
+            .agg(F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last"))
+            .groupBy("month")
             .agg(
-                F.min("arrived_at").cast("string"),
-                F.max("arrived_at").cast("string"),
-                F.collect_set(F.when(~lacks_identity(), _event_month())),
+                F.min("first").cast("string"),
+                F.max("last").cast("string"),
+                F.collect_list("event_month"),
             )
         )
         return [Increment(*row) for row in sorted(months.collect())]

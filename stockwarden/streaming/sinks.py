@@ -1,10 +1,8 @@
-"""The live tables. Each gives the same result however the feed is cut into batches or restarted."""
+"""The live tables. None of them depends on how the feed is cut into batches or restarted."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockwarden.functions.clock import event_date, month_number
 from stockwarden.functions.events import is_type
-from stockwarden.functions.logic import labels_where, or_zero
+from stockwarden.functions.logic import labels_where, or_zero, sort_prefix
 from stockwarden.operators import flags
 from stockwarden.operators.clocks import arrived_late, is_future_dated, reported_late
-from stockwarden.operators.ingest import CAST_COLUMNS, rejection_reason
+from stockwarden.operators.ingest import CAST_COLUMNS, rejection_reason, timed
 from stockwarden.operators.ledger import latest_reports
 from stockwarden.operators.traits import with_traits
 from stockwarden.policy import DEFAULT_POLICY, Policy
@@ -36,14 +34,14 @@ class Sink(ABC):
         self.policy = policy
         self.path = store.path(LIVE, self.name)
 
-    def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, events: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Keep the table current from a stream of typed events; see ``feed.start``."""
-        checkpoint_path = self.store.path(CHECKPOINTS, self.name)
-        return start(self.prepare(events), self.write_batch, checkpoint_path, every)
+        writer = self.prepare(events).writeStream.foreachBatch(self.write_batch)
+        return [start(writer, self.store.path(CHECKPOINTS, self.name), every)]
 
+    @abstractmethod
     def prepare(self, events: DataFrame) -> DataFrame:
         """Narrow the stream: Spark cannot push a batch's filters and columns back to the files."""
-        return events.select(*ARRIVED_EVENTS)
 
     @abstractmethod
     def write_batch(self, events: DataFrame, batch: int) -> None:
@@ -53,17 +51,25 @@ class Sink(ABC):
     def read(self) -> DataFrame:
         """The table as it stands."""
 
-    def _quarantine_table(self) -> AppendTable:
-        return AppendTable(self.store.spark, f"{self.path}_quarantine", ARRIVED_EVENTS)
 
+class QuarantiningSink(Sink):
+    """A live table that sets events with an unbelievable time aside, in an output of their own."""
+
+    def admits(self) -> Column:
+        """Whether an event counts towards the table; never null."""
+        return is_timely(self.policy)
+
+    def start(self, events: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+        # Only the few quarantined rows are needed whole, so they get a query of their own.
+        name = f"{self.name}_quarantine"
+        refused = events.where(~self.admits()).select(*CAST_COLUMNS, "arrived_at")
+        writer = refused.writeStream.format("parquet").option("path", self.store.path(LIVE, name))
+        quarantine = start(writer, self.store.path(CHECKPOINTS, name), every)
+        return [*super().start(timed(events).where(self.admits()), every), quarantine]
 
-@contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows at hand for one batch. Their lineage stays, so a lost executor only costs time."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+    def quarantined(self) -> DataFrame:
+        """The events set aside so far."""
+        return self.store.read(LIVE, f"{self.name}_quarantine")
 
 
 class BronzeSink(Sink):
@@ -114,7 +120,7 @@ class BronzeSink(Sink):
         return self._table.read().drop("batch")
 
 
-class DedupSink(Sink):
+class DedupSink(QuarantiningSink):
     """Appends each timely event once, even when its copy arrives in a later batch.
 
     Copies are first merged inside each task, so a storm of them does not converge on one. What is
@@ -129,17 +135,18 @@ class DedupSink(Sink):
         super().__init__(store, policy)
         schema = {**event_columns(*self._KEY, "event_id"), "month": "int"}
         self._table = AppendTable(store.spark, self.path, schema, partition_by=["month"])
-        self.quarantine = self._quarantine_table()
+
+    def prepare(self, events: DataFrame) -> DataFrame:
+        return events.select(*self._KEY, "event_id")
 
     def write_batch(self, events: DataFrame, batch: int) -> None:
-        timely = is_timely(self.policy)
-        self.quarantine.append(events.where(~timely), batch)
-        merged = events.where(timely).groupBy(*self._KEY).agg(F.min("event_id").alias("event_id"))
-        with _cached(merged.withColumn("month", month_number("event_timestamp"))) as fresh:
+        copies = events.groupBy(sort_prefix(*self._KEY), *self._KEY)
+        new = copies.agg(F.min("event_id").alias("event_id"))
+        if batch > 0:
             key = F.struct(*self._KEY).alias("key")
-            seen = self._table.read().where((F.col("batch") < batch) & _in_time_range_of(fresh))
-            new = fresh.select("*", key).join(seen.select(key), "key", "left_anti")
-            self._table.append(new, batch)
+            seen = self._table.read().where((F.col("batch") < batch) & _in_time_range_of(events))
+            new = new.select("*", key).join(seen.select(key), "key", "left_anti")
+        self._table.append(new.withColumn("month", month_number("event_timestamp")), batch)
 
     def read(self) -> DataFrame:
         return self._table.read().select(*self._KEY, "event_id")
@@ -153,7 +160,7 @@ def _in_time_range_of(events: DataFrame) -> Column:
     return in_months & F.col("event_timestamp").between(first, last)
 
 
-class DailyTotalsSink(Sink):
+class DailyTotalsSink(QuarantiningSink):
     """Totals per store and day, with late uploads credited to the day on which they happened."""
 
     name = "daily_totals"
@@ -161,19 +168,20 @@ class DailyTotalsSink(Sink):
 
     def __init__(self, store: Warehouse, policy: Policy = DEFAULT_POLICY) -> None:
         super().__init__(store, policy)
-        schema = {"node_id": "string", "event_date": "date"} | dict.fromkeys(self._FIGURES, "bigint")
+        figures = dict.fromkeys(self._FIGURES, "bigint")
+        schema = {"node_id": "string", "event_date": "date", **figures}
         month = month_number("event_date")
         self._table = MergeTable(store.spark, self.path, schema, month, self._add_up)
-        self.quarantine = self._quarantine_table()
 
     def _add_up(self, rows: DataFrame) -> DataFrame:
         sums = (or_zero(F.sum(figure)).alias(figure) for figure in self._FIGURES)
         return rows.groupBy("node_id", "event_date").agg(*sums)
 
-    def write_batch(self, events: DataFrame, batch: int) -> None:
-        counts = is_timely(self.policy) & F.isnotnull("node_id")
-        self.quarantine.append(events.where(~counts), batch)
-        contributions = events.where(counts).select(
+    def admits(self) -> Column:
+        return super().admits() & F.isnotnull("node_id")
+
+    def prepare(self, events: DataFrame) -> DataFrame:
+        return events.select(
             "node_id",
             event_date().alias("event_date"),
             F.lit(1).alias("events"),
@@ -181,8 +189,9 @@ class DailyTotalsSink(Sink):
             F.when(is_type(RETURN), F.col("units_rto")).alias("units_rto"),
             arrived_late(self.policy).cast("int").alias("late_events"),
         )
-        with _cached(self._add_up(contributions)) as changes:
-            self._table.merge_batch(changes, batch)
+
+    def write_batch(self, events: DataFrame, batch: int) -> None:
+        self._table.merge_batch(self._add_up(events), batch)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -205,11 +214,10 @@ class LatestStockSink(Sink):
         return latest_reports(reports, self.policy)
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return events.where(~is_future_dated()).select(*self._schema)
+        return timed(events).where(~is_future_dated()).select(*self._schema)
 
     def write_batch(self, events: DataFrame, batch: int) -> None:
-        with _cached(self._latest(events)) as changes:
-            self._table.merge_batch(changes, batch)
+        self._table.merge_batch(self._latest(events), batch)
 
     def read(self) -> DataFrame:
         return self._table.read()

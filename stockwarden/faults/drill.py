@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,8 +42,8 @@ class Drill:
     # The modes whose verdicts are columns of the rows, and those of them that made copies.
     modes: tuple[int, ...] = ()
     copying_modes: tuple[int, ...] = ()
-    # Counts of mode, eligible and rows_affected, for modes whose targets are not single events.
-    tallies: tuple[DataFrame, ...] = ()
+    # The log lines of modes whose targets are not single events.
+    tallies: Mapping[int, DataFrame] = field(default_factory=dict)
 
     @classmethod
     def start(cls, clean: DataFrame, seed: int, *traits: DataFrame) -> Drill:
@@ -99,7 +99,7 @@ class Drill:
             F.count("*").alias("eligible"),
             F.count_if(affected).alias("rows_affected"),
         )
-        return replace(self, tallies=(*self.tallies, counts))
+        return replace(self, tallies={**self.tallies, mode: counts})
 
     def saved(self) -> Drill:
         """Store the rows so far, so that later choices do not replay every earlier fault."""
@@ -132,20 +132,16 @@ class Drill:
                 (gained - F.count_if(F.col("dropped_by") == mode)).alias("growth"),
             )
 
-        per_mode = self.rows.agg(
-            F.count_if(F.col("copied_by") == 0).alias("input_rows"),
-            F.array(*map(counts, self.modes)).alias("lines"),
-        ).select("input_rows", F.inline("lines"))
-        for tally in self.tallies:
+        # Mode 0 stands for the input: all originals count as its growth.
+        lines = F.array(*(counts(mode) for mode in (0, *self.modes) if mode not in self.tallies))
+        with_input = self.rows.withColumn("mode_0", F.lit(False))
+        per_mode = with_input.agg(lines.alias("lines")).select(F.inline("lines"))
+        for tally in self.tallies.values():
             per_mode = per_mode.unionByName(tally, allowMissingColumns=True)
-        figures = ("eligible", "rows_affected", "growth", "input_rows")
-        so_far = Window.orderBy("mode")
-        rows_after = F.max("input_rows").over(so_far) + F.sum("growth").over(so_far)
         return (
-            per_mode.join(fault_catalogue(self.rows.sparkSession), "mode")
-            .groupBy("mode", "category")
-            .agg(*(F.max(figure).alias(figure) for figure in figures))
-            .select("mode", "category", "eligible", "rows_affected", rows_after.alias("rows_after"))
+            per_mode.withColumn("rows_after", F.sum("growth").over(Window.orderBy("mode")))
+            .join(fault_catalogue(self.rows.sparkSession), "mode")
+            .select("mode", "category", "eligible", "rows_affected", "rows_after")
         )
 
 

@@ -78,7 +78,10 @@ def heal_events(
 
 
 def repair_report(healed: Healed) -> DataFrame:
-    """One row per repair, with the rows it changed, dropped and added."""
+    """One row per repair, with the rows it changed, dropped and added.
+
+    A row that was changed and afterwards dropped as a duplicate counts under both repairs.
+    """
     outcomes = ("changed", "dropped", "added")
 
     def line(repair: str, outcome: str, rows: Column) -> Column:

@@ -20,9 +20,10 @@ WITH cells AS (
 SELECT
     table_name,
     column_name,
-    count(*) AS row_count,
-    count(*) - count(nullif(cell, '')) AS null_count,
-    if(any_value(data_type) = 'VARCHAR', ifnull(sum(length(cell)), 0), NULL)::BIGINT AS char_count
-FROM cells
-JOIN information_schema.columns USING (table_name, column_name)
-GROUP BY table_name, column_name
+    count(cells.column_name) AS row_count,
+    row_count - count(nullif(cell, '')) AS null_count,
+    if(data_type = 'VARCHAR', ifnull(sum(length(cell)), 0), NULL)::BIGINT AS char_count
+FROM information_schema.columns
+LEFT JOIN cells USING (table_name, column_name)
+WHERE table_name IN ('raw_events', 'raw_nodes', 'dim_node', 'dim_scanner', 'dim_product', 'dim_supplier')
+GROUP BY table_name, column_name, data_type

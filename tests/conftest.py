@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -11,7 +10,7 @@ from pyspark.sql import SparkSession
 from stockwarden.operators import skew
 from stockwarden.session import build_session
 from tests.awkward_data import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,17 +29,19 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
-@pytest.fixture
-def as_at_scale(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the paths of huge ones: no broadcasts, and hot keys are split."""
-    large = {
-        skew.MIN_INPUT_BYTES: "0",
-        skew.MIN_GROUP_ROWS: "1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, large):
-        yield
+@pytest.fixture(scope="session")
+def spark_at_scale(spark: SparkSession) -> SparkSession:
+    """A session in which small tables go the way of huge ones: no broadcasts, hot keys split."""
+    session = spark.newSession()
+    session.conf.set(skew.MIN_INPUT_BYTES, "0")
+    session.conf.set(skew.MIN_GROUP_ROWS, "1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.fixture(params=["spark", "spark_at_scale"])
+def either_spark(request: pytest.FixtureRequest) -> SparkSession:
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="session")

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from pathlib import Path
 
@@ -14,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwarden.plans.sql import statement
-from stockwarden.sources.schemas import ARRIVED_EVENTS, TABLES, Schema
+from stockwarden.sources.schemas import ARRIVED_EVENTS, TABLES, Schema, ddl
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -48,8 +47,7 @@ def arrow_table(schema: Schema, rows: Iterable[Mapping]) -> pa.Table:
 
 def frame(spark: SparkSession, schema: Schema, rows: Iterable[Mapping]) -> DataFrame:
     """A DataFrame of rows given as dictionaries."""
-    columns = ", ".join(f"{name} {kind}" for name, kind in schema.items())
-    return spark.createDataFrame(arrow_table(schema, rows), columns)
+    return spark.createDataFrame(arrow_table(schema, rows), ddl(schema))
 
 
 def events(spark: SparkSession, *rows: Mapping) -> DataFrame:
@@ -87,20 +85,15 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a while."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def records(data_dir: str, query: str) -> list[dict]:
+    """The rows of a query over the folder's tables, as dictionaries."""
+    result = database(data_dir).sql(query)
+    return [dict(zip(result.columns, row)) for row in result.fetchall()]
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def values(rows: DataFrame, name: str, order: str = "event_id") -> list:

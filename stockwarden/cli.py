@@ -15,7 +15,7 @@ from stockwarden.session import build_session
 log = logging.getLogger("stockwarden")
 
 # Options that are handed to a job if it has a parameter of the same name.
-_JOB_OPTIONS = ("warehouse", "policy", "seed", "files_per_batch", "layers")
+_JOB_OPTIONS = ("warehouse", "policy", "seed", "files_per_batch", "every", "layers")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -39,6 +39,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--warehouse", help="folder of the output tables, for jobs that store any")
     run.add_argument("--seed", type=int, help="seed of a drill or sample")
     run.add_argument("--files-per-batch", type=int, help="batch size of a stream")
+    run.add_argument("--every", help='keep a stream running, at an interval such as "1 minute"')
     return parser
 
 

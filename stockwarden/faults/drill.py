@@ -103,7 +103,7 @@ class Drill:
 
     def saved(self) -> Drill:
         """Store the rows so far, so that later choices do not replay every earlier fault."""
-        return replace(self, rows=stash(self.rows, "drill"))
+        return replace(self, rows=stash(self.rows))
 
     def was_hit(self, mode: int) -> Column:
         """Whether the row carries a mode's fault. Of a row and its copy, only the copy does."""
@@ -151,7 +151,10 @@ def as_received(rows: DataFrame, columns: Iterable[str] = tuple(EVENTS)) -> Data
     suffix = F.when(F.col("unit_suffix"), " units").otherwise("")
     separator = F.when(F.col("decimal_comma"), ",").otherwise(".")
     text["units_sold"] = F.concat(text["units_sold"], suffix)
-    text["processing_lag_hours"] = F.replace(text["processing_lag_hours"], F.lit("."), separator)
+    lag = text["processing_lag_hours"]
+    without_exponent = F.expr(f"format_number(processing_lag_hours, '0.0{'#' * 30}')")
+    lag = F.when(lag.contains("E"), without_exponent).otherwise(lag)
+    text["processing_lag_hours"] = F.replace(lag, F.lit("."), separator)
     return rows.withColumns({name: text[name] for name in columns})
 
 

@@ -15,7 +15,7 @@ from stockwarden.functions.events import canonical_product, is_type
 from stockwarden.functions.logic import decode
 from stockwarden.operators.ordered import running_max, running_min, scan
 from stockwarden.policy import Policy
-from stockwarden.sources.scratch import checkpoint
+from stockwarden.sources.scratch import stash
 from stockwarden.vocabulary import DELIVERY, SALE
 
 
@@ -27,7 +27,7 @@ def swap_timestamps(drill: Drill, mode: int, pairs: int, reach: timedelta, polic
     pairs, the unpaired rows try again until no pair is left to form.
     """
     partner_of: dict[str, Row] = {}
-    proposals = eligible = checkpoint(_proposals(drill.live, reach, policy))
+    proposals = eligible = stash(_proposals(drill.live, reach, policy))
     while (wanted := pairs - len(partner_of) // 2) > 0:
         ticket = F.struct(draw((drill.seed, mode), "delivery.key").alias("drawn"), "delivery")
         accepted = proposals.groupBy("sale").agg(F.min(ticket).alias("ticket"))

@@ -16,7 +16,7 @@ from stockwarden.operators.skew import hot_keys
 from stockwarden.operators.statistics import Median
 from stockwarden.operators.traits import with_traits
 from stockwarden.policy import DEFAULT_POLICY, Policy
-from stockwarden.sources.scratch import checkpoint
+from stockwarden.sources.scratch import stash
 
 FLAG_COLUMNS = tuple(flags.names(flags.EVENT_FLAGS))
 BRONZE_COLUMNS = (
@@ -42,15 +42,20 @@ def flag_events(
     Counts of flags do not depend on ``tiebreak``, so reports leave it empty and Spark drops the
     columns that they do not read before the shuffle.
     """
+    comparing = (*flags.DUPLICATE_FLAGS, flags.flag_gst_drift)
+    single_row = [rule for rule in flags.EVENT_FLAGS if rule not in comparing]
     described = with_traits(flags.with_clock_traits(accepted, devices, policy), formats)
+    # Flags of single rows are settled before the shuffle, so the columns they read need not cross.
+    early_bits = flags.flag_bits(single_row, policy).alias("_bits")
     tax_prone_units = F.when(flags.is_tax_prone() & F.isnotnull("node_id"), F.col("units_sold"))
     compared = flags.with_neighbours(
-        described,
+        described.select(*accepted.columns, "sftp_xml", early_bits),
         tiebreak,
         hot=hot_keys(accepted, flags.ECHO_GROUP),
         median_units_sold=Median(tax_prone_units),
     )
-    return flags.roll_up_flags(flags.with_flags(compared, flags.EVENT_FLAGS, policy), FLAG_COLUMNS)
+    all_bits = F.col("_bits").bitwiseOR(flags.flag_bits(comparing, policy)).alias("_bits")
+    return flags.roll_up_flags(compared.select(*accepted.columns, all_bits), "_bits")
 
 
 def bronze_events(
@@ -109,7 +114,7 @@ def flag_samples(bronze: DataFrame, per_flag: int = 5) -> DataFrame:
     """The first few offending rows of each flag, beside the flag's total, for triage."""
     shown = ("event_id", "node_id", "product_id", "event_timestamp")
     raised = F.when(F.col("any_flag"), labels_where({flag: F.col(flag) for flag in FLAG_COLUMNS}))
-    offenders = checkpoint(bronze.select(F.explode(raised).alias("flag"), *shown))
+    offenders = stash(bronze.select(F.explode(raised).alias("flag"), *shown))
     totals = offenders.groupBy("flag").agg(F.count("*").alias("flagged_rows"))
     # Spark applies the rank limit before the shuffle too, so each task sends only its best rows.
     rank = F.row_number().over(Window.partitionBy("flag").orderBy(*map(F.asc_nulls_last, shown)))

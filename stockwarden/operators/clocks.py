@@ -15,7 +15,7 @@ from stockwarden.operators.ordered import position, scan
 from stockwarden.operators.skew import hot_keys
 from stockwarden.operators.traits import with_traits
 from stockwarden.policy import DEFAULT_POLICY, Policy
-from stockwarden.sources.scratch import checkpoint
+from stockwarden.sources.scratch import stash
 from stockwarden.vocabulary import RETURN, SALE, SHELF
 
 # Labels of the corrections made to a time.
@@ -45,7 +45,7 @@ def device_clock_profile(events: DataFrame, devices: DataFrame) -> DataFrame:
     ``midnight_ratio`` compares the device's share with that of the whole fleet.
     """
     at_night = clock.clock_time("event_timestamp") < clock.UTC_OFFSET
-    counts = checkpoint(
+    counts = stash(
         having(events, "device_id", "event_timestamp")
         .groupBy("device_id")
         .agg(

@@ -13,7 +13,7 @@ from stockwarden.functions.logic import sort_prefix
 from stockwarden.operators.ingest import timed
 from stockwarden.operators.network import active_node_days, stores
 from stockwarden.policy import DEFAULT_POLICY, Policy
-from stockwarden.sources.scratch import checkpoint
+from stockwarden.sources.scratch import stash
 from stockwarden.vocabulary import COUNT_TIMES, SNAPSHOT, STORE
 
 
@@ -60,7 +60,7 @@ def coverage_gaps(
     events: DataFrame, nodes: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """One row per store and date without any event, marking the ten stores with most of them."""
-    silent = checkpoint(silent_dates(events, nodes, policy))
+    silent = stash(silent_dates(events, nodes, policy))
     worst_ten = top_gap_nodes(silent, 10).select("node_id", F.lit(True).alias("in_top_ten"))
     ranked = silent.join(F.broadcast(worst_ten), "node_id", "left").fillna(False)
     return gap_days(ranked).select("node_id", "gap_date", "missing_days", "in_top_ten")

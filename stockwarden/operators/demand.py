@@ -16,7 +16,7 @@ from stockwarden.operators.ingest import timed
 from stockwarden.operators.network import active_node_days, stores
 from stockwarden.operators.skew import lookup
 from stockwarden.policy import DEFAULT_POLICY, Policy
-from stockwarden.sources.scratch import checkpoint
+from stockwarden.sources.scratch import stash
 from stockwarden.vocabulary import RETURN, SALE, SHELF
 
 
@@ -173,7 +173,7 @@ def peer_demand_divergence(
     day, sales, nothing = F.col("event_date"), F.col("sales"), F.lit(0).cast("bigint")
     today_and_tomorrow = F.stack(F.lit(2), day, sales, nothing, F.date_add(day, 1), nothing, sales)
     siblings = stores(nodes).select("node_id", "parent_node_id").where(present("parent_node_id"))
-    per_store = checkpoint(
+    per_store = stash(
         daily_sale_counts(events, "node_id")
         .join(siblings, "node_id")
         .select(*siblings.columns, today_and_tomorrow.alias("event_date", "now", "before"))

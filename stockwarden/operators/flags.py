@@ -8,13 +8,14 @@ added in that one place only. Some rules read columns from ``traits`` or from ``
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwarden.functions import clock
 from stockwarden.functions.events import is_type
-from stockwarden.functions.logic import any_of, holds, or_zero, present
+from stockwarden.functions.logic import holds, or_zero, present
 from stockwarden.operators.ordered import Measure, previous, scan, total
 from stockwarden.operators.skew import lookup
 from stockwarden.operators.statistics import medians
@@ -207,10 +208,21 @@ def with_flags(
     return rows.withColumns({rule.__name__: holds(rule(policy)) for rule in rules})
 
 
-def roll_up_flags(rows: DataFrame, flags: Sequence[str]) -> DataFrame:
-    """Add ``any_flag`` and ``flag_count``."""
-    count = sum((F.col(flag).cast("int") for flag in flags), start=F.lit(0))
-    return rows.withColumns({"any_flag": any_of(flags), "flag_count": count})
+def flag_bits(rules: Iterable[Rule], policy: Policy = DEFAULT_POLICY) -> Column:
+    """Event flags as the bits of one number, which is cheap to shuffle, test and count."""
+    bits = (F.when(rule(policy), 1 << EVENT_FLAGS.index(rule)).otherwise(0) for rule in rules)
+    return reduce(lambda packed, bit: packed.bitwiseOR(bit), bits)
+
+
+def flags_in(bits: str) -> dict[str, Column]:
+    """Each event flag by its name, read from a column of ``flag_bits``."""
+    return {name: F.bit_get(bits, F.lit(n)) == 1 for n, name in enumerate(names(EVENT_FLAGS))}
+
+
+def roll_up_flags(rows: DataFrame, bits: str) -> DataFrame:
+    """Replace a column of ``flag_bits`` by one column per flag, ``any_flag`` and ``flag_count``."""
+    roll_up = {"any_flag": F.col(bits) != 0, "flag_count": F.bit_count(bits)}
+    return rows.withColumns(flags_in(bits) | roll_up).drop(bits)
 
 
 def with_clock_traits(events: DataFrame, devices: DataFrame, policy: Policy) -> DataFrame:

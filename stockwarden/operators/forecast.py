@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwarden.functions.clock import dates_through
@@ -15,7 +15,10 @@ from stockwarden.operators.demand import (
 )
 from stockwarden.operators.network import stores
 from stockwarden.policy import DEFAULT_POLICY, Policy
-from stockwarden.sources.scratch import checkpoint
+from stockwarden.sources.scratch import stash
+
+# A day is learned from as if it had at most this many times the store's median sales.
+_FREAK_DAY_FACTOR = 4
 
 
 def baseline_demand_model(
@@ -23,27 +26,31 @@ def baseline_demand_model(
 ) -> DataFrame:
     """Forecast each store's daily sales in the window's last month from the months before it.
 
-    The forecast is the store's mean times a factor for the kind of day. Factors are pooled over
+    The forecast is the store's level times a factor for the kind of day. Factors are pooled over
     the whole chain, since one store has too few weekends and paydays to show its own. Blackouts
-    and masked peaks describe the feed rather than demand, so they are not learned from.
+    and masked peaks describe the feed rather than demand, so they are not learned from, and a day
+    swollen by a storm of copies is cut down to size.
     """
     day, first_forecast = F.col("event_date"), policy.window_end.replace(day=1)
-    daily = checkpoint(daily_sale_counts(events, "node_id"))
+    daily = stash(daily_sale_counts(events, "node_id"))
 
     overall = daily.where(day < first_forecast).groupBy(day).agg(F.sum("sales").alias("sales"))
     masked = masked_spike_days(overall, spike_dates(calendar), policy).where("masked")
     masked_dates = masked.agg(F.collect_list("spike_date")).scalar()
-    training = checkpoint(
+    training = (
         daily.where((day >= policy.window_start) & (day < first_forecast))
         .where(~F.array_contains(masked_dates, day))
         .join(stores(nodes), "node_id", "left_semi")
     )
 
-    levels = training.groupBy("node_id").agg(F.avg("sales").alias("training_mean"))
-    factors = (
-        training.join(levels, "node_id")
-        .groupBy(kind_of_day("event_date").alias("kind"))
-        .agg((F.sum("sales") / F.sum("training_mean")).alias("factor"))
+    # A store has at most one row per day of the window here.
+    store = Window.partitionBy("node_id")
+    believable = F.least("sales", _FREAK_DAY_FACTOR * F.percentile("sales", 0.5).over(store))
+    training = training.withColumn("believable", believable)
+    training = training.withColumn("level", F.avg("believable").over(store))
+    levels = training.groupBy("node_id", "level").agg(F.avg("sales").alias("training_mean"))
+    factors = training.groupBy(kind_of_day("event_date").alias("kind")).agg(
+        (F.sum("believable") / F.sum("level")).alias("factor")
     )
     # Rounding hides the order in which tasks added their sums up, which keeps runs repeatable.
     factor = F.coalesce(F.round("factor", 6), F.lit(1.0))
@@ -59,6 +66,6 @@ def baseline_demand_model(
             day.alias("forecast_date"),
             or_zero("sales").alias("actual_sales"),
             "training_mean",
-            (F.col("training_mean") * factor).alias("predicted_sales"),
+            (F.col("level") * factor).alias("predicted_sales"),
         )
     )

@@ -54,7 +54,7 @@ def heal_events(
         repairs.repair_values(accepted.select(*EVENTS, "arrived_at"), formats, policy), devices
     ).withColumn("clock_repaired", F.col("correction") != NO_CORRECTION)
     # Four statistics are taken from the survivors, each from a few of their columns.
-    marked = stash(mark_duplicates(aligned, policy), "deduplicated")
+    marked = stash(mark_duplicates(aligned, policy))
     survivors = drop_marked(marked)
 
     resized = repairs.cap_outliers(repairs.remove_gst(survivors, formats, policy), policy)

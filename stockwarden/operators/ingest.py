@@ -15,7 +15,6 @@ from stockwarden.functions.parsing import (
     parse_time,
     parse_whole,
 )
-from stockwarden.sources.schemas import EVENTS
 
 # A typed event, with the two fields that are most often poisoned also kept as received.
 CAST_COLUMNS = (
@@ -74,17 +73,22 @@ def cast_events(raw: DataFrame) -> DataFrame:
     )
 
 
-def having(events: DataFrame, *names: str) -> DataFrame:
-    """The typed events in which none of the named columns is null.
+def parsed_once(events: DataFrame, *names: str) -> DataFrame:
+    """The same typed events, with the named columns shielded from being parsed twice.
 
-    Spark moves a plain filter below the parser by copying the parser into it, so each condition on
-    a time would parse it again. Exploding the value from a one-element array ends that for the
-    named columns, while filters on all others still reach the files.
+    Spark moves a filter below the parser by copying the parser into it, so each condition on a time
+    would parse it again. Exploding the value from a one-element array ends that for the named
+    columns, while filters on all others still reach the files.
     """
-    for name in names:
-        if EVENTS[name] != "string":
+    for name, type_name in events.dtypes:
+        if name in names and type_name != "string":
             events = events.withColumn(name, F.explode(F.array(name)))
-    return events.where(present(*names))
+    return events
+
+
+def having(events: DataFrame, *names: str) -> DataFrame:
+    """The typed events in which none of the named columns is null."""
+    return parsed_once(events, *names).where(present(*names))
 
 
 def timed(events: DataFrame) -> DataFrame:

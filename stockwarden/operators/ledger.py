@@ -16,7 +16,7 @@ from stockwarden.operators.network import active_node_days
 from stockwarden.operators.ordered import running_sum, scan
 from stockwarden.operators.skew import hot_keys, lookup
 from stockwarden.policy import DEFAULT_POLICY, Policy
-from stockwarden.sources.scratch import checkpoint
+from stockwarden.sources.scratch import stash
 from stockwarden.vocabulary import COUNT_TIMES, DELIVERY, LATERAL, RETURN, SALE, SHELF, STORE
 
 
@@ -140,7 +140,7 @@ def stock_divergence(
     events: DataFrame, opening: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Phantom inventory: each shelf's book stock less its last reported stock, at that moment."""
-    reports = checkpoint(
+    reports = stash(
         latest_reports(events, policy).select(
             *SHELF,
             F.col("event_timestamp").alias("reported_at"),

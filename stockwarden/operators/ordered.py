@@ -90,7 +90,7 @@ def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> Data
         .sortWithinPartitions(*ranking)
         .withColumns({SLICE: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()})
     )
-    return stash(ranked.drop("_origin"), "slices")
+    return stash(ranked.drop("_origin"))
 
 
 def _scan_slices(
@@ -104,7 +104,7 @@ def _scan_slices(
             carries = measure.carries(slices, keys).where(F.isnotnull(CARRY)).select(piece, CARRY)
             # Without ``by`` there is at most one row per slice plus one per hot key. With it, the
             # carries are stored, so that Spark chooses the join by their true size.
-            carries = stash(carries, "carries") if measure.by else F.broadcast(carries)
+            carries = stash(carries) if measure.by else F.broadcast(carries)
             joined = rows.select("*", piece).join(carries, "_piece", "left")
             rows = joined.withColumn(name, measure.carried(keys)).drop("_piece", CARRY)
         slices = rows

@@ -14,7 +14,7 @@ from stockwarden.operators.skew import lookup
 from stockwarden.operators.statistics import frequencies, moments, quantiles
 from stockwarden.operators.traits import with_traits
 from stockwarden.policy import DEFAULT_POLICY, Policy
-from stockwarden.sources.scratch import checkpoint
+from stockwarden.sources.scratch import stash
 from stockwarden.vocabulary import RETURN, SALE, SHELF
 
 
@@ -76,9 +76,9 @@ def iterative_outlier_limits(events: DataFrame, policy: Policy = DEFAULT_POLICY)
         return moments(counted, keys).withColumn("upper_limit", limit)
 
     sales = events.where(is_type(SALE) & F.isnotnull("product_id"))
-    counted = frequencies(sales, ["product_id"], "units_sold")
+    counted = stash(frequencies(sales, ["product_id"], "units_sold"))
     at_start = {"rounds": F.lit(0), "all_values": F.col("value_count")}
-    limits = checkpoint(limits_of(counted, ["product_id"]).withColumns(at_start))
+    limits = stash(limits_of(counted, ["product_id"]).withColumns(at_start))
 
     clips = holds(F.col("maximum") > F.col("upper_limit"))
     while not limits.where(clips).isEmpty():
@@ -86,7 +86,7 @@ def iterative_outlier_limits(events: DataFrame, policy: Policy = DEFAULT_POLICY)
         judged = lookup(counted, unsettled, ["product_id"])
         remaining = judged.where(F.col("value") <= F.col("upper_limit"))
         retaken = limits_of(remaining, ["product_id", *at_start])
-        limits = checkpoint(limits.where(~clips).unionByName(retaken))
+        limits = stash(limits.where(~clips).unionByName(retaken))
 
     return limits.select(
         "product_id",
@@ -101,7 +101,7 @@ def iterative_outlier_limits(events: DataFrame, policy: Policy = DEFAULT_POLICY)
 def cohort_median_ratio(events: DataFrame, formats: DataFrame) -> DataFrame:
     """One row that compares the median sale of XML suppliers' products with that of all others."""
     sales = with_traits(events.where(is_type(SALE)), formats)
-    counted = frequencies(sales, ["sftp_xml"], "units_sold")
+    counted = stash(frequencies(sales, ["sftp_xml"], "units_sold"))
     sides = quantiles(counted, ["sftp_xml"], {"median": 0.5})
     in_cohort = F.col("sftp_xml")
     return (

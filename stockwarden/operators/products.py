@@ -13,7 +13,7 @@ from stockwarden.operators.clocks import is_future_dated
 from stockwarden.operators.ingest import having
 from stockwarden.operators.skew import lookup
 from stockwarden.policy import DEFAULT_POLICY, Policy
-from stockwarden.sources.scratch import checkpoint
+from stockwarden.sources.scratch import stash
 
 
 def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def sku_succession(events: DataFrame, slack_days: int = 1) -> DataFrame:
     Ids with the same life span have the same successors, so each span is matched only once.
     """
     span = ["first_date", "last_date"]
-    lives = checkpoint(sku_lifespan(events))
+    lives = stash(sku_lifespan(events))
     heirs = lives.select(
         F.col("product_id").alias("heir"),
         F.col("first_date").alias("handover"),

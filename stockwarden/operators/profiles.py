@@ -19,7 +19,7 @@ from stockwarden.operators.stock_checks import is_oversold
 from stockwarden.policy import DEFAULT_POLICY, Policy
 from stockwarden.sources.csv_files import with_types
 from stockwarden.sources.schemas import EVENTS, Schema
-from stockwarden.sources.scratch import checkpoint
+from stockwarden.sources.scratch import stash
 from stockwarden.sources.tables import constant_table
 from stockwarden.vocabulary import DELIVERY, RETURN, SALE, SHELF
 
@@ -90,7 +90,7 @@ def value_counts(rows: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> Dat
         .agg(F.count("*").alias("row_count"))
     )
     commonest_first = [-F.col("row_count"), "column_value"]
-    return scan(checkpoint(counts), ["column_name"], commonest_first, {"value_rank": position()})
+    return scan(stash(counts), ["column_name"], commonest_first, {"value_rank": position()})
 
 
 def busiest_nodes(events: DataFrame, limit: int = 5, offset: int = 0) -> DataFrame:
@@ -106,7 +106,7 @@ def non_numeric_profile(
     """Per numeric field, how many received values are not plain numbers, with a few examples."""
     text = F.col("text")
     # All well-formed numbers fall into one group, so only odd spellings cross the shuffle.
-    spellings = checkpoint(
+    spellings = stash(
         raw.unpivot([], list(columns), "column_name", "text")
         .where(text != "")
         .groupBy("column_name", F.when(~is_number(text), text).alias("odd"))
@@ -225,7 +225,7 @@ def hourly_profile(events: DataFrame) -> DataFrame:
 def lag_histogram(events: DataFrame, bins: int = 80, cap_hours: float = 200.0) -> DataFrame:
     """Lags, lowered to a cap, in equal bins over their range. The last bin includes its end."""
     lag = F.col("processing_lag_hours")
-    counted = frequencies(events, [], F.when(lag > cap_hours, cap_hours).otherwise(lag))
+    counted = stash(frequencies(events, [], F.when(lag > cap_hours, cap_hours).otherwise(lag)))
     start, end = counted.agg(F.min("value"), F.max("value")).first()
     bin_count = bins if start is not None else 0
     if start == end:
@@ -237,7 +237,7 @@ def lag_histogram(events: DataFrame, bins: int = 80, cap_hours: float = 200.0) -
 
     # Division can carry a value across an edge, so its guess is checked against the edges shown.
     value, number = F.col("value"), F.col("bin")
-    guess = F.floor((value - start) / width) + 1
+    guess = F.floor(F.try_divide(value - start, F.lit(width))) + 1
     step = F.when(value < lower_edge(guess), -1).when(value >= lower_edge(guess + 1), 1)
     found = F.least(guess + or_zero(step), F.lit(bins))
     every_bin = events.sparkSession.range(1, bin_count + 1, numPartitions=1).toDF("bin")
@@ -262,7 +262,7 @@ def quantity_profile(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
         F.when(is_sale, "units_sold").otherwise("units_transferred").alias("measure"),
         F.when(is_sale, F.col("units_sold")).otherwise(F.col("units_transferred")).alias("units"),
     )
-    counted = frequencies(sized, ["measure"], "units")
+    counted = stash(frequencies(sized, ["measure"], "units"))
     limit = F.col("mean") + policy.outlier_deviations * F.col("stddev")
     described = moments(counted, ["measure"]).withColumn("upper_limit", limit)
     levels = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99, "p999": 0.999}

@@ -12,7 +12,7 @@ from stockwarden.operators.network import stores, supply_chains
 from stockwarden.operators.ordered import position, running_sum, scan, total
 from stockwarden.operators.skew import lookup
 from stockwarden.policy import DEFAULT_POLICY, Policy
-from stockwarden.sources.scratch import checkpoint
+from stockwarden.sources.scratch import stash
 from stockwarden.vocabulary import MOTHER_HUB, REGIONAL_HUB, SHELF
 
 
@@ -54,13 +54,13 @@ def allocate_replenishment(needs: DataFrame, stock: DataFrame, nodes: DataFrame)
         (F.col("regional_hub_type") == REGIONAL_HUB) & (F.col("mother_hub_type") == MOTHER_HUB)
     )
     hubs = chains.select(F.col("darkstore_id").alias("node_id"), "regional_hub_id", "mother_hub_id")
-    requests = checkpoint(needs.select(*SHELF, "need").join(hubs, "node_id", "left"))
+    requests = stash(needs.select(*SHELF, "need").join(hubs, "node_id", "left"))
 
     at_regional = ["regional_hub_id", "product_id"]
     queue = _with_hub_stock(requests.where(present(*at_regional)), stock, at_regional)
     queue = scan(queue, at_regional, ["node_id"], {"asked": running_sum("need")})
     left_at_turn = F.col("available") - (F.col("asked") - F.col("need"))
-    queue = checkpoint(queue.withColumn("allocated", F.least("need", left_at_turn)))
+    queue = stash(queue.withColumn("allocated", F.least("need", left_at_turn)))
 
     served = F.col("allocated") > 0
     regional_grants = queue.where(served).select(
@@ -94,7 +94,7 @@ def _grant_whole_needs(requests: DataFrame, stock: DataFrame) -> DataFrame:
     waiting = _with_hub_stock(requests, stock, at_mother).where(fits)
     passes = []
     while not passes or not waiting.isEmpty():
-        queue = checkpoint(scan(waiting, at_mother, ["node_id"], asked, given))
+        queue = stash(scan(waiting, at_mother, ["node_id"], asked, given))
         passes.append(queue.where(granted))
         left = F.col("available") - F.col("given")
         refused = queue.where(~granted).withColumn("available", left)

@@ -11,11 +11,12 @@ from stockwarden.functions.clock import midnight
 from stockwarden.functions.logic import any_of, or_zero
 from stockwarden.operators import flags
 from stockwarden.operators.bronze import flag_events
+from stockwarden.operators.ingest import parsed_once
 from stockwarden.operators.skew import lookup
 from stockwarden.operators.statistics import with_dense_rank
 from stockwarden.operators.traits import DEVICE_COHORTS, FORMAT_COHORTS, with_traits
 from stockwarden.policy import DEFAULT_POLICY, Policy
-from stockwarden.sources.scratch import checkpoint
+from stockwarden.sources.scratch import stash
 
 # The faults that a supplier's feed can cause, by their name on the scorecard.
 SUPPLIER_FAULTS = {
@@ -46,7 +47,8 @@ def flag_month(
     and on tax-prone sales, for medians. Everything else is dropped before the shuffle.
     """
     matters = flags.is_tax_prone() | _in_month(month, timedelta(seconds=policy.echo_seconds))
-    relevant = with_traits(accepted, formats).where(matters).select(*accepted.columns)
+    described = with_traits(parsed_once(accepted, "event_timestamp"), formats)
+    relevant = described.where(matters).select(*accepted.columns)
     return flag_events(relevant, devices, formats, policy).where(_in_month(month))
 
 
@@ -61,7 +63,7 @@ def firmware_discrepancies(bronze: DataFrame, scanners: DataFrame, month: date)
     register = scanners.where(F.isnotnull("firmware_version")).select(
         "device_id", F.col("assigned_node_id").alias("node_id"), "firmware_version"
     )
-    per_store = checkpoint(
+    per_store = stash(
         per_scanner.join(register, ["device_id", "node_id"])
         .groupBy("firmware_version", "node_id")
         .agg(F.sum("count").alias("discrepancies"))
@@ -125,4 +127,4 @@ def supplier_scorecard(bronze: DataFrame, products: DataFrame, suppliers: DataFr
         .agg(*(or_zero(F.sum(count)).alias(count) for count in counts))
         .withColumn("fault_rate", F.try_divide("faulty_events", "events"))
     )
-    return with_dense_rank(checkpoint(scored), "faulty_events", "fault_rank")
+    return with_dense_rank(stash(scored), "faulty_events", "fault_rank")

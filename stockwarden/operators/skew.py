@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stockwarden.functions.logic import holds
 from stockwarden.sources.scratch import stash
-from stockwarden.sources.sizes import fits_broadcast, input_bytes
+from stockwarden.sources.sizes import fits_broadcast, input_bytes, size_is_guessed
 
 # Inputs up to this size fit one task whole, so they are not searched for hot keys.
 MIN_INPUT_BYTES = "spark.stockwarden.skew.minInputBytes"
@@ -79,11 +79,11 @@ def lookup(
     out of that shuffle, and may get nulls.
     """
     shown = [*rows.columns, *(name for name in table.columns if name not in keys)]
-    if fits_broadcast(table) or _fits_one_task(rows):
-        return rows.join(table, list(keys), "left").select(*shown)
-    # Estimates for a computed table are often far too high. Once stored, its size is known.
-    table = stash(table, "lookup")
-    if fits_broadcast(table):
+    few_rows = _fits_one_task(rows)
+    if not few_rows and not fits_broadcast(table) and size_is_guessed(table):
+        # Guesses are often far too high, and storing the table is cheaper than shuffling the rows.
+        table = stash(table)
+    if few_rows or fits_broadcast(table):
         return rows.join(table, list(keys), "left").select(*shown)
 
     wanted = F.lit(True) if only is None else holds(only)

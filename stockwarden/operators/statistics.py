@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwarden.functions.logic import column
+from stockwarden.operators.ingest import having
 from stockwarden.operators.ordered import (
     CARRY,
     SLICE,
@@ -19,20 +20,25 @@ from stockwarden.operators.ordered import (
     total,
     whole_group,
 )
-from stockwarden.operators.skew import lookup
-from stockwarden.sources.scratch import checkpoint
+from stockwarden.operators.skew import hot_keys, lookup
+from stockwarden.sources.scratch import stash
 
 
 def frequencies(rows: DataFrame, keys: Sequence[str], value: str | Column) -> DataFrame:
-    """How many ``times`` each non-null ``value`` occurs per group, computed once."""
-    counted = rows.groupBy(*keys, column(value).alias("value")).agg(F.count("*").alias("times"))
-    return checkpoint(counted).where(F.isnotnull("value"))
+    """How many ``times`` each non-null ``value`` occurs per group."""
+    known = having(rows.select(*keys, column(value).alias("value")), "value")
+    return known.groupBy(*keys, "value").agg(F.count("*").alias("times"))
 
 
-def quantiles(counted: DataFrame, keys: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
+def quantiles(
+    counted: DataFrame,
+    keys: Sequence[str],
+    levels: Mapping[str, float],
+    hot: Sequence[int] | None = None,
+) -> DataFrame:
     """Exact, linearly interpolated quantiles from ``frequencies``, one column per named level."""
     counts = {"through": running_sum("times"), "size": total("times")}
-    ranked = scan(counted, keys, ["value"], counts)
+    ranked = scan(counted, keys, ["value"], counts, hot=hot)
 
     def value_at(index: Column) -> Column:
         return F.min(F.when(F.col("through") > index, F.col("value").cast("double")))
@@ -48,7 +54,11 @@ def quantiles(counted: DataFrame, keys: Sequence[str], levels: Mapping[str, floa
 
 def medians(rows: DataFrame, keys: Sequence[str], value: str | Column, name: str) -> DataFrame:
     """The exact median of the non-null values of each group that has any."""
-    return quantiles(frequencies(rows, keys, value), keys, {name: 0.5})
+    counted = frequencies(rows, keys, value)
+    if not hot_keys(rows, keys):
+        return quantiles(counted, keys, {name: 0.5}, hot=[])
+    # A hot key often has few distinct values, so the frequencies are searched afresh.
+    return quantiles(stash(counted), keys, {name: 0.5})
 
 
 def moments(counted: DataFrame, keys: Sequence[str]) -> DataFrame:

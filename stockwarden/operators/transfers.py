@@ -14,7 +14,7 @@ from stockwarden.operators.ingest import timed
 from stockwarden.operators.ordered import running_min, scan
 from stockwarden.operators.skew import hot_keys, lookup
 from stockwarden.policy import DEFAULT_POLICY, Policy
-from stockwarden.sources.scratch import checkpoint
+from stockwarden.sources.scratch import stash
 from stockwarden.vocabulary import DELIVERY, SALE, SHELF
 
 # Hubs dispatch to stores between these clock times, both inclusive.
@@ -40,7 +40,7 @@ def unmatched_transfers(
         F.col("dispatched_at").cast("date").alias("day"),
         F.col("destination_node").alias("node_id"),
     )
-    unaddressed = checkpoint(_without_match(receipts, sent, [*route, "node_id"]))
+    unaddressed = stash(_without_match(receipts, sent, [*route, "node_id"]))
     unmatched = _without_match(unaddressed, sent.where(F.isnull("node_id")), route)
     return unmatched.select(*shown, "units_transferred")
 

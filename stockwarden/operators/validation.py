@@ -48,12 +48,13 @@ def _valid_fields(
     }
 
 
-def _breaches(
-    rows: DataFrame, keys: Sequence[str], valid: Mapping[str, Column], **broken: Column
-) -> DataFrame:
-    """One row per row and ``rule``: an invalid field, by its name, or a ``broken`` relation."""
-    rules = {name: ~is_valid for name, is_valid in valid.items()} | broken
-    return rows.select(*keys, F.explode(labels_where(rules)).alias("rule"))
+def _breaches(valid: Mapping[str, Column], **broken: Column) -> Column:
+    """The rules that a row breaks: invalid fields, by their names, and ``broken`` relations."""
+    return labels_where({name: ~is_valid for name, is_valid in valid.items()} | broken)
+
+
+def _listed(rows: DataFrame, breaches: Column, *keys: str) -> DataFrame:
+    return rows.select(*keys, F.explode(breaches).alias("rule"))
 
 
 def _among(name: str, labels: Iterable[str]) -> Column:
@@ -62,6 +63,16 @@ def _among(name: str, labels: Iterable[str]) -> Column:
 
 def check_products(products: DataFrame) -> DataFrame:
     """Breaches in the catalogue: id format, labels, positive measures and the right storage."""
+    return _listed(products, _product_breaches(), "product_id")
+
+
+def conformed_products(products: DataFrame) -> DataFrame:
+    """The products that keep their contract, with the white space around their names removed."""
+    trimmed = F.regexp_replace("name", r"(?U)\A\s++|(?<!\s)\s++\z", "")
+    return products.where(F.size(_product_breaches()) == 0).withColumn("name", trimmed)
+
+
+def _product_breaches() -> Column:
     measures = (
         "base_price",
         "pack_size_ml_or_g",
@@ -80,7 +91,7 @@ def check_products(products: DataFrame) -> DataFrame:
     valid = _valid_fields(schemas.PRODUCTS, conditions, optional=["pack_size_ml_or_g"])
     right_zone = decode("category", vocabulary.STORAGE_ZONE_OF_CATEGORY, "dry")
     misplaced = valid["category"] & valid["storage_zone"] & (F.col("storage_zone") != right_zone)
-    return _breaches(products, ["product_id"], valid, zone_for_category=misplaced)
+    return _breaches(valid, zone_for_category=misplaced)
 
 
 def check_suppliers(suppliers: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -96,11 +107,23 @@ def check_suppliers(suppliers: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
     too_low = (edi_format == "API") & (score < _AUTOMATED_FEED_SCORE)
     too_high = (edi_format == "email_manual") & (score > _AUTOMATED_FEED_SCORE)
     implausible = valid["data_quality_score"] & (too_low | too_high)
-    return _breaches(suppliers, ["supplier_id"], valid, score_for_format=implausible)
+    return _listed(suppliers, _breaches(valid, score_for_format=implausible), "supplier_id")
 
 
 def check_nodes(nodes: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Breaches among typed nodes: labels, capacities, position, opening date and parentage."""
+    return _listed(nodes, _node_breaches(policy), "node_id")
+
+
+def conformed_nodes(nodes: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The typed nodes that keep their contract, with six-place coordinates and a time zone."""
+    coordinates = {name: F.round(name, 6) for name in ("lat", "lon")}
+    timezone = F.coalesce("timezone", F.lit(vocabulary.DEFAULT_TIMEZONE))
+    conforming = nodes.where(F.size(_node_breaches(policy)) == 0)
+    return conforming.withColumns({**coordinates, "timezone": timezone})
+
+
+def _node_breaches(policy: Policy) -> Column:
     zone_capacities = ("capacity_cold_units", "capacity_beverage_units", "capacity_dry_units")
     conditions = {
         "node_type": _among("node_type", vocabulary.NODE_TYPES),
@@ -115,8 +138,6 @@ def check_nodes(nodes: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     is_root = F.col("node_type") == vocabulary.MOTHER_HUB
     is_child = _among("node_type", (vocabulary.STORE, vocabulary.REGIONAL_HUB))
     return _breaches(
-        nodes,
-        ["node_id"],
         _valid_fields(schemas.NODES, conditions, optional=["zone", "parent_node_id", "timezone"]),
         capacity_sum=flag_capacity_overflow(policy),
         unexpected_parent=is_root & F.isnotnull("parent_node_id"),
@@ -140,14 +161,13 @@ def check_scanners(scanners: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
     valid = _valid_fields(schemas.SCANNERS, conditions)
     mislabelled = F.col("is_degraded") != (latency >= policy.degraded_latency_ms)
     mismatched = F.col("chaos_affinity") != decode("scanner_zone", affinities)
-    return _breaches(
-        scanners,
-        ["device_id", "assigned_node_id"],
+    breaches = _breaches(
         valid,
         degraded_latency=valid["avg_sync_latency_ms"] & mislabelled,
         degraded_failures=F.col("is_degraded") & (failures == 0),
         zone_affinity=valid["chaos_affinity"] & mismatched,
     )
+    return _listed(scanners, breaches, "device_id", "assigned_node_id")
 
 
 def check_calendar(

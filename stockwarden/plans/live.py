@@ -1,4 +1,7 @@
-"""Live tables. Each job catches up with the feed and stops; run again, it resumes from there."""
+"""Live tables. Each job catches up with the feed and stops; run again, it resumes from there.
+
+Given ``every``, an interval such as "1 minute", a stream job keeps following the feed instead.
+"""
 
 from __future__ import annotations
 
@@ -14,8 +17,10 @@ from stockwarden.streaming.feed import LIVE, read_event_stream
 from stockwarden.streaming.increments import MergedEvents
 
 
-def _catch_up(sink: sinks.Sink, data_dir: str, files_per_batch: int | None) -> DataFrame:
-    queries = sink.start(read_event_stream(sink.store.spark, data_dir, files_per_batch))
+def _catch_up(
+    sink: sinks.Sink, data_dir: str, files_per_batch: int | None, every: str | None
+) -> DataFrame:
+    queries = sink.start(read_event_stream(sink.store.spark, data_dir, files_per_batch), every)
     try:
         for query in queries:
             query.awaitTermination()
@@ -31,6 +36,7 @@ def stream_bronze(
     warehouse: str | None = None,
     policy: Policy = DEFAULT_POLICY,
     files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Cast, reject and flag events as they arrive, and route late ones aside.
 
@@ -43,7 +49,7 @@ def stream_bronze(
         store.replace(LIVE, "sales_medians", flags.median_units(tax_prone))
     medians = store.read(LIVE, "sales_medians")
     sink = sinks.BronzeSink(store, inputs.devices, inputs.formats, medians, policy)
-    return _catch_up(sink, data_dir, files_per_batch).select(
+    return _catch_up(sink, data_dir, files_per_batch, every).select(
         *("event_id", "node_id", "device_id", "product_id"),
         *("event_timestamp", "arrived_at", "route", "flags"),
     )
@@ -55,10 +61,11 @@ def stream_dedup(
     warehouse: str | None = None,
     policy: Policy = DEFAULT_POLICY,
     files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Drop exact echoes from the live feed, even when the copy arrives in a later batch."""
     sink = sinks.DedupSink(Warehouse(spark, warehouse), policy)
-    return _catch_up(sink, data_dir, files_per_batch)
+    return _catch_up(sink, data_dir, files_per_batch, every)
 
 
 def stream_daily_totals(
@@ -67,10 +74,11 @@ def stream_daily_totals(
     warehouse: str | None = None,
     policy: Policy = DEFAULT_POLICY,
     files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep daily totals per store, crediting late uploads to the day on which they happened."""
     sink = sinks.DailyTotalsSink(Warehouse(spark, warehouse), policy)
-    return _catch_up(sink, data_dir, files_per_batch)
+    return _catch_up(sink, data_dir, files_per_batch, every)
 
 
 def stream_latest_stock(
@@ -79,10 +87,11 @@ def stream_latest_stock(
     warehouse: str | None = None,
     policy: Policy = DEFAULT_POLICY,
     files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep the current stock per store and product, safe from late or future-dated uploads."""
     sink = sinks.LatestStockSink(Warehouse(spark, warehouse), policy)
-    return _catch_up(sink, data_dir, files_per_batch)
+    return _catch_up(sink, data_dir, files_per_batch, every)
 
 
 def incremental_event_merge(

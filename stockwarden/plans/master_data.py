@@ -61,6 +61,19 @@ def check_scanners(
     return validation.check_scanners(Inputs(spark, data_dir)["dim_scanner"], policy)
 
 
+def conformed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the products that keep their data contract, with tidied names."""
+    return validation.conformed_products(Inputs(spark, data_dir)["dim_product"])
+
+
+def conformed_nodes(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Give the rows of the node feed that keep their data contract, typed and fit for the master."""
+    feed = nodes.cast_nodes(Inputs(spark, data_dir)["raw_nodes"])
+    return validation.conformed_nodes(feed, policy)
+
+
 def check_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stores that cannot be placed under a regional and a mother hub, with the reasons."""
     return network.check_hierarchy(Inputs(spark, data_dir)["dim_node"])

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwarden.functions.parsing import parse_as
@@ -19,7 +19,6 @@ _DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -32,7 +31,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder at ``path`` with the rows as CSV files."""
     text = rows.select(*(F.col(name).cast("string") for name in rows.columns))
     writer = text.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
-    writer.csv(path, mode="overwrite", quoteAll=True)
+    writer.csv(path, mode="overwrite", quoteAll=True, lineSep="\n")
 
 
 def read_raw(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFrame:
@@ -43,7 +42,19 @@ def read_raw(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFram
 
 def read_typed(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read CSV files with declared types; a value that cannot be read becomes null."""
-    return with_types(read_raw(spark, path, schema), schema)
+
+    def typed(name: str, kind: str) -> Column:
+        text = F.col(name)
+        # A typed table may hold NaN or infinity, and those must come back as they were written.
+        return text.try_cast(kind) if kind == "double" else parse_as(text, kind)
+
+    columns = {name: typed(name, kind) for name, kind in schema.items()}
+    return read_raw(spark, path, schema).withColumns(columns)
+
+
+def header_of(spark: SparkSession, path: str) -> list[str]:
+    """The column names in the first line of CSV files."""
+    return spark.read.options(**_DIALECT).csv(path, multiLine=True).columns
 
 
 def with_types(text: DataFrame, schema: Schema) -> DataFrame:

@@ -41,16 +41,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute narrow rows once and cut their lineage, for results that are read whole."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+def stash(rows: DataFrame) -> DataFrame:
+    """Compute rows once and cut their lineage, by way of a Parquet table in the shared folder.
 
-
-def stash(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute wide rows once into Parquet, so that later passes read only the columns they need."""
-    path = new_folder(rows.sparkSession, purpose)
+    Unlike an RDD checkpoint, the table lets later passes read only the columns they need, and it
+    tells the planner its true size.
+    """
+    path = new_folder(rows.sparkSession, "stash")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

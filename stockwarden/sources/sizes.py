@@ -11,6 +11,14 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(tables.apply(i).stats().sizeInBytes())) for i in range(tables.size()))
 
 
+def size_is_guessed(table: DataFrame) -> bool:
+    """Whether the table is more than a selection of stored rows, whose size is known."""
+    step = table._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() in ("Project", "Filter"):
+        step = step.child()
+    return step.children().nonEmpty()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's estimated size is within the session's limit for broadcast joins."""
     estimate = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

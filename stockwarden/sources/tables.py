@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwarden.sources.csv_files import read_typed
+from stockwarden.sources.csv_files import header_of, read_typed
 from stockwarden.sources.files import Folder
 from stockwarden.sources.schemas import TABLES, Schema, ddl
 
@@ -20,11 +20,16 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table, a file or a folder of files, with its declared schema."""
-    path = table_path(spark, data_dir, name)
-    if path.endswith(".csv"):
-        return read_typed(spark, path, TABLES[name])
-    return spark.read.schema(ddl(TABLES[name])).parquet(path)
+    """Read an input table, a file or a folder of files, with its declared schema.
+
+    Columns are matched by name. Those that the files lack are null, and extra ones are ignored.
+    """
+    path, schema = table_path(spark, data_dir, name), TABLES[name]
+    if not path.endswith(".csv"):
+        return spark.read.schema(ddl(schema)).parquet(path)
+    found = {column: schema.get(column, "string") for column in header_of(spark, path)}
+    lacking = {c: F.lit(None).cast(kind) for c, kind in schema.items() if c not in found}
+    return read_typed(spark, path, found).withColumns(lacking).select(*schema)
 
 
 def constant_table(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,7 +64,8 @@ class MergedEvents:
     """One row per event, with the values that arrived last and the number of times it was sent.
 
     The table records up to which arrival each month is loaded, so offering an increment again does
-    nothing, and a month that was still open is continued where it stopped.
+    nothing, and a month that was still open is continued where it stopped. Months may be offered
+    in any order, but the rows of one month must be offered in order of arrival.
     """
 
     def __init__(self, store: Warehouse) -> None:
@@ -101,8 +103,8 @@ class MergedEvents:
         """Number each batch by its increment's first arrival, which a restart does not change."""
 
         def number(increment: Increment) -> int:
-            whole_seconds = increment.first_arrival.partition(".")[0]
-            return int("".join(filter(str.isdigit, whole_seconds)))
+            since_epoch = datetime.fromisoformat(increment.first_arrival) - datetime(1970, 1, 1)
+            return since_epoch // timedelta(microseconds=1)
 
         batch = F.coalesce(*(F.when(each.arrivals(), number(each)) for each in increments))
         self.quarantine.append(anonymous.where(batch.isNotNull()), batch)

@@ -19,6 +19,7 @@ from stockwarden.operators.traits import with_traits
 from stockwarden.policy import DEFAULT_POLICY, Policy
 from stockwarden.sources.incremental import AppendTable, MergeTable
 from stockwarden.sources.schemas import ARRIVED_EVENTS, event_columns
+from stockwarden.sources.scratch import stash
 from stockwarden.sources.warehouse import Warehouse
 from stockwarden.streaming.feed import CHECKPOINTS, LIVE, is_timely, start
 from stockwarden.vocabulary import RETURN, SALE, SHELF
@@ -90,7 +91,7 @@ class BronzeSink(Sink):
         policy: Policy = DEFAULT_POLICY,
     ) -> None:
         super().__init__(store, policy)
-        self._devices, self._formats, self._medians = devices, formats, medians
+        self._devices, self._formats, self._medians = stash(devices), formats, medians
         schema = {
             **{name: ARRIVED_EVENTS.get(name, "string") for name in (*CAST_COLUMNS, "arrived_at")},
             "rejection_reason": "string",
@@ -106,14 +107,14 @@ class BronzeSink(Sink):
         described = with_traits(events, self._formats)
         described = flags.with_clock_traits(described, self._devices, self.policy)
         described = flags.with_tax_medians(described, self._medians)
-        rules = sorted(self._RULES, key=lambda rule: rule.__name__)
-        raised = labels_where({rule.__name__: rule(self.policy) for rule in rules})
         rejected = F.isnotnull("rejection_reason")
         route = F.when(rejected, "rejected").when(reported_late(self.policy), "late")
+        raised = labels_where(dict(sorted(flags.flags_in("bits").items())))
         outcome = {
             "route": route.otherwise("bronze"),
-            "flags": F.when(rejected, F.array()).otherwise(raised),
+            "flags": F.when(rejected | (F.col("bits") == 0), F.array()).otherwise(raised),
         }
+        described = described.withColumn("bits", flags.flag_bits(self._RULES, self.policy))
         self._table.append(described.withColumns(outcome), batch)
 
     def read(self) -> DataFrame:

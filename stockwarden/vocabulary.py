@@ -26,6 +26,9 @@ EDI_FORMATS = ("API", "SFTP_CSV", "SFTP_XML", "email_manual")
 FIRMWARE_VERSIONS = ("v1.1.0", "v1.2.3", "v2.0.1", "v2.1.4")
 CALENDAR_SCOPES = ("national", *TIERS)
 
+# The zone of a node that names none.
+DEFAULT_TIMEZONE = "Asia/Kolkata"
+
 # Categories that are not kept in dry storage.
 STORAGE_ZONE_OF_CATEGORY = {"dairy": "cold", "frozen": "cold", "beverages": "beverage"}
 

@@ -10,7 +10,7 @@ import random
 from datetime import date, datetime, timedelta
 
 from stockwarden import vocabulary
-from stockwarden.sources.schemas import NODES
+from stockwarden.sources.schemas import NODES, TABLES
 
 STORES = [f"DS_{number:02}" for number in range(16)]
 PRODUCTS = ["PROD_001", "PROD_002", "PROD_003", "PROD_004", "PROD_5", "PROD_006"]
@@ -51,9 +51,9 @@ def awkward_tables(seed: int, size: int = 2400) -> dict[str, list[dict]]:
         "raw_events": feed,
         "clean_events": [_clean_event(rng, number) for number in range(300)],
         "dim_node": nodes,
-        "raw_nodes": [_raw_node(rng, node) for node in nodes * 3],
+        "raw_nodes": [_raw_node(rng, node) for node in nodes * 3] + [_sound_raw_node()],
         "dim_scanner": _scanners(rng),
-        "dim_product": _products(rng),
+        "dim_product": [*_products(rng), _sound_product()],
         "dim_supplier": _suppliers(rng),
         "demand_calendar": [_calendar_rule(rng, number) for number in range(60)],
         "place_coordinates": [
@@ -138,7 +138,7 @@ def _clean_event(rng: random.Random, number: int) -> dict:
         "source_node": rng.choice((None, "", "DS_01")),
         "stock_on_hand": rng.choice((-1, 3, 80)),
         "rto_reason": rng.choice((None, " padded\t", '"', "a,b\nc\rd", "\\", "🙂", "null", "#")),
-        "processing_lag_hours": rng.choice((0.1 + 0.2, 1e-7, 30.0)),
+        "processing_lag_hours": rng.choice((0.1 + 0.2, 1e-7, 30.0, float("inf"))),
         "session_id": "SES",
     }
 
@@ -180,6 +180,12 @@ def _raw_node(rng: random.Random, node: dict) -> dict:
     return {name: received(node[name]) for name in NODES}
 
 
+def _sound_raw_node() -> dict:
+    labels = ("DS_OK", "darkstore", "Site", "Alpha", None, "residential", "tier_1", "RH_A")
+    figures = ("300", "100", "100", "100", "12.34567891", "77.5", None, "2025-01-01")
+    return dict(zip(NODES, labels + figures))
+
+
 def _scanners(rng: random.Random) -> list[dict]:
     zones = vocabulary.AFFINITY_OF_SCANNER_ZONE
     return [
@@ -223,6 +229,11 @@ def _products(rng: random.Random) -> list[dict]:
     ]
 
 
+def _sound_product() -> dict:
+    values = ("PROD_099", " Tea\t", "staples", "Acme", "kg", 9.5, None, 5, 5, "dry", 20, "SUP_005")
+    return dict(zip(TABLES["dim_product"], values))
+
+
 def _suppliers(rng: random.Random) -> list[dict]:
     formats = ["EMAIL_manual", "SFTP_XML", "sftp_csv", None, *["API", "email_manual"] * 6]
     return [

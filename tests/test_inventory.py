@@ -85,6 +85,15 @@ def test_the_forecast_beats_the_plain_mean_on_the_held_out_month(spark, medium_d
     assert len(traded) >= 300 and error("predicted_sales") < error("training_mean")
 
 
+def test_a_storm_of_copies_on_one_day_does_not_carry_the_forecast_away(spark):
+    days = [datetime(2026, 3, 1) + timedelta(days=offset) for offset in range(90)]
+    rows = [{"event_timestamp": day} for day in days * 2 + days[10:11] * 5000]
+    nodes = frame(spark, TABLES["dim_node"], [{"node_id": "DS_A", "node_type": "darkstore"}])
+    no_peaks = frame(spark, TABLES["demand_calendar"], [])
+    result = forecast.baseline_demand_model(events(spark, *rows), nodes, no_peaks).collect()
+    assert all(row.training_mean > 50 and 1.9 < row.predicted_sales < 2.2 for row in result)
+
+
 def test_the_forecast_learns_nothing_from_masked_days_or_the_forecast_month(spark):
     days = [datetime(2026, 5, 4) + timedelta(days=offset) for offset in range(14)]
     sales = {day: 8 if day.weekday() >= 5 else 4 for day in days}

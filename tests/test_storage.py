@@ -48,6 +48,11 @@ def test_a_csv_file_with_other_columns_is_refused(spark, tmp_path):
         read_raw(spark, str(tmp_path), ["a", "b"]).collect()
 
 
+def test_a_csv_feed_may_have_windows_line_ends_and_its_own_columns(spark, tmp_path):
+    (tmp_path / "opening_stock.csv").write_bytes(b"stock,remark,node_id\r\n7,fine,DS_A\r\n")
+    assert read_table(spark, str(tmp_path), "opening_stock").collect() == [("DS_A", None, 7)]
+
+
 def test_jobs_read_a_folder_of_csv_feeds_like_one_of_parquet(spark, small_dir, tmp_path):
     for name in layers.RAW_TABLES:
         write_csv(read_table(spark, small_dir, name), str(tmp_path / f"{name}.csv"))
@@ -57,7 +62,7 @@ def test_jobs_read_a_folder_of_csv_feeds_like_one_of_parquet(spark, small_dir, t
 
 def test_scratch_results_lie_in_the_folder_that_the_session_names(spark):
     shared = spark.conf.get(scratch.CHECKPOINT_SETTING)
-    stored = scratch.stash(spark.range(3), "numbers")
+    stored = scratch.stash(spark.range(3))
     assert stored.inputFiles() and all(shared in file for file in stored.inputFiles())
 
 

@@ -42,7 +42,7 @@ class Measure(ABC):
         """One row per slice and group, with what it has to know about the group's other slices."""
 
     @abstractmethod
-    def carried(self, keys: Sequence[str]) -> Column:
+    def carried(self, keys: Sequence[str], carry: Column) -> Column:
         """The measure for a sliced row, from its own slice and its carry."""
 
 
@@ -100,17 +100,24 @@ def _scan_slices(
     rows = slices.repartitionById(shuffle_partitions(slices), SLICE)
     for step in steps:
         for name, measure in step.items():
-            piece = F.struct(SLICE, *keys, *measure.by).alias("_piece")
-            carries = measure.carries(slices, keys).where(F.isnotnull(CARRY)).select(piece, CARRY)
-            # Without ``by`` there is at most one row per slice plus one per hot key. With it, the
-            # carries are stored, so that Spark chooses the join by their true size.
-            carries = stash(carries) if measure.by else F.broadcast(carries)
-            joined = rows.select("*", piece).join(carries, "_piece", "left")
-            rows = joined.withColumn(name, measure.carried(keys)).drop("_piece", CARRY)
-        slices = rows
+            rows = _with_carry(rows, measure.carries(slices, keys), keys, measure.by, name)
+        # Until here, each measure's column has held its carry.
+        slices = rows = rows.withColumns({n: m.carried(keys, F.col(n)) for n, m in step.items()})
     return rows.drop(SLICE, PLACE)
 
 
+def _with_carry(
+    rows: DataFrame, carries: DataFrame, keys: Sequence[str], by: Sequence[str], name: str
+) -> DataFrame:
+    # Boxed in a struct, null keys match each other.
+    piece = F.struct(SLICE, *keys, *by).alias("_piece")
+    carries = carries.where(F.isnotnull(CARRY)).select(piece, F.col(CARRY).alias(name))
+    # Without ``by`` there is at most one row per slice plus one per hot key. With it there is no
+    # such bound, so the carries are stored and Spark chooses the join by their true size.
+    carries = stash(carries) if by else F.broadcast(carries)
+    return rows.select("*", piece).join(carries, "_piece", "left").drop("_piece")
+
+
 def group_window(keys: Sequence[str], order: Order, backwards: bool = False) -> WindowSpec:
     """A window in the order that ``scan`` promises, or in exactly the opposite one."""
     direction = F.desc_nulls_first if backwards else F.asc_nulls_last
@@ -149,8 +156,8 @@ class _Running(Measure):
         summaries = slices.groupBy(SLICE, *keys, *self.by).agg(summary.alias("_summary"))
         return summaries.withColumn(CARRY, self.aggregate(F.col("_summary")).over(earlier))
 
-    def carried(self, keys: Sequence[str]) -> Column:
-        return self.combine(self.over([SLICE, *keys], [PLACE]), F.col(CARRY))
+    def carried(self, keys: Sequence[str], carry: Column) -> Column:
+        return self.combine(self.over([SLICE, *keys], [PLACE]), carry)
 
 
 @dataclass(frozen=True, eq=False)
@@ -164,9 +171,9 @@ class _Previous(Measure):
         ends = slices.groupBy(SLICE, *keys).agg(F.max_by(self.value, PLACE).alias("_last"))
         return ends.withColumn(CARRY, F.lag("_last").over(group_window(keys, [SLICE])))
 
-    def carried(self, keys: Sequence[str]) -> Column:
+    def carried(self, keys: Sequence[str], carry: Column) -> Column:
         opens_slice = F.lag(PLACE).over(group_window([SLICE, *keys], [PLACE])).isNull()
-        return F.when(opens_slice, F.col(CARRY)).otherwise(self.over([SLICE, *keys], [PLACE]))
+        return F.when(opens_slice, carry).otherwise(self.over([SLICE, *keys], [PLACE]))
 
 
 @dataclass(frozen=True, eq=False)
@@ -183,8 +190,8 @@ class _Total(Measure):
         is_cut = F.count("*").over(group) > 1
         return sums.withColumn(CARRY, F.when(is_cut, F.sum("_sum").over(group)))
 
-    def carried(self, keys: Sequence[str]) -> Column:
-        return F.coalesce(CARRY, self.over([SLICE, *keys], [PLACE]))
+    def carried(self, keys: Sequence[str], carry: Column) -> Column:
+        return F.coalesce(carry, self.over([SLICE, *keys], [PLACE]))
 
 
 def previous(value: str | Column) -> Measure:

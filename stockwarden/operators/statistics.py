@@ -97,8 +97,8 @@ class Median(Measure):
         of_group = medians(slices, keys, self.value, CARRY).select(group, CARRY)
         return slices.select(SLICE, *keys).distinct().select("*", group).join(of_group, "_group")
 
-    def carried(self, keys: Sequence[str]) -> Column:
-        return F.col(CARRY)
+    def carried(self, keys: Sequence[str], carry: Column) -> Column:
+        return carry
 
 
 def with_dense_rank(rows: DataFrame, count: str, name: str) -> DataFrame:

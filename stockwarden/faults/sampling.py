@@ -54,6 +54,8 @@ class Every:
         return F.lit(self.where)
 
 
-def pick_rows(eligible: DataFrame, amount: Amount, seed: object, key: str = "event_id") -> DataFrame:
+def pick_rows(
+    eligible: DataFrame, amount: Amount, seed: object, key: str = "event_id"
+) -> DataFrame:
     """A sample without replacement in which every row has the same chance."""
     return eligible.where(amount.chosen(eligible, F.col(key), seed))

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from stockwarden.functions.clock import dates_through
 from stockwarden.functions.draws import as_integer, draw
-from stockwarden.functions.logic import decode, holds, labels_where, or_zero
+from stockwarden.functions.events import is_type
+from stockwarden.functions.logic import holds, labels_where, or_zero
 from stockwarden.operators.ordered import position, scan
 from stockwarden.operators.skew import lookup, shuffle_partitions
 from stockwarden.policy import DEFAULT_POLICY, Policy
+from stockwarden.sources.scratch import stash
 from stockwarden.vocabulary import SCANNER_ZONE_OF_EVENT, STORE, TIERS
 
 HIERARCHY_COLUMNS = (
@@ -141,29 +143,37 @@ def attribute_device(events: DataFrame, scanners: DataFrame) -> DataFrame:
     recorded = checked.where(F.isnotnull("basis")).withColumns(
         {"candidates": F.lit(1), "attributed_device_id": F.col("device_id")}
     )
-    unrecorded = checked.where(F.isnull("basis")).drop("basis")
+    unrecorded = stash(checked.where(F.isnull("basis")).drop("basis"))
     return recorded.unionByName(_draw_device(unrecorded, devices_per_node(scanners)))
 
 
 def _draw_device(events: DataFrame, roster: DataFrame) -> DataFrame:
-    pool = F.struct(F.min("slot").alias("first"), F.count("*").cast("int").alias("size"))
-    pooled = events.withColumn("scanner_zone", decode("event_type", SCANNER_ZONE_OF_EVENT))
-    for name, keys in {"zone_pool": ["node_id", "scanner_zone"], "node_pool": ["node_id"]}.items():
-        pooled = lookup(pooled, roster.groupBy(*keys).agg(pool.alias(name)), keys)
-
-    offered = F.coalesce("zone_pool", "node_pool")
-    slot = offered["first"] + as_integer(draw("scanner", "event_id"), 0, offered["size"] - 1)
-    devices = roster.select("node_id", "slot", F.col("device_id").alias("drawn"))
+    def pool(members: Column) -> Column:
+        """A run of slots in the node's list; null if it is empty."""
+        first, size = F.min(F.when(members, F.col("slot"))), F.count_if(members).cast("int")
+        return F.when(size > 0, F.struct(first.alias("first"), size.alias("size")))
+
+    zone = F.col("scanner_zone")
+    pools = roster.groupBy("node_id").agg(
+        pool(F.lit(True)).alias("node_pool"),
+        *(pool(zone == usual).alias(kind) for kind, usual in SCANNER_ZONE_OF_EVENT.items()),
+    )
+    zone_pool = F.coalesce(*(F.when(is_type(kind), F.col(kind)) for kind in SCANNER_ZONE_OF_EVENT))
+    offered = F.coalesce(zone_pool, "node_pool")
     basis = (
         F.when(F.isnull("node_id"), "none")
-        .when(F.isnotnull("zone_pool"), "zone")
-        .when(F.isnotnull("node_pool"), "any")
+        .when(zone_pool.isNotNull(), "zone")
+        .when(offered.isNotNull(), "any")
         .otherwise("fallback")
     )
-    fallback = F.concat(F.lit("SCAN_FALLBACK_"), "node_id")
-    return lookup(pooled.withColumn("slot", slot), devices, ["node_id", "slot"]).select(
+    slot = offered["first"] + as_integer(draw("scanner", "event_id"), 0, offered["size"] - 1)
+    slotted = lookup(events, pools, ["node_id"]).select(
         *events.columns,
         basis.alias("basis"),
         or_zero(offered["size"]).alias("candidates"),
-        F.coalesce("drawn", fallback).alias("attributed_device_id"),
+        slot.alias("slot"),
     )
+    devices = roster.select("node_id", "slot", F.col("device_id").alias("drawn"))
+    device = F.coalesce("drawn", F.concat(F.lit("SCAN_FALLBACK_"), "node_id"))
+    drawn = lookup(slotted, devices, ["node_id", "slot"])
+    return drawn.withColumn("attributed_device_id", device).drop("slot", "drawn")

@@ -79,18 +79,18 @@ def _scan_whole_groups(
 def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Number the rows in order and store them, so that every later pass sees the same cuts.
 
-    Ties are broken by the partition of origin, which lets a cut fall inside a run of identical
-    rows and does not change when a task reruns. The number of slices is fixed: such rows compress
-    to almost nothing, and Spark would merge their slices again if it went by size.
+    Ties are broken by a row number, which lets a cut fall inside a run of identical rows. That
+    number is stored before it is shuffled on, since a task that reruns could number its rows
+    differently. The number of slices is fixed: identical rows compress to almost nothing, and Spark
+    would merge their slices again if it went by size.
     """
-    ranking = [F.asc_nulls_last(part) for part in (*keys, *order, "_origin")]
-    ranked = (
-        rows.withColumn("_origin", F.spark_partition_id())
+    ranking = [F.asc_nulls_last(part) for part in (*keys, *order, PLACE)]
+    return stash(
+        stash(rows.withColumn(PLACE, F.monotonically_increasing_id()))
         .repartitionByRange(shuffle_partitions(rows), *ranking)
         .sortWithinPartitions(*ranking)
         .withColumns({SLICE: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()})
     )
-    return stash(ranked.drop("_origin"))
 
 
 def _scan_slices(

@@ -75,29 +75,27 @@ def lookup(
     """Add the columns of a table with one row per key; rows without a match get nulls.
 
     Spark broadcasts the table while it is within the session's limit. Beyond that the rows are
-    shuffled, with hot keys salted. ``only`` names the rows that need the columns: the others stay
-    out of that shuffle, and may get nulls.
+    shuffled, except those of hot keys: they stay where they are and their few rows of the table
+    come to them. ``only`` names the rows that need the columns. The others stay out of the shuffle
+    too, and may get nulls.
     """
-    shown = [*rows.columns, *(name for name in table.columns if name not in keys)]
+
+    def joined(some: DataFrame, part: DataFrame) -> DataFrame:
+        added = (name for name in table.columns if name not in keys)
+        return some.join(part, list(keys), "left").select(*rows.columns, *added)
+
     few_rows = _fits_one_task(rows)
     if not few_rows and not fits_broadcast(table) and size_is_guessed(table):
         # Guesses are often far too high, and storing the table is cheaper than shuffling the rows.
         table = stash(table)
     if few_rows or fits_broadcast(table):
-        return rows.join(table, list(keys), "left").select(*shown)
-
-    wanted = F.lit(True) if only is None else holds(only)
-    joined = _salted_join(rows.where(wanted), table, keys).select(*shown)
-    return joined.unionByName(rows.where(~wanted), allowMissingColumns=True)
-
-
-def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join that spreads each hot key over all tasks, repeating its one row of the table."""
-    hot = hot_keys(rows, keys)
-    if not hot:
-        return rows.join(table, list(keys), "left")
-    salts = F.when(is_hot(keys, hot), shuffle_partitions(rows)).otherwise(1)
-    # The partition of origin tells identical rows apart, and is the same when a task reruns.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*keys, "_salt"], "left")
+        return joined(rows, table)
+
+    travels = F.lit(True) if only is None else holds(only)
+    if hot := hot_keys(rows.where(travels), keys):
+        travels &= ~is_hot(keys, hot)
+        # One row per hot key, so at most one per shuffle partition.
+        staying = joined(rows.where(~travels), F.broadcast(table.where(is_hot(keys, hot))))
+    else:
+        staying = rows.where(~travels)
+    return joined(rows.where(travels), table).unionByName(staying, allowMissingColumns=True)

@@ -1,7 +1,7 @@
 """Jobs: functions that take a session and a folder of input tables and return a DataFrame.
 
-A job that judges data takes a ``policy``. A job that stores tables takes the ``warehouse`` folder to
-put them in, and uses a new scratch folder without one.
+A job that applies thresholds takes a ``policy``. A job that stores tables takes the ``warehouse``
+folder to put them in, and uses a new scratch folder without one.
 """
 
 from __future__ import annotations

@@ -69,7 +69,7 @@ def conformed_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def conformed_nodes(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Give the rows of the node feed that keep their data contract, typed and fit for the master."""
+    """Give the rows of the node feed that keep their data contract, ready for the master."""
     feed = nodes.cast_nodes(Inputs(spark, data_dir)["raw_nodes"])
     return validation.conformed_nodes(feed, policy)
 

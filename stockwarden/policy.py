@@ -49,7 +49,7 @@ class Policy:
     # A demand peak with less than this share of the month's mean sales is masked.
     masked_share: float = 0.70
 
-    # Identifiers: the stand-in for an unknown sender, and retired product ids with their successors.
+    # The stand-in for an unknown sender, and retired product ids with their successors.
     missing_source: str = "MISSING_SOURCE"
     product_aliases: Mapping[str, str] = field(
         default_factory=lambda: {"PROD_001_OLD_SKU": "PROD_001"}

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwarden.functions.parsing import parse_as
+from stockwarden.sources.files import Folder
 from stockwarden.sources.schemas import Schema, all_text, ddl
 
 _DIALECT = {
@@ -28,7 +29,8 @@ _ROWS_PER_FILE = 1_000_000
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the folder at ``path`` with the rows as CSV files."""
+    """Write the rows as a folder of CSV files, replacing an earlier export there."""
+    Folder(rows.sparkSession, path).ensure_replaceable()
     text = rows.select(*(F.col(name).cast("string") for name in rows.columns))
     writer = text.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
     writer.csv(path, mode="overwrite", quoteAll=True, lineSep="\n")

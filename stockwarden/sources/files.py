@@ -10,6 +10,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Spark leaves this file in a folder once it has written all of a table.
+FINISHED_MARKER = "_SUCCESS"
+
 
 class Folder:
     """A folder on the cluster's storage."""
@@ -31,6 +34,16 @@ class Folder:
         matches = self._system.globStatus(self._child(pattern)) or []
         return sorted(match.getPath().getName() for match in matches)
 
+    def ensure_replaceable(self) -> None:
+        """Refuse to let an overwrite take anything with it but an earlier version of a table."""
+        if self.has(FINISHED_MARKER):
+            return
+        if self._system.isFile(self._to_path(self.path)):
+            raise FileExistsError(f"{self.path} is a file, not a table")
+        for name in self.names("*"):
+            if not name.startswith(("part-", "_", ".")) and "=" not in name:
+                raise FileExistsError(f"{self.path} is not a table: it holds {name}")
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._system.open(self._child(name))

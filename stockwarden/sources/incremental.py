@@ -41,9 +41,9 @@ class MergeTable:
     """A table with one row per key, updated by rewriting only the partitions that change.
 
     A merge writes its partitions to a new version folder and then publishes a small manifest that
-    names each partition's current version and records the caller's progress. A run that stops before
-    that leaves the table and its progress as they were, so no batch is ever applied twice. There
-    must be one writer at a time.
+    names each partition's current version and records the caller's progress. A run that stops
+    before that leaves the table and its progress as they were, so no batch is ever applied twice.
+    There must be one writer at a time.
     """
 
     def __init__(

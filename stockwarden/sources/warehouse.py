@@ -11,7 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwarden.sources.csv_files import write_csv
-from stockwarden.sources.files import Folder
+from stockwarden.sources.files import FINISHED_MARKER, Folder
 from stockwarden.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
@@ -19,6 +19,12 @@ log = logging.getLogger(__name__)
 REPORTS = "reports"
 _LOGGED_REPORT_ROWS = 30
 
+# Whatever the cluster's defaults, a write replaces all partitions and marks its end.
+_WHOLE_TABLE = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 class Warehouse:
     """Writes and reads the tables under one root folder.
@@ -37,10 +43,12 @@ class Warehouse:
 
     def has(self, layer: str, name: str) -> bool:
         """Whether a table was written to its end."""
-        return Folder(self.spark, self.path(layer, name)).has("_SUCCESS")
+        return Folder(self.spark, self.path(layer, name)).has(FINISHED_MARKER)
 
     def read(self, layer: str, name: str) -> DataFrame:
-        """A stored Parquet table."""
+        """A stored Parquet table. What a failed write left behind is never taken for one."""
+        if not self.has(layer, name):
+            raise FileNotFoundError(f"{self.path(layer, name)} is missing or unfinished")
         return self.spark.read.parquet(self.path(layer, name))
 
     def replace(
@@ -48,7 +56,8 @@ class Warehouse:
     ) -> DataFrame:
         """Replace a whole Parquet table, and return it as stored."""
         path = self.path(layer, name)
-        writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+        Folder(self.spark, path).ensure_replaceable()
+        writer = rows.write.options(**_WHOLE_TABLE).partitionBy(*partition_by)
         writer.parquet(path, mode="overwrite")
         log.info("wrote %s", path)
         return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -70,7 +70,7 @@ class QuarantiningSink(Sink):
 
     def quarantined(self) -> DataFrame:
         """The events set aside so far."""
-        return self.store.read(LIVE, f"{self.name}_quarantine")
+        return self.store.spark.read.parquet(self.store.path(LIVE, f"{self.name}_quarantine"))
 
 
 class BronzeSink(Sink):

@@ -27,6 +27,8 @@ CLOCKS = (
 )
 BAD_TIMES = (None, "", "--", "2026-02-30", "2026-01-05 24:00:00", "2026-01-05 10:00", "2026-1-5")
 BAD_NUMBERS = (None, "", " ", "NaN", "n/a", "1e400", "9" * 21, "\t5", "0x10", "１２", "1_0", "5d")
+ODD_QUANTITIES = ("12 Units", " 3  units ", "a few units", "2.5", "-2.5", "1e1", "999999", "511")
+LAGS = ("0.5", "0,75", "3", "24", "48", "72", "72.01", "155.5", "-0.01", "900")
 DELAY_HOURS = (0, 0, 1, 1, 2, 24, 25, 77.5, 77.51, -0.001, 24 * 40)
 
 
@@ -76,7 +78,6 @@ def _event(rng: random.Random) -> dict:
     node = _mostly(rng, ["DS_00"] * 4 + STORES[:4], [None, "DSX9", "DS", "ds_1", " DS_01", "RH_A"])
     session_day = time - timedelta(days=rng.choice((0, 0, 1)))
     types = [vocabulary.SALE] * 4 + [*vocabulary.SCANNER_ZONE_OF_EVENT, vocabulary.DELIVERY]
-    odd_quantities = ("12 Units", " 3  units ", "a few units", "2.5", "-2.5", "1e1", "999999", "511")
     return {
         "event_id": _mostly(rng, [f"EVT_{rng.randrange(400):03}"], [None, None, "", "EVT_é"]),
         "event_type": _mostly(rng, types, [None, "SNAPSHOT", "unknown"], 0.05),
@@ -85,7 +86,7 @@ def _event(rng: random.Random) -> dict:
         "device_id": _mostly(rng, DEVICES, [None, "SCAN_UNLISTED"]),
         "product_id": rng.choice(["PROD_002"] * 6 + PRODUCTS + ["PROD_001_OLD_SKU", None, "X"]),
         "units_sold": _mostly(
-            rng, ("0", "1", "10", "10", "11", "12", "40"), BAD_NUMBERS + odd_quantities, 0.2
+            rng, ("0", "1", "10", "10", "11", "12", "40"), BAD_NUMBERS + ODD_QUANTITIES, 0.2
         ),
         "units_rto": _mostly(rng, ("0", "1", "3", "99", "100"), (*BAD_NUMBERS, "900", "900")),
         "units_transferred": _mostly(rng, ("0", "9", "10", "24", "48.0", "-3"), BAD_NUMBERS),
@@ -95,9 +96,7 @@ def _event(rng: random.Random) -> dict:
             rng, ("-1", "0", "5", "6", "10", "60"), (*BAD_NUMBERS, "2147483647", "2147483648")
         ),
         "rto_reason": rng.choice((None, None, "", "damaged", "Damaged", ' said "no",\r\nleft\\')),
-        "processing_lag_hours": _mostly(
-            rng, ("0.5", "0,75", "3", "24", "48", "72", "72.01", "155.5", "-0.01", "900"), BAD_NUMBERS
-        ),
+        "processing_lag_hours": _mostly(rng, LAGS, BAD_NUMBERS),
         "session_id": _mostly(
             rng,
             [f"SES_{node}_{session_day:%Y%m%d}_FUL"],
@@ -213,7 +212,7 @@ def _products(rng: random.Random) -> list[dict]:
     return [
         {
             "product_id": product,
-            "name": rng.choice(("Milk", "", " \t", " ", None)),
+            "name": rng.choice(("Milk", "", " \t", "\xa0", None)),
             "category": category,
             "brand": rng.choice(("Acme", None)),
             "unit_of_measure": rng.choice(("kg", "KG")),

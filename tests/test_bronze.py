@@ -162,7 +162,8 @@ def test_only_unidentifiable_rows_are_rejected(spark):
 
 
 def test_row_hash_and_lineage(spark):
-    (row,) = build(spark, [{"product_id": None, "event_timestamp": "2026-01-05T10:20:30.250"}]).take(2)
+    event = {"product_id": None, "event_timestamp": "2026-01-05T10:20:30.250"}
+    (row,) = build(spark, [event]).collect()
     assert row.row_hash == hashlib.md5(b"E00|DS_A||2026-01-05 10:20:30.25").hexdigest()[:16]
     assert row.source_file == "feed" and row.ingested_at is not None
 

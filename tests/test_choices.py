@@ -23,7 +23,8 @@ def test_sketches_are_close_to_exact_counts_and_quantiles(spark, folder, request
     for event in records(data_dir, statement("cast_events")):
         by_type["unknown" if event["event_type"] is None else event["event_type"]].append(event)
     profile = profiling.approximate_feed_profile(spark, data_dir).collect()
-    assert {row.event_type: row.events for row in profile} == {k: len(v) for k, v in by_type.items()}
+    sizes = {event_type: len(rows) for event_type, rows in by_type.items()}
+    assert {row.event_type: row.events for row in profile} == sizes
 
     counted = {"event_ids": "event_id", "sessions": "session_id", "devices": "device_id"}
     for row in profile:
@@ -59,15 +60,16 @@ def test_the_attributed_scanner_is_one_of_those_on_offer(spark, spark_at_scale,
     attributed = master_data.attribute_device(spark, awkward_dir).collect()
     assert {row.basis for row in attributed} == {"none", "recorded", "zone", "any", "fallback"}
     for row in attributed:
-        device = row.attributed_device_id
-        fixed = {"none": None, "recorded": row.device_id, "fallback": f"SCAN_FALLBACK_{row.node_id}"}
+        device, fallback = row.attributed_device_id, f"SCAN_FALLBACK_{row.node_id}"
+        fixed = {"none": None, "recorded": row.device_id, "fallback": fallback}
         if row.basis in fixed:
             assert device == fixed[row.basis]
         elif row.basis == "zone":
             assert zone_of[row.node_id, device] == SCANNER_ZONE_OF_EVENT[row.event_type]
         else:
             assert (row.node_id, device) in zone_of
-    assert_same_rows(master_data.attribute_device(spark_at_scale, awkward_dir).collect(), attributed)
+    again = master_data.attribute_device(spark_at_scale, awkward_dir)
+    assert_same_rows(again.collect(), attributed)
 
 
 def test_samples_have_their_sizes_and_hold_only_eligible_rows(spark, medium_dir):

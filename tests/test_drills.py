@@ -45,7 +45,8 @@ class Outcome:
         job = getattr(drills, f"inject_{name}_faults")
         self.rows = job(spark, data_dir, str(folder)).collect()
         self.store = Warehouse(spark, str(folder))
-        self.log = {row.mode: row for row in self.store.read(REPORTS, f"{name}_injection_log").collect()}
+        log = self.store.read(REPORTS, f"{name}_injection_log")
+        self.log = {line.mode: line for line in log.collect()}
         self.clean = clean
 
     def hits(self, mode, eligible, count=None, share=None):
@@ -75,7 +76,8 @@ def is_a(event_type, condition=lambda event: True):
 
 def test_temporal_faults(spark, medium_dir, clean, tmp_path):
     drill = Outcome(spark, "temporal", medium_dir, clean, tmp_path)
-    drill.assert_only_changes(dict.fromkeys(range(1, 6), "event_timestamp") | {6: "processing_lag_hours"})
+    clock_modes = dict.fromkeys(range(1, 6), "event_timestamp")
+    drill.assert_only_changes(clock_modes | {6: "processing_lag_hours"})
     drill.hits(1, lambda event: event["dead_rtc"])
     drill.hits(2, lambda event: event["old_firmware"] and not event["dead_rtc"], share=0.02)
     drill.hits(4, lambda event: event["old_firmware"], share=0.02)
@@ -239,10 +241,13 @@ def lines_of(folder: Path) -> list[str]:
     return sorted(line for file in files for line in file.read_text().splitlines()[1:])
 
 
-def test_the_full_drill_balances_and_repeats_for_a_seed(spark, spark_at_scale, medium_dir, clean, tmp_path):
-    log = drills.inject_all_faults(spark, medium_dir, str(tmp_path / "one")).orderBy("mode").collect()
+def test_the_full_drill_balances_and_repeats_for_a_seed(
+    spark, spark_at_scale, medium_dir, clean, tmp_path
+):
+    log = sorted(drills.inject_all_faults(spark, medium_dir, str(tmp_path / "one")).collect())
     assert [line.mode for line in log] == list(range(1, 26))
-    exact = {7: 50, 9: 3, 10: 20, 11: 5, 12: 20, 13: 100, 14: 50, 16: 15, 17: 5, 20: 2, 22: 10, 25: 10}
+    exact = {7: 50, 9: 3, 10: 20, 11: 5, 12: 20, 13: 100, 14: 50}
+    exact |= {16: 15, 17: 5, 20: 2, 22: 10, 25: 10}
     size = len(clean)
     for line in log:
         size += {13: 1, 14: 1, 15: -1, 23: -1}.get(line.mode, 0) * line.rows_affected

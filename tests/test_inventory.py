@@ -42,7 +42,8 @@ def test_the_mother_hub_skips_a_need_that_it_cannot_meet_whole(spark):
 def test_allocation_agrees_with_stores_taking_turns(either_spark):
     rng = random.Random(11)
     hubs = {"MH0": None, "MH1": None, "RH0": "MH0", "RH1": "MH0", "RH2": "MH1"}
-    stores = {f"DS{n:03}": rng.choice(["RH0", "RH0", "RH1", "RH2", "MH0", None]) for n in range(200)}
+    parents = ["RH0", "RH0", "RH1", "RH2", "MH0", None]
+    stores = {f"DS{number:03}": rng.choice(parents) for number in range(200)}
     stock = {(hub, product): rng.choice([-5, 300, 1500, 4000]) for hub in hubs for product in "PQ"}
     needs = {(store, product): rng.randint(1, 150) for store in stores for product in "PQR"}
 

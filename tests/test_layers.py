@@ -7,7 +7,6 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from stockwarden import Policy, cli
 from stockwarden.operators import silver
@@ -58,7 +57,7 @@ def test_an_unknown_layer_is_skipped_with_a_warning(spark, small_dir, caplog):
 
 
 def test_a_later_layer_needs_the_stored_earlier_one(spark, small_dir):
-    with pytest.raises(AnalysisException, match="bronze_events"):
+    with pytest.raises(FileNotFoundError, match="bronze_events"):
         layers.run_layers(spark, small_dir, layers=["silver"])
 
 

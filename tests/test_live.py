@@ -18,6 +18,7 @@ from stockwarden.sources.incremental import MergeTable
 from stockwarden.sources.schemas import TABLES
 from stockwarden.sources.warehouse import Warehouse
 from stockwarden.streaming import sinks
+from stockwarden.streaming.feed import read_event_stream
 from stockwarden.streaming.increments import MergedEvents
 from tests.support import arrow_table, assert_matches_sql, at, frame, records, write_tables
 
@@ -65,7 +66,8 @@ def test_a_resumed_stream_knows_earlier_events_and_is_unmoved_by_future_ones(spa
         sale("just in time", "2026-01-31 04:30:00", "2026-02-03 10:00"),
         sale("too late", "2026-01-31 04:29:59", "2026-02-03 10:00"),
     ]
-    data_dir, warehouse = write_tables(tmp_path / "in", {"raw_events": first}), str(tmp_path / "out")
+    data_dir = write_tables(tmp_path / "in", {"raw_events": first})
+    warehouse = str(tmp_path / "out")
     assert live.stream_dedup(spark, data_dir, warehouse).count() == 1
 
     landed = Path(data_dir, "raw_events.parquet", "later.parquet")
@@ -76,6 +78,25 @@ def test_a_resumed_stream_knows_earlier_events_and_is_unmoved_by_future_ones(spa
     assert sorted(row.event_id for row in quarantined) == ["from the future", "too late"]
 
 
+def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
+    def report(event_id, time, stock):
+        return {**sale(event_id, time, "2026-01-09"), "stock_on_hand": stock}
+
+    data_dir = write_tables(tmp_path / "in", {"raw_events": [report("first", "2026-01-05", "7")]})
+    sink = sinks.LatestStockSink(Warehouse(spark, str(tmp_path / "out")))
+    (query,) = sink.start(read_event_stream(spark, data_dir), every="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert sink.read().first().stock_on_hand == 7
+        later = [report("newer", "2026-01-06", "4"), report("late", "2026-01-04", "9")]
+        pq.write_table(arrow_table(TABLES["raw_events"], later), tmp_path / "later.parquet")
+        (tmp_path / "later.parquet").rename(Path(data_dir, "raw_events.parquet", "later.parquet"))
+        query.processAllAvailable()
+        assert sink.read().first().stock_on_hand == 4
+    finally:
+        query.stop()
+
+
 def test_every_event_is_either_in_the_totals_or_in_quarantine(spark, awkward_dir, tmp_path):
     totals = live.stream_daily_totals(spark, awkward_dir, str(tmp_path))
     quarantined = sinks.DailyTotalsSink(Warehouse(spark, str(tmp_path))).quarantined()

@@ -73,7 +73,11 @@ CASES = {
         "2026-01-05\n": None,
         "now": None,
     },
-    parsing.parse_date: {" 2024-02-29": date(2024, 2, 29), "2024-02-29 00:00:00": None, "2024": None},
+    parsing.parse_date: {
+        " 2024-02-29": date(2024, 2, 29),
+        "2024-02-29 00:00:00": None,
+        "2024": None,
+    },
 }
 
 

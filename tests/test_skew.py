@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import statistics
 from collections import Counter, defaultdict
 
@@ -78,7 +79,8 @@ def test_every_measure_agrees_with_a_loop_over_the_group(either_spark, rows):
         "median": Median(F.col("value")),
     }
     dependent = {"largest_sum": ordered.running_max("sum")}
-    result = ordered.scan(table(either_spark, rows), ["key"], ["time", "value"], measures, dependent)
+    order = ["time", "value"]
+    result = ordered.scan(table(either_spark, rows), ["key"], order, measures, dependent)
 
     groups = defaultdict(list)
     for row in sorted(rows, key=nulls_last):
@@ -98,20 +100,17 @@ def largest_task_share(result, *kept):
     return max(tasks.values()) / tasks.total()
 
 
-def test_identical_rows_are_spread_over_tasks_by_a_scan(spark_at_scale):
-    copies = table(spark_at_scale, [("hot", 1, 1)] * 4000).repartition(16)
+def test_a_scan_spreads_identical_rows_even_if_they_come_from_one_task(spark_at_scale):
+    copies = table(spark_at_scale, [("hot", 1, 1)] * 4000).coalesce(1)
     numbered = ordered.scan(copies, ["key"], ["time"], {"position": ordered.position()})
-    assert largest_task_share(numbered, "position") <= 0.25
+    assert largest_task_share(numbered, "position") <= 0.2
 
 
-def test_identical_rows_are_spread_over_tasks_by_a_lookup(spark_at_scale):
-    session = spark_at_scale.newSession()
-    for name in (skew.MIN_INPUT_BYTES, skew.MIN_GROUP_ROWS, "spark.sql.autoBroadcastJoinThreshold"):
-        session.conf.set(name, spark_at_scale.conf.get(name))
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    copies = table(session, [("hot", 1, 1)] * 4000).repartition(16)
-    names = frame(session, {"key": "string", "name": "string"}, [{"key": "hot", "name": "x"}])
-    assert largest_task_share(skew.lookup(copies, names, ["key"]), "name") <= 0.5
+def test_a_lookup_does_not_gather_identical_rows(spark_at_scale):
+    copies = table(spark_at_scale, [("hot", 1, 1)] * 4000).repartition(16)
+    schema = {"key": "string", "name": "string"}
+    names = frame(spark_at_scale, schema, [{"key": "hot", "name": "x"}])
+    assert largest_task_share(skew.lookup(copies, names, ["key"]), "name") <= 0.1
 
 
 def test_only_hot_keys_are_split_and_only_in_large_inputs(spark, spark_at_scale, rows):
@@ -133,13 +132,17 @@ def test_lookup_keeps_every_row_and_matches_no_null_key(either_spark, rows):
     )
 
 
-def test_lookup_broadcasts_only_within_the_sessions_limit(spark, spark_at_scale, rows):
-    def plan(session):
-        sizes = table(session, rows).groupBy("key").count()
-        return plan_of(skew.lookup(table(session, rows), sizes, ["key"]))
+def test_beyond_the_sessions_limit_only_hot_keys_are_broadcast(spark, spark_at_scale, rows):
+    def plan(session, some):
+        sizes = table(session, some).groupBy("key").count()
+        return plan_of(skew.lookup(table(session, some), sizes, ["key"]))
 
-    assert "Broadcast" in plan(spark)
-    assert "Broadcast" not in plan(spark_at_scale)
+    assert "SortMergeJoin" not in plan(spark, rows)
+    assert "Broadcast" not in plan(spark_at_scale, [(f"k{n}", 0, 0) for n in range(500)])
+    with_hot_keys = plan(spark_at_scale, rows)
+    (broadcast_rows,) = re.findall(r"BroadcastExchange.*\n(.*)", with_hot_keys)
+    assert "SortMergeJoin" in with_hot_keys
+    assert re.search(r"Filter .*xxhash64\(key.* IN \(-?\d+,-?\d+\)", broadcast_rows)
 
 
 def test_quantiles_and_moments_agree_with_numpy(either_spark):
@@ -154,7 +157,7 @@ def test_quantiles_and_moments_agree_with_numpy(either_spark):
     levels = {"low": 0.0, "quartile": 0.25, "median": 0.5, "tail": 0.999, "high": 1.0}
     assert_same_rows(
         quantiles(counted, ["key"], levels).collect(),
-        [(key, *np.quantile(sample, [*levels.values()]).tolist()) for key, sample in samples.items()],
+        [(key, *np.quantile(s, [*levels.values()]).tolist()) for key, s in samples.items()],
     )
     assert_same_rows(
         moments(counted, ["key"]).select("key", "value_count", "mean", "stddev").collect(),

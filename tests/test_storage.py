@@ -20,7 +20,7 @@ from stockwarden.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, assert_same_rows, frame
 
 # Made-up text out of the characters that CSV dialects stumble over.
-TRICKY_TEXT = st.none() | st.text(alphabet='a ,"\\\n\r\t#\x00﻿é🙂', max_size=6)
+TRICKY_TEXT = st.none() | st.text(alphabet='a ,"\\\n\r\t#\x00\ufeffé🙂', max_size=6)
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
@@ -30,7 +30,8 @@ def test_text_survives_csv_except_that_empty_becomes_null(spark, tmp_path_factor
     path = str(tmp_path_factory.mktemp("csv") / "table")
     schema = {"a": "string", "b": "string"}
     write_csv(frame(spark, schema, [{"a": a, "b": b} for a, b in rows]), path)
-    assert_same_rows(read_raw(spark, path, schema).collect(), [(a or None, b or None) for a, b in rows])
+    expected = [(a or None, b or None) for a, b in rows]
+    assert_same_rows(read_raw(spark, path, schema).collect(), expected)
 
 
 def test_unreadable_csv_values_become_null(spark, tmp_path):
@@ -91,6 +92,14 @@ def test_replacing_a_table_leaves_none_of_its_old_partitions(spark, tmp_path):
     assert_same_rows(stored.collect(), [(1, True), (3, True)])
 
 
+def test_a_folder_that_holds_anything_but_a_table_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for target in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write_csv(spark.range(1), str(target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_a_replayed_batch_replaces_only_its_own_rows(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path / "table"), {"id": "bigint"})
     assert table.read().isEmpty()

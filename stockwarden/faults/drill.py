@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,13 +14,14 @@ from stockwarden.faults.sampling import Amount
 from stockwarden.functions.draws import as_integer, draw
 from stockwarden.functions.logic import holds, labels_where
 from stockwarden.operators.traits import with_traits
+from stockwarden.session import side_by_side
 from stockwarden.sources.schemas import EVENTS
 from stockwarden.sources.scratch import stash
 
 
 def row_key() -> Column:
     """What tells a drill's rows apart, given that copies keep their original's event id."""
-    return F.concat_ws("#", "event_id", "copied_by")
+    return F.col("row_key")
 
 
 def verdict(mode: int) -> Column:
@@ -28,6 +29,32 @@ def verdict(mode: int) -> Column:
     return F.col(f"mode_{mode}")
 
 
+@dataclass(frozen=True, eq=False)
+class Fault:
+    """A mode's targets, how many of them it hits, and the new values that it gives those."""
+
+    mode: int
+    eligible: Column
+    amount: Amount
+    changes: Mapping[str, object]
+    copies: bool = False
+
+
+def alter(mode: int, eligible: Column, amount: Amount, **changes: object) -> Fault:
+    """Give some of the eligible rows new values."""
+    return Fault(mode, eligible, amount, changes)
+
+
+def lose(mode: int, eligible: Column, amount: Amount) -> Fault:
+    """Drop some of the eligible rows."""
+    return Fault(mode, eligible, amount, {"dropped_by": mode})
+
+
+def resend(mode: int, eligible: Column, amount: Amount, **changes: object) -> Fault:
+    """Send some of the eligible originals a second time, perhaps with new values."""
+    return Fault(mode, eligible, amount, changes, copies=True)
+
+
 @dataclass(frozen=True)
 class Drill:
     """The state of a fault drill. Every method returns a new drill and leaves the input alone.
@@ -49,6 +76,7 @@ class Drill:
     def start(cls, clean: DataFrame, seed: int, *traits: DataFrame) -> Drill:
         """Begin with a typed log whose event ids are unique, and the traits to aim faults by."""
         bookkeeping = {
+            "row_key": F.concat_ws("#", "event_id", F.lit("0")),
             "copied_by": F.lit(0),
             "dropped_by": F.lit(None).cast("int"),
             "unit_suffix": F.lit(False),
@@ -65,32 +93,39 @@ class Drill:
         """A repeatable whole number per row, independent of whether the mode chose the row."""
         return as_integer(draw((self.seed, mode, "size"), row_key()), low, high)
 
-    def _choose(self, mode: int, eligible: Column, amount: Amount) -> Drill:
-        eligible = F.isnull("dropped_by") & eligible
-        chosen = amount.chosen(self.rows.where(eligible), row_key(), (self.seed, mode))
-        rows = self.rows.withColumn(f"mode_{mode}", F.when(eligible, chosen))
-        return replace(self, rows=rows, modes=(*self.modes, mode))
-
-    def _change(self, where: Column, changes: dict[str, object]) -> Drill:
-        values = {name: F.when(where, new).otherwise(F.col(name)) for name, new in changes.items()}
-        return replace(self, rows=self.rows.withColumns(values))
-
-    def alter(self, mode: int, eligible: Column, amount: Amount, **changes: object) -> Drill:
-        """Give some of the eligible rows new values."""
-        return self._choose(mode, eligible, amount)._change(verdict(mode), changes)
-
-    def drop(self, mode: int, eligible: Column, amount: Amount) -> Drill:
-        """Lose some of the eligible rows."""
-        return self.alter(mode, eligible, amount, dropped_by=mode)
-
-    def copy(self, mode: int, eligible: Column, amount: Amount, **changes: object) -> Drill:
-        """Send some of the eligible originals a second time, perhaps with new values."""
-        origin = F.col("copied_by")
-        drill = self._choose(mode, eligible & (origin == 0), amount)
-        versions = F.when(verdict(mode), F.array(origin, F.lit(mode))).otherwise(F.array(origin))
-        rows = drill.rows.withColumn("copied_by", F.explode(versions))
-        drill = replace(drill, rows=rows, copying_modes=(*self.copying_modes, mode))
-        return drill._change(origin == mode, changes)
+    def apply(self, *faults: Fault) -> Drill:
+        """Inject faults together. None of them may change what another one reads.
+
+        Where two of them set the same column of a row, the later one wins.
+        """
+        choices = (partial(self._verdict_on, fault) for fault in faults)
+        verdicts = side_by_side(self.rows.sparkSession, choices)
+        rows = self.rows.withColumns({f"mode_{f.mode}": hit for f, hit in zip(faults, verdicts)})
+
+        copying = {fault.mode: verdict(fault.mode) for fault in faults if fault.copies}
+        if copying:
+            versions = F.concat(F.array("copied_by"), labels_where(copying))
+            rows = rows.withColumn("copied_by", F.explode(versions))
+        drill = replace(
+            self,
+            modes=(*self.modes, *(fault.mode for fault in faults)),
+            copying_modes=(*self.copying_modes, *copying),
+        )
+
+        # Copies get their own keys only now, so the values that they roll here are the originals'.
+        values = {"row_key": F.concat_ws("#", "event_id", "copied_by")} if copying else {}
+        for fault in faults:
+            for name, new in fault.changes.items():
+                old = values.get(name, F.col(name))
+                values[name] = F.when(drill.was_hit(fault.mode), new).otherwise(old)
+        return replace(drill, rows=rows.withColumns(values))
+
+    def _verdict_on(self, fault: Fault) -> Column:
+        eligible = F.isnull("dropped_by") & fault.eligible
+        if fault.copies:
+            eligible &= F.col("copied_by") == 0
+        seed = (self.seed, fault.mode)
+        return F.when(eligible, fault.amount.chosen(self.rows.where(eligible), row_key(), seed))
 
     def tally(self, mode: int, eligible: DataFrame, affected: Column) -> Drill:
         """Log a mode from a table of its targets, of which it hit those that are ``affected``."""
@@ -122,9 +157,11 @@ class Drill:
         """One row per mode: what it could hit, what it hit, and the number of events after it."""
 
         def counts(mode: int) -> Column:
-            # Copies inherit their original's verdicts, but were not there to be judged.
-            judged = F.when(F.col("copied_by") < mode, verdict(mode))
-            gained = F.count_if(F.col("copied_by") == mode)
+            # Copies inherit their original's verdicts, but only count for the modes after them.
+            origin = F.col("copied_by")
+            was_there = origin == 0 if mode in self.copying_modes else origin < mode
+            judged = F.when(was_there, verdict(mode))
+            gained = F.count_if(origin == mode)
             return F.struct(
                 F.lit(mode).alias("mode"),
                 F.count(judged).alias("eligible"),

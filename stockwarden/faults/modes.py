@@ -11,7 +11,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwarden.faults.drill import Drill
+from stockwarden.faults.drill import Drill, alter, lose, resend
 from stockwarden.faults.sampling import Count, Every, Share
 from stockwarden.faults.swaps import swap_timestamps
 from stockwarden.functions.clock import LAST_SECOND, UTC_OFFSET, event_date, midnight
@@ -36,17 +36,21 @@ JUNK_CITIES = ("Dock 7 📦", "###", "Gate\t42", "?? Ring Road //")
 def temporal_faults(drill: Drill, policy: Policy = DEFAULT_POLICY) -> Drill:
     """Modes 1 to 6: wrong clocks and a stuck lag. Needs device traits."""
     time, dead, old = F.col("event_timestamp"), F.col("dead_rtc"), F.col("old_firmware")
-    drill = drill.alter(1, dead, Every(), event_timestamp=time - UTC_OFFSET)
-    drill = drill.alter(2, old & ~dead, Share(0.02), event_timestamp=time + 2 * UTC_OFFSET)
+    drill = drill.apply(
+        alter(1, dead, Every(), event_timestamp=time - UTC_OFFSET),
+        alter(2, old & ~dead, Share(0.02), event_timestamp=time + 2 * UTC_OFFSET),
+    )
 
     dates = observed_dates(drill.live).orderBy(draw((drill.seed, 3), "event_date"))
     on_outage_days = Every(event_date().isin([day for (day,) in dates.take(3)]))
+    end_of_day = midnight(time) + LAST_SECOND
+    drill = drill.apply(alter(3, F.col("slow"), on_outage_days, event_timestamp=end_of_day))
+
     days_ahead = F.make_dt_interval(days=drill.roll(4, 2, 45))
-    return (
-        drill.alter(3, F.col("slow"), on_outage_days, event_timestamp=midnight(time) + LAST_SECOND)
-        .alter(4, old, Share(0.02), event_timestamp=time + days_ahead)
-        .alter(5, old, Share(0.05), event_timestamp=midnight(time))
-        .alter(6, F.col("degraded"), Share(0.02), processing_lag_hours=policy.smeared_lag_hours)
+    drill = drill.apply(alter(4, old, Share(0.02), event_timestamp=time + days_ahead))
+    return drill.apply(
+        alter(5, old, Share(0.05), event_timestamp=midnight(time)),
+        alter(6, F.col("degraded"), Share(0.02), processing_lag_hours=policy.smeared_lag_hours),
     )
 
 
@@ -55,11 +59,11 @@ def structural_faults(drill: Drill, policy: Policy = DEFAULT_POLICY) -> Drill:
     by_email, sold = F.col("email_manual"), F.col("units_sold") > 0
     at_returns_desk = is_type(RETURN) & (F.col("units_rto") > 0) & F.col("returns_zone")
     cases = F.greatest(F.floor(F.col("units_transferred") / policy.case_size), F.lit(1))
-    return (
-        drill.alter(7, by_email & sold, Count(50), unit_suffix=True)
-        .alter(8, F.col("sftp_xml") & sold, Share(0.03), decimal_comma=True)
-        .alter(10, at_returns_desk, Count(20), rto_reason=None)
-        .alter(11, by_email & is_type(DELIVERY), Count(5), units_transferred=cases.cast("int"))
+    return drill.apply(
+        alter(7, by_email & sold, Count(50), unit_suffix=True),
+        alter(8, F.col("sftp_xml") & sold, Share(0.03), decimal_comma=True),
+        alter(10, at_returns_desk, Count(20), rto_reason=None),
+        alter(11, by_email & is_type(DELIVERY), Count(5), units_transferred=cases.cast("int")),
     )
 
 
@@ -94,19 +98,18 @@ def operational_faults(drill: Drill, policy: Policy = DEFAULT_POLICY) -> Drill:
     real_sale = is_type(SALE) & (F.col("units_sold") > 0)
     at_checkout = is_type(SALE) & F.col("outbound_zone")
     retried_at = F.col("event_timestamp") + drill.roll(14, 1, 999) * timedelta(milliseconds=1)
-    drill = (
-        drill.alter(12, real_sale, Count(20), units_sold=beyond_stock, unit_suffix=False)
-        .copy(13, at_checkout, Count(100))
-        .copy(14, at_checkout, Count(50), event_timestamp=retried_at)
+    drill = drill.apply(
+        alter(12, real_sale, Count(20), units_sold=beyond_stock, unit_suffix=False),
+        resend(13, at_checkout, Count(100)),
+        resend(14, at_checkout, Count(50), event_timestamp=retried_at),
     )
 
     offline = F.col("node_id").isin(_busiest(drill, 1, offset=5)) & event_date().between(*BLACKOUT)
     real_return = is_type(RETURN) & (F.col("units_rto") > 0)
     from_store = is_type(LATERAL) & F.col("source_node").startswith("DS_")
-    return (
-        drill.drop(15, offline, Every())
-        .alter(16, real_return, Count(15), units_rto=policy.void_return_units, stock_on_hand=2)
-        .alter(17, from_store, Count(5), source_node=policy.missing_source)
+    return drill.apply(lose(15, offline, Every())).apply(
+        alter(16, real_return, Count(15), units_rto=policy.void_return_units, stock_on_hand=2),
+        alter(17, from_store, Count(5), source_node=policy.missing_source),
     )
 
 
@@ -124,14 +127,13 @@ def market_faults(drill: Drill, nodes: DataFrame, policy: Policy = DEFAULT_POLIC
 
     tiers = nodes.select("node_id", holds(F.col("tier") == "metropolitan").alias("metropolitan"))
     metro_count = is_type(SNAPSHOT) & F.col("metropolitan")
-    return (
-        replace(drill, rows=with_traits(drill.rows, tiers, only=is_type(SNAPSHOT)))
-        .alter(18, sale & F.col("sftp_xml"), Share(0.15), units_sold=taxed.cast("bigint"))
-        .alter(19, before_renaming, Every(), product_id=decode("product_id", former_ids))
-        .alter(20, sale & F.col("high_failure"), Count(2), **stuck_key)
-        .alter(21, sale & F.col("sftp_csv"), Share(0.08), **noise)
-        .alter(22, metro_count, Count(10), stock_on_hand=drill.roll(22, -200, -5))
-        .drop(23, sale & throttled, Share(0.5))
+    return replace(drill, rows=with_traits(drill.rows, tiers, only=is_type(SNAPSHOT))).apply(
+        alter(18, sale & F.col("sftp_xml"), Share(0.15), units_sold=taxed.cast("bigint")),
+        alter(19, before_renaming, Every(), product_id=decode("product_id", former_ids)),
+        alter(20, sale & F.col("high_failure"), Count(2), **stuck_key),
+        alter(21, sale & F.col("sftp_csv"), Share(0.08), **noise),
+        alter(22, metro_count, Count(10), stock_on_hand=drill.roll(22, -200, -5)),
+        lose(23, sale & throttled, Share(0.5)),
     )
 
 
@@ -139,7 +141,7 @@ def late_faults(drill: Drill, policy: Policy = DEFAULT_POLICY) -> Drill:
     """Modes 24 and 25: uploads that come days late, and events that trade places."""
     hundredths = (round(policy.late_lag_hours * 100), round(policy.longest_buffer_hours * 100))
     buffered = {"processing_lag_hours": drill.roll(24, *hundredths) / 100, "decimal_comma": False}
-    drill = drill.alter(24, is_type(SALE) & F.col("degraded"), Share(0.03), **buffered)
+    drill = drill.apply(alter(24, is_type(SALE) & F.col("degraded"), Share(0.03), **buffered))
     return swap_timestamps(drill, 25, pairs=10, reach=timedelta(hours=24), policy=policy)
 
 
@@ -147,11 +149,12 @@ def all_faults(
     drill: Drill, nodes: DataFrame, cities: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> Drill:
     """Every mode in order. ``cities`` is the result of ``corrupt_cities``, for the log."""
-    # Later modes filter on the time, which Spark would otherwise expand into all five clock faults.
+    # Without the saves, Spark would fuse all 25 faults into one method too long for the JVM to
+    # compile, and every choice of rows would replay the faults before it.
     drill = temporal_faults(drill, policy).saved()
     drill = with_city_tally(structural_faults(drill, policy), cities)
-    drill = operational_faults(drill, policy).saved()
-    return late_faults(market_faults(drill, nodes, policy).saved(), policy)
+    drill = market_faults(operational_faults(drill, policy), nodes, policy).saved()
+    return late_faults(drill, policy)
 
 
 def _busiest(drill: Drill, limit: int, offset: int = 0) -> list[str]:

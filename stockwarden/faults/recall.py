@@ -51,7 +51,7 @@ def detection_recall(
         holds(verdict(13) & (F.col("copied_by") == 0)).alias("has_copy"),
         *truth,
     )
-    events = stash(accept_events(cast_events(received)))
+    events = accept_events(cast_events(stash(received)))
     scores = (
         _score_events(flag_events(events, devices, formats, policy)),
         cities.agg(*_score(9, "flag_city_corrupt", "node", "corrupted", flag_city_corrupt(policy))),
@@ -66,6 +66,7 @@ def detection_recall(
         .join(reduce(DataFrame.unionByName, scores), "mode")
         .withColumn("recall", F.try_divide(caught, "injected"))
         .withColumn("precision", F.try_divide(caught, caught + F.col("false_alarms")))
+        .orderBy("mode")
     )
 
 

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from stockwarden.faults.drill import Drill, row_key
+from stockwarden.faults.drill import Drill, alter, row_key
 from stockwarden.faults.sampling import Every
 from stockwarden.functions.draws import draw
 from stockwarden.functions.events import canonical_product, is_type
@@ -27,8 +27,10 @@ def swap_timestamps(drill: Drill, mode: int, pairs: int, reach: timedelta, polic
     pairs, the unpaired rows try again until no pair is left to form.
     """
     partner_of: dict[str, Row] = {}
-    proposals = eligible = stash(_proposals(drill.live, reach, policy))
+    eligible = stash(_proposals(drill.live, reach, policy))
     while (wanted := pairs - len(partner_of) // 2) > 0:
+        unpaired = drill.live.where(~row_key().isin(list(partner_of)))
+        proposals = _proposals(unpaired, reach, policy) if partner_of else eligible
         ticket = F.struct(draw((drill.seed, mode), "delivery.key").alias("drawn"), "delivery")
         accepted = proposals.groupBy("sale").agg(F.min(ticket).alias("ticket"))
         formed = accepted.orderBy("ticket").take(wanted)
@@ -36,21 +38,18 @@ def swap_timestamps(drill: Drill, mode: int, pairs: int, reach: timedelta, polic
             break
         for sale, (_, delivery) in formed:
             partner_of |= {sale.key: delivery, delivery.key: sale}
-        proposals = _proposals(drill.live.where(~row_key().isin(list(partner_of))), reach, policy)
 
     times = {key: partner.time.isoformat() for key, partner in partner_of.items()}
     ids = {key: partner.event_id for key, partner in partner_of.items()}
-    return (
-        replace(drill, rows=drill.rows.withColumn("swapped_with", F.lit(None).cast("string")))
-        .alter(
-            mode,
-            row_key().isin(list(partner_of)),
-            Every(),
-            event_timestamp=decode(row_key(), times).cast("timestamp_ntz"),
-            swapped_with=decode(row_key(), ids),
-        )
-        .tally(mode, eligible, F.col("delivery.key").isin(list(partner_of)))
+    exchange = alter(
+        mode,
+        row_key().isin(list(partner_of)),
+        Every(),
+        event_timestamp=decode(row_key(), times).cast("timestamp_ntz"),
+        swapped_with=decode(row_key(), ids),
     )
+    drill = replace(drill, rows=drill.rows.withColumn("swapped_with", F.lit(None).cast("string")))
+    return drill.apply(exchange).tally(mode, eligible, F.col("delivery.key").isin(list(partner_of)))
 
 
 def _proposals(rows: DataFrame, reach: timedelta, policy: Policy) -> DataFrame:

@@ -21,6 +21,7 @@ from stockwarden.operators.skew import lookup
 from stockwarden.operators.statistics import medians
 from stockwarden.operators.traits import with_traits
 from stockwarden.policy import DEFAULT_POLICY, Policy
+from stockwarden.sources.scratch import stash
 from stockwarden.vocabulary import DELIVERY, LATERAL, RETURN, SALE, SHELF
 
 Rule = Callable[[Policy], Column]
@@ -283,5 +284,5 @@ def with_tax_medians(events: DataFrame, stored: DataFrame | None = None) -> Data
 
     The medians come from these events unless ``stored`` ones are given.
     """
-    of_shelf = median_units(events.where(is_tax_prone())) if stored is None else stored
+    of_shelf = stash(median_units(events.where(is_tax_prone()))) if stored is None else stored
     return lookup(events, of_shelf, SHELF, only=is_tax_prone())

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwarden.functions.events import is_type
 from stockwarden.functions.logic import exact, holds, or_zero, present
+from stockwarden.operators.ordered import position, running_min, running_sum, scan, total
 from stockwarden.operators.products import with_category
 from stockwarden.operators.skew import lookup
-from stockwarden.operators.statistics import frequencies, moments, quantiles
+from stockwarden.operators.statistics import frequencies, quantiles, sample_deviation
 from stockwarden.operators.traits import with_traits
 from stockwarden.policy import DEFAULT_POLICY, Policy
 from stockwarden.sources.scratch import stash
 from stockwarden.vocabulary import RETURN, SALE, SHELF
 
+# The most distinct quantities of one product that are ever held in one row.
+QUANTITIES_PER_PAGE = 10_000
+
 
 def return_outliers(
     events: DataFrame, low_stock: int = 10, policy: Policy = DEFAULT_POLICY
@@ -67,35 +69,65 @@ def iterative_outlier_limits(events: DataFrame, policy: Policy = DEFAULT_POLICY)
     """A sales limit per product that typing errors cannot inflate (sigma clipping).
 
     Sales above the mean plus three deviations are set aside and the limit is taken again, until it
-    sets nothing more aside. Events are read once: the repeats work on a table of frequencies, and
-    only on the products that have not settled yet.
+    sets nothing more aside. What remains is always all sales up to some quantity, so the limit for
+    every quantity is worked out beforehand, and clipping is a walk down that list from the top.
+    The list is walked a page at a time, for as many pages as it takes: nearly always one.
     """
-
-    def limits_of(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
-        limit = F.col("mean") + policy.outlier_deviations * F.col("stddev")
-        return moments(counted, keys).withColumn("upper_limit", limit)
-
     sales = events.where(is_type(SALE) & F.isnotnull("product_id"))
-    counted = stash(frequencies(sales, ["product_id"], "units_sold"))
-    at_start = {"rounds": F.lit(0), "all_values": F.col("value_count")}
-    limits = stash(limits_of(counted, ["product_id"]).withColumns(at_start))
-
-    clips = holds(F.col("maximum") > F.col("upper_limit"))
-    while not limits.where(clips).isEmpty():
-        unsettled = limits.where(clips).withColumn("rounds", F.col("rounds") + 1)
-        judged = lookup(counted, unsettled, ["product_id"])
-        remaining = judged.where(F.col("value") <= F.col("upper_limit"))
-        retaken = limits_of(remaining, ["product_id", *at_start])
-        limits = stash(limits.where(~clips).unionByName(retaken))
-
-    return limits.select(
+    pages = stash(_pages_of_limits(stash(frequencies(sales, ["product_id"], "units_sold")), policy))
+
+    def step_down(state: Column, lower: Column) -> Column:
+        stops_here = _clips(state["top"]) & (lower["value"] <= state["top"]["upper_limit"])
+        moved = F.struct((state["rounds"] + 1).alias("rounds"), lower.alias("top"))
+        return F.when(stops_here, moved).otherwise(state)
+
+    def walk(start: Column) -> Column:
+        return F.coalesce(F.aggregate("tops", start, step_down), start).alias("state")
+
+    largest, page = F.col("tops")[0], 0
+    unclipped = F.struct(F.lit(0).alias("rounds"), largest.alias("top"))
+    first_page = pages.where(F.col("page") == page)
+    walked = first_page.select("product_id", largest["kept"].alias("sales"), walk(unclipped))
+    while not walked.where(_clips(F.col("state.top"))).isEmpty():
+        page += 1
+        further = walked.join(pages.where(F.col("page") == page), "product_id", "left")
+        walked = stash(further.select("product_id", "sales", walk(F.col("state"))))
+
+    return walked.select(
         "product_id",
-        "rounds",
-        F.col("value_count").alias("kept"),
-        (F.col("all_values") - F.col("value_count")).alias("dropped"),
-        "mean",
-        "upper_limit",
+        "state.rounds",
+        "state.top.kept",
+        (F.col("sales") - F.col("state.top.kept")).alias("dropped"),
+        "state.top.mean",
+        "state.top.upper_limit",
+    )
+
+
+def _clips(top: Column) -> Column:
+    return top["value"] > top["upper_limit"]
+
+
+def _pages_of_limits(counted: DataFrame, policy: Policy) -> DataFrame:
+    """Per product and ``page``: each quantity with the count, mean and limit of sales up to it."""
+    excess, times = F.col("value").cast("double") - F.col("minimum"), F.col("times")
+    running = scan(
+        counted,
+        ["product_id"],
+        ["value"],
+        {"minimum": running_min("value"), "number": position(), "quantities": total(F.lit(1))},
+        {
+            "kept": running_sum(times),
+            "linear": running_sum(excess * times),
+            "squares": running_sum(excess * excess * times),
+        },
     )
+    mean = F.col("minimum") + F.col("linear") / F.col("kept")
+    deviation = sample_deviation(F.col("kept"), F.col("linear"), F.col("squares"))
+    limit = mean + policy.outlier_deviations * deviation
+    top = F.struct("value", "kept", mean.alias("mean"), limit.alias("upper_limit"))
+    page = F.floor((F.col("quantities") - F.col("number")) / QUANTITIES_PER_PAGE)
+    largest_first = F.sort_array(F.collect_list(top), asc=False)
+    return running.groupBy("product_id", page.alias("page")).agg(largest_first.alias("tops"))
 
 
 def cohort_median_ratio(events: DataFrame, formats: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from stockwarden.operators.products import with_category
 from stockwarden.operators.skew import lookup
 from stockwarden.operators.traits import FORMAT_COHORTS, with_traits
 from stockwarden.policy import DEFAULT_POLICY, Policy
+from stockwarden.sources.scratch import stash
 from stockwarden.vocabulary import RETURN, SALE
 
 UNKNOWN_REASON = "unknown"
@@ -101,7 +102,7 @@ def impute_return_reasons(
             .groupBy(*group)
             .agg(F.min(F.struct("rarity", "rto_reason"))["rto_reason"].alias("_commonest"))
         )
-        events = lookup(events, commonest, group, only=missing)
+        events = lookup(events, stash(commonest), group, only=missing)
         reason = F.coalesce("_commonest", reason)
     return _repair(events, "rto_reason", "imputed", missing, reason).drop("_commonest")
 

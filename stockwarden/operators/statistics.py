@@ -61,24 +61,30 @@ def medians(rows: DataFrame, keys: Sequence[str], value: str | Column, name: str
     return quantiles(stash(counted), keys, {name: 0.5})
 
 
-def moments(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Minimum, count, mean, sample deviation and maximum per group of ``frequencies``.
+def sample_deviation(count: Column, linear: Column, squares: Column) -> Column:
+    """The sample standard deviation from a count, a sum and a sum of squares; null for one value.
 
-    Squares are summed around the group's minimum, so that large, close values do not cancel out.
-    A ``minimum`` column on the input saves the pass that finds it.
+    Take both sums around the minimum, so that large, close values do not cancel out.
     """
-    if "minimum" not in counted.columns:
-        lowest = counted.groupBy(*keys).agg(F.min("value").alias("minimum"))
-        counted = lookup(counted, lowest, keys)
-    excess, times = F.col("value").cast("double") - F.col("minimum"), F.col("times")
-    count = F.sum(times)
-    spread = count * F.sum(excess * excess * times) - F.pow(F.sum(excess * times), 2)
-    variance = F.try_divide(F.greatest(spread, F.lit(0.0)), count.cast("double") * (count - 1))
-    return counted.groupBy(*keys, "minimum").agg(
-        count.alias("value_count"),
-        (F.sum(F.col("value").cast("double") * times) / count).alias("mean"),
-        F.sqrt(variance).alias("stddev"),
-        F.max("value").alias("maximum"),
+    spread = F.greatest(count * squares - linear * linear, F.lit(0.0))
+    return F.sqrt(F.try_divide(spread, count.cast("double") * (count - 1)))
+
+
+def moments(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Minimum, count, mean, sample deviation and maximum per group of ``frequencies``."""
+    lowest = counted.groupBy(*keys).agg(F.min("value").alias("minimum"))
+    value, times = F.col("value").cast("double"), F.col("times")
+    count, excess = F.sum(times), value - F.col("minimum")
+    deviation = sample_deviation(count, F.sum(excess * times), F.sum(excess * excess * times))
+    return (
+        lookup(counted, lowest, keys)
+        .groupBy(*keys, "minimum")
+        .agg(
+            count.alias("value_count"),
+            (F.sum(value * times) / count).alias("mean"),
+            deviation.alias("stddev"),
+            F.max("value").alias("maximum"),
+        )
     )
 
 

@@ -16,6 +16,7 @@ from stockwarden.functions.events import is_type
 from stockwarden.operators.profiles import visible_faults
 from stockwarden.plans.inputs import Inputs
 from stockwarden.policy import DEFAULT_POLICY, Policy
+from stockwarden.session import side_by_side
 from stockwarden.sources.csv_files import read_raw
 from stockwarden.sources.schemas import EVENTS, NODES
 from stockwarden.sources.warehouse import REPORTS, Warehouse
@@ -41,7 +42,8 @@ def _publish(name: str, drill: Drill, warehouse: str | None, **copies: DataFrame
     store = Warehouse(drill.rows.sparkSession, warehouse)
     copies["events"] = drill.corrupted()
     writes = [partial(store.replace, _DRILLS, f"{name}_{k}", rows) for k, rows in copies.items()]
-    store.side_by_side([*writes, partial(store.report, **{f"{name}_injection_log": drill.log()})])
+    writes.append(partial(store.report, **{f"{name}_injection_log": drill.log()}))
+    side_by_side(store.spark, writes)
     return drill.annotated()
 
 
@@ -156,17 +158,18 @@ def inject_all_faults(
     """
     inputs, store = Inputs(spark, data_dir, policy), Warehouse(spark, warehouse)
     drill, cities = _full_drill(inputs, seed)
-    log, events_path, _ = store.side_by_side(
-        [
-            partial(store.replace, REPORTS, "injection_log", drill.log()),
-            partial(store.export, _DRILLS, "corrupted_events", drill.corrupted()),
-            partial(store.export, _DRILLS, "corrupted_nodes", cities.select(*NODES)),
-        ]
-    )
-    store.report(
-        injection_totals=injection_totals(log, inputs["clean_events"]),
-        visible_faults=visible_faults(read_raw(spark, events_path, EVENTS), policy),
-    )
+
+    def publish_log() -> DataFrame:
+        log = store.replace(REPORTS, "injection_log", drill.log())
+        store.report(injection_totals=injection_totals(log, inputs["clean_events"]))
+        return log
+
+    def publish_events() -> None:
+        path = store.export(_DRILLS, "corrupted_events", drill.corrupted())
+        store.report(visible_faults=visible_faults(read_raw(spark, path, EVENTS), policy))
+
+    publish_nodes = partial(store.export, _DRILLS, "corrupted_nodes", cities.select(*NODES))
+    log, *_ = side_by_side(spark, [publish_log, publish_events, publish_nodes])
     return log
 
 

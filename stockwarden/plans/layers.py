@@ -14,6 +14,7 @@ from stockwarden.operators import bronze, demand, flags, ingest, nodes, profiles
 from stockwarden.operators.network import flatten_hierarchy
 from stockwarden.plans.inputs import Inputs
 from stockwarden.policy import DEFAULT_POLICY, Policy
+from stockwarden.session import side_by_side
 from stockwarden.sources.csv_files import read_raw
 from stockwarden.sources.schemas import TABLES
 from stockwarden.sources.warehouse import Warehouse
@@ -105,7 +106,7 @@ def load_raw_layer(spark: SparkSession, data_dir: str, warehouse: str | None = N
         return profiles.load_profile(name, loaded, TABLES[name])
 
     loads = (partial(load, name) for name in RAW_TABLES)
-    return reduce(DataFrame.unionByName, store.side_by_side(loads))
+    return reduce(DataFrame.unionByName, side_by_side(spark, loads))
 
 
 def bronze_events(

@@ -22,8 +22,10 @@ def _catch_up(
 ) -> DataFrame:
     queries = sink.start(read_event_stream(sink.store.spark, data_dir, files_per_batch), every)
     try:
-        for query in queries:
-            query.awaitTermination()
+        # Waiting in turns brings up a failure of any query, even while the others run on.
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=5)]
     finally:
         for query in queries:
             query.stop()

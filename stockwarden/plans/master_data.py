@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwarden.operators import network, nodes, validation
 from stockwarden.plans.inputs import Inputs
 from stockwarden.policy import DEFAULT_POLICY, Policy
+from stockwarden.session import side_by_side
 from stockwarden.sources.warehouse import Warehouse
 
 
@@ -33,7 +34,7 @@ def publish_master_data(
         broken_chains=network.check_hierarchy(tables["dim_node"]),
     )
     tables["dim_hub_hierarchy"] = hierarchy = network.flatten_hierarchy(tables["dim_node"])
-    store.side_by_side(partial(store.export, "master", *table) for table in tables.items())
+    side_by_side(spark, (partial(store.export, "master", *table) for table in tables.items()))
     return hierarchy
 
 

@@ -69,6 +69,8 @@ class Policy:
             raise ValueError("window_end lies before window_start")
         if self.longest_buffer_hours < self.late_lag_hours:
             raise ValueError("longest_buffer_hours is below late_lag_hours")
+        if self.outlier_deviations <= 0:
+            raise ValueError("outlier_deviations must be positive")
         chained = set(self.product_aliases) & set(self.product_aliases.values())
         if chained:
             raise ValueError(f"aliases must lead straight to a current id: {sorted(chained)}")

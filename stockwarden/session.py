@@ -1,9 +1,11 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""Starting a Spark session, and keeping it busy."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -27,3 +29,10 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def side_by_side[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Submit independent actions together, so that small ones do not wait for large ones."""
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in started]

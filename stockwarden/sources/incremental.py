@@ -30,11 +30,16 @@ class AppendTable:
         writer = numbered.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._folder.path, mode="overwrite", partitionBy=self._partition_by)
 
-    def read(self) -> DataFrame:
-        """All rows so far, with their ``batch``."""
-        if not self._folder.names(f"{self._partition_by[0]}=*"):
+    def read(self, partitions: Collection[object] | None = None) -> DataFrame:
+        """The rows so far with their ``batch``: all, or only those in some top-level partitions."""
+        prefix = f"{self._partition_by[0]}="
+        folders = self._folder.names(f"{prefix}*")
+        if partitions is not None:
+            folders = sorted({f"{prefix}{value}" for value in partitions}.intersection(folders))
+        if not folders:
             return empty_table(self._spark, self._schema)
-        return self._spark.read.schema(ddl(self._schema)).parquet(self._folder.path)
+        reader = self._spark.read.schema(ddl(self._schema)).option("basePath", self._folder.path)
+        return reader.parquet(*(f"{self._folder.path}/{folder}" for folder in folders))
 
 
 class MergeTable:
@@ -62,12 +67,17 @@ class MergeTable:
         self._schema = schema
         self._partition = partition
         self._combine = combine
+        published = (int(name.removesuffix(".json")) for name in self._manifests.names("*.json"))
+        self._version = max(published, default=0)
 
     def _manifest(self) -> dict:
-        names = self._manifests.names("*.json")
-        if not names:
+        version = self._version
+        while self._manifests.has(f"{version + 1}.json"):
+            version += 1
+        self._version = version
+        if version == 0:
             return {"version": 0, "partitions": {}, "progress": {}}
-        return json.loads(self._manifests.read_text(names[-1]))
+        return json.loads(self._manifests.read_text(f"{version}.json"))
 
     @property
     def progress(self) -> dict:
@@ -120,7 +130,7 @@ class MergeTable:
         manifest["version"] = version
         manifest["partitions"] |= {name.removeprefix("part="): version for name in written}
         manifest["progress"] |= progress
-        self._manifests.publish_text(f"{version:012d}.json", json.dumps(manifest, indent=1))
+        self._manifests.publish_text(f"{version}.json", json.dumps(manifest, indent=1))
 
     def merge_batch(self, changes: DataFrame, batch: int) -> None:
         """Merge a stream's batch, unless it is the replay of one that is already in."""

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from stockwarden.session import side_by_side
 from stockwarden.sources.csv_files import write_csv
 from stockwarden.sources.files import FINISHED_MARKER, Folder
 from stockwarden.sources.scratch import new_folder
@@ -71,16 +70,10 @@ class Warehouse:
 
     def report(self, **reports: DataFrame) -> None:
         """Store each report whole in the reports layer, and show its first rows in the log."""
-        self.side_by_side(partial(self._report, name, rows) for name, rows in reports.items())
+        side_by_side(self.spark, (partial(self._report, *report) for report in reports.items()))
 
     def _report(self, name: str, rows: DataFrame) -> None:
         stored = self.replace(REPORTS, name, rows)
         if log.isEnabledFor(logging.INFO):
             lines = [f"\n  {row.asDict()}" for row in stored.take(_LOGGED_REPORT_ROWS)]
             log.info("%s:%s", name, "".join(lines) or " nothing to report")
-
-    def side_by_side[T](self, writes: Iterable[Callable[[], T]]) -> list[T]:
-        """Submit independent writes together, so that small ones do not wait for large ones."""
-        with ThreadPoolExecutor() as pool:
-            started = [pool.submit(inheritable_thread_target(self.spark)(w)) for w in writes]
-            return [write.result() for write in started]

@@ -26,7 +26,10 @@ from stockwarden.vocabulary import RETURN, SALE, SHELF
 
 
 class Sink(ABC):
-    """A live table in a warehouse, with the stream's checkpoint beside it."""
+    """A live table in a warehouse, with the stream's checkpoint beside it.
+
+    Table and checkpoint count batches together, so one must never be reset without the other.
+    """
 
     name: str
 
@@ -145,22 +148,22 @@ class DedupSink(QuarantiningSink):
         new = copies.agg(F.min("event_id").alias("event_id"))
         if batch > 0:
             key = F.struct(*self._KEY).alias("key")
-            seen = self._table.read().where((F.col("batch") < batch) & _in_time_range_of(events))
+            seen = self._stored_in_time_range_of(events).where(F.col("batch") < batch)
             new = new.select("*", key).join(seen.select(key), "key", "left_anti")
         self._table.append(new.withColumn("month", month_number("event_timestamp")), batch)
 
+    def _stored_in_time_range_of(self, events: DataFrame) -> DataFrame:
+        """Other months' folders are not even listed, and other days' files are skipped."""
+        time = F.col("event_timestamp")
+        extremes = (F.min(time).cast("string"), F.max(time).cast("string"))
+        months, *ends = events.agg(F.collect_set(month_number(time)), *extremes).first()
+        first, last = (F.lit(end).cast("timestamp_ntz") for end in ends)
+        return self._table.read(months).where(time.between(first, last))
+
     def read(self) -> DataFrame:
         return self._table.read().select(*self._KEY, "event_id")
 
 
-def _in_time_range_of(events: DataFrame) -> Column:
-    """A filter of constants, with which Spark skips other months' folders and other days' files."""
-    extremes = (extreme("event_timestamp").cast("string") for extreme in (F.min, F.max))
-    first, last = (F.lit(text).cast("timestamp_ntz") for text in events.agg(*extremes).first())
-    in_months = F.col("month").between(month_number(first), month_number(last))
-    return in_months & F.col("event_timestamp").between(first, last)
-
-
 class DailyTotalsSink(QuarantiningSink):
     """Totals per store and day, with late uploads credited to the day on which they happened."""
 

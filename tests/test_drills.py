@@ -8,6 +8,7 @@ from datetime import date, datetime, time, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockwarden import Policy
 from stockwarden.faults import modes
@@ -172,6 +173,13 @@ def test_operational_faults(spark, medium_dir, clean, tmp_path):
     assert len(drill.rows) == drill.log[17].rows_after
 
 
+def test_copies_of_a_ghost_sale_have_its_quantity(spark):
+    sales = events(spark, *[{}] * 5).withColumn("outbound_zone", F.lit(True))
+    rows = modes.operational_faults(Drill.start(sales, seed=1)).annotated().collect()
+    assert Counter(tuple(row.modes) for row in rows) == {(12,): 5, (12, 13): 5, (12, 14): 5}
+    assert len({(row.event_id, row.units_sold) for row in rows}) == 5
+
+
 def test_market_faults(spark, medium_dir, clean, tmp_path):
     drill = Outcome(spark, "market", medium_dir, clean, tmp_path)
     drill.assert_only_changes(

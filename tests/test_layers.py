@@ -117,6 +117,7 @@ def test_the_command_line_refuses_an_option_that_the_job_lacks(small_dir, capsys
     [
         {"window_end": date(2020, 1, 1)},
         {"longest_buffer_hours": 1},
+        {"outlier_deviations": -1},
         {"product_aliases": {"A": "B", "B": "C"}},
     ],
 )

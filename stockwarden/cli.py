@@ -11,6 +11,7 @@ from stockwarden.plans import all_jobs
 from stockwarden.plans.layers import LAYERS
 from stockwarden.policy import Policy
 from stockwarden.session import build_session
+from stockwarden.sources.scratch import clearing_stashes
 
 log = logging.getLogger("stockwarden")
 
@@ -60,11 +61,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        result = job(build_session(args.master), args.data, **options)
-        if args.output:
-            result.write.parquet(args.output)
-        else:
-            result.show(30, truncate=False)
+        spark = build_session(args.master)
+        with clearing_stashes(spark):
+            result = job(spark, args.data, **options)
+            if args.output:
+                result.write.parquet(args.output)
+            else:
+                result.show(30, truncate=False)
     except Exception:
         log.exception("%s failed", args.job)
         return 1

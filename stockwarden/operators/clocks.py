@@ -34,7 +34,8 @@ def in_dead_hours() -> Column:
 
 def dead_hour_events(events: DataFrame, devices: DataFrame) -> DataFrame:
     """Events that old firmware put in the dead of night: suspects of a double zone conversion."""
-    at_night = with_traits(events.where(in_dead_hours()), devices)
+    firmware = devices.select("device_id", "old_firmware")
+    at_night = with_traits(events.where(in_dead_hours()), firmware)
     return at_night.where("old_firmware").select(*events.columns)
 
 
@@ -56,7 +57,7 @@ def device_clock_profile(events: DataFrame, devices: DataFrame) -> DataFrame:
     )
     fleet_share = counts.agg(F.sum("midnight_events") / F.sum("events")).scalar()
     midnight_share = F.col("midnight_events") / F.col("events")
-    return with_traits(counts, devices).select(
+    return with_traits(counts, devices.select("device_id", "dead_rtc")).select(
         "device_id",
         "dead_rtc",
         "events",
@@ -183,7 +184,7 @@ def repair_device_clocks(events: DataFrame, devices: DataFrame) -> DataFrame:
         .otherwise(time)
     )
     return (
-        with_traits(events, devices)
+        with_traits(events, devices.select("device_id", "dead_rtc", "old_firmware"))
         .select(*events.columns, correction.otherwise(NO_CORRECTION).alias("correction"))
         .withColumns({"event_timestamp_raw": time, "event_timestamp": repaired})
     )

@@ -26,15 +26,18 @@ def calendar_days(calendar: DataFrame) -> DataFrame:
     return calendar.withColumn("business_date", F.explode(covered))
 
 
-def with_multiplier(rows: DataFrame, calendar: DataFrame) -> DataFrame:
+def with_multiplier(
+    rows: DataFrame, calendar: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Add the largest ``multiplier`` among the matching calendar rules, but at least 1.
 
-    The rows carry a ``business_date``, a ``category`` and their store's tier, city and zone type.
-    Rules are listed per date and category, so overlapping ones never multiply rows.
+    The rows carry a ``business_date`` of the window, a ``category`` and their store's tier, city
+    and zone type. Rules are listed per date and category, so overlapping ones never multiply rows.
     """
     keys, multiplier = ["business_date", "category"], F.col("multiplier")
     rules = (
         calendar_days(calendar.where((multiplier > 1) & (multiplier < math.inf)))
+        .where(F.col("business_date").between(policy.window_start, policy.window_end))
         .withColumn("category", F.explode("categories"))
         .groupBy(*keys)
         .agg(F.collect_list(F.struct("scope", "cities", "zone_type", multiplier)).alias("rules"))
@@ -56,8 +59,8 @@ def demand_multipliers(
 ) -> DataFrame:
     """The demand multiplier of every open store, day and product category."""
     categories = products.agg(F.collect_set("category")).scalar()
-    grid = active_node_days(stores(nodes), policy).withColumn("categories", categories)
-    scaled = with_multiplier(grid.withColumn("category", F.explode("categories")), calendar)
+    days = active_node_days(stores(nodes), policy).withColumn("categories", categories)
+    scaled = with_multiplier(days.withColumn("category", F.explode("categories")), calendar, policy)
     return scaled.select("node_id", "business_date", "category", "multiplier")
 
 
@@ -76,7 +79,7 @@ def expected_demand(
     demand = F.greatest(F.least(raised, "stock"), F.lit(0)).cast("bigint")
     first_day = shelves.withColumn("business_date", F.lit(policy.window_start))
     return (
-        with_multiplier(first_day, calendar)
+        with_multiplier(first_day, calendar, policy)
         .withColumn("base_demand", F.greatest(F.floor(usual).cast("bigint"), F.lit(1)))
         .select(*SHELF, "stock", "base_demand", "multiplier", demand.alias("demand"))
     )

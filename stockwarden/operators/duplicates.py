@@ -21,11 +21,15 @@ _COPY_COLUMNS = ("event_timestamp", "units_sold")
 
 
 def gap_to_previous(
-    events: DataFrame, keys: Sequence[str], tiebreak: Sequence[str] = (), **further: Measure
+    events: DataFrame,
+    keys: Sequence[str],
+    tiebreak: Sequence[str] = (),
+    hot: Sequence[int] | None = None,
+    **further: Measure,
 ) -> DataFrame:
     """Add ``gap``, the interval since the group's previous event; null if either has no time."""
-    order = ["event_timestamp", *tiebreak]
-    ordered = scan(events, keys, order, {"_previous_time": previous("event_timestamp"), **further})
+    measures = {"_previous_time": previous("event_timestamp"), **further}
+    ordered = scan(events, keys, ["event_timestamp", *tiebreak], measures, hot=hot)
     gap = F.col("event_timestamp") - F.col("_previous_time")
     return ordered.withColumn("gap", gap).drop("_previous_time")
 
@@ -78,15 +82,18 @@ def session_duplicates(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
     )
 
 
-def mark_duplicates(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def mark_duplicates(
+    events: DataFrame, policy: Policy = DEFAULT_POLICY, hot: Sequence[int] | None = None
+) -> DataFrame:
     """Add ``duplicate``: ``exact`` for a copy, ``near`` for an echo and null for a row to keep.
 
     The first to arrive is kept. An echo is measured against the row just before it, even if that
     is an echo too, so a chain of retries leaves one row. Rows without a time are all kept.
+    ``hot`` takes the hot shelves, if they are already known.
     """
     other_values = [name for name in EVENTS if name not in (*SHELF, "event_timestamp")]
     ordered = gap_to_previous(
-        events, SHELF, ["arrived_at", *other_values], copy_number=position(by=_COPY_COLUMNS)
+        events, SHELF, ["arrived_at", *other_values], hot, copy_number=position(by=_COPY_COLUMNS)
     )
     is_copy = F.isnotnull("event_timestamp") & (F.col("copy_number") > 1)
     kind = F.when(is_copy, "exact").when(_too_close(policy), "near")

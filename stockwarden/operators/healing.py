@@ -12,10 +12,11 @@ from stockwarden.operators import repairs
 from stockwarden.operators.clocks import NO_CORRECTION, repair_device_clocks
 from stockwarden.operators.coverage import fill_blackouts
 from stockwarden.operators.duplicates import drop_marked, mark_duplicates
+from stockwarden.operators.skew import hot_keys
 from stockwarden.policy import DEFAULT_POLICY, Policy
 from stockwarden.sources.schemas import EVENTS
 from stockwarden.sources.scratch import stash
-from stockwarden.vocabulary import SNAPSHOT
+from stockwarden.vocabulary import SHELF, SNAPSHOT
 
 # The flag by which each repair marks the rows it changed.
 _FLAG_OF_REPAIR = {
@@ -53,8 +54,9 @@ def heal_events(
     aligned = repair_device_clocks(
         repairs.repair_values(accepted.select(*EVENTS, "arrived_at"), formats, policy), devices
     ).withColumn("clock_repaired", F.col("correction") != NO_CORRECTION)
+    hot_shelves = hot_keys(repairs.canonicalize_sku(accepted, policy), SHELF)
     # Four statistics are taken from the survivors, each from a few of their columns.
-    marked = stash(mark_duplicates(aligned, policy))
+    marked = stash(mark_duplicates(aligned, policy, hot_shelves))
     survivors = drop_marked(marked)
 
     resized = repairs.cap_outliers(repairs.remove_gst(survivors, formats, policy), policy)

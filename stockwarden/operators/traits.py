@@ -41,17 +41,17 @@ def device_traits(scanners: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
 def product_traits(
     products: DataFrame, suppliers: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """One row per product whose supplier sends its data in an error-prone format."""
+    """One row per product with a known supplier, and the error-prone format that it uses."""
     case = "(?i)" if policy.ignore_format_case else ""
     cohorts = [F.col("edi_format").rlike(rf"{case}\A{c}\z").alias(c) for c in FORMAT_COHORTS]
-    prone = suppliers.select("supplier_id", *cohorts).where(any_of(FORMAT_COHORTS))
-    return products.join(prone, "supplier_id").select("product_id", *FORMAT_COHORTS)
+    return products.join(suppliers, "supplier_id").select("product_id", *cohorts)
 
 
 def with_traits(events: DataFrame, traits: DataFrame, only: Column | None = None) -> DataFrame:
     """Add ``device_traits`` or ``product_traits`` to events; a null or unknown id has none.
 
-    ``only`` names the events whose traits matter; the others get none and skip the join.
+    The first column of ``traits`` is the id. ``only`` names the events whose traits matter; the
+    others may get none.
     """
     key, *names = traits.columns
-    return lookup(events, traits, [key], only).fillna(False, subset=names)
+    return lookup(events, traits.where(any_of(names)), [key], only).fillna(False, subset=names)

@@ -6,6 +6,7 @@ readers and writers do. Only markers and manifests pass through here, never tabl
 
 from __future__ import annotations
 
+import os
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -18,9 +19,9 @@ class Folder:
     """A folder on the cluster's storage."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path.rstrip("/")
+        self.path = os.fspath(path).rstrip("/")
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _child(self, name: str):
         return self._to_path(f"{self.path}/{name}")
@@ -44,6 +45,10 @@ class Folder:
             if not name.startswith(("part-", "_", ".")) and "=" not in name:
                 raise FileExistsError(f"{self.path} is not a table: it holds {name}")
 
+    def remove(self) -> None:
+        """Delete the folder. Only for folders that the caller has created itself."""
+        self._system.delete(self._to_path(self.path), True)
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._system.open(self._child(name))

@@ -10,14 +10,21 @@ import atexit
 import re
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockwarden.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders that ``stash`` has created in this process, oldest first.
+_stashes: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach."""
@@ -49,4 +56,20 @@ def stash(rows: DataFrame) -> DataFrame:
     """
     path = new_folder(rows.sparkSession, "stash")
     rows.write.parquet(path)
+    _stashes.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def clearing_stashes(spark: SparkSession) -> Iterator[None]:
+    """Remove the stashes that this process makes during the block, and nothing else.
+
+    DataFrames that read them are unusable afterwards, so write or collect results inside the block,
+    and do not run other jobs beside it.
+    """
+    made_before = len(_stashes)
+    try:
+        yield
+    finally:
+        while len(_stashes) > made_before:
+            Folder(spark, _stashes.pop()).remove()

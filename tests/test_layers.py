@@ -96,6 +96,12 @@ def test_the_command_line_lists_every_job(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())
 
 
+def test_the_job_list_in_the_docs_is_current():
+    listed = (Path(__file__).parents[1] / "docs/jobs.md").read_text(encoding="utf-8")
+    for name, job in all_jobs().items():
+        assert f"| `{name}` | {job.__doc__.splitlines()[0]} |" in listed
+
+
 def test_the_command_line_runs_a_job_under_a_policy_file(spark, small_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     policy, output = tmp_path / "policy.toml", str(tmp_path / "result")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from hypothesis import example, given, settings
@@ -67,6 +68,15 @@ def test_scratch_results_lie_in_the_folder_that_the_session_names(spark):
     assert stored.inputFiles() and all(shared in file for file in stored.inputFiles())
 
 
+def test_a_run_clears_its_own_stashes_and_no_others(spark):
+    earlier = scratch.stash(spark.range(3))
+    with scratch.clearing_stashes(spark):
+        (file,) = scratch.stash(spark.range(0, 3, numPartitions=1)).inputFiles()
+        table = Warehouse(spark).replace("gold", "numbers", earlier)
+    assert not Path(urlparse(file).path).parent.exists()
+    assert earlier.count() == table.count() == 3
+
+
 def session_without_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf={}, sparkContext=context)

@@ -26,6 +26,8 @@ SLICE = "_slice"
 PLACE = "_place"
 CARRY = "_carry"
 
+_BROADCAST_CARRIES_PER_SLICE = 8
+
 
 class Measure(ABC):
     """A value that each row gets from the other rows of its group."""
@@ -96,8 +98,7 @@ def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> Data
 def _scan_slices(
     slices: DataFrame, keys: Sequence[str], steps: Sequence[Mapping[str, Measure]]
 ) -> DataFrame:
-    # Hashing would put several slices in one task and leave other tasks idle.
-    rows = slices.repartitionById(shuffle_partitions(slices), SLICE)
+    rows = _one_task_per_slice(slices)
     for step in steps:
         for name, measure in step.items():
             rows = _with_carry(rows, measure.carries(slices, keys), keys, measure.by, name)
@@ -112,10 +113,20 @@ def _with_carry(
     # Boxed in a struct, null keys match each other.
     piece = F.struct(SLICE, *keys, *by).alias("_piece")
     carries = carries.where(F.isnotnull(CARRY)).select(piece, F.col(CARRY).alias(name))
-    # Without ``by`` there is at most one row per slice plus one per hot key. With it there is no
-    # such bound, so the carries are stored and Spark chooses the join by their true size.
-    carries = stash(carries) if by else F.broadcast(carries)
-    return rows.select("*", piece).join(carries, "_piece", "left").drop("_piece")
+    # Without ``by`` there is at most one carry per slice plus one per hot key. With it, they are
+    # few unless many narrower groups reach across slices, so they are counted.
+    if by:
+        carries = stash(carries)
+    if by and carries.count() > _BROADCAST_CARRIES_PER_SLICE * shuffle_partitions(rows):
+        joined = _one_task_per_slice(rows.select("*", piece).join(carries, "_piece", "left"))
+    else:
+        joined = rows.select("*", piece).join(F.broadcast(carries), "_piece", "left")
+    return joined.drop("_piece")
+
+
+def _one_task_per_slice(slices: DataFrame) -> DataFrame:
+    """Hashing would put several slices in one task and leave other tasks idle."""
+    return slices.repartitionById(shuffle_partitions(slices), SLICE)
 
 
 def group_window(keys: Sequence[str], order: Order, backwards: bool = False) -> WindowSpec:

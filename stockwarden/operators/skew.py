@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwarden.functions.logic import holds
+from stockwarden.operators.ingest import parsed_once
 from stockwarden.sources.scratch import stash
 from stockwarden.sources.sizes import fits_broadcast, input_bytes, size_is_guessed
 
@@ -21,10 +22,10 @@ MIN_INPUT_BYTES = "spark.stockwarden.skew.minInputBytes"
 # Keys with up to this many rows are never split.
 MIN_GROUP_ROWS = "spark.stockwarden.skew.minGroupRows"
 
-_DEFAULTS = {MIN_INPUT_BYTES: 32 * 1024 * 1024, MIN_GROUP_ROWS: 250_000}
+_DEFAULTS = {MIN_INPUT_BYTES: 16 * 1024 * 1024, MIN_GROUP_ROWS: 100_000}
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 # A task sorts this many times the minimum group without trouble.
-_COMFORTABLE_MULTIPLE = 20
+_COMFORTABLE_MULTIPLE = 50
 
 
 def _setting(rows: DataFrame, name: str) -> int:
@@ -79,9 +80,9 @@ def lookup(
     come to them. ``only`` names the rows that need the columns. The others stay out of the shuffle
     too, and may get nulls.
     """
+    added = [name for name in table.columns if name not in keys]
 
     def joined(some: DataFrame, part: DataFrame) -> DataFrame:
-        added = (name for name in table.columns if name not in keys)
         return some.join(part, list(keys), "left").select(*rows.columns, *added)
 
     few_rows = _fits_one_task(rows)
@@ -91,11 +92,14 @@ def lookup(
     if few_rows or fits_broadcast(table):
         return joined(rows, table)
 
-    travels = F.lit(True) if only is None else holds(only)
-    if hot := hot_keys(rows.where(travels), keys):
+    marked, travels = rows, F.lit(True)
+    if only is not None:
+        marked = parsed_once(rows.withColumn("_wanted", holds(only)), "_wanted")
+        travels = F.col("_wanted")
+    if hot := hot_keys(rows, keys):
         travels &= ~is_hot(keys, hot)
         # One row per hot key, so at most one per shuffle partition.
-        staying = joined(rows.where(~travels), F.broadcast(table.where(is_hot(keys, hot))))
+        staying = joined(marked.where(~travels), F.broadcast(table.where(is_hot(keys, hot))))
     else:
-        staying = rows.where(~travels)
-    return joined(rows.where(travels), table).unionByName(staying, allowMissingColumns=True)
+        staying = marked.where(~travels).drop("_wanted")
+    return joined(marked.where(travels), table).unionByName(staying, allowMissingColumns=True)

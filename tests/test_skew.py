@@ -100,12 +100,21 @@ def largest_task_share(result, *kept):
     return max(tasks.values()) / tasks.total()
 
 
-def test_a_scan_spreads_identical_rows_even_if_they_come_from_one_task(spark_at_scale):
+@pytest.mark.parametrize("by", [(), ("value",)])
+def test_a_scan_spreads_identical_rows_even_if_they_come_from_one_task(spark_at_scale, by):
     copies = table(spark_at_scale, [("hot", 1, 1)] * 4000).coalesce(1)
-    numbered = ordered.scan(copies, ["key"], ["time"], {"position": ordered.position()})
+    numbered = ordered.scan(copies, ["key"], ["time"], {"position": ordered.position(by)})
     assert largest_task_share(numbered, "position") <= 0.2
 
 
+def test_slices_stay_apart_when_too_many_groups_reach_across_them(spark_at_scale):
+    interleaved = table(spark_at_scale, [("hot", time, time % 100) for time in range(4000)])
+    numbered = ordered.scan(interleaved, ["key"], ["time"], {"turn": ordered.position(["value"])})
+    assert "Broadcast" not in plan_of(numbered)
+    assert all(row.turn == row.time // 100 + 1 for row in numbered.collect())
+    assert largest_task_share(numbered, "turn") <= 0.2
+
+
 def test_a_lookup_does_not_gather_identical_rows(spark_at_scale):
     copies = table(spark_at_scale, [("hot", 1, 1)] * 4000).repartition(16)
     schema = {"key": "string", "name": "string"}

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwarden.functions.logic import holds
+from stockwarden.functions.logic import holds, present
 from stockwarden.operators.ingest import parsed_once
 from stockwarden.sources.scratch import stash
 from stockwarden.sources.sizes import fits_broadcast, input_bytes, size_is_guessed
@@ -92,10 +92,11 @@ def lookup(
     if few_rows or fits_broadcast(table):
         return joined(rows, table)
 
-    marked, travels = rows, F.lit(True)
+    # A null key matches nothing, and all such rows would otherwise meet in one task.
+    marked, travels = rows, present(*keys)
     if only is not None:
         marked = parsed_once(rows.withColumn("_wanted", holds(only)), "_wanted")
-        travels = F.col("_wanted")
+        travels &= F.col("_wanted")
     if hot := hot_keys(rows, keys):
         travels &= ~is_hot(keys, hot)
         # One row per hot key, so at most one per shuffle partition.

@@ -1,8 +1,8 @@
 """The fault flags of an event.
 
 A rule is a function from a policy to a condition, and its name is the name of the flag column.
-``EVENT_FLAGS`` drives the bronze table, its roll-up and the ingestion log, so a new rule has to be
-added in that one place only. Some rules read columns from ``traits`` or from ``with_neighbours``.
+``EVENT_FLAGS`` drives the bronze table, its roll-up and the ingestion log. Besides the event's own
+columns, a rule may read product traits and what ``with_clock_traits`` and ``with_neighbours`` add.
 """
 
 from __future__ import annotations

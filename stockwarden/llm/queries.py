@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwarden.llm.chat import as_reply_chains, format_reply_trees, parse_turns, text_under_loss
 from stockwarden.llm.decontamination import find_contamination
 from stockwarden.llm.jaccard import jaccard_components
 from stockwarden.llm.language import fit_languages, identify_languages
+from stockwarden.llm.licenses import scan_licenses
+from stockwarden.llm.lm_scoring import score_texts
 from stockwarden.llm.mixing import mix_sources, weights_in_turn
+from stockwarden.llm.quality import score_quality
 from stockwarden.llm.storage import read_corpus_table
 from stockwarden.llm.substring_dedup import remove_repeats
+from stockwarden.llm.top_k import top_inner_products
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +27,23 @@ def _held_out(folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(1)
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, and digest the turns and the loss mask that are read back from them."""
+    formatted = F.col("formatted")
+    read_back = format_reply_trees(as_reply_chains(turns)).withColumns(
+        {"turns": parse_turns(formatted), "loss": text_under_loss(formatted, F.col("loss_spans"))}
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes whose sources weigh 1, 2 and 3 in turn."""
     mix = mix_sources(_documents(spark, data_dir), weights_in_turn, keep=["doc_id", "source"])
@@ -33,6 +55,31 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("row.doc_id", "size", "source_size", "target", taken)
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good, learnt without a fifth of the labels."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_held_out(5))
+    scored = score_quality(_documents(spark, data_dir), labels)
+    return scored.withColumns({"held_out": _held_out(5), "keep": F.col("score") >= 0.5})
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names, and those whose notices it contains."""
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    return scan_licenses(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("long").alias("n_base"),
+        F.array_min("mentions.word").alias("first_word"),
+        F.array_max("mentions.word").alias("last_word"),
+        listed(F.col("mentions.label")).alias("base_labels"),
+        listed(F.concat("mentions.label", "matches.label")).alias("labels"),
+        F.coalesce(F.array_max("matches.containment"), F.lit(0.0)).alias("score"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of the benchmark."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
@@ -59,6 +106,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out, "lang_pred", "score", "rejected")
 
 
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of each document under models learnt from four fifths of them."""
+    scored = score_texts(_documents(spark, data_dir), training=~_held_out(5))
+    figures = scored.drop("doc_id", "training").columns
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), *figures)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest inner products of each vector whose id is a multiple of 100."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return top_inner_products(vectors.where(F.col("vec_id") % 100 == 0), vectors)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses if passages of 100 bytes stay only where they first occur."""
     return remove_repeats(_documents(spark, data_dir)).select(

@@ -12,7 +12,7 @@ from stockwarden.functions.events import row_hash
 from stockwarden.functions.logic import labels_where
 from stockwarden.operators import flags
 from stockwarden.operators.ingest import CAST_COLUMNS, Lineage, accept_events, add_lineage
-from stockwarden.operators.skew import hot_keys
+from stockwarden.operators.skew import hot_keys_of_each
 from stockwarden.operators.statistics import Median
 from stockwarden.operators.traits import with_traits
 from stockwarden.policy import DEFAULT_POLICY, Policy
@@ -44,14 +44,18 @@ def flag_events(
     """
     comparing = (*flags.DUPLICATE_FLAGS, flags.flag_gst_drift)
     single_row = [rule for rule in flags.EVENT_FLAGS if rule not in comparing]
-    described = with_traits(flags.with_clock_traits(accepted, devices, policy), formats)
+    hot_devices, hot_products, hot_groups = hot_keys_of_each(
+        accepted, ["device_id"], ["product_id"], flags.ECHO_GROUP
+    )
+    described = flags.with_clock_traits(accepted, devices, policy, hot_devices)
+    described = with_traits(described, formats, hot=hot_products)
     # Flags of single rows are settled before the shuffle, so the columns they read need not cross.
     early_bits = flags.flag_bits(single_row, policy).alias("_bits")
     tax_prone_units = F.when(flags.is_tax_prone() & F.isnotnull("node_id"), F.col("units_sold"))
     compared = flags.with_neighbours(
         described.select(*accepted.columns, "sftp_xml", early_bits),
         tiebreak,
-        hot=hot_keys(accepted, flags.ECHO_GROUP),
+        hot=hot_groups,
         median_units_sold=Median(tax_prone_units),
     )
     all_bits = F.col("_bits").bitwiseOR(flags.flag_bits(comparing, policy)).alias("_bits")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -165,14 +166,17 @@ def resequence_events(events: DataFrame) -> DataFrame:
     return numbered.select(*SHELF, "event_seq", "arrival_seq", *shown, moved)
 
 
-def repair_device_clocks(events: DataFrame, devices: DataFrame) -> DataFrame:
+def repair_device_clocks(
+    events: DataFrame, devices: DataFrame, hot: Sequence[int] | None = None
+) -> DataFrame:
     """Undo both clock faults, keeping the received time and naming the ``correction``.
 
     Every event of a scanner with a dead clock battery is on UTC. Old firmware sometimes adds the
     zone offset twice over, which pushes an evening into the night after its session's date.
     Returns are exempt from that rule, as they can truly cross midnight.
 
-    Use this instead of ``silver.correct_utc_drift``, never after it.
+    Use this instead of ``silver.correct_utc_drift``, never after it. ``hot`` takes the hot
+    devices, if they are already known.
     """
     time, on_utc = F.col("event_timestamp"), F.col("dead_rtc") & F.isnotnull("event_timestamp")
     a_day_late = session_day() == as_digits(F.date_sub(clock.event_date(), 1))
@@ -184,7 +188,7 @@ def repair_device_clocks(events: DataFrame, devices: DataFrame) -> DataFrame:
         .otherwise(time)
     )
     return (
-        with_traits(events, devices.select("device_id", "dead_rtc", "old_firmware"))
+        with_traits(events, devices.select("device_id", "dead_rtc", "old_firmware"), hot=hot)
         .select(*events.columns, correction.otherwise(NO_CORRECTION).alias("correction"))
         .withColumns({"event_timestamp_raw": time, "event_timestamp": repaired})
     )

@@ -226,7 +226,9 @@ def roll_up_flags(rows: DataFrame, bits: str) -> DataFrame:
     return rows.withColumns(flags_in(bits) | roll_up).drop(bits)
 
 
-def with_clock_traits(events: DataFrame, devices: DataFrame, policy: Policy) -> DataFrame:
+def with_clock_traits(
+    events: DataFrame, devices: DataFrame, policy: Policy, hot: Sequence[int] | None = None
+) -> DataFrame:
     """Add device traits to the few events whose time or lag makes a temporal flag need them."""
     suspect = (
         clock.before_window("event_timestamp", policy)
@@ -235,7 +237,7 @@ def with_clock_traits(events: DataFrame, devices: DataFrame, policy: Policy) ->
         | _was_buffered(policy)
     )
     traits = devices.select("device_id", "dead_rtc", "old_firmware", "slow")
-    return with_traits(events, traits, only=suspect)
+    return with_traits(events, traits, only=suspect, hot=hot)
 
 
 def with_temporal_flags(

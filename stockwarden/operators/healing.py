@@ -12,7 +12,7 @@ from stockwarden.operators import repairs
 from stockwarden.operators.clocks import NO_CORRECTION, repair_device_clocks
 from stockwarden.operators.coverage import fill_blackouts
 from stockwarden.operators.duplicates import drop_marked, mark_duplicates
-from stockwarden.operators.skew import hot_keys
+from stockwarden.operators.skew import hot_keys_of_each
 from stockwarden.policy import DEFAULT_POLICY, Policy
 from stockwarden.sources.schemas import EVENTS
 from stockwarden.sources.scratch import stash
@@ -51,10 +51,13 @@ def heal_events(
     The order matters: copies only line up once their ids and times are right, and medians, limits
     and commonest reasons must not count copies.
     """
+    hot_products, hot_devices, hot_shelves = hot_keys_of_each(
+        repairs.canonicalize_sku(accepted, policy), ["product_id"], ["device_id"], SHELF
+    )
+    typed = accepted.select(*EVENTS, "arrived_at")
     aligned = repair_device_clocks(
-        repairs.repair_values(accepted.select(*EVENTS, "arrived_at"), formats, policy), devices
+        repairs.repair_values(typed, formats, policy, hot_products), devices, hot_devices
     ).withColumn("clock_repaired", F.col("correction") != NO_CORRECTION)
-    hot_shelves = hot_keys(repairs.canonicalize_sku(accepted, policy), SHELF)
     # Four statistics are taken from the survivors, each from a few of their columns.
     marked = stash(mark_duplicates(aligned, policy, hot_shelves))
     survivors = drop_marked(marked)

@@ -139,11 +139,11 @@ def attribute_device(events: DataFrame, scanners: DataFrame) -> DataFrame:
     owned = scanners.select(
         F.col("assigned_node_id").alias("node_id"), "device_id", F.lit("recorded").alias("basis")
     )
-    checked = lookup(events, owned, ["node_id", "device_id"])
+    checked = stash(lookup(events, owned, ["node_id", "device_id"]), partition_by=["basis"])
     recorded = checked.where(F.isnotnull("basis")).withColumns(
         {"candidates": F.lit(1), "attributed_device_id": F.col("device_id")}
     )
-    unrecorded = stash(checked.where(F.isnull("basis")).drop("basis"))
+    unrecorded = checked.where(F.isnull("basis")).drop("basis")
     return recorded.unionByName(_draw_device(unrecorded, devices_per_node(scanners)))
 
 

@@ -64,8 +64,11 @@ def scan(
     hot = hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return _scan_whole_groups(rows, keys, order, steps)
-    ordinary = _scan_whole_groups(rows.where(~is_hot(keys, hot)), keys, order, steps)
-    slices = _cut_into_slices(rows.where(is_hot(keys, hot)), keys, order)
+    # The rows are computed once, and each of the two ways then reads only its own files.
+    placed = rows.withColumn(PLACE, F.monotonically_increasing_id())
+    stored = stash(placed.withColumn("_hot", is_hot(keys, hot)), partition_by=["_hot"])
+    ordinary = _scan_whole_groups(stored.where("NOT _hot").drop("_hot", PLACE), keys, order, steps)
+    slices = _cut_into_slices(stored.where("_hot").drop("_hot"), keys, order)
     return ordinary.unionByName(_scan_slices(slices, keys, steps))
 
 
@@ -88,8 +91,7 @@ def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> Data
     """
     ranking = [F.asc_nulls_last(part) for part in (*keys, *order, PLACE)]
     return stash(
-        stash(rows.withColumn(PLACE, F.monotonically_increasing_id()))
-        .repartitionByRange(shuffle_partitions(rows), *ranking)
+        rows.repartitionByRange(shuffle_partitions(rows), *ranking)
         .sortWithinPartitions(*ranking)
         .withColumns({SLICE: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()})
     )

@@ -6,6 +6,8 @@ in ``_original`` and says in a flag which rows it changed, so repairs can be cha
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,11 +38,14 @@ def canonicalize_sku(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
 
 
 def cases_to_units(
-    events: DataFrame, formats: DataFrame, policy: Policy = DEFAULT_POLICY
+    events: DataFrame,
+    formats: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+    hot: Sequence[int] | None = None,
 ) -> DataFrame:
     """Turn deliveries counted in cases into units; flag ``cases_converted``."""
     units = F.col("units_transferred").cast("bigint") * policy.case_size
-    described, in_cases = with_traits(events, formats), flags.flag_uom_mismatch(policy)
+    described, in_cases = with_traits(events, formats, hot=hot), flags.flag_uom_mismatch(policy)
     repaired = _repair(described, "units_transferred", "cases_converted", in_cases, units)
     return repaired.drop(*FORMAT_COHORTS)
 
@@ -52,10 +57,17 @@ def floor_stock(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame
 
 
 def repair_values(
-    events: DataFrame, formats: DataFrame, policy: Policy = DEFAULT_POLICY
+    events: DataFrame,
+    formats: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+    hot: Sequence[int] | None = None,
 ) -> DataFrame:
-    """The three repairs that need no other event. Ids come first, as they decide the supplier."""
-    return floor_stock(cases_to_units(canonicalize_sku(events, policy), formats, policy), policy)
+    """The three repairs that need no other event. Ids come first, as they decide the supplier.
+
+    ``hot`` takes the hot products under their current ids, if they are already known.
+    """
+    converted = cases_to_units(canonicalize_sku(events, policy), formats, policy, hot)
+    return floor_stock(converted, policy)
 
 
 def remove_gst(events: DataFrame, formats: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -8,39 +8,29 @@ sample decides how rows are routed, never what is computed: results are exact ei
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwarden.functions.logic import holds, present
-from stockwarden.operators.ingest import parsed_once
 from stockwarden.sources.scratch import stash
-from stockwarden.sources.sizes import fits_broadcast, input_bytes, size_is_guessed
+from stockwarden.sources.sizes import fits_broadcast, known_row_bound, size_is_guessed
 
-# Inputs up to this size fit one task whole, so they are not searched for hot keys.
-MIN_INPUT_BYTES = "spark.stockwarden.skew.minInputBytes"
 # Keys with up to this many rows are never split.
 MIN_GROUP_ROWS = "spark.stockwarden.skew.minGroupRows"
 
-_DEFAULTS = {MIN_INPUT_BYTES: 16 * 1024 * 1024, MIN_GROUP_ROWS: 100_000}
+_DEFAULT_MIN_GROUP_ROWS = 100_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 # A task sorts this many times the minimum group without trouble.
 _COMFORTABLE_MULTIPLE = 50
 
 
-def _setting(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
-
-
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _fits_one_task(rows: DataFrame) -> bool:
-    return input_bytes(rows) <= _setting(rows, MIN_INPUT_BYTES)
-
-
 def _fingerprint(keys: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(key).cast("string") for key in keys))
 
@@ -51,18 +41,28 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     Those are keys that would keep one core busy long after the others are done, and keys with more
     rows than both a task's fair share and what it can comfortably sort.
     """
-    if _fits_one_task(rows):
-        return []
-    tasks, cores = shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism
-    min_rows = max(_setting(rows, MIN_GROUP_ROWS), 1)
+    return hot_keys_of_each(rows, keys)[0]
+
+
+def hot_keys_of_each(rows: DataFrame, *keyings: Sequence[str]) -> list[list[int]]:
+    """The ``hot_keys`` of several lists of key columns, all from one sample."""
+    spark = rows.sparkSession
+    min_rows = max(int(spark.conf.get(MIN_GROUP_ROWS, str(_DEFAULT_MIN_GROUP_ROWS))), 1)
+    if (bound := known_row_bound(rows)) is not None and bound <= min_rows:
+        return [[] for _ in keyings]
+
+    tasks, cores = shuffle_partitions(rows), spark.sparkContext.defaultParallelism
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
-    sample = rows.select(*keys).sample(fraction, seed=0).select(_fingerprint(keys).alias("key"))
-    largest = sample.rollup("key").count().orderBy(F.desc("count")).take(tasks + 1)
-    estimated = {key: count / fraction for key, count in largest}
-    all_rows = estimated.pop(None, 0)
+    sample = rows.select(*dict.fromkeys(chain(*keyings))).sample(fraction, seed=0)
+    keyed = sample.select(F.posexplode(F.array(*map(_fingerprint, keyings))))
+    counted = keyed.groupingSets([["pos", "col"], []], "pos", "col").count()
+    largest = counted.orderBy(F.desc("count"), "pos").take(len(keyings) * tasks + 1)
+    estimated = {(keying, key): count / fraction for keying, key, count in largest}
+    all_rows = estimated.pop((None, None), 0) / len(keyings)
     straggling = max(2 * all_rows / cores, min_rows)
     oversized = max(all_rows / tasks, _COMFORTABLE_MULTIPLE * min_rows)
-    return [key for key, count in estimated.items() if count > min(straggling, oversized)]
+    hot = [found for found, count in estimated.items() if count > min(straggling, oversized)]
+    return [[key for keying, key in hot if keying == n][:tasks] for n in range(len(keyings))]
 
 
 def is_hot(keys: Sequence[str], hot: Sequence[int]) -> Column:
@@ -71,36 +71,35 @@ def is_hot(keys: Sequence[str], hot: Sequence[int]) -> Column:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], only: Column | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    only: Column | None = None,
+    hot: Sequence[int] | None = None,
 ) -> DataFrame:
     """Add the columns of a table with one row per key; rows without a match get nulls.
 
     Spark broadcasts the table while it is within the session's limit. Beyond that the rows are
-    shuffled, except those of hot keys: they stay where they are and their few rows of the table
-    come to them. ``only`` names the rows that need the columns. The others stay out of the shuffle
-    too, and may get nulls.
+    shuffled, in one pass over them. Those of a hot key are salted by the task that they come from,
+    and its row of the table goes to every task. ``only`` names the rows that need the columns. The
+    others are spread in the same way, as are null keys, and may get nulls. Pass ``hot`` if the hot
+    keys are already known.
     """
     added = [name for name in table.columns if name not in keys]
-
-    def joined(some: DataFrame, part: DataFrame) -> DataFrame:
-        return some.join(part, list(keys), "left").select(*rows.columns, *added)
-
-    few_rows = _fits_one_task(rows)
-    if not few_rows and not fits_broadcast(table) and size_is_guessed(table):
+    if not fits_broadcast(table) and size_is_guessed(table):
         # Guesses are often far too high, and storing the table is cheaper than shuffling the rows.
         table = stash(table)
-    if few_rows or fits_broadcast(table):
-        return joined(rows, table)
-
-    # A null key matches nothing, and all such rows would otherwise meet in one task.
-    marked, travels = rows, present(*keys)
-    if only is not None:
-        marked = parsed_once(rows.withColumn("_wanted", holds(only)), "_wanted")
-        travels &= F.col("_wanted")
-    if hot := hot_keys(rows, keys):
-        travels &= ~is_hot(keys, hot)
-        # One row per hot key, so at most one per shuffle partition.
-        staying = joined(marked.where(~travels), F.broadcast(table.where(is_hot(keys, hot))))
-    else:
-        staying = marked.where(~travels).drop("_wanted")
-    return joined(marked.where(travels), table).unionByName(staying, allowMissingColumns=True)
+    if fits_broadcast(table):
+        return rows.join(table, list(keys), "left").select(*rows.columns, *added)
+
+    hot, tasks = hot_keys(rows, keys) if hot is None else hot, shuffle_partitions(rows)
+    home = F.pmod(_fingerprint(keys), F.lit(tasks)).cast("int")
+    goes_home = present(*keys) & ~is_hot(keys, hot) & (True if only is None else holds(only))
+    lane = F.when(goes_home, home).otherwise(F.spark_partition_id() % tasks)
+    lanes = F.when(is_hot(keys, hot), F.sequence(F.lit(0), F.lit(tasks - 1)))
+    salted = rows.withColumn("_lane", lane)
+    spread = table.withColumn("_lane", F.explode(lanes.otherwise(F.array(home))))
+    if hot:
+        # Copies compress to almost nothing, and Spark would merge their lanes if it went by size.
+        salted, spread = (side.repartitionById(tasks, "_lane") for side in (salted, spread))
+    return salted.join(spread, [*keys, "_lane"], "left").select(*rows.columns, *added)

@@ -6,6 +6,8 @@ multiply them, although nodes share device ids.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,11 +49,16 @@ def product_traits(
     return products.join(suppliers, "supplier_id").select("product_id", *cohorts)
 
 
-def with_traits(events: DataFrame, traits: DataFrame, only: Column | None = None) -> DataFrame:
+def with_traits(
+    events: DataFrame,
+    traits: DataFrame,
+    only: Column | None = None,
+    hot: Sequence[int] | None = None,
+) -> DataFrame:
     """Add ``device_traits`` or ``product_traits`` to events; a null or unknown id has none.
 
     The first column of ``traits`` is the id. ``only`` names the events whose traits matter; the
-    others may get none.
+    others may get none. ``hot`` takes the hot ids, if they are already known.
     """
     key, *names = traits.columns
-    return lookup(events, traits.where(any_of(names)), [key], only).fillna(False, subset=names)
+    return lookup(events, traits.where(any_of(names)), [key], only, hot).fillna(False, names)

@@ -18,6 +18,8 @@ from stockwarden.operators import (
     silver,
     stock_checks,
 )
+from stockwarden.operators.bronze import flag_events
+from stockwarden.operators.ingest import accept_events
 from stockwarden.operators.nodes import flag_city_corrupt
 from stockwarden.plans.inputs import Inputs
 from stockwarden.policy import DEFAULT_POLICY, Policy
@@ -34,7 +36,9 @@ def anomaly_report(
 ) -> DataFrame:
     """Count all 25 fault modes in the feed and publish them as CSV, each with its fix."""
     inputs = Inputs(spark, data_dir, policy)
-    events, spikes = inputs.events, demand.spike_dates(inputs["demand_calendar"])
+    # Five detectors read a few columns each, so the feed is parsed once for all of them.
+    events = stash(inputs.events.drop("session_id", "destination_node", "arrived_at"))
+    spikes = demand.spike_dates(inputs["demand_calendar"])
     spike_days = demand.masked_spike_days(demand.daily_sale_counts(events), spikes, policy)
     findings = {
         2: clocks.dead_hour_events(events, inputs.devices),
@@ -44,7 +48,8 @@ def anomaly_report(
         23: spike_days.where("masked"),
         25: stock_checks.out_of_order_events(events),
     }
-    report = anomaly_summary(inputs["raw_events"], inputs.flagged, findings)
+    flagged = flag_events(accept_events(events), inputs.devices, inputs.formats, policy)
+    report = anomaly_summary(events, flagged, findings)
     path = Warehouse(spark, warehouse).export(REPORTS, "anomaly_report", report)
     return read_typed(spark, path, dict(report.dtypes))
 

@@ -10,7 +10,7 @@ import atexit
 import re
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
@@ -48,14 +48,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-def stash(rows: DataFrame) -> DataFrame:
+def stash(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once and cut their lineage, by way of a Parquet table in the shared folder.
 
     Unlike an RDD checkpoint, the table lets later passes read only the columns they need, and it
-    tells the planner its true size.
+    tells the planner its true size. Columns to partition by must be the last ones.
     """
     path = new_folder(rows.sparkSession, "stash")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     _stashes.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -2,13 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import closing
 
+from pyspark.sql import DataFrame
 
-def input_bytes(rows: DataFrame) -> int:
-    """The stored size of all the tables that the rows are computed from."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(tables.apply(i).stats().sizeInBytes())) for i in range(tables.size()))
+# With more files than this, reading their footers one by one is slower than asking Spark.
+_MOST_FOOTERS = 32
+
+
+def known_row_bound(rows: DataFrame) -> int | None:
+    """The rows of all tables that the rows are computed from, if that is quick to find out.
+
+    Sizes in bytes would not do: millions of copies of one row compress to almost nothing.
+    """
+    spark, tables = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
+    counted, files = 0, []
+    for table in map(tables.apply, range(tables.size())):
+        if table.maxRows().isDefined():
+            counted += table.maxRows().get()
+        elif table.nodeName() == "LogicalRelation" and table.relation().toString() == "parquet":
+            listed = table.relation().inputFiles()
+            if len(files) + len(listed) > _MOST_FOOTERS:
+                return None
+            files += listed
+        else:
+            return None
+
+    to_path, to_uri = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
+    parquet, settings = spark._jvm.org.apache.parquet.hadoop, spark._jsc.hadoopConfiguration()
+    locate, read = parquet.util.HadoopInputFile.fromPath, parquet.ParquetFileReader.open
+    for file in files:
+        with closing(read(locate(to_path(to_uri(file)), settings))) as footer:
+            counted += footer.getRecordCount()
+    return counted
 
 
 def size_is_guessed(table: DataFrame) -> bool:

@@ -33,7 +33,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 def spark_at_scale(spark: SparkSession) -> SparkSession:
     """A session in which small tables go the way of huge ones: no broadcasts, hot keys split."""
     session = spark.newSession()
-    session.conf.set(skew.MIN_INPUT_BYTES, "0")
     session.conf.set(skew.MIN_GROUP_ROWS, "1")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
@@ -44,14 +43,20 @@ def either_spark(request: pytest.FixtureRequest) -> SparkSession:
     return request.getfixturevalue(request.param)
 
 
+def _data_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")

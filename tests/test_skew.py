@@ -115,20 +115,33 @@ def test_slices_stay_apart_when_too_many_groups_reach_across_them(spark_at_scale
     assert largest_task_share(numbered, "turn") <= 0.2
 
 
-def test_a_lookup_does_not_gather_identical_rows(spark_at_scale):
-    copies = table(spark_at_scale, [("hot", 1, 1)] * 4000).repartition(16)
+def test_a_lookup_spreads_identical_rows_evenly_over_all_tasks(spark_at_scale):
+    copies = spark_at_scale.range(0, 4000, numPartitions=16).select(F.lit("hot").alias("key"))
     schema = {"key": "string", "name": "string"}
     names = frame(spark_at_scale, schema, [{"key": "hot", "name": "x"}])
-    assert largest_task_share(skew.lookup(copies, names, ["key"]), "name") <= 0.1
+    named = skew.lookup(copies, names, ["key"])
+    assert [row.name for row in named.collect()] == ["x"] * 4000
+    assert largest_task_share(named, "name") == 1 / skew.shuffle_partitions(copies)
 
 
-def test_only_hot_keys_are_split_and_only_in_large_inputs(spark, spark_at_scale, rows):
+def test_only_hot_keys_are_split_and_only_if_they_have_many_rows(spark, spark_at_scale, rows):
     large = table(spark_at_scale, rows)
-    hot = large.where(skew.is_hot(["key"], skew.hot_keys(large, ["key"])))
-    assert {row.key for row in hot.collect()} == {"hot", None}
+    by_key, by_time = skew.hot_keys_of_each(large, ["key"], ["time"])
+    assert {row.key for row in large.where(skew.is_hot(["key"], by_key)).collect()} == {"hot", None}
+    assert {row.time for row in large.where(skew.is_hot(["time"], by_time)).collect()} == {12}
     assert skew.hot_keys(table(spark, rows), ["key"]) == []
 
 
+def test_a_small_file_full_of_copies_is_split_under_default_settings(spark, tmp_path):
+    copies = spark.range(0, 400_000, numPartitions=1).select(F.lit("hot"), F.lit(1))
+    copies.toDF("key", "time").write.parquet(str(tmp_path / "odd name%"))
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 20_000
+    stored = spark.read.parquet(str(tmp_path / "odd name%"))
+    numbered = ordered.scan(stored, ["key"], ["time"], {"position": ordered.position()})
+    tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("position")).collect()
+    assert max(task[1] for task in tasks) <= 80_000 and max(task[2] for task in tasks) == 400_000
+
+
 def test_lookup_keeps_every_row_and_matches_no_null_key(either_spark, rows):
     names = {"hot": "H", "k1": "one", None: "never matched", "absent": "unused"}
     listed = [{"key": key, "name": name} for key, name in names.items()]
@@ -141,17 +154,17 @@ def test_lookup_keeps_every_row_and_matches_no_null_key(either_spark, rows):
     )
 
 
-def test_beyond_the_sessions_limit_only_hot_keys_are_broadcast(spark, spark_at_scale, rows):
+def test_beyond_the_sessions_limit_a_lookup_is_one_join_and_broadcasts_nothing(
+    spark, spark_at_scale, rows
+):
     def plan(session, some):
         sizes = table(session, some).groupBy("key").count()
         return plan_of(skew.lookup(table(session, some), sizes, ["key"]))
 
     assert "SortMergeJoin" not in plan(spark, rows)
-    assert "Broadcast" not in plan(spark_at_scale, [(f"k{n}", 0, 0) for n in range(500)])
-    with_hot_keys = plan(spark_at_scale, rows)
-    (broadcast_rows,) = re.findall(r"BroadcastExchange.*\n(.*)", with_hot_keys)
-    assert "SortMergeJoin" in with_hot_keys
-    assert re.search(r"Filter .*xxhash64\(key.* IN \(-?\d+,-?\d+\)", broadcast_rows)
+    for some in (rows, [(f"k{n}", 0, 0) for n in range(500)]):
+        steps = Counter(re.findall(r"Broadcast|SortMergeJoin|Exchange", plan(spark_at_scale, some)))
+        assert steps == {"SortMergeJoin": 1, "Exchange": 2}
 
 
 def test_quantiles_and_moments_agree_with_numpy(either_spark):

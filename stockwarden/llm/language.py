@@ -8,8 +8,9 @@ are far from every centroid, so "far" is measured against training texts of a si
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ _ROWS_AT_ONCE = 16
 _LENGTH_CLASSES = 33
 _SPACE = ord(" ")
 _LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256))
-_VERDICT = "lang_pred string, score double, rejected boolean, centroid long, length_class int"
+_VERDICT = "lang_pred string, score double, rejected boolean, length_class int"
 
 
 @dataclass(frozen=True)
@@ -55,8 +56,8 @@ def fit_languages(
 
     Centroids are fitted on at most ``sample_per_language`` distinct texts, chosen by their hash.
     Document frequencies and rejection limits come from all rows: a text is rejected if its cosine
-    is below ``closeness`` times the mean for its language and length. Without such rows, the model
-    knows no language.
+    is below ``closeness`` times the mean for its language and length, and also three deviations
+    below that mean. Without such rows, the model knows no language.
     """
     labelled = documents.where(F.col("lang").isNotNull() & _has_letter()).select(
         F.col("lang").cast("string"), _valid_text().alias("text")
@@ -74,15 +75,17 @@ def fit_languages(
         texts = sample.sort_by("place")["text"].combine_chunks()
         parts = chunks(texts, max_rows=_ROWS_AT_ONCE)
         vectors = np.concatenate([_vectors(texts[part], idf)[0] for part in parts])
-        found = [centroid.tobytes() for centroid in _k_means(vectors, centroids_per_language)]
-        return pa.table({"lang": sample["lang"][: len(found)], "centroid": found})
+        found = [total.tobytes() for total in _k_means(vectors, centroids_per_language)]
+        return pa.table({"lang": sample["lang"][: len(found)], "total": found})
 
     sample = _sample(labelled, sizes, sample_per_language)
-    fitted = sample.groupBy("lang").applyInArrow(cluster, "lang string, centroid binary").collect()
-    languages, vectors = zip(*sorted(fitted))
-    centroids = np.stack([np.frombuffer(vector, np.float32) for vector in vectors])
-    model = LanguageModel(idf, centroids, list(languages), _no_limits(len(centroids)))
-    return _calibrated(model, labelled, closeness)
+    fitted = sample.groupBy("lang").applyInArrow(cluster, "lang string, total binary").collect()
+    languages, totals = zip(*sorted(fitted))
+    totals = np.stack([np.frombuffer(total, np.float32) for total in totals])
+    genuine = _are_genuine(languages, totals)
+    languages = list(compress(languages, genuine))
+    model = LanguageModel(idf, _normalised(totals[genuine]), languages, _no_limits(len(languages)))
+    return replace(model, least_cosines=_rejection_limits(model, labelled, closeness))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -117,7 +120,8 @@ def _no_limits(centroids: int) -> np.ndarray:
 
 def _counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram counts and lengths of texts, as lower-case words between single spaces."""
-    data, offsets = unpacked(pc.binary_join_element_wise(" ", pc.utf8_lower(texts), " ", ""), np.uint8)
+    padded = pc.binary_join_element_wise(" ", pc.utf8_lower(texts), " ", "")
+    data, offsets = unpacked(padded, np.uint8)
     data = np.frombuffer(data.tobytes().translate(_LETTERS), np.uint8)
     keep = (data != _SPACE) | (np.roll(data, 1) != _SPACE)
     keep[offsets[:-1][np.diff(offsets) > 0]] = True
@@ -167,42 +171,40 @@ def _sample(labelled: DataFrame, sizes: dict[str, int], most: int) -> DataFrame:
 
 
 def _k_means(vectors: np.ndarray, clusters: int, rounds: int = 10) -> np.ndarray:
-    """Spherical k-means, started from the first vectors. Clusters that run empty are given up."""
-    centroids = vectors[:clusters]
+    """The sum of each cluster of spherical k-means. Clusters that run empty are given up."""
+    totals = vectors[:clusters]
     for _ in range(rounds):
-        nearest = (vectors @ centroids.T).argmax(axis=1)
-        members = nearest == np.unique(nearest)[:, None]
-        centroids = _normalised(members.astype(np.float32) @ vectors)
-    return centroids
+        nearest = (vectors @ _normalised(totals).T).argmax(axis=1)
+        totals = (nearest == np.unique(nearest)[:, None]).astype(np.float32) @ vectors
+    return totals
 
 
-def _calibrated(model: LanguageModel, labelled: DataFrame, closeness: float) -> LanguageModel:
-    """Set the rejection limits, and name each centroid after most of the texts nearest to it.
+def _are_genuine(languages: Sequence[str], totals: np.ndarray) -> np.ndarray:
+    """Whether each cluster is nearest to the mean of its own language, or is that one's best.
 
-    Mislabelled texts form clusters of their own, which would otherwise capture their true language.
+    Mislabelled texts form clusters of their own, which would capture texts of their true language.
     """
-    judged = labelled.select("lang", _verdict(model).alias("verdict")).select("lang", "verdict.*")
-    # Whole millionths add up to the same in any order.
-    measures = F.count("*").alias("texts"), F.sum(F.floor(F.col("score") * 1e6)).alias("cosines")
-    sets = [["centroid", "lang"], ["centroid", "length_class"]]
-    cells = judged.groupingSets(sets, "centroid", "lang", "length_class").agg(*measures).collect()
-
-    languages = list(model.languages)
-    votes = (cell for cell in cells if cell.lang is not None)
-    for cell in sorted(votes, key=lambda c: (c.texts, c.lang == model.languages[c.centroid], c.lang)):
-        languages[cell.centroid] = cell.lang
-
-    texts, cosines, limits = (_no_limits(len(languages)) for _ in range(3))
-    for cell in (cell for cell in cells if cell.lang is None):
-        texts[cell.centroid, cell.length_class] = cell.texts
-        cosines[cell.centroid, cell.length_class] = cell.cosines / 1e6
-    for language in set(languages):
-        own = [name == language for name in languages]
-        counts = texts[own].sum(axis=0)
-        if len(seen := np.flatnonzero(counts)):
-            means = cosines[own].sum(axis=0)[seen] / counts[seen]
-            limits[own] = closeness * np.interp(range(_LENGTH_CLASSES), [0, *seen], [0, *means])
-    return replace(model, languages=languages, least_cosines=limits)
+    names, own = np.unique(languages, return_inverse=True)
+    members = own == np.arange(len(names))[:, None]
+    cosines = _normalised(members.astype(np.float32) @ totals) @ _normalised(totals).T
+    genuine = cosines.argmax(axis=0) == own
+    genuine[np.where(members, cosines, -1).argmax(axis=1)] = True
+    return genuine
+
+
+def _rejection_limits(model: LanguageModel, labelled: DataFrame, closeness: float) -> np.ndarray:
+    """By centroid and length class, from the scores of all texts that are given its language."""
+    judged = labelled.select(_verdict(model).alias("verdict")).select("verdict.*")
+    # Decimals add up to the same in any order.
+    score = F.col("score").cast("decimal(5,4)")
+    mean, square = (F.avg(power).cast("double") for power in (score, score * score))
+    limit = F.least(closeness * mean, mean - 3 * F.sqrt(F.abs(square - mean * mean)))
+    limits = judged.groupBy("lang_pred", "length_class").agg(limit).collect()
+    curves = {language: [(0, 0.0)] for language in model.languages}
+    for language, *point in sorted(limits):
+        curves[language].append(point)
+    classes = range(_LENGTH_CLASSES)
+    return np.stack([np.interp(classes, *zip(*curves[language])) for language in model.languages])
 
 
 def _verdict(model: LanguageModel) -> Column:
@@ -219,7 +221,6 @@ def _verdict(model: LanguageModel) -> Column:
             lang_pred=names.take(np.where(readable, nearest, len(model.languages))),
             score=score,
             rejected=~readable | (score < model.least_cosines[nearest, length_class]),
-            centroid=nearest,
             length_class=length_class,
         )
 

@@ -76,10 +76,10 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[Mapping]], files: i
     return str(folder)
 
 
-def database(data_dir: str) -> duckdb.DuckDBPyConnection:
+def database(data_dir: str, tables: Iterable[str] = TABLES) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
-    for name in TABLES:
+    for name in tables:
         path = Path(data_dir, f"{name}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
         connection.read_parquet(str(files)).create_view(name)
@@ -125,7 +125,11 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> int:
     """The result has the types and rows of the named SQL statement. Returns the number of rows."""
-    expected = database(data_dir).sql(statement(name))
+    return assert_matches(result, database(data_dir).sql(statement(name)))
+
+
+def assert_matches(result: DataFrame, expected: duckdb.DuckDBPyRelation) -> int:
+    """The result has the types and rows of a query, in its columns. Returns the number of rows."""
     stated = result.select(*expected.columns)
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert stated.dtypes == list(zip(expected.columns, types)), stated.dtypes

@@ -173,7 +173,8 @@ def train(
         batches += np.array_split(order, -(-len(order) // _WINDOWS_AT_ONCE))
 
     values = flatten(weights)
-    weights, mean, square = shaped_like(weights, values), np.zeros_like(values), np.zeros_like(values)
+    weights = shaped_like(weights, values)
+    mean, square = np.zeros_like(values), np.zeros_like(values)
     for step, batch in enumerate(batches, 1):
         places, counted = windows.places(batch, context)
         slope = flatten(gradients(weights, _at(inputs, places), _at(targets, places), counted))

@@ -98,14 +98,13 @@ def _nodes(messages: DataFrame) -> DataFrame:
     def key(name: str) -> Column:
         return F.concat(F.lit("="), F.col(name).cast("string"))
 
-    content = F.struct(
-        F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score"),
-        *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
-        key("parent_id").alias("parent"),
-    )
-    single = messages.groupBy("conv_id", "message_id").agg(F.max(content).alias("content"))
-    tree, node = (F.coalesce(key(name), F.lit("")) for name in ("conv_id", "message_id"))
-    return single.select("conv_id", "message_id", tree.alias("tree"), node.alias("node"), "content.*")
+    score = F.nanvl(F.zeroifnull(F.col("score").cast("double")), F.lit(0.0)).alias("score")
+    said = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    content = F.max(F.struct(score, *said, key("parent_id").alias("parent"))).alias("content")
+    ids = ("conv_id", "message_id")
+    tree, node = (F.coalesce(key(name), F.lit("")) for name in ids)
+    single = messages.groupBy(*ids).agg(content)
+    return single.select(*ids, tree.alias("tree"), node.alias("node"), "content.*")
 
 
 def _jumps(nodes: DataFrame) -> list[DataFrame]:

@@ -115,7 +115,9 @@ def _pages(benchmark: DataFrame, page_bytes: int) -> Iterator[pa.Table]:
         yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(pages)) == page).toArrow()
 
 
-def _searched(documents: DataFrame, benchmark: DataFrame, window: int, page_bytes: int) -> DataFrame:
+def _searched(
+    documents: DataFrame, benchmark: DataFrame, window: int, page_bytes: int
+) -> DataFrame:
     """Each ``row`` with its ``n_words``, and the ``spans`` and ``item_ids`` from all pages."""
     if window < 1:
         raise ValueError("a window needs at least one word")

@@ -66,7 +66,9 @@ def drop_near_duplicates(
     """
     surplus = _grouped(documents, shingle_words, threshold).where("key != first_key").select("key")
     rows = documents.select(whole_row(), document_key().alias("key"))
-    repeat = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.to_json("row"))))
+    other_columns = F.to_json(F.col("row").dropFields("text"))
+    # Spark applies the limit of one row before the shuffle too, so repeats do not pile up.
+    repeat = F.row_number().over(Window.partitionBy("key").orderBy(other_columns))
     single = rows.withColumn("repeat", repeat).where("repeat = 1")
     return single.join(surplus, "key", "left_anti").select("row.*")
 

@@ -55,7 +55,7 @@ TEMPLATES = {
 }
 
 # Phrases and templates are sent to every task, so their words in all are bounded.
-MAX_PATTERN_WORDS = 1_000_000
+MAX_PATTERN_WORDS = 100_000
 
 _SCANNED = (
     "n_words long, mentions array<struct<word: long, label: string>>,"
@@ -199,4 +199,5 @@ def _containing(
     once = candidates.select("row", "word", "tokens", "template").distinct()
     overlap = F.size(F.array_intersect("tokens", "wanted"))
     verified = once.join(F.broadcast(templates), "template").where(overlap >= F.col("needed"))
-    return verified.select("row", "word", "label", (overlap / F.size("wanted")).alias("containment"))
+    containment = (overlap / F.size("wanted")).alias("containment")
+    return verified.select("row", "word", "label", containment)

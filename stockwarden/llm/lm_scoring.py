@@ -65,7 +65,7 @@ class _Coding(NamedTuple):
 
 
 class Speller:
-    """Spells words as the ids of a ``.tiktoken`` vocabulary. The id after its last is the end mark."""
+    """Spells words as the ids of a ``.tiktoken`` vocabulary, with one more id as the end mark."""
 
     def __init__(self, path: str | Path) -> None:
         lines = map(bytes.split, Path(path).read_bytes().splitlines())

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwarden.llm.texts import NOT_SPACE, per_chunk, split_words, text_bytes
+from stockwarden.operators.ordered import running_sum, scan
 from stockwarden.operators.skew import shuffle_partitions
 from stockwarden.sources.scratch import stash
 
@@ -186,11 +187,10 @@ def _choose(rows: DataFrame, slices: DataFrame, plan: DataFrame, max_epochs: int
     """Give each use of a document to the source in whose stretch of the tape its middle lies."""
     earlier = Window.partitionBy("pattern").orderBy("slice")
     offsets = slices.withColumn("offset", F.sum("words").over(earlier) - F.col("words"))
-    within = Window.partitionBy("pattern", "slice").orderBy("draw", "size")
-    reached = F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0))
+    lined_up = scan(rows, ["pattern", "slice"], ["draw", "size"], {"reached": running_sum("size")})
     # The plan has at most MAX_PATTERNS rows.
-    placed = rows.join(offsets.join(F.broadcast(plan), "pattern"), ["pattern", "slice"])
-    placed = placed.withColumn("middle", F.col("offset") + reached - F.col("size") / 2)
+    placed = lined_up.join(offsets.join(F.broadcast(plan), "pattern"), ["pattern", "slice"])
+    placed = placed.withColumn("middle", F.expr("offset + reached - size / 2"))
 
     def stretch(epoch: int) -> Column:
         place = F.col("middle") + epoch * F.col("length")

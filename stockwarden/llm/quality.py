@@ -79,8 +79,8 @@ def score_quality(
     columns = [text_bytes(), F.array(*slots).cast("array<long>")]
     views = per_chunk(_views, "content binary, metadata binary", columns, max_rows=1024)
     draw = F.xxhash64("doc_id", "text", *metadata).alias("draw")
-    rows = documents.select("doc_id", draw, views.alias("views")).select("doc_id", "draw", "views.*")
-    rows = stash(rows)
+    rows = documents.select("doc_id", draw, views.alias("views"))
+    rows = stash(rows.select("doc_id", "draw", "views.*"))
 
     value = (F.col(label).cast("double") > 0).cast("int")
     verdicts = labels.groupBy("doc_id").agg(F.min(value).alias("label"), F.max(value).alias("most"))
@@ -155,7 +155,8 @@ def _co_trained(
         odds.append(blend.log_odds(np.column_stack(odds)))
         return struct(**dict(zip(_SCORES, map(_sigmoid, odds))))
 
-    return per_chunk(score, ", ".join(f"{name} double" for name in _SCORES), list(map(F.col, VIEWS)))
+    fields = ", ".join(f"{name} double" for name in _SCORES)
+    return per_chunk(score, fields, [F.col(view) for view in VIEWS])
 
 
 def _fit_view(view: str, *tables: pa.Table) -> Logistic:

@@ -11,7 +11,8 @@ So shards are cut by content, such that all occurrences of a string meet in one:
    then by longer ones, and at last by whole windows, where only identical pieces can meet.
 4. Each shard is indexed and streamed through its index (``run_index``), which marks the matches.
 
-Hashes only route windows. Whether one repeats is decided on its bytes.
+Anchors only route windows, so their collisions cost time but never change the result. Identical
+pieces are recognised by SHA-256.
 """
 
 from __future__ import annotations

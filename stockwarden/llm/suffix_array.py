@@ -47,7 +47,11 @@ def suffix_array(shard: np.ndarray) -> np.ndarray:
 
 
 def common_lengths(
-    ours: np.ndarray, here: np.ndarray, theirs: np.ndarray, there: np.ndarray, most: np.ndarray | int
+    ours: np.ndarray,
+    here: np.ndarray,
+    theirs: np.ndarray,
+    there: np.ndarray,
+    most: np.ndarray | int,
 ) -> np.ndarray:
     """How many symbols agree from each pair of positions on, up to a limit or a text's end."""
     lengths, most = np.zeros(len(here), np.int64), np.broadcast_to(most, len(here))

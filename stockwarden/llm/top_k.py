@@ -43,7 +43,8 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    asked, searched = stash(_quantised(queries, scale).distinct()), stash(_quantised(vectors, scale))
+    asked = stash(_quantised(queries, scale).distinct())
+    searched = stash(_quantised(vectors, scale))
     rows, width = searched.agg(F.count("*"), F.max(F.size("vector"))).first()
     shards = group_count(searched, rows * (width or 1), shard_values)
     blocks = max(math.ceil(asked.count() / block_queries), 1)
@@ -112,7 +113,8 @@ def _quantised(rows: DataFrame, scale: int) -> DataFrame:
     # Null, infinite and NaN components all make this comparison fail.
     usable = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x) < 2.0**62
     vector = F.transform(scaled, lambda x: F.floor(x)).alias("vector")
-    return rows.where(F.col("vec_id").isNotNull() & usable).select(F.col("vec_id").cast("long"), vector)
+    named = rows.where(F.col("vec_id").isNotNull())
+    return named.where(usable).select(F.col("vec_id").cast("long"), vector)
 
 
 def _search_tile(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:

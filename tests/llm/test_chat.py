@@ -51,7 +51,8 @@ def test_the_best_paths_of_bushy_deep_and_wide_trees(request, session, branches)
             parent = max(number - rng.randint(1, reach), 0) if number else None
             role = rng.choice(["user", "assistant"])
             messages.append((conv, number, parent, role, f"m{number}", float(rng.randint(0, 3))))
-    result = format_reply_trees(table(request.getfixturevalue(session), MESSAGE, messages), branches)
+    given = table(request.getfixturevalue(session), MESSAGE, messages)
+    result = format_reply_trees(given, branches)
     assert "Python" not in plan_of(result) and "InArrow" not in plan_of(result)
     assert_same_rows(read_back(result), by_walking(messages, branches))
 
@@ -65,7 +66,8 @@ def test_orphans_cycles_repeated_ids_and_nulls(spark):
     ]
     result = format_reply_trees(table(spark, MESSAGE, messages)).orderBy("conv_id").collect()
     text = "<|im_start|>user\norphan<|im_end|>\n<|im_start|>assistant\nhigh<|im_end|>\n"
-    assert result == [(1, 1, 2, 1.0, text, [(56, 4)]), (4, 1, None, 0.0, "<|im_start|>\n<|im_end|>\n", [])]
+    blank = "<|im_start|>\n<|im_end|>\n"
+    assert result == [(1, 1, 2, 1.0, text, [(56, 4)]), (4, 1, None, 0.0, blank, [])]
 
 
 def test_no_text_or_role_can_forge_a_turn_and_all_come_back(spark):
@@ -81,11 +83,13 @@ def test_no_text_or_role_can_forge_a_turn_and_all_come_back(spark):
     conversations = [turns() for _ in range(150)] + [[("assistant", "<" + "\\" * 500_000 + "|")]]
     rows = [(c, n, *turn) for c, own in enumerate(conversations) for n, turn in enumerate(own)]
     result = format_reply_trees(as_reply_chains(table(spark, TURN, rows)))
-    assert_same_rows(read_back(result), [expected_row(c, 1, t) for c, t in enumerate(conversations)])
+    expected = [expected_row(conv, 1, own) for conv, own in enumerate(conversations)]
+    assert_same_rows(read_back(result), expected)
 
 
 def test_chains_keep_repeated_rows_and_put_null_turns_last(spark):
-    rows = [(1, None, "user", "z"), (1, 5, "user", "b"), (1, 5, "user", "a"), *[(1, 2, "x", None)] * 2]
+    rows = [(1, None, "user", "z"), (1, 5, "user", "b"), (1, 5, "user", "a")]
+    rows += [(1, 2, "x", None)] * 2
     ((*_, turns, _),) = read_back(format_reply_trees(as_reply_chains(table(spark, TURN, rows))))
     assert turns == [("x", ""), ("x", ""), ("user", "a"), ("user", "b"), ("user", "z")]
 

@@ -38,13 +38,14 @@ def at_every_position(rows, items):
 def leaky():
     rng = random.Random(11)
     texts = [prose(rng, rng.randint(8, 30), "fr") for _ in range(12)]
-    items = [*enumerate(texts), (100, texts[2]), (3, texts[3]), (None, "one"), (20, None), (21, "?")]
-    items += [(22, "la " * 14), (23, "Short, item!")]
+    items = [*enumerate(texts), (100, texts[2]), (3, texts[3]), (None, "one")]
+    items += [(20, None), (21, "?"), (22, "la " * 14), (23, "Short, item!")]
     rows = []
     for number in range(150):
         words = rng.choice(texts).split()[rng.randrange(4) :][: rng.randint(7, 25)]
         leak = rng.choice([" ", ",\n", " - "]).join(words)
-        rows.append((number, f"{prose(rng, rng.randrange(3))} {leak} {prose(rng, rng.randrange(3))}"))
+        before, after = (prose(rng, rng.randrange(3)) for _ in range(2))
+        rows.append((number, f"{before} {leak} {after}"))
     rows += [(200, "LA " * 30), (201, "la " * 9), (202, "short"), (203, "item SHORT item")]
     return rows + odd_rows(), items
 
@@ -71,8 +72,8 @@ def test_longest_matches_are_longest_and_lie_where_they_say(spark, leaky):
     assert sorted(int(match.item_id) for match in found) == list(range(12))
     for match in found:
         words = plain_words(items[int(match.item_id)][1])
-        sizes = (SequenceMatcher(a=words, b=own).find_longest_match().size for own in texts.values())
-        assert match.words == max(sizes)
+        longest = (SequenceMatcher(a=words, b=own).find_longest_match() for own in texts.values())
+        assert match.words == max(each.size for each in longest)
         located = texts[match.doc_id][match.doc_word :][: match.words]
         assert words[match.item_word :][: match.words] == located
 

@@ -48,13 +48,14 @@ def test_families_of_near_copies_and_odd_rows(either_spark):
     rng.shuffle(texts)
     short = ["one", "ONE ", "a b c", "a  B\nc", "a b c d", "É", "é"]
     rows = [*enumerate(texts + short), *odd_rows(), (None, texts[0])]
-    assert_same_rows(jaccard_components(documents(either_spark, rows)).collect(), by_all_pairs(rows))
+    result = jaccard_components(documents(either_spark, rows)).collect()
+    assert_same_rows(result, by_all_pairs(rows))
 
 
 @pytest.mark.parametrize("threshold", [0.6, 0.75])
 def test_small_sets_over_few_words_where_hubs_are_not_enough(spark, threshold):
-    rng = random.Random(4)
-    rows = [(n, " ".join(rng.sample("abcdefghijklmnopqrstuv", rng.randint(2, 9)))) for n in range(300)]
+    rng, words = random.Random(4), "abcdefghijklmnopqrstuv"
+    rows = [(n, " ".join(rng.sample(words, rng.randint(2, 9)))) for n in range(300)]
     result = jaccard_components(documents(spark, rows), 1, threshold).collect()
     assert_same_rows(result, by_all_pairs(rows, 1, Fraction(str(threshold))))
 

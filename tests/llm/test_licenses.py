@@ -39,8 +39,9 @@ def test_damaged_notices_anywhere_in_a_text_and_odd_rows(spark, threshold):
     for number in range(300):
         # The notices are damaged on purpose.
         words = " ".join(rng.sample([*TEMPLATES, *PHRASES], 2)).split()
-        damaged = (rng.choices([word, word.upper(), "x", f"{word}\n"], [20, 3, 1, 3]) for word in words)
-        rows.append((number, f"{prose(rng, rng.randrange(70))} {' '.join(w for (w,) in damaged)}"))
+        forms = ([word, word.upper(), "x", f"{word}\n"] for word in words)
+        damaged = " ".join(rng.choices(own, [20, 3, 1, 3])[0] for own in forms)
+        rows.append((number, f"{prose(rng, rng.randrange(70))} {damaged}"))
     assert_same_rows(scanned(spark, rows, threshold=threshold), block_by_block(rows, threshold))
 
 

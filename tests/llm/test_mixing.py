@@ -26,8 +26,8 @@ def test_no_flow_routes_more_words_or_as_many_for_less(seed):
     quotas = {source: rng.randint(0, 20) for source in "ab"}
 
     def merit(used):
-        words = (4 * word // size for size, n in zip(capacities.values(), used) for word in range(n))
-        return sum(used), -sum(words)
+        uses = zip(capacities.values(), used)
+        return sum(used), -sum(4 * word // size for size, words in uses for word in range(words))
 
     def possible():
         shares = [[(x, y) for x in range(q + 1) for y in range(q - x + 1)] for q in quotas.values()]
@@ -63,7 +63,8 @@ def test_sources_meet_their_targets_whatever_the_partitioning(either_spark):
     assert all(abs(taken[source] - target) <= 10.5 for source, target in mix.targets.items())
 
     chosen = mix.documents().collect()
-    assert_same_rows(mix_sources(given.repartition(7), weights_in_turn).documents().collect(), chosen)
+    again = mix_sources(given.repartition(7), weights_in_turn)
+    assert_same_rows(again.documents().collect(), chosen)
     assert set(mix_sources(given, weights_in_turn, seed=1).documents().collect()) != set(chosen)
 
 

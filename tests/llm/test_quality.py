@@ -34,7 +34,7 @@ def rows():
     return [(number, text(number), "en", rng.choice("abc")) for number in range(600)]
 
 
-def test_few_labels_give_calibrated_scores_and_each_view_teaches_the_other(spark, rows, monkeypatch):
+def test_few_labels_give_calibrated_scores_as_the_views_teach_each_other(spark, rows, monkeypatch):
     lessons, fit = [], quality._fit_view
 
     def recording(view, seed, *taught):
@@ -43,8 +43,8 @@ def test_few_labels_give_calibrated_scores_and_each_view_teaches_the_other(spark
 
     monkeypatch.setattr(quality, "_fit_view", recording)
     given = labels(spark, [(number, int(is_good(number))) for number in range(200)])
-    result = score_quality(documents(spark, rows), given, max_labels=80, handed_per_round=30).collect()
-    unseen = [row for row in result if not row.labelled]
+    result = score_quality(documents(spark, rows), given, max_labels=80, handed_per_round=30)
+    unseen = result.where("NOT labelled").collect()
     assert len(unseen) == 520
     for name in ("content_score", "metadata_score", "score"):
         assert all((row[name] > 0.5) == is_good(row.doc_id) for row in unseen)

@@ -44,7 +44,8 @@ def patchwork(rng):
 
 def test_copied_passages_periodic_text_and_odd_rows(either_spark):
     rows = patchwork(random.Random(7))
-    assert_as_by_windows(either_spark, [*rows, *odd_rows(), (None, rows[0][1]), (2000, odd_rows()[5][1])])
+    longest = max((row[1] or "" for row in odd_rows()), key=len)
+    assert_as_by_windows(either_spark, [*rows, *odd_rows(), (None, rows[0][1]), (2000, longest)])
 
 
 @pytest.mark.parametrize("window", [7, 100])

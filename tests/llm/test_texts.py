@@ -31,7 +31,9 @@ def shard_of(texts):
     return with_separators(*unpacked(pa.array(texts, pa.string()), np.uint8))[0]
 
 
-@pytest.mark.parametrize("kind, plain", [(NOT_SPACE, spaced_words), (ALPHANUMERIC, plain_words)], ids=["spaced", "plain"])
+@pytest.mark.parametrize(
+    "kind, plain", [(NOT_SPACE, spaced_words), (ALPHANUMERIC, plain_words)], ids=["spaced", "plain"]
+)
 @repeatable
 @given(texts=TEXTS)
 def test_words_and_their_hashes_agree_with_a_regular_expression(kind, plain, texts):
@@ -102,7 +104,9 @@ def test_every_block_learns_the_counts_of_the_whole_corpus(spark):
 def test_components_of_long_chains_stars_and_loops(spark):
     rng = random.Random(2)
     chain = rng.sample(range(100, 160), 60)
-    edges = [*zip(chain, chain[1:]), *((99, leaf) for leaf in range(10, 50)), (1, 2), (2, 1), (5, 5)]
+    star = [(99, leaf) for leaf in range(10, 50)]
+    edges = [*zip(chain, chain[1:]), *star, (1, 2), (2, 1), (5, 5)]
     rows = frame(spark, {"a": "bigint", "b": "bigint"}, [{"a": a, "b": b} for a, b in edges])
-    expected = [(2, 1), *((n, 10) for n in [*range(11, 50), 99]), *((n, 100) for n in range(101, 160))]
+    members = {1: [2], 10: [*range(11, 50), 99], 100: range(101, 160)}
+    expected = [(node, root) for root, nodes in members.items() for node in nodes]
     assert sorted(connected_components(rows).collect()) == expected

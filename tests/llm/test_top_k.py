@@ -16,7 +16,8 @@ UNUSABLE = [(90, None), (91, [1.0, None]), (92, [math.nan]), (93, [-math.inf]),
 
 
 def search(spark, queries, vectors, **options):
-    sides = (table(spark, {"vec_id": "bigint", "embedding": "array<double>"}, rows) for rows in (queries, vectors))
+    schema = {"vec_id": "bigint", "embedding": "array<double>"}
+    sides = (table(spark, schema, rows) for rows in (queries, vectors))
     return top_inner_products(*sides, **options).collect()
 
 

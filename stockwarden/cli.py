@@ -1,17 +1,21 @@
-"""The command line: list the jobs, run one, or build the warehouse layers."""
+"""The command line: list the jobs, run one, build the warehouse layers, or query them."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 
 from stockwarden.plans import all_jobs
 from stockwarden.plans.layers import LAYERS
 from stockwarden.policy import Policy
 from stockwarden.session import build_session
 from stockwarden.sources.scratch import clearing_stashes
+from stockwarden.sources.warehouse import Warehouse
 
 log = logging.getLogger("stockwarden")
 
@@ -20,11 +24,12 @@ _JOB_OPTIONS = ("warehouse", "policy", "seed", "files_per_batch", "every", "laye
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--data", required=True, help="folder of the input tables")
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    common.add_argument("--output", help="new folder to write the result to, as Parquet")
+    shared = argparse.ArgumentParser(add_help=False, parents=[common])
+    shared.add_argument("--data", required=True, help="folder of the input tables, or a raw layer")
     shared.add_argument("--policy", type=Policy.from_toml, help="TOML file of policy overrides")
-    shared.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    shared.add_argument("--output", help="new folder to write the result to, as Parquet")
 
     parser = argparse.ArgumentParser(prog="stockwarden", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -41,9 +46,33 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--seed", type=int, help="seed of a drill or sample")
     run.add_argument("--files-per-batch", type=int, help="batch size of a stream")
     run.add_argument("--every", help='keep a stream running, at an interval such as "1 minute"')
+
+    sql = commands.add_parser("sql", parents=[common], help="query the stored layers")
+    sql.add_argument("statement", help="Spark SQL over views such as bronze_events")
+    sql.add_argument("--warehouse", required=True, help="folder of the stored tables")
     return parser
 
 
+def _answer(spark: SparkSession, statement: str, warehouse: str) -> DataFrame:
+    log.info("views: %s", ", ".join(Warehouse(spark, warehouse).create_views()))
+    return spark.sql(statement)
+
+
+def _work(
+    parser: argparse.ArgumentParser, args: argparse.Namespace
+) -> Callable[[SparkSession], DataFrame]:
+    if args.command == "sql":
+        return partial(_answer, statement=args.statement, warehouse=args.warehouse)
+    job = all_jobs()[args.job]
+    parameters = inspect.signature(job).parameters
+    options = {name: vars(args)[name] for name in _JOB_OPTIONS if vars(args).get(name) is not None}
+    if unknown := options.keys() - parameters.keys():
+        parser.error(f"{args.job} takes no {' or '.join(sorted(unknown))}")
+    if "warehouse" in parameters and not args.warehouse:
+        parser.error(f"{args.job} stores tables, and needs --warehouse")
+    return partial(job, data_dir=args.data, **options)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status: 0 on success, 1 if the job failed."""
     parser = _parser()
@@ -53,22 +82,18 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
         return 0
 
-    job = all_jobs()[args.job]
-    options = {name: vars(args)[name] for name in _JOB_OPTIONS if vars(args).get(name) is not None}
-    if unknown := options.keys() - inspect.signature(job).parameters.keys():
-        parser.error(f"{args.job} takes no {' or '.join(sorted(unknown))}")
-
+    work = _work(parser, args)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
         spark = build_session(args.master)
         with clearing_stashes(spark):
-            result = job(spark, args.data, **options)
+            result = work(spark)
             if args.output:
                 result.write.parquet(args.output)
             else:
                 result.show(30, truncate=False)
     except Exception:
-        log.exception("%s failed", args.job)
+        log.exception("%s failed", vars(args).get("job", args.command))
         return 1
     return 0

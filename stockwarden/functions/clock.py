@@ -55,6 +55,11 @@ def month_number(time: str | Column) -> Column:
     return F.year(time) * 100 + F.month(time)
 
 
+def event_month() -> Column:
+    """The partition of a stored event: the ``month_number`` of its time, or 0 if it has none."""
+    return F.zeroifnull(month_number("event_timestamp"))
+
+
 def before_window(time: str | Column, policy: Policy) -> Column:
     """Whether a time lies before the business window opens."""
     return column(time) < midnight(policy.window_start)

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stockwarden.functions.clock import event_date
-from stockwarden.functions.logic import decode, or_zero
+from stockwarden.functions.logic import decode, or_zero, wide
 from stockwarden.policy import Policy
 from stockwarden.vocabulary import DELIVERY, LATERAL, RETURN, SALE, SESSION_TAG_OF_EVENT, SNAPSHOT
 
@@ -25,10 +25,10 @@ def canonical_product(policy: Policy) -> Column:
 
 
 def own_stock_change() -> Column:
-    """What the event does to the stock of the node that reported it; 0 if unknown."""
+    """What the event does to the stock of the node that reported it, ``wide``; 0 if unknown."""
     transferred = F.col("units_transferred").cast("bigint")
     return or_zero(
-        F.when(is_type(SALE), -F.col("units_sold"))
+        F.when(is_type(SALE), -wide("units_sold"))
         .when(is_type(RETURN), F.col("units_rto"))
         .when(is_type(DELIVERY), transferred)
         .when(is_type(LATERAL), -transferred)

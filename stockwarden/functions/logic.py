@@ -36,6 +36,16 @@ def or_zero(value: str | Column) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def wide(quantity: str | Column) -> Column:
+    """A whole number in a type whose negation and sums cannot overflow; see ``narrow``."""
+    return column(quantity).cast("decimal(28,0)")
+
+
+def narrow(quantity: str | Column) -> Column:
+    """A result of ``wide`` arithmetic as a ``bigint``; null if it does not fit."""
+    return column(quantity).try_cast("bigint")
+
+
 def exact(number: float) -> Column:
     """A constant as the decimal it is written as, for arithmetic that must not round."""
     return F.lit(Decimal(str(number)))

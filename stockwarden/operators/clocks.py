@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stockwarden.functions import clock
 from stockwarden.functions.events import as_digits, is_type, session_day, session_key
-from stockwarden.functions.logic import holds, or_zero, present
+from stockwarden.functions.logic import holds, narrow, or_zero, present, wide
 from stockwarden.operators.ingest import having, timed
 from stockwarden.operators.ordered import position, scan
 from stockwarden.operators.skew import hot_keys
@@ -140,16 +140,18 @@ def as_known_at(events: DataFrame, cutoff: Column | None = None) -> DataFrame:
     if cutoff is None:
         cutoff = clock.midnight("event_timestamp") + timedelta(days=1)
     known = F.col("arrived_at") <= cutoff
+    units = wide("units_sold")
+    known_units, final_units = or_zero(F.sum(F.when(known, units))), or_zero(F.sum(units))
     return (
         having(events.where(is_type(SALE)), "node_id", "event_timestamp")
         .groupBy("node_id", clock.event_date().alias("event_date"))
         .agg(
             F.count_if(known).alias("known_sales"),
             F.count("*").alias("final_sales"),
-            or_zero(F.sum(F.when(known, F.col("units_sold")))).alias("known_units"),
-            or_zero(F.sum("units_sold")).alias("final_units"),
+            narrow(known_units).alias("known_units"),
+            narrow(final_units).alias("final_units"),
+            narrow(final_units - known_units).alias("restated_units"),
         )
-        .withColumn("restated_units", F.col("final_units") - F.col("known_units"))
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stockwarden import vocabulary
 from stockwarden.functions.clock import dates_through, event_date
 from stockwarden.functions.events import canonical_product, is_type
-from stockwarden.functions.logic import decode, exact, holds, or_zero, present
+from stockwarden.functions.logic import decode, exact, holds, narrow, or_zero, present, wide
 from stockwarden.operators.ingest import timed
 from stockwarden.operators.network import active_node_days, stores
 from stockwarden.operators.skew import lookup
@@ -101,9 +101,9 @@ def calendar_uplift(events: DataFrame, weekend: float = 1.3, month_start: float
     return (
         events.where(is_type(SALE) & F.isnotnull("product_id"))
         .groupBy(*SHELF, event_date().alias("sale_date"))
-        .agg(F.sum("units_sold").alias("base_units"))
+        .agg(narrow(F.sum(wide("units_sold"))).alias("base_units"))
         .withColumn("factor", factor.cast("double"))
-        .withColumn("uplifted_units", (F.col("base_units") * factor).cast("bigint"))
+        .withColumn("uplifted_units", narrow(F.col("base_units") * factor))
     )
 
 
@@ -213,7 +213,7 @@ def daily_sales_rollup(silver: DataFrame, hierarchy: DataFrame) -> DataFrame:
         .groupBy(F.col("node_id").alias("darkstore_id"), event_date().alias("event_date"))
         .agg(
             F.count_if(is_type(SALE)).alias("sales_events"),
-            F.sum(F.when(is_type(SALE), F.col("units_sold"))).alias("units_sold"),
+            F.sum(F.when(is_type(SALE), wide("units_sold"))).alias("units_sold"),
             F.count_if(is_type(RETURN)).alias("return_events"),
             F.sum(F.when(is_type(RETURN), F.col("units_rto"))).alias("units_rto"),
         )
@@ -224,5 +224,5 @@ def daily_sales_rollup(silver: DataFrame, hierarchy: DataFrame) -> DataFrame:
         per_store.join(hierarchy, "darkstore_id")
         .unpivot(["event_date", *figures], levels, "level", "node_id")
         .groupBy("level", "node_id", "event_date")
-        .agg(*(or_zero(F.sum(figure)).alias(figure) for figure in figures))
+        .agg(*(narrow(or_zero(F.sum(figure))).alias(figure) for figure in figures))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockwarden.functions.clock import clock_time, event_date, midnight
 from stockwarden.functions.events import canonical_product, is_type
-from stockwarden.functions.logic import holds, or_zero, present, sort_prefix
+from stockwarden.functions.logic import holds, narrow, or_zero, present, sort_prefix, wide
 from stockwarden.operators.flags import flag_lateral_orphan
 from stockwarden.operators.ingest import having
 from stockwarden.operators.network import active_node_days
@@ -21,14 +21,14 @@ from stockwarden.vocabulary import COUNT_TIMES, DELIVERY, LATERAL, RETURN, SALE,
 
 
 def stock_legs(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """One row per signed ``stock_change`` of a shelf.
+    """One row per signed, ``wide`` ``stock_change`` of a shelf.
 
     A transfer has two legs, which cancel out. Orphan transfers have none, since they would create
     stock from nothing.
     """
 
     def leg(node: str, units: str, sign: int) -> Column:
-        change = F.col(units).cast("bigint") * sign
+        change = wide(units) if sign > 0 else -wide(units)
         return F.struct(F.col(node).alias("node_id"), change.alias("stock_change"))
 
     is_transfer = is_type(DELIVERY, LATERAL) & ~holds(flag_lateral_orphan(policy))
@@ -72,9 +72,9 @@ def stock_ledger(
         {"leg_seq": running_sum(is_movement.cast("int")), "balance": running_sum("stock_change")},
         hot=hot_keys(_shelves_moved(events, policy), SHELF),
     )
-    return booked.where(is_movement).select(
-        *SHELF, "leg_seq", "event_id", "event_timestamp", "stock_change", "balance"
-    )
+    amounts = (narrow(name).alias(name) for name in ("stock_change", "balance"))
+    shown = (*SHELF, "leg_seq", "event_id", "event_timestamp")
+    return booked.where(is_movement).select(*shown, *amounts)
 
 
 def _since_midnight(clock: str) -> timedelta:
@@ -118,7 +118,7 @@ def scheduled_snapshots(
     so_far = F.sum("change").over(Window.partitionBy("node_id").orderBy("snapshot_time"))
     return (
         schedule.unionByName(changes, allowMissingColumns=True)
-        .withColumn("total_stock", or_zero(so_far))
+        .withColumn("total_stock", narrow(or_zero(so_far)))
         .where(F.isnull("change"))
         .drop("change")
     )
@@ -150,8 +150,8 @@ def stock_divergence(
     legs = lookup(stock_legs(events, policy), reports.drop("reported_stock"), SHELF)
     booked = legs.where(F.col("event_timestamp") <= F.col("reported_at"))
     books = _with_opening(booked, opening).groupBy(*SHELF).agg(F.sum("stock_change").alias("book"))
-    return (
-        reports.join(books, list(SHELF), "left")
-        .select(*reports.columns, or_zero("book").alias("book_stock"))
-        .withColumn("divergence", F.col("book_stock") - F.col("reported_stock"))
+    return reports.join(books, list(SHELF), "left").select(
+        *reports.columns,
+        narrow(or_zero("book")).alias("book_stock"),
+        narrow(or_zero("book") - F.col("reported_stock")).alias("divergence"),
     )

@@ -7,8 +7,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockwarden.functions.logic import holds, present
-from stockwarden.functions.parsing import commas_as_dots, exceeds_decimals, parse_decimal
+from stockwarden.functions.logic import exact, holds, or_zero, present
+from stockwarden.functions.parsing import commas_as_dots, exceeds_decimals, is_number, parse_decimal
+from stockwarden.operators.skew import lookup
 from stockwarden.policy import DEFAULT_POLICY, Policy
 
 _PRICE_PLACES = 2
@@ -27,38 +28,76 @@ def normalize_prices(lines: DataFrame) -> DataFrame:
     )
 
 
+def _base_prices(products: DataFrame) -> DataFrame:
+    usable = (F.col("base_price") > 0) & (F.col("base_price") < math.inf)
+    return products.where(usable).select("product_id", "base_price")
+
+
+def remove_price_tax(
+    lines: DataFrame, products: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Each revenue line once, with ``net_price`` beside its normalised price; flag ``tax_removed``.
+
+    A price holds tax if it is suspiciously far above the base price, and no longer is without the
+    tax. A price that would still be is wrong in some other way, and stays as it is.
+    """
+    billed = F.col("unit_price")
+    net = F.round(billed / exact(policy.tax_factor), _PRICE_PLACES).cast("decimal(18,2)")
+    limit = F.col("base_price").try_cast("decimal(30,12)") * exact(policy.tax_suspicion_factor)
+    taxed = holds((billed > limit) & (net <= limit))
+    return lookup(normalize_prices(lines), _base_prices(products), ["product_id"]).select(
+        "line_id",
+        "product_id",
+        billed,
+        F.when(taxed, net).otherwise(billed).alias("net_price"),
+        taxed.alias("tax_removed"),
+    )
+
+
+def _in_parts(decimal: Column, double: Column) -> tuple[Column, Column]:
+    """An amount as a decimal that can be summed exactly, and a double for whatever that leaves.
+
+    The double is 0 for ordinary prices. It holds very fine digits, or the whole of a huge amount.
+    """
+    main = decimal.try_cast("decimal(25,10)")
+    rest = F.when(main != 0, (decimal - main).cast("double")).otherwise(double)
+    return or_zero(main), rest
+
+
 def unit_price_step(
     lines: DataFrame, products: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """The date from which a product's revenue per unit stays well above its base price.
 
     Products that were always high, or are back to normal on their last day, have no such date.
+    Prices of any size count, and a day at exactly the policy's factor is not high.
     """
-    price = parse_decimal(commas_as_dots(F.col("unit_price")), 27, 12)
-    base_price = F.col("base_price")
-    priced = products.where((base_price > 0) & (base_price < math.inf))
-    daily = (
-        lines.where(present("product_id", "sale_date") & (F.col("units") > 0))
+    text, factor = commas_as_dots(F.col("unit_price")), policy.tax_suspicion_factor
+    units, base_price = F.col("units"), F.col("base_price")
+    price = _in_parts(F.col("decimal"), F.col("double"))
+    limit = _in_parts(base_price.try_cast("decimal(34,19)") * exact(factor), base_price * factor)
+    revenue = F.sum(units * F.col("double"))
+    main, rest = (F.try_sum(units * (own - most)) for own, most in zip(price, limit))
+    excess = F.coalesce(main + rest, revenue - F.sum(units) * base_price * factor)
+    billed = (
+        lines.where(present("product_id", "sale_date") & (units > 0) & is_number(text))
         .select("line_id", "product_id", "sale_date", "units", "unit_price")
         .distinct()
-        .withColumn("price", price)
-        .where(F.isnotnull("price"))
-        .groupBy("product_id", "sale_date")
-        .agg(F.sum(F.col("units") * F.col("price")).alias("revenue"), F.sum("units").alias("units"))
-        .join(priced.select("product_id", base_price), "product_id")
+        .withColumns({"decimal": parse_decimal(text, 37, 22), "double": text.try_cast("double")})
+    )
+    daily = (
+        lookup(billed, _base_prices(products), ["product_id"])
+        .where(base_price.isNotNull())
+        .groupBy("product_id", base_price, "sale_date")
+        .agg(revenue.alias("revenue"), F.sum(units).alias("units"), (excess <= 0).alias("normal"))
     )
-
-    def ratio(revenue: Column, units: Column) -> Column:
-        return revenue.cast("double") / units / base_price
 
     def ratio_over(days: Column) -> Column:
-        return ratio(F.sum(F.when(days, F.col("revenue"))), F.sum(F.when(days, F.col("units"))))
+        return F.sum(F.when(days, F.col("revenue"))) / F.sum(F.when(days, units)) / base_price
 
-    day = F.col("sale_date")
-    is_normal = ratio(F.col("revenue"), F.col("units")) <= policy.tax_suspicion_factor
+    day, stepped = F.col("sale_date"), F.col("stepped")
     # A product has one row per day by now, however many lines it had.
-    last_normal_day = F.max(F.when(is_normal, day)).over(Window.partitionBy("product_id"))
-    stepped = F.col("stepped")
+    last_normal_day = F.max(F.when(F.col("normal"), day)).over(Window.partitionBy("product_id"))
     return (
         daily.withColumn("stepped", day > last_normal_day)
         .groupBy("product_id", base_price)

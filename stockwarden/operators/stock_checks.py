@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwarden.functions.events import is_type, own_stock_change
-from stockwarden.functions.logic import holds, or_zero, present
+from stockwarden.functions.logic import holds, narrow, or_zero, present
 from stockwarden.operators.ingest import having, timed
 from stockwarden.operators.ordered import (
     last_known,
@@ -18,9 +18,12 @@ from stockwarden.operators.ordered import (
 )
 from stockwarden.operators.skew import hot_keys
 from stockwarden.policy import DEFAULT_POLICY, Policy
+from stockwarden.sources.scratch import stash
 from stockwarden.vocabulary import DELIVERY, LATERAL, RETURN, SALE, SHELF, SNAPSHOT
 
 _IDENTITY = ("event_id", *SHELF, "event_timestamp")
+_QUANTITIES = ("stock_on_hand", "units_sold", "units_rto", "units_transferred")
+_MOVEMENT_ORDER = ("event_timestamp", "event_id", "event_type", *_QUANTITIES)
 
 
 def is_oversold(margin: int = 0) -> Column:
@@ -66,34 +69,54 @@ def return_balance_breaks(events: DataFrame) -> DataFrame:
     )
 
 
-def out_of_order_events(events: DataFrame) -> DataFrame:
-    """Sales that report less stock than the last delivery and the movements since then imply.
+def _moves_a_shelf() -> Column:
+    return is_type(SALE, RETURN, DELIVERY, LATERAL) & present("event_type", *SHELF)
 
-    That happens when times were swapped or events went missing.
-    """
-    quantities = ("stock_on_hand", "units_sold", "units_rto", "units_transferred")
-    order = ("event_timestamp", "event_id", "event_type", *quantities)
-    movements = events.where(is_type(SALE, RETURN, DELIVERY, LATERAL) & present(*SHELF))
+
+def _with_expected_stock(movements: DataFrame) -> DataFrame:
+    """Add the last delivery, the stock implied since, and whether a sale reports less than that."""
     # A delivery fixes the offset between the running flow and the real stock until the next one.
     offset = F.col("stock_on_hand") - F.col("flow")
     anchor = F.when(is_type(DELIVERY), F.struct("event_id", offset.alias("offset")))
     ordered = scan(
-        timed(movements).select(*SHELF, *order),
+        timed(movements),
         SHELF,
-        order,
+        _MOVEMENT_ORDER,
         {"flow": running_sum(own_stock_change())},
         {"anchor": last_known(anchor)},
         hot=hot_keys(movements, SHELF),
     )
     expected = F.col("anchor.offset") + F.col("flow")
-    return ordered.where(is_type(SALE) & (F.col("stock_on_hand") < expected)).select(
-        *_IDENTITY,
-        "stock_on_hand",
+    return ordered.select(
+        *movements.columns,
         F.col("anchor.event_id").alias("transfer_event_id"),
-        expected.alias("expected_stock"),
+        narrow(expected).alias("expected_stock"),
+        holds(is_type(SALE) & (F.col("stock_on_hand") < expected)).alias("out_of_order"),
     )
 
 
+def out_of_order_events(events: DataFrame) -> DataFrame:
+    """Sales that report less stock than the last delivery and the movements since then imply.
+
+    That happens when times were swapped or events went missing.
+    """
+    judged = _with_expected_stock(events.where(_moves_a_shelf()).select(*SHELF, *_MOVEMENT_ORDER))
+    shown = (*_IDENTITY, "stock_on_hand", "transfer_event_id", "expected_stock")
+    return judged.where("out_of_order").select(*shown)
+
+
+def mark_out_of_order(events: DataFrame) -> DataFrame:
+    """Every event, with ``out_of_order`` true on the sales that ``out_of_order_events`` lists.
+
+    Movements after a delivery also get its ``transfer_event_id`` and their ``expected_stock``.
+    """
+    moves = _moves_a_shelf() & present("event_timestamp")
+    stored = stash(events.withColumn("_moves", moves), partition_by=["_moves"])
+    others = stored.where("NOT _moves").withColumn("out_of_order", F.lit(False))
+    judged = _with_expected_stock(stored.where("_moves"))
+    return judged.unionByName(others, allowMissingColumns=True).drop("_moves")
+
+
 def phantom_replenishment(events: DataFrame) -> DataFrame:
     """Deliveries that the store's next stock count does not reflect.
 
@@ -126,8 +149,8 @@ def phantom_replenishment(events: DataFrame) -> DataFrame:
         F.col("after.event_timestamp").alias("count_timestamp"),
         F.col("before.counted").alias("count_before"),
         F.col("after.counted").alias("count_after"),
-        net_flow.alias("net_flow"),
-        shortfall.alias("shortfall"),
+        narrow(net_flow).alias("net_flow"),
+        narrow(shortfall).alias("shortfall"),
     )
 
 

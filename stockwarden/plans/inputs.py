@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +21,12 @@ class Inputs:
     spark: SparkSession
     data_dir: str
     policy: Policy = DEFAULT_POLICY
+    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        if name not in self._opened:
+            self._opened[name] = read_table(self.spark, self.data_dir, name)
+        return self._opened[name]
 
     def lineage(self, name: str) -> Lineage:
         """The lineage of rows that are read from a table now."""

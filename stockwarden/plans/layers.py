@@ -9,7 +9,9 @@ from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stockwarden.functions.clock import event_month, month_number
 from stockwarden.operators import bronze, demand, flags, ingest, nodes, profiles, root_cause, silver
 from stockwarden.operators.network import flatten_hierarchy
 from stockwarden.plans.inputs import Inputs
@@ -49,7 +51,7 @@ class _Build:
     def bronze_events(self) -> DataFrame:
         traits = (self.inputs.devices, self.inputs.formats)
         rows = bronze.bronze_events(self.inputs.events, *traits, self.lineage, self.policy)
-        return self.store.replace("bronze", "bronze_events", rows)
+        return self.store.replace("bronze", "bronze_events", rows, event_month=event_month())
 
     def bronze_rejected_events(self) -> DataFrame:
         rows = ingest.rejected_events(self.inputs.events, self.lineage)
@@ -76,8 +78,9 @@ class _Build:
         return stored
 
     def silver_events(self) -> DataFrame:
-        rows = silver.silver_events(self.store.read("bronze", "bronze_events"), self.policy)
-        stored = self.store.replace("silver", "silver_events", rows)
+        flagged = self.store.read("bronze", "bronze_events").drop("event_month")
+        rows = silver.silver_events(flagged, self.policy)
+        stored = self.store.replace("silver", "silver_events", rows, event_month=event_month())
         self.store.report(
             correction_counts=silver.correction_counts(stored),
             quarantine_summary=silver.quarantine_summary(stored),
@@ -85,7 +88,8 @@ class _Build:
         return stored
 
     def firmware_discrepancies(self) -> DataFrame:
-        return self.rank_firmware(self.store.read("bronze", "bronze_events"))
+        last_month = F.col("event_month") == month_number(F.lit(self.policy.window_end))
+        return self.rank_firmware(self.store.read("bronze", "bronze_events").where(last_month))
 
     def rank_firmware(self, flagged: DataFrame) -> DataFrame:
         scanners, last_month = self.inputs["dim_scanner"], self.policy.window_end

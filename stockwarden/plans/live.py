@@ -8,9 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwarden.operators import flags
+from stockwarden.operators.ingest import cast_events
 from stockwarden.operators.traits import with_traits
 from stockwarden.plans.inputs import Inputs
 from stockwarden.policy import DEFAULT_POLICY, Policy
+from stockwarden.sources.tables import read_table
 from stockwarden.sources.warehouse import Warehouse
 from stockwarden.streaming import sinks
 from stockwarden.streaming.feed import LIVE, read_event_stream
@@ -20,15 +22,11 @@ from stockwarden.streaming.increments import MergedEvents
 def _catch_up(
     sink: sinks.Sink, data_dir: str, files_per_batch: int | None, every: str | None
 ) -> DataFrame:
-    queries = sink.start(read_event_stream(sink.store.spark, data_dir, files_per_batch), every)
+    query = sink.start(read_event_stream(sink.store.spark, data_dir, files_per_batch), every)
     try:
-        # Waiting in turns brings up a failure of any query, even while the others run on.
-        running = queries
-        while running:
-            running = [query for query in running if not query.awaitTermination(timeout=5)]
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
     return sink.read()
 
 
@@ -101,5 +99,5 @@ def incremental_event_merge(
 ) -> DataFrame:
     """Load the feed month by month of arrival, merging late and resent events into one table."""
     merged = MergedEvents(Warehouse(spark, warehouse))
-    merged.load(Inputs(spark, data_dir).events)
+    merged.load(cast_events(read_table(spark, data_dir, "raw_events", with_origin=True)))
     return merged.table.read()

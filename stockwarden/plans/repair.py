@@ -6,8 +6,18 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockwarden.functions.clock import event_month
 from stockwarden.functions.events import is_type
-from stockwarden.operators import clocks, coverage, duplicates, healing, prices, products, repairs
+from stockwarden.operators import (
+    clocks,
+    coverage,
+    duplicates,
+    healing,
+    prices,
+    products,
+    repairs,
+    stock_checks,
+)
 from stockwarden.plans.inputs import Inputs
 from stockwarden.policy import DEFAULT_POLICY, Policy
 from stockwarden.sources.schemas import ARRIVED_EVENTS, EVENTS
@@ -107,6 +117,23 @@ def normalize_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.normalize_prices(Inputs(spark, data_dir)["revenue_lines"])
 
 
+def remove_price_tax(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Give every revenue line its price without tax, and flag the lines that included it."""
+    inputs = Inputs(spark, data_dir)
+    return prices.remove_price_tax(inputs["revenue_lines"], inputs["dim_product"], policy)
+
+
+def mark_out_of_order(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
+    """Store the accepted events with a mark on each sale that is out of order on its shelf."""
+    marked = stock_checks.mark_out_of_order(Inputs(spark, data_dir).accepted.select(*EVENTS))
+    store = Warehouse(spark, warehouse)
+    return store.replace("silver", "sequenced_events", marked, event_month=event_month())
+
+
 def fill_blackouts(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -122,9 +149,9 @@ def split_late_events(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Store events reported over two days late in a partition of their own, apart from the rest."""
-    is_late = clocks.reported_late(policy).alias("is_late")
-    events = Inputs(spark, data_dir).events.select(*EVENTS, is_late)
-    return Warehouse(spark, warehouse).replace("gold", "events_by_lateness", events, ["is_late"])
+    store, is_late = Warehouse(spark, warehouse), clocks.reported_late(policy)
+    events = Inputs(spark, data_dir).events.select(*EVENTS, is_late.alias("is_late"))
+    return store.replace("gold", "events_by_lateness", events, is_late=is_late)
 
 
 def resequence_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,10 @@ WITH days AS (
     GROUP BY ALL
 ),
 last_normal AS (
-    SELECT product_id, max(sale_date) AS day FROM days WHERE revenue / sold / base_price <= 1.10 GROUP BY ALL
+    SELECT product_id, max(sale_date) AS day
+    FROM days
+    WHERE revenue <= 1.10 * base_price::DECIMAL(24, 10) * sold::INT
+    GROUP BY ALL
 )
 SELECT
     product_id,

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwarden.functions.parsing import parse_as
-from stockwarden.sources.files import Folder
+from stockwarden.sources.files import MARK_FINISHED, Folder
 from stockwarden.sources.schemas import Schema, all_text, ddl
 
 _DIALECT = {
@@ -29,11 +29,12 @@ _ROWS_PER_FILE = 1_000_000
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write the rows as a folder of CSV files, replacing an earlier export there."""
-    Folder(rows.sparkSession, path).ensure_replaceable()
+    """Write the rows as a folder of CSV files. The path must be new: nothing is overwritten."""
+    if Folder(rows.sparkSession, path).exists():
+        raise FileExistsError(f"{path} exists already")
     text = rows.select(*(F.col(name).cast("string") for name in rows.columns))
-    writer = text.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
-    writer.csv(path, mode="overwrite", quoteAll=True, lineSep="\n")
+    writer = text.write.options(**_DIALECT, **MARK_FINISHED, maxRecordsPerFile=_ROWS_PER_FILE)
+    writer.csv(path, quoteAll=True, lineSep="\n")
 
 
 def read_raw(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFrame:
@@ -44,14 +45,18 @@ def read_raw(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFram
 
 def read_typed(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read CSV files with declared types; a value that cannot be read becomes null."""
+    return restore_types(read_raw(spark, path, schema), schema)
+
+
+def restore_types(rows: DataFrame, schema: Schema) -> DataFrame:
+    """Give a typed table that was stored as text its types back."""
 
     def typed(name: str, kind: str) -> Column:
         text = F.col(name)
         # A typed table may hold NaN or infinity, and those must come back as they were written.
         return text.try_cast(kind) if kind == "double" else parse_as(text, kind)
 
-    columns = {name: typed(name, kind) for name, kind in schema.items()}
-    return read_raw(spark, path, schema).withColumns(columns)
+    return rows.withColumns({name: typed(name, kind) for name, kind in schema.items()})
 
 
 def header_of(spark: SparkSession, path: str) -> list[str]:

@@ -13,6 +13,9 @@ from pyspark.sql import SparkSession
 
 # Spark leaves this file in a folder once it has written all of a table.
 FINISHED_MARKER = "_SUCCESS"
+# The writer's option that has it do so, whatever the cluster's default.
+MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_VERSION = "v" + "[0-9]" * 8
 
 
 class Folder:
@@ -35,15 +38,23 @@ class Folder:
         matches = self._system.globStatus(self._child(pattern)) or []
         return sorted(match.getPath().getName() for match in matches)
 
-    def ensure_replaceable(self) -> None:
-        """Refuse to let an overwrite take anything with it but an earlier version of a table."""
-        if self.has(FINISHED_MARKER):
-            return
-        if self._system.isFile(self._to_path(self.path)):
-            raise FileExistsError(f"{self.path} is a file, not a table")
-        for name in self.names("*"):
-            if not name.startswith(("part-", "_", ".")) and "=" not in name:
-                raise FileExistsError(f"{self.path} is not a table: it holds {name}")
+    def exists(self) -> bool:
+        """Whether there is anything at the folder's path."""
+        return self._system.exists(self._to_path(self.path))
+
+    def size(self, name: str) -> int:
+        """The bytes of all files under an entry."""
+        return self._system.getContentSummary(self._child(name)).getLength()
+
+    def versions(self) -> list[str]:
+        """The paths of the versions of a table that were written to their end, oldest first."""
+        finished = (name for name in self.names(_VERSION) if self.has(f"{name}/{FINISHED_MARKER}"))
+        return [f"{self.path}/{name}" for name in finished]
+
+    def next_version(self) -> str:
+        """An unused path for a table's next version."""
+        last = max((int(name.removeprefix("v")) for name in self.names(_VERSION)), default=0)
+        return f"{self.path}/v{last + 1:08}"
 
     def remove(self) -> None:
         """Delete the folder. Only for folders that the caller has created itself."""

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Collection, Mapping, Sequence
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwarden.sources.files import Folder
 from stockwarden.sources.schemas import Schema, ddl
 from stockwarden.sources.tables import empty_table
 
+# Fewer parts than this are not worth compacting.
+_COMPACTED_AT_ONCE = 4
+
 
 class AppendTable:
     """A table in which every ``batch`` owns its folders, so a replay only replaces its own rows."""
@@ -24,7 +28,7 @@ class AppendTable:
         self._schema = {**schema, "batch": "bigint"}
         self._partition_by = [*partition_by, "batch"]
 
-    def append(self, rows: DataFrame, batch: int | Column) -> None:
+    def append(self, rows: DataFrame, batch: int) -> None:
         """Write the rows of a batch."""
         numbered = rows.withColumn("batch", F.lit(batch)).select(*self._schema)
         writer = numbered.write.option("partitionOverwriteMode", "dynamic")
@@ -43,12 +47,13 @@ class AppendTable:
 
 
 class MergeTable:
-    """A table with one row per key, updated by rewriting only the partitions that change.
+    """A table with one row per key, at a cost per update that follows the batch, not the table.
 
-    A merge writes its partitions to a new version folder and then publishes a small manifest that
-    names each partition's current version and records the caller's progress. A run that stops
-    before that leaves the table and its progress as they were, so no batch is ever applied twice.
-    There must be one writer at a time.
+    A merge writes its changes as a new part, and readers combine the parts. Once newer parts
+    outweigh an older one they are compacted with it, so a row is rewritten a logarithmic number of
+    times. A small manifest then names the current parts and records the caller's progress. A run
+    that stops before that leaves both as they were, so no batch is ever applied twice. There must
+    be one writer at a time.
     """
 
     def __init__(
@@ -56,16 +61,13 @@ class MergeTable:
         spark: SparkSession,
         path: str,
         schema: Schema,
-        partition: Column,
         combine: Callable[[DataFrame], DataFrame],
     ) -> None:
-        """``partition`` is a non-null number that depends on the key alone. ``combine`` reduces
-        stored and new rows together to one row per key."""
+        """``combine`` reduces rows to one per key, with the same result in one step or several."""
         self._spark = spark
         self._folder = Folder(spark, path)
         self._manifests = Folder(spark, f"{path}/_manifests")
         self._schema = schema
-        self._partition = partition
         self._combine = combine
         published = (int(name.removesuffix(".json")) for name in self._manifests.names("*.json"))
         self._version = max(published, default=0)
@@ -76,7 +78,7 @@ class MergeTable:
             version += 1
         self._version = version
         if version == 0:
-            return {"version": 0, "partitions": {}, "progress": {}}
+            return {"version": 0, "parts": {}, "progress": {}}
         return json.loads(self._manifests.read_text(f"{version}.json"))
 
     @property
@@ -84,53 +86,36 @@ class MergeTable:
         """What the merges so far have recorded about themselves."""
         return self._manifest()["progress"]
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The current rows, of all partitions or only of some."""
-        paths = [
-            f"{self._folder.path}/version={version}/part={part}"
-            for part, version in self._manifest()["partitions"].items()
-            if partitions is None or int(part) in partitions
-        ]
-        if not paths:
+    def _read_parts(self, parts: Collection[str]) -> DataFrame:
+        if not parts:
             return empty_table(self._spark, self._schema)
+        paths = (f"{self._folder.path}/{part}" for part in parts)
         return self._spark.read.schema(ddl(self._schema)).parquet(*paths)
 
-    def merge(
-        self,
-        changes: DataFrame,
-        progress: Mapping[str, object],
-        partitions: Collection[int] | None = None,
-    ) -> None:
-        """Insert new keys and update known ones, recording ``progress`` in the same step.
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        typed = (F.col(name).cast(kind) for name, kind in self._schema.items())
+        return self._combine(rows).select(*typed)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        parts = self._manifest()["parts"]
+        rows = self._read_parts(parts)
+        return self._combined(rows) if len(parts) > 1 else rows
 
-        Passing the ``partitions`` that the changes fall into saves a pass over them.
-        """
+    def merge(self, changes: DataFrame, progress: Mapping[str, object]) -> None:
+        """Insert new keys and update known ones, recording ``progress`` in the same step."""
         manifest = self._manifest()
-        if partitions is not None or not manifest["partitions"]:
-            self._write_version(manifest, self.read(partitions), changes, progress)
-            return
-        # Persisted rows keep their lineage, so a lost executor only costs time.
-        changes.persist()
-        try:
-            touched = [part for (part,) in changes.select(self._partition).distinct().collect()]
-            self._write_version(manifest, self.read(touched), changes, progress)
-        finally:
-            changes.unpersist()
-
-    def _write_version(
-        self, manifest: dict, stored: DataFrame, changes: DataFrame, progress: Mapping[str, object]
-    ) -> None:
-        version = manifest["version"] + 1
-        merged = self._combine(stored.unionByName(changes.select(*self._schema)))
-        parted = merged.select(*self._schema, self._partition.alias("part"))
-        writer = parted.write.option("partitionOverwriteMode", "static").partitionBy("part")
-        writer.parquet(f"{self._folder.path}/version={version}", mode="overwrite")
+        names, sizes = list(manifest["parts"]), list(manifest["parts"].values())
+        old_enough = range(len(names) - _COMPACTED_AT_ONCE + 1)
+        kept = next((n for n in old_enough if sizes[n] <= sum(sizes[n + 1 :])), len(names))
+        rows = self._read_parts(names[kept:]).unionByName(changes.select(*self._schema))
 
-        written = self._folder.names(f"version={version}/part=*")
-        manifest["version"] = version
-        manifest["partitions"] |= {name.removeprefix("part="): version for name in written}
-        manifest["progress"] |= progress
-        self._manifests.publish_text(f"{version}.json", json.dumps(manifest, indent=1))
+        version = manifest["version"] + 1
+        part = f"part-{version}-{uuid4().hex}"
+        self._combined(rows).write.parquet(f"{self._folder.path}/{part}")
+        parts = dict(zip(names[:kept], sizes)) | {part: self._folder.size(part)}
+        updated = {"version": version, "parts": parts, "progress": manifest["progress"] | progress}
+        self._manifests.publish_text(f"{version}.json", json.dumps(updated, indent=1))
 
     def merge_batch(self, changes: DataFrame, batch: int) -> None:
         """Merge a stream's batch, unless it is the replay of one that is already in."""
@@ -138,11 +123,10 @@ class MergeTable:
             self.merge(changes, {"batch": batch})
 
     def superseded(self) -> list[str]:
-        """The folders that later versions have replaced, for a retention job to clear."""
-        current = self._manifest()["partitions"]
+        """The parts that were compacted or never published, for a retention job to clear."""
+        manifest = self._manifest()
         return [
-            f"{self._folder.path}/{version}/{part}"
-            for version in self._folder.names("version=*")
-            for part in self._folder.names(f"{version}/part=*")
-            if current.get(part.removeprefix("part="), 0) > int(version.removeprefix("version="))
+            f"{self._folder.path}/{part}"
+            for part in self._folder.names("part-*")
+            if part not in manifest["parts"] and int(part.split("-")[1]) <= manifest["version"]
         ]

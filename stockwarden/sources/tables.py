@@ -7,29 +7,43 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwarden.sources.csv_files import header_of, read_typed
+from stockwarden.sources.csv_files import header_of, read_raw, restore_types
 from stockwarden.sources.files import Folder
 from stockwarden.sources.schemas import TABLES, Schema, ddl
+from stockwarden.sources.scratch import stash
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where an input table lies: ``<name>.parquet``, or ``<name>.csv`` if only that exists."""
+    """Where a table lies: ``<name>.parquet``, ``<name>.csv``, or ``<name>`` in a raw layer."""
     folder = Folder(spark, data_dir)
-    only_csv = not folder.has(f"{name}.parquet") and folder.has(f"{name}.csv")
-    return f"{folder.path}/{name}.{'csv' if only_csv else 'parquet'}"
+    if not folder.has(f"{name}.parquet"):
+        if folder.has(f"{name}.csv"):
+            return f"{folder.path}/{name}.csv"
+        if versions := Folder(spark, f"{folder.path}/{name}").versions():
+            return versions[-1]
+    return f"{folder.path}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, with_origin: bool = False
+) -> DataFrame:
     """Read an input table, a file or a folder of files, with its declared schema.
 
     Columns are matched by name. Those that the files lack are null, and extra ones are ignored.
+    ``with_origin`` adds the path and size of each row's file, as ``file_path`` and ``file_size``.
     """
     path, schema = table_path(spark, data_dir, name), TABLES[name]
-    if not path.endswith(".csv"):
-        return spark.read.schema(ddl(schema)).parquet(path)
-    found = {column: schema.get(column, "string") for column in header_of(spark, path)}
-    lacking = {c: F.lit(None).cast(kind) for c, kind in schema.items() if c not in found}
-    return read_typed(spark, path, found).withColumns(lacking).select(*schema)
+    origin = ["file_path", "file_size"] if with_origin else []
+    from_files = ["*", *(f"_metadata.{column}" for column in origin)]
+    if path.endswith(".parquet"):
+        return spark.read.schema(ddl(schema)).parquet(path).select(*from_files)
+    if path.endswith(".csv"):
+        # One task has to read a whole CSV file, so that is done only once.
+        text = stash(read_raw(spark, path, header_of(spark, path)).select(*from_files))
+    else:
+        text = spark.read.parquet(path).select(*from_files)
+    lacking = {column: F.lit(None).cast("string") for column in schema.keys() - text.columns}
+    return restore_types(text.withColumns(lacking), schema).select(*schema, *origin)
 
 
 def constant_table(

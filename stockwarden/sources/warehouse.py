@@ -1,29 +1,27 @@
-"""The layered store of output tables: ``<root>/<layer>/<table>``."""
+"""The layered store of output tables: ``<root>/<layer>/<table>/<version>``.
+
+A table is replaced by writing its next version, which counts only once it is finished. So a failed
+run leaves the last good table in place, and readers of an older version are not disturbed.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from stockwarden.session import side_by_side
 from stockwarden.sources.csv_files import write_csv
-from stockwarden.sources.files import FINISHED_MARKER, Folder
+from stockwarden.sources.files import MARK_FINISHED, Folder
 from stockwarden.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
 REPORTS = "reports"
+QUERYABLE_LAYERS = ("raw", "bronze", "silver", "gold", REPORTS)
 _LOGGED_REPORT_ROWS = 30
 
-# Whatever the cluster's defaults, a write replaces all partitions and marks its end.
-_WHOLE_TABLE = {
-    "partitionOverwriteMode": "static",
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-}
-
 
 class Warehouse:
     """Writes and reads the tables under one root folder.
@@ -40,34 +38,61 @@ class Warehouse:
         """The folder of a table."""
         return f"{self.root}/{layer}/{name}"
 
+    def _folder(self, layer: str, name: str) -> Folder:
+        return Folder(self.spark, self.path(layer, name))
+
     def has(self, layer: str, name: str) -> bool:
-        """Whether a table was written to its end."""
-        return Folder(self.spark, self.path(layer, name)).has(FINISHED_MARKER)
+        """Whether some version of a table was written to its end."""
+        return bool(self._folder(layer, name).versions())
 
-    def read(self, layer: str, name: str) -> DataFrame:
-        """A stored Parquet table. What a failed write left behind is never taken for one."""
-        if not self.has(layer, name):
+    def current(self, layer: str, name: str) -> str:
+        """The folder of a table's newest version. What a failed write left does not count."""
+        if not (versions := self._folder(layer, name).versions()):
             raise FileNotFoundError(f"{self.path(layer, name)} is missing or unfinished")
-        return self.spark.read.parquet(self.path(layer, name))
-
-    def replace(
-        self, layer: str, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
-        """Replace a whole Parquet table, and return it as stored."""
-        path = self.path(layer, name)
-        Folder(self.spark, path).ensure_replaceable()
-        writer = rows.write.options(**_WHOLE_TABLE).partitionBy(*partition_by)
-        writer.parquet(path, mode="overwrite")
+        return versions[-1]
+
+    def superseded(self, layer: str, name: str) -> list[str]:
+        """The folders of a table's older versions, for a retention job to clear."""
+        return self._folder(layer, name).versions()[:-1]
+
+    def read(self, layer: str, name: str) -> DataFrame:
+        """A stored Parquet table, with the columns that it is partitioned by at the end."""
+        return self.spark.read.parquet(self.current(layer, name))
+
+    def replace(self, layer: str, name: str, rows: DataFrame, **partitions: Column) -> DataFrame:
+        """Replace a whole Parquet table, and return the given columns as stored.
+
+        ``partitions`` are the columns to partition it by, new or existing ones.
+        """
+        path = self._folder(layer, name).next_version()
+        parted = rows.withColumns(partitions)
+        parted.write.options(**MARK_FINISHED).partitionBy(*partitions).parquet(path)
+        if partitions and not Folder(self.spark, path).names("*=*"):
+            # Without rows there is no partition, and so no file to tell readers the columns.
+            parted.limit(0).write.parquet(path, mode="append")
         log.info("wrote %s", path)
-        return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+        return self.spark.read.schema(parted.schema).parquet(path).select(*rows.columns)
 
     def export(self, layer: str, name: str, rows: DataFrame) -> str:
-        """Replace a table of headered CSV files, and return its path."""
-        path = self.path(layer, f"{name}.csv")
+        """Replace a table of headered CSV files, and return their folder."""
+        path = self._folder(layer, f"{name}.csv").next_version()
         write_csv(rows, path)
         log.info("wrote %s", path)
         return path
 
+    def create_views(self) -> list[str]:
+        """Make the layers' Parquet tables, as they stand, views of the session; return their names.
+
+        A view is called ``<layer>_<table>``, or as its table if that begins with the layer already.
+        """
+        views = []
+        for layer in QUERYABLE_LAYERS:
+            for name in Folder(self.spark, f"{self.root}/{layer}").names("*"):
+                if not name.endswith(".csv") and self.has(layer, name):
+                    views.append(f"{layer}_{name.removeprefix(f'{layer}_')}")
+                    self.read(layer, name).createOrReplaceTempView(views[-1])
+        return views
+
     def report(self, **reports: DataFrame) -> None:
         """Store each report whole in the reports layer, and show its first rows in the log."""
         side_by_side(self.spark, (partial(self._report, *report) for report in reports.items()))

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwarden.functions.clock import month_number
-from stockwarden.functions.logic import decode, holds, or_zero, sort_prefix
+from stockwarden.functions.clock import midnight, month_number
+from stockwarden.functions.logic import any_of, or_zero, sort_prefix
 from stockwarden.operators.ingest import lacks_identity
-from stockwarden.sources.incremental import AppendTable, MergeTable
+from stockwarden.sources.incremental import MergeTable
 from stockwarden.sources.schemas import ARRIVED_EVENTS, event_columns
 from stockwarden.sources.warehouse import Warehouse
 from stockwarden.streaming.feed import LIVE
@@ -33,22 +34,42 @@ _SCHEMA = {
 
 @dataclass(frozen=True)
 class Increment:
-    """The arrivals of one calendar month that have not been loaded yet."""
+    """The arrivals of one calendar month in some files of the feed."""
 
+    # Such as 202603, or 0 for rows without an arrival.
     month: int
-    first_arrival: str
-    last_arrival: str
-    # The months in which these events happened: the only stored partitions that they can change.
-    event_months: Sequence[int]
-
-    def arrivals(self) -> Column:
-        """A range filter, with which Spark skips the files and row groups of other increments."""
-        ends = (F.lit(end).cast("timestamp_ntz") for end in (self.first_arrival, self.last_arrival))
-        return F.col("arrived_at").between(*ends)
-
-
-def _event_month() -> Column:
-    return or_zero(month_number("event_timestamp"))
+    # The size of each file, by its path.
+    files: Mapping[str, int]
+
+    def rows(self) -> Column:
+        """A filter with which Spark skips the files and row groups of other increments."""
+        arrival, in_files = F.col("arrived_at"), F.col("file_path").isin(*self.files)
+        if not self.month:
+            return in_files & arrival.isNull()
+        first = date(*divmod(self.month, 100), 1)
+        following = (first + timedelta(days=31)).replace(day=1)
+        return in_files & (arrival >= midnight(first)) & (arrival < midnight(following))
+
+
+def _pending(offered: Sequence[Increment], table: MergeTable) -> list[Increment]:
+    """What the table has not taken yet of the increments."""
+    progress, pending = table.progress, []
+    sizes = {path: size for files in progress.values() for path, size in files.items()}
+    for increment in offered:
+        for path, size in increment.files.items():
+            if sizes.get(path, size) != size:
+                raise ValueError(f"{path} changed after it was loaded; land new rows in new files")
+        done = progress.get(str(increment.month), {})
+        if files := {path: size for path, size in increment.files.items() if path not in done}:
+            pending.append(Increment(increment.month, files))
+    return pending
+
+
+def _take(table: MergeTable, rows: DataFrame, increments: Sequence[Increment]) -> None:
+    """Merge the rows of some increments, and record those as done in the same step."""
+    before = table.progress
+    done = {str(each.month): before.get(str(each.month), {}) | each.files for each in increments}
+    table.merge(rows.where(any_of(each.rows() for each in increments)), done)
 
 
 def _one_row_per_event(versions: DataFrame) -> DataFrame:
@@ -63,56 +84,30 @@ def _one_row_per_event(versions: DataFrame) -> DataFrame:
 class MergedEvents:
     """One row per event, with the values that arrived last and the number of times it was sent.
 
-    The table records up to which arrival each month is loaded, so offering an increment again does
-    nothing, and a month that was still open is continued where it stopped. Months may be offered
-    in any order, but the rows of one month must be offered in order of arrival.
+    Table and quarantine each record which months of which files they hold. So files may land in
+    any order, with any arrivals in them, and offering one again does nothing. A file is known by
+    its path, and must not change or move once it has been loaded.
     """
 
     def __init__(self, store: Warehouse) -> None:
-        path = store.path(LIVE, "merged_events")
-        self.table = MergeTable(store.spark, path, _SCHEMA, _event_month(), _one_row_per_event)
-        self.quarantine = AppendTable(store.spark, f"{path}_quarantine", ARRIVED_EVENTS)
-
-    def pending(self, events: DataFrame) -> list[Increment]:
-        """The increments of the typed events that are still to be loaded, oldest first."""
-        month = month_number("arrived_at")
-        loaded_through = decode(month.cast("string"), self.table.progress).cast("timestamp_ntz")
-        months = (
-            events.where(~holds(F.col("arrived_at") <= loaded_through))
-            .groupBy(month.alias("month"), _event_month().alias("event_month"))
-            .agg(F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last"))
-            .groupBy("month")
-            .agg(
-                F.min("first").cast("string"),
-                F.max("last").cast("string"),
-                F.collect_list("event_month"),
-            )
-        )
-        return [Increment(*row) for row in sorted(months.collect())]
+        spark, path = store.spark, store.path(LIVE, "merged_events")
+        self.table = MergeTable(spark, path, _SCHEMA, _one_row_per_event)
+        self.quarantine = MergeTable(spark, f"{path}_quarantine", ARRIVED_EVENTS, lambda rows: rows)
 
     def load(self, events: DataFrame) -> None:
-        """Merge every pending increment of the typed events, one after the other."""
-        increments = self.pending(events)
-        if increments:
-            self._set_aside(events.where(lacks_identity()), increments)
-        for increment in increments:
-            self._merge(events, increment)
-            log.info("merged arrivals of %s through %s", increment.month, increment.last_arrival)
-
-    def _set_aside(self, anonymous: DataFrame, increments: Sequence[Increment]) -> None:
-        """Number each batch by its increment's first arrival, which a restart does not change."""
-
-        def number(increment: Increment) -> int:
-            since_epoch = datetime.fromisoformat(increment.first_arrival) - datetime(1970, 1, 1)
-            return since_epoch // timedelta(microseconds=1)
-
-        batch = F.coalesce(*(F.when(each.arrivals(), number(each)) for each in increments))
-        self.quarantine.append(anonymous.where(batch.isNotNull()), batch)
-
-    def _merge(self, events: DataFrame, increment: Increment) -> None:
+        """Merge what is new among typed events with ``file_path, file_size``, month by month."""
+        files_of_month = defaultdict(dict)
+        landed = events.select(or_zero(month_number("arrived_at")), "file_path", "file_size")
+        for month, path, size in landed.distinct().collect():
+            files_of_month[month][path] = size
+        offered = [Increment(month, files_of_month[month]) for month in sorted(files_of_month)]
+
+        if unchecked := _pending(offered, self.quarantine):
+            _take(self.quarantine, events.where(lacks_identity()), unchecked)
         arrival = F.col("arrived_at")
-        versions = events.where(increment.arrivals() & ~lacks_identity()).withColumns(
+        versions = events.where(~lacks_identity()).withColumns(
             {"copies": F.lit(1), "first_arrived_at": arrival, "last_arrived_at": arrival}
         )
-        done = {str(increment.month): increment.last_arrival}
-        self.table.merge(versions, done, increment.event_months)
+        for increment in _pending(offered, self.table):
+            _take(self.table, versions, [increment])
+            log.info("merged the arrivals of %s in %d files", increment.month, len(increment.files))

@@ -10,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockwarden.functions.clock import event_date, month_number
 from stockwarden.functions.events import is_type
-from stockwarden.functions.logic import labels_where, or_zero, sort_prefix
+from stockwarden.functions.logic import labels_where, narrow, or_zero, sort_prefix
 from stockwarden.operators import flags
 from stockwarden.operators.clocks import arrived_late, is_future_dated, reported_late
-from stockwarden.operators.ingest import CAST_COLUMNS, rejection_reason, timed
+from stockwarden.operators.ingest import CAST_COLUMNS, parsed_once, rejection_reason, timed
 from stockwarden.operators.ledger import latest_reports
 from stockwarden.operators.traits import with_traits
 from stockwarden.policy import DEFAULT_POLICY, Policy
@@ -24,6 +24,8 @@ from stockwarden.sources.warehouse import Warehouse
 from stockwarden.streaming.feed import CHECKPOINTS, LIVE, is_timely, start
 from stockwarden.vocabulary import RETURN, SALE, SHELF
 
+_RECEIVED = {name: ARRIVED_EVENTS.get(name, "string") for name in (*CAST_COLUMNS, "arrived_at")}
+
 
 class Sink(ABC):
     """A live table in a warehouse, with the stream's checkpoint beside it.
@@ -38,10 +40,10 @@ class Sink(ABC):
         self.policy = policy
         self.path = store.path(LIVE, self.name)
 
-    def start(self, events: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+    def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
         """Keep the table current from a stream of typed events; see ``feed.start``."""
         writer = self.prepare(events).writeStream.foreachBatch(self.write_batch)
-        return [start(writer, self.store.path(CHECKPOINTS, self.name), every)]
+        return start(writer, self.store.path(CHECKPOINTS, self.name), every)
 
     @abstractmethod
     def prepare(self, events: DataFrame) -> DataFrame:
@@ -59,21 +61,39 @@ class Sink(ABC):
 class QuarantiningSink(Sink):
     """A live table that sets events with an unbelievable time aside, in an output of their own."""
 
+    def __init__(self, store: Warehouse, policy: Policy = DEFAULT_POLICY) -> None:
+        super().__init__(store, policy)
+        self._quarantine = AppendTable(store.spark, f"{self.path}_quarantine", _RECEIVED)
+
     def admits(self) -> Column:
         """Whether an event counts towards the table; never null."""
         return is_timely(self.policy)
 
-    def start(self, events: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        # Only the few quarantined rows are needed whole, so they get a query of their own.
-        name = f"{self.name}_quarantine"
-        refused = events.where(~self.admits()).select(*CAST_COLUMNS, "arrived_at")
-        writer = refused.writeStream.format("parquet").option("path", self.store.path(LIVE, name))
-        quarantine = start(writer, self.store.path(CHECKPOINTS, name), every)
-        return [*super().start(timed(events).where(self.admits()), every), quarantine]
+    @abstractmethod
+    def needs(self) -> list[str | Column]:
+        """The columns that the table takes from an admitted event."""
+
+    @abstractmethod
+    def write_admitted(self, events: DataFrame, batch: int) -> None:
+        """Apply those columns of a batch's admitted events."""
+
+    def prepare(self, events: DataFrame) -> DataFrame:
+        judged = parsed_once(events, "event_timestamp").withColumn("admitted", self.admits())
+        refused = F.when(~F.col("admitted"), F.struct(*_RECEIVED))
+        return judged.select(*self.needs(), "admitted", refused.alias("refused"))
+
+    def write_batch(self, events: DataFrame, batch: int) -> None:
+        # Both outputs come from one reading. Persisted rows are recomputed if lost.
+        events.persist()
+        try:
+            self._quarantine.append(events.where("NOT admitted").select("refused.*"), batch)
+            self.write_admitted(events.where("admitted").drop("admitted", "refused"), batch)
+        finally:
+            events.unpersist()
 
     def quarantined(self) -> DataFrame:
         """The events set aside so far."""
-        return self.store.spark.read.parquet(self.store.path(LIVE, f"{self.name}_quarantine"))
+        return self._quarantine.read().drop("batch")
 
 
 class BronzeSink(Sink):
@@ -96,7 +116,7 @@ class BronzeSink(Sink):
         super().__init__(store, policy)
         self._devices, self._formats, self._medians = stash(devices), formats, medians
         schema = {
-            **{name: ARRIVED_EVENTS.get(name, "string") for name in (*CAST_COLUMNS, "arrived_at")},
+            **_RECEIVED,
             "rejection_reason": "string",
             "flags": "array<string>",
             "route": "string",
@@ -140,10 +160,10 @@ class DedupSink(QuarantiningSink):
         schema = {**event_columns(*self._KEY, "event_id"), "month": "int"}
         self._table = AppendTable(store.spark, self.path, schema, partition_by=["month"])
 
-    def prepare(self, events: DataFrame) -> DataFrame:
-        return events.select(*self._KEY, "event_id")
+    def needs(self) -> list[str | Column]:
+        return [*self._KEY, "event_id"]
 
-    def write_batch(self, events: DataFrame, batch: int) -> None:
+    def write_admitted(self, events: DataFrame, batch: int) -> None:
         copies = events.groupBy(sort_prefix(*self._KEY), *self._KEY)
         new = copies.agg(F.min("event_id").alias("event_id"))
         if batch > 0:
@@ -172,10 +192,9 @@ class DailyTotalsSink(QuarantiningSink):
 
     def __init__(self, store: Warehouse, policy: Policy = DEFAULT_POLICY) -> None:
         super().__init__(store, policy)
-        figures = dict.fromkeys(self._FIGURES, "bigint")
+        figures = dict.fromkeys(self._FIGURES, "bigint") | {"units_sold": "decimal(38,0)"}
         schema = {"node_id": "string", "event_date": "date", **figures}
-        month = month_number("event_date")
-        self._table = MergeTable(store.spark, self.path, schema, month, self._add_up)
+        self._table = MergeTable(store.spark, self.path, schema, self._add_up)
 
     def _add_up(self, rows: DataFrame) -> DataFrame:
         sums = (or_zero(F.sum(figure)).alias(figure) for figure in self._FIGURES)
@@ -184,35 +203,32 @@ class DailyTotalsSink(QuarantiningSink):
     def admits(self) -> Column:
         return super().admits() & F.isnotnull("node_id")
 
-    def prepare(self, events: DataFrame) -> DataFrame:
-        return events.select(
+    def needs(self) -> list[str | Column]:
+        return [
             "node_id",
             event_date().alias("event_date"),
             F.lit(1).alias("events"),
             F.when(is_type(SALE), F.col("units_sold")).alias("units_sold"),
             F.when(is_type(RETURN), F.col("units_rto")).alias("units_rto"),
             arrived_late(self.policy).cast("int").alias("late_events"),
-        )
+        ]
 
-    def write_batch(self, events: DataFrame, batch: int) -> None:
-        self._table.merge_batch(self._add_up(events), batch)
+    def write_admitted(self, events: DataFrame, batch: int) -> None:
+        self._table.merge_batch(events, batch)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().withColumn("units_sold", narrow("units_sold"))
 
 
 class LatestStockSink(Sink):
     """The current stock of every shelf. Neither a late nor a future-dated report can corrupt it."""
 
     name = "current_stock"
-    # Stores are spread over this many partitions. Changing it takes a new table.
-    _BUCKETS = 16
 
     def __init__(self, store: Warehouse, policy: Policy = DEFAULT_POLICY) -> None:
         super().__init__(store, policy)
         self._schema = event_columns(*SHELF, "event_id", "event_timestamp", "stock_on_hand")
-        bucket = F.pmod(F.xxhash64("node_id"), F.lit(self._BUCKETS))
-        self._table = MergeTable(store.spark, self.path, self._schema, bucket, self._latest)
+        self._table = MergeTable(store.spark, self.path, self._schema, self._latest)
 
     def _latest(self, reports: DataFrame) -> DataFrame:
         return latest_reports(reports, self.policy)
@@ -221,7 +237,7 @@ class LatestStockSink(Sink):
         return timed(events).where(~is_future_dated()).select(*self._schema)
 
     def write_batch(self, events: DataFrame, batch: int) -> None:
-        self._table.merge_batch(self._latest(events), batch)
+        self._table.merge_batch(events, batch)
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import logging
+import re
 from datetime import date
 from pathlib import Path
 
 import pytest
 
 from stockwarden import Policy, cli
-from stockwarden.operators import silver
+from stockwarden.operators import root_cause, silver
 from stockwarden.plans import all_jobs, layers, master_data, profiling, repair
 from stockwarden.sources.csv_files import read_raw
 from stockwarden.sources.warehouse import REPORTS, Warehouse
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows, plan_of
 
 
 def files_under(folder: Path) -> set[Path]:
@@ -39,9 +40,10 @@ def test_a_failed_run_keeps_bronze_and_restarts_from_silver(
     assert_matches_sql(summary, "run_layers", small_dir)
 
     assert_matches_sql(layers.run_layers(spark, small_dir, str(tmp_path)), "run_layers", small_dir)
-    assert not files_under(tmp_path / "bronze") & finished
-
     store = Warehouse(spark, str(tmp_path))
+    for table in (tmp_path / "bronze").iterdir():
+        assert not files_under(Path(store.current("bronze", table.name))) & finished
+
     for report in ("node_quality", "correction_counts", "quarantine_summary"):
         assert_matches_sql(store.read(REPORTS, report), report, small_dir)
     assert_matches_sql(store.read(REPORTS, "corrupt_cities"), "corrupt_city_report", small_dir)
@@ -50,6 +52,36 @@ def test_a_failed_run_keeps_bronze_and_restarts_from_silver(
     assert audit.first().run_timestamp == store.read("bronze", "bronze_nodes").first().ingested_at
 
 
+def test_layers_start_from_raw_read_one_month_for_gold_and_answer_in_sql(
+    spark, small_dir, tmp_path, monkeypatch
+):
+    plans, rank = [], root_cause.firmware_discrepancies
+
+    def recording(bronze, *others):
+        plans.append(plan_of(bronze))
+        return rank(bronze, *others)
+
+    monkeypatch.setattr(root_cause, "firmware_discrepancies", recording)
+    warehouse, output = str(tmp_path / "warehouse"), str(tmp_path / "answer")
+    layers.load_raw_layer(spark, small_dir, warehouse)
+    layers.run_layers(spark, f"{warehouse}/raw", warehouse)
+    assert re.search(r"PartitionFilters: \[[^]]*event_month#\d+ = 202606", plans[0])
+    gold = Warehouse(spark, warehouse).read("gold", "firmware_discrepancies")
+    assert assert_matches_sql(gold, "firmware_discrepancies", small_dir) > 0
+
+    question = """
+        SELECT firmware_version, node_id, count(*) AS discrepancies
+        FROM bronze_events JOIN raw_dim_scanner USING (device_id)
+        WHERE node_id = assigned_node_id AND event_month = 202606 AND any_flag
+            AND firmware_version IS NOT NULL
+        GROUP BY ALL
+    """
+    monkeypatch.setattr(cli, "build_session", lambda master: spark.newSession())
+    assert cli.main(["sql", question, "--warehouse", warehouse, "--output", output]) == 0
+    answer = spark.read.parquet(output)
+    assert_same_rows(answer.collect(), gold.select(*answer.columns).collect())
+
+
 def test_an_unknown_layer_is_skipped_with_a_warning(spark, small_dir, caplog):
     with caplog.at_level(logging.WARNING):
         assert layers.run_layers(spark, small_dir, layers=["platinum"]).isEmpty()
@@ -64,9 +96,9 @@ def test_a_later_layer_needs_the_stored_earlier_one(spark, small_dir):
 def test_master_data_is_exported_and_its_problems_reported(spark, awkward_dir, tmp_path):
     hierarchy = master_data.publish_master_data(spark, awkward_dir, str(tmp_path))
     assert len(list((tmp_path / "master").glob("dim_*.csv"))) == 5
-    exported = read_raw(spark, str(tmp_path / "master/dim_hub_hierarchy.csv"), hierarchy.columns)
-    assert_matches_sql(exported.fillna(""), "publish_master_data", awkward_dir)
     store = Warehouse(spark, str(tmp_path))
+    exported = read_raw(spark, store.current("master", "dim_hub_hierarchy.csv"), hierarchy.columns)
+    assert_matches_sql(exported.fillna(""), "publish_master_data", awkward_dir)
     for report, statement in {
         "supplier_violations": "check_suppliers",
         "product_violations": "check_products",
@@ -81,13 +113,14 @@ def test_the_anomaly_report_is_one_headered_file_with_a_fix_per_mode(spark, smal
     report = profiling.anomaly_report(spark, small_dir, str(tmp_path)).collect()
     assert [row.mode for row in report] == list(range(1, 26))
     assert all(row.name and row.silver_fix for row in report)
-    (file,) = (tmp_path / REPORTS / "anomaly_report.csv").glob("*.csv")
+    (file,) = (tmp_path / REPORTS / "anomaly_report.csv").glob("*/*.csv")
     assert file.read_text().startswith('"mode","category","name"')
 
 
 def test_late_events_can_be_read_without_the_others(spark, awkward_dir, tmp_path):
     stored = repair.split_late_events(spark, awkward_dir, str(tmp_path))
-    late = spark.read.parquet(str(tmp_path / "gold/events_by_lateness/is_late=true"))
+    folder = Warehouse(spark, str(tmp_path)).current("gold", "events_by_lateness")
+    late = spark.read.parquet(f"{folder}/is_late=true")
     assert 0 < late.count() == stored.where("processing_lag_hours > 48").count()
 
 
@@ -118,6 +151,12 @@ def test_the_command_line_refuses_an_option_that_the_job_lacks(small_dir, capsys
     assert "takes no seed" in capsys.readouterr().err
 
 
+def test_the_command_line_needs_a_warehouse_for_a_job_that_stores_tables(small_dir, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["run", "stream_dedup", "--data", small_dir])
+    assert "needs --warehouse" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize(
     "contradiction",
     [

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
-from stockwarden.operators.ingest import cast_events
 from stockwarden.plans import live
 from stockwarden.plans.inputs import Inputs
 from stockwarden.plans.sql import statement
@@ -20,7 +18,7 @@ from stockwarden.sources.warehouse import Warehouse
 from stockwarden.streaming import sinks
 from stockwarden.streaming.feed import read_event_stream
 from stockwarden.streaming.increments import MergedEvents
-from tests.support import arrow_table, assert_matches_sql, at, frame, records, write_tables
+from tests.support import arrow_table, assert_matches_sql, at, records, write_tables
 
 SINK_OF_JOB = {
     "stream_bronze": sinks.BronzeSink,
@@ -84,7 +82,7 @@ def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
 
     data_dir = write_tables(tmp_path / "in", {"raw_events": [report("first", "2026-01-05", "7")]})
     sink = sinks.LatestStockSink(Warehouse(spark, str(tmp_path / "out")))
-    (query,) = sink.start(read_event_stream(spark, data_dir), every="200 milliseconds")
+    query = sink.start(read_event_stream(spark, data_dir), every="200 milliseconds")
     try:
         query.processAllAvailable()
         assert sink.read().first().stock_on_hand == 7
@@ -104,39 +102,63 @@ def test_every_event_is_either_in_the_totals_or_in_quarantine(spark, awkward_dir
     assert counted + quarantined.count() == Inputs(spark, awkward_dir)["raw_events"].count()
 
 
-def test_increments_survive_a_stop_a_half_loaded_month_and_a_second_offer(
+def test_increments_survive_interleaved_files_a_stop_and_a_second_offer(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
-    events = Inputs(spark, awkward_dir).events
-    merged = MergedEvents(Warehouse(spark, str(tmp_path)))
-    merged.load(events.where(F.col("arrived_at").cast("string") < "2025-12-02"))
-    assert sorted(merged.table.progress) == ["202511", "202512"]
+    data_dir, warehouse = write_tables(tmp_path / "in", {}, files=0), str(tmp_path / "out")
+    # The files hold every fourth row each, so their arrivals interleave.
+    files = sorted(Path(awkward_dir, "raw_events.parquet").iterdir())
+
+    def land_and_load(*landing):
+        for file in landing:
+            shutil.copy(file, Path(data_dir, "raw_events.parquet"))
+        return live.incremental_event_merge(spark, data_dir, warehouse)
 
     merge = MergeTable.merge
 
-    def stop_in_march(table, changes, progress, partitions):
-        if "202603" in progress:
+    def stop_in_march(table, changes, progress):
+        if list(progress) == ["202603"]:
             raise OSError("stopped")
-        merge(table, changes, progress, partitions)
+        merge(table, changes, progress)
 
+    land_and_load(files[2])
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(MergeTable, "merge", stop_in_march)
-        merged.load(events)
-    assert merged.pending(events)[0].month == 202603
+        land_and_load(files[0], files[3])
+    stored = land_and_load(files[1]).inputFiles()
 
-    merged.load(events)
-    assert merged.pending(events) == []
-    result = live.incremental_event_merge(spark, awkward_dir, str(tmp_path))
+    result = land_and_load()
+    assert sorted(result.inputFiles()) == sorted(stored)
     assert_matches_sql(result, "incremental_event_merge", awkward_dir)
     rejected = records(awkward_dir, statement("bronze_rejected_events"))
     anonymous = sum(row["rejection_reason"] == "invalid_event_type" for row in rejected)
-    assert merged.quarantine.read().count() == anonymous > 0
+    assert MergedEvents(Warehouse(spark, warehouse)).quarantine.read().count() == anonymous > 0
+
+
+def test_rows_that_land_later_count_although_they_arrived_no_later(spark, tmp_path):
+    def sent(arrival, units):
+        anonymous = {"arrived_at": at(arrival)}
+        return [{**sale("E1", "2026-01-05", arrival), "units_sold": units}, anonymous]
+
+    data_dir = write_tables(tmp_path / "in", {"raw_events": sent("2026-03-06 12:00", "7")})
+    warehouse, landed = str(tmp_path / "out"), Path(data_dir, "raw_events.parquet", "later.parquet")
+    live.incremental_event_merge(spark, data_dir, warehouse)
+    later = sent("2026-01-06", "5") + sent("2026-03-06 11:59", "9") + sent("2026-03-06 12:00", "6")
+    pq.write_table(arrow_table(TABLES["raw_events"], later), landed)
+
+    (event,) = live.incremental_event_merge(spark, data_dir, warehouse).collect()
+    assert (event.units_sold, event.copies, event.first_arrived_at) == (7, 4, at("2026-01-06"))
+    assert MergedEvents(Warehouse(spark, warehouse)).quarantine.read().count() == 4
+
+    pq.write_table(arrow_table(TABLES["raw_events"], later + sent("2026-04-01", "1")), landed)
+    with pytest.raises(ValueError, match="changed after it was loaded"):
+        live.incremental_event_merge(spark, data_dir, warehouse)
 
 
-def test_increments_may_be_offered_out_of_order(spark, tmp_path):
-    merged = MergedEvents(Warehouse(spark, str(tmp_path)))
-    for month, units in ((3, "7"), (1, "5")):
-        resent = {**sale("E1", "2026-01-05", f"2026-0{month}-06"), "units_sold": units}
-        merged.load(cast_events(frame(spark, TABLES["raw_events"], [resent])))
-    (event,) = merged.table.read().collect()
-    assert (event.units_sold, event.copies, event.first_arrived_at) == (7, 2, datetime(2026, 1, 6))
+@pytest.mark.parametrize("sink", [sinks.DedupSink, sinks.DailyTotalsSink, sinks.LatestStockSink])
+def test_a_stream_reads_the_feed_once(spark, awkward_dir, tmp_path, sink):
+    stream = read_event_stream(spark, awkward_dir, files_per_batch=2)
+    query = sink(Warehouse(spark, str(tmp_path))).start(stream)
+    query.awaitTermination()
+    read = sum(progress.numInputRows for progress in query.recentProgress)
+    assert 0 < read <= Inputs(spark, awkward_dir)["raw_events"].count()

@@ -97,15 +97,30 @@ def test_replacing_a_table_leaves_none_of_its_old_partitions(spark, tmp_path):
     store = Warehouse(spark, str(tmp_path))
     numbers = spark.range(4).withColumn("odd", F.col("id") % 2 == 1)
     assert not store.has("gold", "numbers")
-    store.replace("gold", "numbers", numbers, ["odd"])
-    stored = store.replace("gold", "numbers", numbers.where("odd"), ["odd"])
+    store.replace("gold", "numbers", numbers, odd=F.col("odd"))
+    stored = store.replace("gold", "numbers", numbers.where("odd"), odd=F.col("odd"))
     assert_same_rows(stored.collect(), [(1, True), (3, True)])
 
 
-def test_a_folder_that_holds_anything_but_a_table_is_not_replaced(spark, tmp_path):
+@pytest.mark.parametrize("write, name", [("replace", "numbers"), ("export", "numbers.csv")])
+def test_a_failed_rewrite_leaves_the_last_good_table(spark, tmp_path, write, name):
+    store = Warehouse(spark, str(tmp_path))
+    getattr(store, write)("gold", "numbers", spark.range(3))
+    good = store.current("gold", name)
+    files = {file: file.read_bytes() for file in Path(good).iterdir()}
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        getattr(store, write)("gold", "numbers", spark.range(3).selectExpr("1 DIV id AS id"))
+    assert store.current("gold", name) == good and store.superseded("gold", name) == []
+    assert {file: file.read_bytes() for file in Path(good).iterdir()} == files
+
+    getattr(store, write)("gold", "numbers", spark.range(5))
+    assert store.superseded("gold", name) == [good]
+
+
+def test_an_export_overwrites_nothing(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     for target in (tmp_path, tmp_path / "notes.txt"):
-        with pytest.raises(FileExistsError, match="notes.txt"):
+        with pytest.raises(FileExistsError, match=f"{target.name} exists"):
             write_csv(spark.range(1), str(target))
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
@@ -124,19 +139,22 @@ def counters(spark, tmp_path):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
     schema = {"id": "bigint", "n": "bigint"}
-    return MergeTable(spark, str(tmp_path), schema, F.col("id") % 2, add_up)
+    return MergeTable(spark, str(tmp_path), schema, add_up)
 
 
 def ones(spark, count):
     return spark.range(count).withColumn("n", F.lit(1))
 
 
-def test_a_merge_rewrites_only_touched_partitions_and_ignores_replays(spark, counters, tmp_path):
-    counters.merge_batch(ones(spark, 3), 0)
-    counters.merge_batch(ones(spark, 1), 1)
-    counters.merge_batch(ones(spark, 1), 1)
-    assert_same_rows(counters.read().collect(), [(0, 2), (1, 1), (2, 1)])
-    assert counters.superseded() == [f"{tmp_path}/version=1/part=0"]
+def test_small_batches_leave_the_stored_files_alone_and_replays_are_ignored(spark, counters):
+    counters.merge_batch(ones(spark, 50_000), 0)
+    bulk = set(counters.read().inputFiles())
+    for batch in (1, 1, 2, 3, 4, 5, 6):
+        counters.merge_batch(ones(spark, 100), batch)
+    assert bulk < set(counters.read().inputFiles())
+    assert dict(counters.read().groupBy("n").count().collect()) == {7: 100, 1: 49_900}
+    # The first four small parts were compacted with the fifth.
+    assert len(counters.superseded()) == 4
 
 
 def test_a_merge_that_stops_before_its_manifest_changes_nothing(spark, counters, monkeypatch):

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwarden.functions.clock import dates_through
-from stockwarden.functions.logic import or_zero
+from stockwarden.functions.logic import decode, or_zero
 from stockwarden.operators.demand import (
     daily_sale_counts,
     kind_of_day,
@@ -17,8 +17,13 @@ from stockwarden.operators.network import stores
 from stockwarden.policy import DEFAULT_POLICY, Policy
 from stockwarden.sources.scratch import stash
 
-# A day is learned from as if it had at most this many times the store's median sales.
-_FREAK_DAY_FACTOR = 4
+
+def _quartiles(value: Column) -> Column:
+    return F.percentile(value, [0.25, 0.5, 0.75])
+
+
+def _trimean(quartiles: Column) -> Column:
+    return (quartiles[0] + 2 * quartiles[1] + quartiles[2]) / 4
 
 
 def baseline_demand_model(
@@ -28,8 +33,8 @@ def baseline_demand_model(
 
     The forecast is the store's level times a factor for the kind of day. Factors are pooled over
     the whole chain, since one store has too few weekends and paydays to show its own. Blackouts
-    and masked peaks describe the feed rather than demand, so they are not learned from, and a day
-    swollen by a storm of copies is cut down to size.
+    and masked peaks describe the feed rather than demand, so they are not learned from. Levels and
+    factors rest on trimeans, which a day swollen by a storm of copies does not carry away.
     """
     day, first_forecast = F.col("event_date"), policy.window_end.replace(day=1)
     daily = stash(daily_sale_counts(events, "node_id"))
@@ -44,22 +49,21 @@ def baseline_demand_model(
     )
 
     # A store has at most one row per day of the window here.
-    store = Window.partitionBy("node_id")
-    believable = F.least("sales", _FREAK_DAY_FACTOR * F.percentile("sales", 0.5).over(store))
-    training = training.withColumn("believable", believable)
-    training = training.withColumn("level", F.avg("believable").over(store))
-    levels = training.groupBy("node_id", "level").agg(F.avg("sales").alias("training_mean"))
-    factors = training.groupBy(kind_of_day("event_date").alias("kind")).agg(
-        (F.sum("believable") / F.sum("level")).alias("factor")
-    )
+    training = stash(training.withColumn("kind", kind_of_day("event_date")))
+    quartiles = _quartiles(F.col("sales"))
+    usual = training.withColumn("usual", _trimean(quartiles.over(Window.partitionBy("node_id"))))
+    of_kind = usual.groupBy("node_id", "usual", "kind").agg(_trimean(quartiles).alias("own"))
     # Rounding hides the order in which tasks added their sums up, which keeps runs repeatable.
-    factor = F.coalesce(F.round("factor", 6), F.lit(1.0))
+    pooled = of_kind.groupBy("kind").agg(F.round(F.sum("own") / F.sum("usual"), 6))
+    factor = decode("kind", dict(pooled.collect()), 1.0)
+    levels = training.groupBy("node_id").agg(
+        _trimean(_quartiles(F.col("sales") / factor)).alias("level"),
+        F.avg("sales").alias("training_mean"),
+    )
     last_month = dates_through(F.lit(first_forecast), F.lit(policy.window_end))
-    # The broadcast side has one row for each of the three kinds of day.
     return (
         levels.withColumn("event_date", F.explode(last_month))
         .withColumn("kind", kind_of_day("event_date"))
-        .join(F.broadcast(factors), "kind", "left")
         .join(daily.where(day >= first_forecast), ["node_id", "event_date"], "left")
         .select(
             "node_id",

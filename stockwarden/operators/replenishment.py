@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockwarden.functions.logic import exact, holds, or_zero, present
 from stockwarden.operators.network import stores, supply_chains
-from stockwarden.operators.ordered import position, running_sum, scan, total
+from stockwarden.operators.ordered import position, running_min, running_sum, scan, total
 from stockwarden.operators.skew import lookup
 from stockwarden.policy import DEFAULT_POLICY, Policy
 from stockwarden.sources.scratch import stash
@@ -83,22 +83,28 @@ def _with_hub_stock(requests: DataFrame, stock: DataFrame, at_hub: list[str]) ->
 def _grant_whole_needs(requests: DataFrame, stock: DataFrame) -> DataFrame:
     """Serve each mother hub's queue in order, skipping needs that no longer fit.
 
-    Each pass grants the longest head of every queue that the stock covers, which is a running sum.
-    The need that follows cannot be met, nor can any other above what is left, so those leave the
-    queue and the rest try again. No queue is ever walked by a single task.
+    A need is small if it is at most half of the stock. Each pass grants small needs by a running
+    sum and skips large ones, up to the first large need that fits or small one that does not.
+    Either leaves less than half of the stock, so the passes are no more than its binary digits,
+    however long the queue. No queue is ever walked by a single task.
     """
-    at_mother = ["mother_hub_id", "product_id"]
-    fits = F.col("need") <= F.col("available")
-    granted = F.col("asked") <= F.col("available")
-    asked, given = {"asked": running_sum("need")}, {"given": total(F.when(granted, F.col("need")))}
-    waiting = _with_hub_stock(requests, stock, at_mother).where(fits)
+    at_mother, need, available = ["mother_hub_id", "product_id"], F.col("need"), F.col("available")
+    small = need <= available - need
+    fits = F.col("asked") + F.when(small, 0).otherwise(need) <= available
+    undecided = holds(F.col("last_turn") < F.col("node_id"))
+    granted = fits & ~undecided
+    steps = (
+        {"asked": running_sum(F.when(small, need))},
+        {"last_turn": running_min(F.when(small != fits, F.col("node_id")))},
+        {"given": total(F.when(granted, need))},
+    )
+    waiting = _with_hub_stock(requests, stock, at_mother).where(need <= available)
     passes = []
     while not passes or not waiting.isEmpty():
-        queue = stash(scan(waiting, at_mother, ["node_id"], asked, given))
+        queue = stash(scan(waiting, at_mother, ["node_id"], *steps))
         passes.append(queue.where(granted))
-        left = F.col("available") - F.col("given")
-        refused = queue.where(~granted).withColumn("available", left)
-        waiting = refused.where(fits).drop(*asked, *given)
+        rest = queue.where(undecided).withColumn("available", available - F.col("given"))
+        waiting = rest.where(need <= available).select(*waiting.columns)
     return reduce(DataFrame.unionByName, passes).select(
         *SHELF, F.col("mother_hub_id").alias("source_node"), F.col("need").alias("allocated")
     )

@@ -6,6 +6,7 @@ import random
 from datetime import date, datetime, timedelta
 from statistics import fmean
 
+import pytest
 from pyspark.sql import functions as F
 
 from stockwarden.operators import forecast, ledger, replenishment
@@ -63,6 +64,23 @@ def test_allocation_agrees_with_stores_taking_turns(either_spark):
     assert_same_rows(allocate(either_spark, hubs | stores, stock, needs).collect(), expected)
 
 
+@pytest.mark.parametrize("stock", [1000, 40_000])
+def test_a_long_queue_of_alternating_needs_takes_few_passes(spark, monkeypatch, stock):
+    amounts = [need for large in range(1000, 0, -1) for need in (1, large)]
+    needs = {(f"DS{number:04}", "P"): need for number, need in enumerate(amounts)}
+    left, expected = stock, []
+    for shelf, need in needs.items():
+        given = need if need <= left else 0
+        left -= given
+        expected.append((*shelf, need, "MH" if given else None, given))
+
+    queues, scan = [], replenishment.scan
+    monkeypatch.setattr(replenishment, "scan", lambda *given: queues.append(given) or scan(*given))
+    parents = {"MH": None, "RH": "MH", **{store: "RH" for store, _ in needs}}
+    assert_same_rows(allocate(spark, parents, {("MH", "P"): stock}, needs).collect(), expected)
+    assert sum("mother_hub_id" in keys for _, keys, *_ in queues) <= stock.bit_length()
+
+
 def test_transfers_conserve_stock_and_orphans_move_none(spark):
     transfer = {"units_transferred": 30, "destination_node": "DS_A"}
     moves = events(

@@ -9,26 +9,21 @@ from pyspark.sql import functions as F
 
 from stockwarden.faults.catalogue import FLAG_OF_MODE, fault_catalogue
 from stockwarden.faults.drill import Drill, as_received, verdict
-from stockwarden.faults.modes import THROTTLED_DAYS
 from stockwarden.functions.clock import event_date
 from stockwarden.functions.logic import holds
-from stockwarden.functions.parsing import commas_as_dots, exceeds_decimals
 from stockwarden.operators.bronze import flag_events
 from stockwarden.operators.clocks import in_dead_hours
-from stockwarden.operators.coverage import snapshot_completeness
+from stockwarden.operators.coverage import observed_dates, snapshot_completeness
 from stockwarden.operators.demand import daily_sale_counts, masked_spike_days
 from stockwarden.operators.ingest import accept_events, cast_events
 from stockwarden.operators.nodes import flag_city_corrupt
-from stockwarden.operators.stock_checks import out_of_order_events
+from stockwarden.operators.repairs import round_precision
+from stockwarden.operators.stock_checks import ghost_sales, out_of_order_events
 from stockwarden.policy import DEFAULT_POLICY, Policy
 from stockwarden.sources.schemas import EVENTS
 from stockwarden.sources.scratch import stash
-from stockwarden.sources.tables import constant_table
 from stockwarden.vocabulary import SALE
 
-# Scanners report their lag to this many decimal places.
-_LAG_PLACES = 3
-
 
 def detection_recall(
     drill: Drill,
@@ -56,8 +51,9 @@ def detection_recall(
         _score_events(flag_events(events, devices, formats, policy)),
         cities.agg(*_score(9, "flag_city_corrupt", "node", "corrupted", flag_city_corrupt(policy))),
         _score_blackouts(drill, clean, events, cities, policy),
-        _score_masking(drill, events, policy),
-        _score_swaps(events),
+        _score_masking(drill, clean, events, policy),
+        _score_sales(12, "ghost_sales", events, ghost_sales(events, policy)),
+        _score_sales(25, "out_of_order_events", events, out_of_order_events(events)),
     )
     caught = F.col("caught")
     return (
@@ -87,11 +83,12 @@ def _score(
 
 def _score_events(bronze: DataFrame) -> DataFrame:
     """All modes whose detector judges single events, in one pass."""
-    noisy = exceeds_decimals(commas_as_dots(F.col("processing_lag_hours_raw")), _LAG_PLACES)
     detectors = {mode: (flag, F.col(flag)) for mode, flag in FLAG_OF_MODE.items()} | {
         2: ("dead_hour_events", F.col("on_old_firmware") & in_dead_hours()),
-        21: ("excess_precision", noisy),
+        21: ("round_lags", F.col("precision_rounded")),
     }
+    # The flag marks only extreme ghost sales. The detector that lists them all is scored instead.
+    del detectors[12]
     injected = {mode: F.col(f"has_{mode}") for mode in detectors}
     # Nothing tells an exact copy from its original, so both count as the fault.
     injected[13] |= F.col("has_copy")
@@ -99,7 +96,8 @@ def _score_events(bronze: DataFrame) -> DataFrame:
         F.struct(*_score(mode, name, "event", injected[mode], reported))
         for mode, (name, reported) in detectors.items()
     )
-    return bronze.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    rounded = round_precision(bronze, "processing_lag_hours")
+    return rounded.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
 def _dropped_by(drill: Drill, mode: int, *unit: str | Column) -> DataFrame:
@@ -123,20 +121,19 @@ def _score_blackouts(
     )
 
 
-def _score_masking(drill: Drill, events: DataFrame, policy: Policy) -> DataFrame:
-    spikes = constant_table(events.sparkSession, ["spike_date"], [[day] for day in THROTTLED_DAYS])
+def _score_masking(drill: Drill, clean: DataFrame, events: DataFrame, policy: Policy) -> DataFrame:
+    """Every day of the clean log is judged, so a quiet ordinary day is a false alarm."""
+    days = observed_dates(clean).toDF("spike_date")
     return (
-        masked_spike_days(daily_sale_counts(events), spikes, policy)
-        .join(_dropped_by(drill, 23, event_date().alias("spike_date")), "spike_date", "left")
+        masked_spike_days(daily_sale_counts(events), days, policy)
+        .join(_dropped_by(drill, 23, event_date().alias("spike_date")), "spike_date", "full")
         .agg(*_score(23, "masked_spike_days", "day", "lost_rows", "masked"))
     )
 
 
-def _score_swaps(events: DataFrame) -> DataFrame:
-    swapped = events.where(F.col("has_25") & (F.col("event_type") == SALE))
-    reported = out_of_order_events(events).select("event_id", F.lit(True).alias("reported"))
-    return (
-        swapped.select("event_id", "has_25")
-        .join(reported.distinct(), "event_id", "full")
-        .agg(*_score(25, "out_of_order_events", "sale", "has_25", "reported"))
-    )
+def _score_sales(mode: int, detector: str, events: DataFrame, found: DataFrame) -> DataFrame:
+    faulty = events.where(F.col(f"has_{mode}") & (F.col("event_type") == SALE))
+    injected = faulty.select("event_id", F.lit(True).alias("faulty")).distinct()
+    reported = found.select("event_id", F.lit(True).alias("reported")).distinct()
+    both = injected.join(reported, "event_id", "full")
+    return both.agg(*_score(mode, detector, "sale", "faulty", "reported"))

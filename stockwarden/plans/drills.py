@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwarden.faults import modes, recall, sampling
+from stockwarden.faults import modes, phantoms, recall, sampling
 from stockwarden.faults.drill import Drill, as_received, injection_totals
 from stockwarden.functions.events import is_type
 from stockwarden.operators.profiles import visible_faults
@@ -173,6 +173,20 @@ def inject_all_faults(
     return log
 
 
+def phantom_delivery_drill(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    seed: int = DEFAULT_SEED,
+    deliveries: int = 10,
+) -> DataFrame:
+    """Let ten logged deliveries never arrive, and show which of them the detector finds."""
+    clean, store = Inputs(spark, data_dir)["clean_events"], Warehouse(spark, warehouse)
+    chosen = phantoms.choose_phantoms(clean, deliveries, seed)
+    corrupted = store.replace(_DRILLS, "phantom_events", phantoms.without_arrivals(clean, chosen))
+    return phantoms.judge_phantoms(corrupted, chosen)
+
+
 def detection_recall(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY, seed: int = DEFAULT_SEED
 ) -> DataFrame:

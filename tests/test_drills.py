@@ -21,7 +21,7 @@ from stockwarden.plans.sql import statement
 from stockwarden.sources.schemas import EVENTS, NODES, SCANNERS
 from stockwarden.sources.warehouse import REPORTS, Warehouse
 from stockwarden.vocabulary import DELIVERY, LATERAL, RETURN, SALE, SNAPSHOT
-from tests.support import at, events, frame, records, values
+from tests.support import at, events, frame, records, values, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -245,7 +245,7 @@ def test_swaps_go_on_until_no_pair_is_left(spark):
 
 
 def lines_of(folder: Path) -> list[str]:
-    files = folder.glob("*.csv")
+    files = folder.glob("*/*.csv")
     return sorted(line for file in files for line in file.read_text().splitlines()[1:])
 
 
@@ -284,6 +284,29 @@ def test_recall_tells_sure_detectors_from_partial_ones(spark, medium_dir):
     for mode in (9, 10, 16, 17, 19, 20, 22):
         assert (scores[mode].recall, scores[mode].precision) == (1, 1)
     assert scores[15].recall == 1
-    # Ghost sales exceed the stock by at most the flag's margin, and drift shows only at the start.
-    assert scores[12].recall < 0.5 and scores[1].recall < 0.5
+    assert scores[12].recall == 1
+    # Drift shows only at the start of the window.
+    assert scores[1].recall < 0.5
     assert scores[18].false_alarms > 0
+
+
+def test_a_quiet_ordinary_day_is_a_false_alarm_of_masking(spark, tmp_path):
+    days = [5] * 200 + [6] * 200 + [7]
+    sales = [
+        {"event_id": f"E{n}", "event_type": SALE, "event_timestamp": datetime(2026, 1, day, 12)}
+        for n, day in enumerate(days)
+    ]
+    scores = drills.detection_recall(spark, write_tables(tmp_path, {"clean_events": sales}))
+    (masking,) = scores.where("mode = 23").collect()
+    assert (masking.injected, masking.false_alarms) == (0, 1)
+
+
+def test_phantom_deliveries_change_only_counts_and_are_caught(spark, medium_dir, clean, tmp_path):
+    outcomes = drills.phantom_delivery_drill(spark, medium_dir, str(tmp_path)).collect()
+    injected = [row for row in outcomes if row.outcome != "false_alarm"]
+    assert len(injected) == 10 and sum(row.outcome == "caught" for row in injected) > 5
+    stored = Warehouse(spark, str(tmp_path)).read("drills", "phantom_events").collect()
+    changed = [row for row in stored if any(row[n] != clean[row.event_id][n] for n in EVENTS)]
+    assert len(stored) == len(clean) and {row.event_type for row in changed} == {SNAPSHOT}
+    lost = sum(clean[row.event_id]["stock_on_hand"] - row.stock_on_hand for row in changed)
+    assert lost == sum(row.units_transferred for row in injected)

@@ -1,14 +1,16 @@
 WITH days AS (
-    SELECT product_id, sale_date, base_price, sum(units * price) AS revenue, sum(units) AS sold
+    SELECT
+        product_id, sale_date, base_price, sum(units * rough_price) AS revenue, sum(units) AS sold,
+        if(count(price) = count(*), sum(units * price), NULL) AS exact_revenue
     FROM parsed_prices
     JOIN dim_product USING (product_id)
-    WHERE sale_date IS NOT NULL AND units > 0 AND price IS NOT NULL AND isfinite(base_price) AND base_price > 0
+    WHERE sale_date IS NOT NULL AND units > 0 AND number IS NOT NULL AND isfinite(base_price) AND base_price > 0
     GROUP BY ALL
 ),
 last_normal AS (
     SELECT product_id, max(sale_date) AS day
     FROM days
-    WHERE revenue <= 1.10 * base_price::DECIMAL(24, 10) * sold::INT
+    WHERE ifnull(exact_revenue <= 1.10 * base_price::DECIMAL(24, 10) * sold::INT, revenue <= 1.10 * base_price * sold)
     GROUP BY ALL
 )
 SELECT

@@ -4,6 +4,9 @@ One head looks back over a window of embedded subwords, with a learned bias per
 result and the current subword pass a rectified layer, and a softmax gives the class of the next
 subword. With a single head, the query and key projections are one matrix, and the value projection
 is part of the layer that follows.
+
+Arrays are laid out by feature, position and window, so that all loops run along a batch of windows.
+The causal mask is a list of the pairs of positions that it lets through; no other is computed.
 """
 
 from __future__ import annotations
@@ -18,7 +21,8 @@ type Weights = dict[str, np.ndarray]
 
 # Scores are held within this range, so that their exponentials stay within single precision.
 _LARGEST_SCORE = 40.0
-_WINDOWS_AT_ONCE = 256
+_WINDOWS_PER_STEP = 256
+_WINDOWS_SCORED_AT_ONCE = 768
 
 
 class Shape(NamedTuple):
@@ -35,22 +39,22 @@ class Windows(NamedTuple):
     """Windows over texts that lie one after the other, each behind the end mark of the last."""
 
     starts: np.ndarray  # the first token that each predicts
-    firsts: np.ndarray  # the first that counts
     ends: np.ndarray  # where its text ends
+    opens: np.ndarray  # whether it is the first of its text
 
-    def places(self, chosen: np.ndarray | slice, context: int) -> tuple[np.ndarray, np.ndarray]:
-        """The positions that some windows predict, and which of them count."""
-        places, ends = self.starts[chosen, None] + np.arange(context), self.ends[chosen, None]
-        return np.minimum(places, ends - 1), (places >= self.firsts[chosen, None]) & (places < ends)
+    def places(self, chosen: np.ndarray, context: int) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens that some windows predict at each position, and which are in their text."""
+        places, ends = self.starts[chosen] + np.arange(context)[:, None], self.ends[chosen]
+        return np.minimum(places, ends - 1), places < ends
 
 
 def windows_over(offsets: np.ndarray, context: int, overlap: int) -> Windows:
-    """Overlapping windows in which every token of every text counts exactly once."""
+    """Windows that cover every text, each sharing ``overlap`` tokens with the one before."""
     stride = context - overlap
     counts = np.maximum(-(-(np.diff(offsets) - overlap) // stride), 1)
     number = ranges(np.zeros_like(counts), counts)
     starts = np.repeat(offsets[:-1], counts) + stride * number
-    return Windows(starts, starts + overlap * (number > 0), np.repeat(offsets[1:], counts))
+    return Windows(starts, np.repeat(offsets[1:], counts), number == 0)
 
 
 def initial_weights(shape: Shape, class_counts: np.ndarray, seed: int) -> Weights:
@@ -74,39 +78,51 @@ class _Pass(NamedTuple):
 
     embedded: np.ndarray
     queries: np.ndarray
-    attention: np.ndarray
+    attention: np.ndarray  # one row per pair of the mask
     attended: np.ndarray
     hidden: np.ndarray
     odds: np.ndarray
 
 
-def _distances(context: int) -> np.ndarray:
-    return np.subtract.outer(np.arange(context), np.arange(context))
+def _causal_mask(context: int, skipped: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The query and key of each pair, by query. The first ``skipped`` positions ask nothing."""
+    return np.nonzero(np.arange(skipped, context)[:, None] >= np.arange(context))
 
 
-def _exponentials(scores: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(scores, -_LARGEST_SCORE, _LARGEST_SCORE, out=scores), out=scores)
+def _products(queries: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The inner product of each pair of the mask. The queries are the last positions."""
+    asking = enumerate(queries.swapaxes(0, 1), keys.shape[1] - queries.shape[1] + 1)
+    return np.concatenate([np.einsum("fw,fkw->kw", own, keys[:, :seen]) for seen, own in asking])
 
 
-def _flat(batch: np.ndarray) -> np.ndarray:
-    return batch.reshape(-1, batch.shape[-1])
+def _weighted_sums(shares: np.ndarray, values: np.ndarray, skipped: int = 0) -> np.ndarray:
+    """For each query of the mask, the sum of the values that it sees, weighted by their pairs."""
+    sums, done = np.empty(values[:, skipped:].shape, values.dtype), 0
+    for seen, own in enumerate(sums.swapaxes(0, 1), skipped + 1):
+        np.einsum("kw,fkw->fw", shares[done : done + seen], values[:, :seen], out=own)
+        done += seen
+    return sums
 
 
-def _row_sums(batch: np.ndarray) -> np.ndarray:
-    """Sums along the short last axis, which a product does several times faster than ``sum``."""
-    return (_flat(batch) @ np.ones(batch.shape[-1], batch.dtype)).reshape(*batch.shape[:-1], 1)
+def _exponentials(scores: np.ndarray) -> np.ndarray:
+    return np.exp(np.clip(scores, -_LARGEST_SCORE, _LARGEST_SCORE, out=scores), out=scores)
 
 
-def _forward(weights: Weights, inputs: np.ndarray) -> _Pass:
-    embedded = weights["embedding"].take(inputs, axis=0)
-    queries = (_flat(embedded) @ weights["query"]).reshape(embedded.shape)
-    distances = _distances(inputs.shape[1])
-    attention = _exponentials(queries @ embedded.mT)
-    # The bias and the causal mask in one: later subwords weigh nothing.
-    attention *= np.exp(weights["distance"])[distances] * (distances >= 0)
-    attention *= 1 / _row_sums(attention)
-    attended = attention @ embedded
-    hidden = weights["from_token"] @ _flat(embedded).T + weights["from_context"] @ _flat(attended).T
+def _flat(batch: np.ndarray) -> np.ndarray:
+    return batch.reshape(len(batch), -1)
+
+
+def _forward(weights: Weights, inputs: np.ndarray, skipped: int = 0) -> _Pass:
+    embedded = weights["embedding"].T.take(inputs, axis=1)
+    current, (query, key) = _flat(embedded[:, skipped:]), _causal_mask(len(inputs), skipped)
+    queries = (weights["query"].T @ current).reshape(len(current), -1, inputs.shape[1])
+    attention = _products(queries, embedded)
+    attention += weights["distance"][skipped + query - key, None]
+    totals = (query == np.arange(queries.shape[1])[:, None]) @ _exponentials(attention)
+    attention *= (1 / totals)[query]
+    attended = _weighted_sums(attention, embedded, skipped)
+    hidden = weights["from_token"] @ current
+    hidden += weights["from_context"] @ _flat(attended)
     hidden += weights["hidden_bias"]
     np.maximum(hidden, 0, out=hidden)
     scores = weights["output"] @ hidden
@@ -114,11 +130,15 @@ def _forward(weights: Weights, inputs: np.ndarray) -> _Pass:
     return _Pass(embedded, queries, attention, attended, hidden, _exponentials(scores))
 
 
+def _cells(targets: np.ndarray) -> np.ndarray:
+    """Where each token's target class lies among the flattened odds."""
+    return targets.ravel().astype(np.int64) * targets.size + np.arange(targets.size)
+
+
 def log_likelihoods(weights: Weights, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """The natural logarithm of the probability of each target class in a batch of windows."""
-    odds = _forward(weights, inputs).odds
-    chosen = odds.take(targets.ravel() * targets.size + np.arange(targets.size))
-    return np.log(chosen / odds.sum(axis=0)).reshape(targets.shape)
+    """The natural log probability of the target classes, given for a batch's last positions."""
+    odds = _forward(weights, inputs, len(inputs) - len(targets)).odds
+    return np.log(odds.take(_cells(targets)) / odds.sum(axis=0)).reshape(targets.shape)
 
 
 def gradients(
@@ -126,26 +146,33 @@ def gradients(
 ) -> Weights:
     """The gradient of the mean negative log likelihood of the targets that count."""
     embedded, queries, attention, attended, hidden, d_scores = _forward(weights, inputs)
-    shares = (counted / counted.sum()).astype(hidden.dtype).ravel()
+    shares = counted.ravel().astype(hidden.dtype) / int(np.count_nonzero(counted))
     d_scores *= shares / d_scores.sum(axis=0)
-    d_scores.ravel()[targets.ravel() * targets.size + np.arange(targets.size)] -= shares
-    d_hidden = (weights["output"].T @ d_scores) * (hidden > 0)
-
-    d_attended = (d_hidden.T @ weights["from_context"]).reshape(embedded.shape)
-    d_attention = d_attended @ embedded.mT
-    d_attention -= _row_sums(d_attended * attended)
+    d_scores.ravel()[_cells(targets)] -= shares
+    d_hidden = weights["output"].T @ d_scores
+    d_hidden *= hidden > 0
+
+    query, key = _causal_mask(len(inputs))
+    d_attended = (weights["from_context"].T @ d_hidden).reshape(embedded.shape)
+    d_attention = _products(d_attended, embedded)
+    d_attention -= np.einsum("fqw,fqw->qw", d_attended, attended)[query]
     d_attention *= attention
-    d_queries = _flat(d_attention @ embedded)
-    d_embedded = weights["from_token"].T @ d_hidden + weights["query"] @ d_queries.T
-    d_embedded += _flat(attention.mT @ d_attended + d_attention.mT @ queries).T
-
-    rows, distances = len(weights["embedding"]), np.abs(_distances(inputs.shape[1]))
+    d_queries = _flat(_weighted_sums(d_attention, embedded))
+    d_embedded = weights["from_token"].T @ d_hidden
+    d_embedded += weights["query"] @ d_queries
+    # Seen from the keys, the mask is the same with time reversed.
+    by_key, reversed_in_time = np.lexsort([-query, -key]), np.s_[:, ::-1]
+    d_keys = d_embedded.reshape(embedded.shape)[reversed_in_time]
+    d_keys += _weighted_sums(attention[by_key], d_attended[reversed_in_time])
+    d_keys += _weighted_sums(d_attention[by_key], queries[reversed_in_time])
+
+    rows = len(weights["embedding"])
     return {
         "embedding": np.stack([np.bincount(inputs.ravel(), part, rows) for part in d_embedded], 1),
-        "query": _flat(embedded).T @ d_queries,
-        "distance": np.bincount(distances.ravel(), d_attention.sum(axis=0).ravel()),
-        "from_token": d_hidden @ _flat(embedded),
-        "from_context": d_hidden @ _flat(attended),
+        "query": _flat(embedded) @ d_queries.T,
+        "distance": np.bincount(query - key, d_attention.sum(axis=1)),
+        "from_token": d_hidden @ _flat(embedded).T,
+        "from_context": d_hidden @ _flat(attended).T,
         "hidden_bias": d_hidden.sum(axis=1, keepdims=True),
         "output": d_scores @ hidden.T,
         "output_bias": d_scores.sum(axis=1, keepdims=True),
@@ -170,14 +197,15 @@ def train(
     batches: list[np.ndarray] = []
     while len(batches) < min_steps:
         order = random.permutation(len(windows.starts))
-        batches += np.array_split(order, -(-len(order) // _WINDOWS_AT_ONCE))
+        batches += np.array_split(order, -(-len(order) // _WINDOWS_PER_STEP))
 
     values = flatten(weights)
     weights = shaped_like(weights, values)
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step, batch in enumerate(batches, 1):
         places, counted = windows.places(batch, context)
-        slope = flatten(gradients(weights, _at(inputs, places), _at(targets, places), counted))
+        seen = inputs.take(places).astype(np.int64)
+        slope = flatten(gradients(weights, seen, targets.take(places), counted))
         mean += 0.1 * (slope - mean)
         square += 0.01 * (slope * slope - square)
         size = rate * (1 - (step - 1) / len(batches)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
@@ -188,13 +216,16 @@ def train(
 def score_tokens(
     weights: Weights, inputs: np.ndarray, targets: np.ndarray, offsets: np.ndarray, overlap: int
 ) -> np.ndarray:
-    """The log likelihood of every token's class, each from the one window in which it counts."""
+    """The log likelihood of every token's class, each from the first window that holds it."""
     context = len(weights["distance"])
     windows, scores = windows_over(offsets, context, overlap), np.zeros(len(targets), np.float32)
-    for first in range(0, len(windows.starts), _WINDOWS_AT_ONCE):
-        places, counted = windows.places(slice(first, first + _WINDOWS_AT_ONCE), context)
-        found = log_likelihoods(weights, _at(inputs, places), _at(targets, places))
-        scores[places[counted]] = found[counted]
+    for skipped, alike in ((0, windows.opens), (overlap, ~windows.opens)):
+        chosen = np.flatnonzero(alike)
+        for first in range(0, len(chosen), _WINDOWS_SCORED_AT_ONCE):
+            places, inside = windows.places(chosen[first:][:_WINDOWS_SCORED_AT_ONCE], context)
+            fresh, counted = places[skipped:], inside[skipped:]
+            found = log_likelihoods(weights, inputs.take(places), targets.take(fresh))
+            scores[fresh[counted]] = found[counted]
     return scores
 
 
@@ -208,7 +239,3 @@ def shaped_like(weights: Weights, values: np.ndarray) -> Weights:
     names = sorted(weights)
     parts = np.split(values, np.cumsum([weights[name].size for name in names]))
     return {name: part.reshape(weights[name].shape) for name, part in zip(names, parts)}
-
-
-def _at(tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
-    return tokens.take(places).astype(np.int64)

@@ -36,7 +36,7 @@ from stockwarden.llm.attention import (
 )
 from stockwarden.llm.storage import settle
 from stockwarden.llm.tallies import Occurrences, Totals, with_corpus_totals
-from stockwarden.llm.texts import NOT_SPACE, chunks, per_chunk, split_words, text_bytes
+from stockwarden.llm.texts import NOT_SPACE, Words, chunks, per_chunk, split_words, text_bytes
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # Added to every count, so that what training never saw has a probability too.
@@ -61,7 +61,7 @@ class _Coding(NamedTuple):
 
     def examples(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The input and target at each position. Every text starts from an end mark."""
-        return self.rows[np.roll(ids, 1)], self.classes[ids]
+        return self.rows.take(np.roll(ids, 1)), self.classes.take(ids)
 
 
 class Speller:
@@ -80,18 +80,18 @@ class Speller:
     def _encoding(self) -> tiktoken.Encoding:
         return tiktoken.Encoding("", pat_str=_PIECE, mergeable_ranks=self.ranks, special_tokens={})
 
-    def spell(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of each text and its end mark, as a ragged array. Each word is spelt once."""
-        words = split_words(texts, NOT_SPACE)
-        encoded = words.strings().dictionary_encode()
-        letters, edges = unpacked(encoded.dictionary, np.uint8)
+    def spell(
+        self, words: pa.DictionaryArray, offsets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Texts as a ragged array of words, turned into one of ids with an end mark after each."""
+        letters, edges = unpacked(words.dictionary, np.uint8)
         listed = np.insert(letters, edges[:-1], ord(" ")).tobytes().decode(errors="replace")
         spelt = self._encoding.encode_to_numpy(listed, disallowed_special=()).astype(np.uint16)
 
         spellings = np.append(np.flatnonzero(self._opens_word[spelt]), len(spelt))
-        word = encoded.indices.to_numpy()
+        word = words.indices.to_numpy()
         lengths = np.diff(spellings)[word]
-        ids, offsets = spelt[ranges(spellings[word], lengths)], offsets_of(lengths)[words.offsets]
+        ids, offsets = spelt[ranges(spellings[word], lengths)], offsets_of(lengths)[offsets]
         return np.insert(ids, offsets[1:], self.end_mark), offsets + np.arange(len(offsets))
 
 
@@ -140,7 +140,7 @@ def score_texts(
     def score(column: pa.Array) -> pa.Array:
         ids, offsets = unpacked(column, np.uint16)
         logs = score_tokens(weights, *coding.examples(ids), offsets, shape.overlap)
-        return pa.array(sums(logs + coding.log_shares[ids], offsets, np.float64) / np.log(10))
+        return pa.array(sums(logs + coding.log_shares.take(ids), offsets, np.float64) / np.log(10))
 
     denominator = tokens + SMOOTHING * (round(words) + (ends > 0) + 1)
     base = F.col("log_counts") + F.log10(F.lit(ends + SMOOTHING))
@@ -157,27 +157,31 @@ def score_texts(
 
 
 def _words(block: pa.Table) -> Occurrences:
-    """Every word of a block. Only those of training texts add to the counts."""
-    parts = [split_words(block["text"][part], NOT_SPACE) for part in chunks(block["text"])]
-    lengths = np.concatenate([np.diff(words.offsets) for words in parts])
-    weights = np.repeat(block["training"].to_numpy(), lengths)
-    hashes = np.concatenate([words.hashes() for words in parts])
-    return Occurrences(hashes, offsets_of(lengths), weights)
+    """The distinct words of a block, each weighing as often as training texts hold it."""
+    words = split_words(block["text"], NOT_SPACE)
+    encoded = words.strings().dictionary_encode()
+    distinct = Words(*unpacked(encoded.dictionary, np.uint8), offsets_of([len(encoded.dictionary)]))
+    in_training = np.repeat(block["training"].to_numpy(), np.diff(words.offsets))
+    counts = np.bincount(encoded.indices.to_numpy()[in_training], minlength=distinct.offsets[-1])
+    return Occurrences(distinct.hashes(), words.offsets, counts, details=encoded)
 
 
 def _encode(block: pa.Table, found: Occurrences, totals: Totals, speller: Speller) -> pa.Table:
     """Each text's sums over the counts of its words, and its subword ids."""
-    ids, offsets = speller.spell(block["text"])
-    # Each of a word's c occurrences in training adds 1/c to the size of the vocabulary.
-    novelty = found.weights / np.maximum(totals.counts, 1)
+
+    def over_words(values: np.ndarray, dtype: type) -> np.ndarray:
+        return sums(values[found.details.indices.to_numpy()], found.offsets, dtype)
+
+    ids, offsets = speller.spell(found.details, found.offsets)
     return pa.table(
         {
             "doc_id": block["doc_id"],
             "training": block["training"],
             "n_tokens": np.diff(found.offsets) + 1,
-            "known_words": sums(totals.counts > 0, found.offsets),
-            "log_counts": sums(np.log10(totals.counts + SMOOTHING), found.offsets, np.float64),
-            "new_words": sums(novelty, found.offsets, np.float64),
+            "known_words": over_words(totals.counts > 0, np.int64),
+            "log_counts": over_words(np.log10(totals.counts + SMOOTHING), np.float64),
+            # Each of a word's c occurrences in training adds 1/c to the size of the vocabulary.
+            "new_words": over_words(1 / np.maximum(totals.counts, 1), np.float64),
             "n_subwords": np.diff(offsets),
             "ids": packed(ids, offsets),
         }

@@ -186,7 +186,7 @@ def _chained(before: np.ndarray, after: np.ndarray) -> np.ndarray:
 
 
 def _anchors(block: pa.Table, window: int, anchor_bytes: int, by_holder: bool) -> Occurrences:
-    """The runs of windows that share an anchor. Their places are a first window and a number."""
+    """The runs of windows that share an anchor. Their details are a first window and a count."""
     data, offsets = unpacked(block["text"], np.uint8)
     breaks = np.zeros(len(data) + 1, bool)
     breaks[offsets] = breaks[np.maximum(offsets[1:] - window + 1, offsets[:-1])] = True
@@ -221,10 +221,10 @@ def _pieces(
     repeats, text = totals.counts > 1, owners(found.offsets)
     shard = (found.keys if found.labels is None else totals.labels).astype(np.int64)
     edges = np.append(np.flatnonzero(opens_run(text, repeats, shard)), len(text))
-    windows = sums(found.places[1] * repeats, edges)
+    windows = sums(found.details[1] * repeats, edges)
     parts = -(-windows // longest)
     run, skipped = np.repeat(edges[:-1], parts), longest * ranges(np.zeros_like(parts), parts)
-    starts, text = found.places[0][run] + skipped, text[run]
+    starts, text = found.details[0][run] + skipped, text[run]
     ends = starts + np.minimum(np.repeat(windows, parts) - skipped, longest) + window - 1
     content = (data[start:end].tobytes() for start, end in zip(starts.tolist(), ends.tolist()))
     return pa.table(

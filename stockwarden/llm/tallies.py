@@ -27,10 +27,10 @@ class Occurrences(NamedTuple):
     """The keys found in a block of texts."""
 
     keys: np.ndarray  # evenly spread 64-bit hashes
-    offsets: np.ndarray  # the offsets of the texts among the keys
+    offsets: np.ndarray  # the offsets of the texts among the occurrences
     weights: np.ndarray | None = None  # what each adds to its key's count; 1 if not given
     labels: np.ndarray | None = None  # 32-bit values, of which each key keeps the least
-    places: np.ndarray | None = None  # where each was found; stays in its block
+    details: object = None  # whatever else ``finish`` wants to know; stays in its block
 
 
 class Totals(NamedTuple):

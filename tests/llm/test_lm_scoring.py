@@ -6,6 +6,7 @@ import math
 import os
 import random
 from collections import Counter
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from stockwarden.llm import attention
 from stockwarden.llm.arrays import offsets_of
 from stockwarden.llm.lm_scoring import DEFAULT_VOCABULARY, Speller, score_texts
+from stockwarden.llm.texts import NOT_SPACE, split_words
 from tests.llm.corpora import documents, odd_rows, spaced_words
 from tests.support import assert_same_rows
 
@@ -30,7 +32,7 @@ def weights():
 
 def test_gradients_agree_with_small_steps(weights):
     rng = np.random.default_rng(2)
-    inputs, targets, counted = (rng.integers(0, n, (3, 6)) for n in (7, 5, 2))
+    inputs, targets, counted = (rng.integers(0, n, (6, 3)) for n in (7, 5, 2))
 
     def loss():
         return -attention.log_likelihoods(weights, inputs, targets)[counted > 0].mean()
@@ -46,24 +48,31 @@ def test_gradients_agree_with_small_steps(weights):
 def test_predictions_add_up_to_one_and_see_only_the_past(weights):
     def chances(inputs):
         batch, targets = np.tile(inputs, (5, 1)), np.arange(5).repeat(6).reshape(5, 6)
-        return np.exp(attention.log_likelihoods(weights, batch, targets))
+        return np.exp(attention.log_likelihoods(weights, batch.T, targets.T)).T
 
     one, other = chances([1, 2, 3, 4, 5, 6]), chances([1, 2, 3, 0, 5, 6])
     assert one.sum(axis=0) == pytest.approx(1)
     assert np.isclose(one, other).all(axis=0).tolist() == [True] * 3 + [False] * 3
 
 
-def test_overlapping_windows_count_each_token_once_and_give_it_context():
-    offsets = offsets_of(np.arange(1, 40))
-    places, counted = attention.windows_over(offsets, 6, 2).places(slice(None), 6)
-    assert places[counted].tolist() == list(range(offsets[-1]))
-    assert np.isin(places[counted[:, 0], 0], offsets).all()
+def test_each_token_is_scored_once_by_the_first_window_that_holds_it(weights):
+    offsets, rng = offsets_of(np.arange(1, 20)), np.random.default_rng(3)
+    inputs, targets = (rng.integers(0, n, offsets[-1]) for n in (7, 5))
+    expected = []
+    for start, end in pairwise(offsets):
+        for token in range(start, end):
+            window = slice(next(n for n in range(start, end, 4) if token < n + 6), token + 1)
+            alone = attention.log_likelihoods(weights, inputs[window, None], targets[window, None])
+            expected.append(alone[-1, 0])
+    scores = attention.score_tokens(weights, inputs, targets, offsets, overlap=2)
+    assert scores.tolist() == pytest.approx(expected)
 
 
 def test_subwords_spell_the_words_exactly():
     speller = Speller(Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
     texts = [row[1] for row in odd_rows()] + ["<|endoftext|> " + "x" * 100_000]
-    ids, offsets = speller.spell(pa.array(texts))
+    words = split_words(pa.array(texts), NOT_SPACE)
+    ids, offsets = speller.spell(words.strings().dictionary_encode(), words.offsets)
     pieces = {rank: piece for piece, rank in speller.ranks.items()} | {speller.end_mark: b"$"}
     for text, own in zip(texts, np.split(ids, offsets[1:])):
         spelt = b"".join(map(pieces.get, own.tolist())).decode()

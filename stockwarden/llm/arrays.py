@@ -70,7 +70,7 @@ def sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     packed = keys.astype(np.int64) << bits
     packed |= np.arange(len(keys))
     packed.sort()
-    return packed >> bits, packed & ((1 << bits) - 1)
+    return (packed >> bits).astype(keys.dtype, copy=False), packed & ((1 << bits) - 1)
 
 
 def merged_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -35,7 +35,7 @@ from stockwarden.llm.texts import (
     text_bytes,
     whole_row,
 )
-from stockwarden.operators.skew import lookup
+from stockwarden.operators.skew import hot_keys_of_each, lookup
 
 _HASH_BITS = 56
 
@@ -220,18 +220,18 @@ def _pairs_across_components(postings: DataFrame, share: Fraction) -> DataFrame:
     indexed = postings.where(F.col("rest") >= _at_least(2 * F.col("size"), share / (1 + share)))
     cells = settle(indexed.select("token", cell).distinct())
     wanted = F.expr("root != other.root AND size >= other.size") & _can_link(share)
-    passed = postings.join(cells, "token").where(wanted)
+    passed = lookup(postings, cells, ["token"]).where(wanted)
     members = indexed.select("token", cell, F.col("node").alias("member"))
-    opened = passed.join(members, ["token", "other"])
+    opened = lookup(members, settle(passed), ["token", "other"]).where("node IS NOT NULL")
     partner = F.col("other").withField("node", F.col("member"))
     return _distinct_pairs(opened.withColumn("other", partner))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, share: Fraction) -> DataFrame:
     """The pairs that pass the suffix filter and then reach the threshold."""
-    for side in ("left", "right"):
+    for side, hot in zip(("left", "right"), hot_keys_of_each(pairs, ["left"], ["right"])):
         named = sets.select("node", "size", "tokens").toDF(side, f"{side}_size", f"{side}_tokens")
-        pairs = pairs.join(named, side)
+        pairs = lookup(pairs, named, [side], hot=hot)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = share / (1 + share)

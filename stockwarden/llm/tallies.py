@@ -4,6 +4,9 @@ One row per occurrence would cost far more to shuffle than the text itself. Inst
 dealt into blocks of a few megabytes. Each block counts its distinct keys and sends them, as packed
 arrays, to the buckets that own their hash ranges. Each bucket adds them up and answers every block
 in the order in which it asked. A key that is in a third of all texts costs one entry per block.
+
+With very many buckets the arrays would shrink to single keys. Then each bucket serves only some of
+the blocks, and passes its sums on to finer buckets as if it were a block itself.
 """
 
 from __future__ import annotations
@@ -21,6 +24,8 @@ from stockwarden.llm.arrays import opens_run, packed, sorted_with_order, unpacke
 from stockwarden.operators.skew import shuffle_partitions
 
 BLOCK_BYTES = 4 << 20
+# A block sends to at most this many buckets: one step covers 64 GiB of text, and two a pebibyte.
+MAX_FAN_OUT = 1 << 14
 
 
 class Occurrences(NamedTuple):
@@ -61,37 +66,63 @@ def with_corpus_totals(
     another: counts are then upper bounds, but still the same wherever a key occurs.
     """
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = group_count(rows, size, BLOCK_BYTES)
+    count = group_count(rows, size, BLOCK_BYTES)
+    blocks = rows.withColumn("block", F.pmod(F.xxhash64(*rows.columns), F.lit(count)))
+    return _ask_and_finish(blocks, find, finish, schema, key_type, ranges=1, senders=count)
+
+
+def _ask_and_finish(
+    blocks: DataFrame,
+    find: Callable[[pa.Table], Occurrences],
+    finish: Callable[[pa.Table, Occurrences, Totals], pa.Table],
+    schema: str,
+    key_type: type,
+    ranges: int,
+    senders: int,
+) -> DataFrame:
+    """One step, for keys in so many ``ranges`` that are each spread over ``senders`` blocks."""
+    fan_out = senders if senders <= MAX_FAN_OUT else min(math.isqrt(senders) + 1, MAX_FAN_OUT)
+    finer_ranges, fewer_senders = ranges * fan_out, -(-senders // fan_out)
+    sent_type = key_type if fewer_senders == 1 else np.uint64
 
     def ask(block: pa.Table) -> pa.Table:
-        found = find(block)
+        found, asker = find(block), block["block"][0].as_py()
         keys, totals, _ = _reduce(found.keys, found.weights, found.labels)
-        buckets = ((keys.astype(np.uint64) >> 32) * np.uint64(groups) >> 32).astype(np.int64)
-        cells = np.append(np.flatnonzero(opens_run(buckets)), len(keys))
+        finer = ((keys >> 32) * np.uint64(finer_ranges) >> 32).astype(np.int64)
+        cells = np.append(np.flatnonzero(opens_run(finer)), len(keys))
         return pa.table(
             {
-                "bucket": buckets[cells[:-1]],
-                "asker": np.full(len(cells) - 1, block["block"][0].as_py()),
-                "keys": packed(keys.astype(key_type), cells),
+                "block": finer[cells[:-1]] * fewer_senders + asker % senders // fan_out,
+                "asker": np.full(len(cells) - 1, asker),
+                "keys": packed(keys.astype(sent_type), cells),
                 **_pack_totals(totals, cells),
             }
         )
 
+    def received(asked: pa.Table) -> Occurrences:
+        return Occurrences(*unpacked(asked["keys"], sent_type), *_unpack_totals(asked))
+
+    def reply(asked: pa.Table, found: Occurrences, totals: Totals) -> pa.Table:
+        address = {"block": asked["block"], "asker": asked["asker"]}
+        return pa.table({**address, **_pack_totals(totals, found.offsets)})
+
     def answer(asked: pa.Table) -> pa.Table:
-        keys, cells = unpacked(asked["keys"], key_type)
-        _, totals, index = _reduce(keys, *_unpack_totals(asked))
-        address = {"bucket": asked["bucket"], "asker": asked["asker"]}
-        return pa.table({**address, **_pack_totals(_take(totals, index), cells)})
+        found = received(asked)
+        _, totals, index = _reduce(found.keys, found.weights, found.labels)
+        return reply(asked, found, _take(totals, index))
 
     def conclude(block: pa.Table, answers: pa.Table) -> pa.Table:
         found = find(block)
         _, _, index = _reduce(found.keys, None, None)
-        return finish(block, found, _take(_unpack_totals(answers.sort_by("bucket")), index))
+        return finish(block, found, _take(_unpack_totals(answers.sort_by("block")), index))
 
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64(*rows.columns), F.lit(groups)))
-    cell = "bucket long, asker long, counts binary, labels binary"
-    questions = blocks.groupBy("block").applyInArrow(ask, f"{cell}, keys binary")
-    answers = questions.groupBy("bucket").applyInArrow(answer, cell)
+    cell = "block long, asker long, counts binary, labels binary"
+    buckets = blocks.groupBy("block").applyInArrow(ask, f"{cell}, keys binary")
+    if fewer_senders == 1:
+        answers = buckets.groupBy("block").applyInArrow(answer, cell)
+    else:
+        onward = key_type, finer_ranges, fewer_senders
+        answers = _ask_and_finish(buckets, received, reply, cell, *onward)
     return blocks.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(conclude, schema)
 
 

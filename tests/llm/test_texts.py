@@ -12,6 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stockwarden.llm import tallies
 from stockwarden.llm.arrays import lists, unpacked
 from stockwarden.llm.components import connected_components
 from stockwarden.llm.ngrams import ngram_counts
@@ -86,7 +87,11 @@ def test_copies_add_next_to_no_runs():
     assert often <= once + 2
 
 
-def test_every_block_learns_the_counts_of_the_whole_corpus(spark):
+@pytest.mark.parametrize("fan_out", [2, 3, 100])
+def test_every_block_learns_the_counts_of_the_whole_corpus(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(tallies, "BLOCK_BYTES", 50_000)
+    monkeypatch.setattr(tallies, "MAX_FAN_OUT", fan_out)
+
     def find(block):
         words = split_words(block["text"], NOT_SPACE)
         return Occurrences(words.hashes(), words.offsets)

@@ -48,14 +48,13 @@ def column(data_dir, name, table="documents"):
     return dict(database(data_dir, TABLES).sql(f"SELECT doc_id, {name} FROM {table}").fetchall())
 
 
-def test_each_source_is_within_half_a_document_of_its_target(spark, medium_dir):
+def test_each_source_is_within_two_percent_of_its_target(spark, medium_dir):
     sources, rows = column(medium_dir, "source"), queries.source_mix(spark, medium_dir).collect()
-    taken, largest, targets = Counter(), Counter(), {sources[r.doc_id]: r.target for r in rows}
+    taken, targets = Counter(), {sources[r.doc_id]: r.target for r in rows}
     for row in rows:
         assert row.taken <= 3 * row.size
         taken[sources[row.doc_id]] += row.taken
-        largest |= {sources[row.doc_id]: row.size}
-    assert all(abs(taken[source] - targets[source]) <= largest[source] / 2 + 1 for source in taken)
+    assert taken == pytest.approx(targets, rel=0.02)
     words = sum(len(spaced_words(text)) for text in column(medium_dir, "text").values())
     assert sum(targets.values()) == pytest.approx(words)
 

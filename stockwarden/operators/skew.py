@@ -77,7 +77,7 @@ def lookup(
     only: Column | None = None,
     hot: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Add the columns of a table with one row per key; rows without a match get nulls.
+    """Add the columns of a table, usually one with a row per key; unmatched rows get nulls.
 
     Spark broadcasts the table while it is within the session's limit. Beyond that the rows are
     shuffled, in one pass over them. Those of a hot key are salted by the task that they come from,

@@ -38,12 +38,10 @@ def format_reply_trees(messages: DataFrame, branches: int | None = 1) -> DataFra
     role and text counts. Texts of any length are kept whole, and other columns are ignored.
     """
     nodes = stash(_nodes(messages))
-    jumps = _jumps(nodes)
-    chosen = stash(_best_paths(nodes, jumps[-1], branches))
-    members = chosen.select("tree", "branch", "node", F.col("length").alias("depth"))
-    for level, jump in reversed(list(enumerate(jumps[:-1]))):
-        members = _with_ancestors(members, jump, 1 << level)
-    turns = members.join(nodes.select("tree", "node", "role", "text"), ["tree", "node"])
+    jumps, to_root = _climb(nodes)
+    chosen = stash(_best_paths(nodes, to_root, branches))
+    texts = nodes.select("tree", "node", "role", "text")
+    turns = _unrolled(chosen, jumps).join(texts, ["tree", "node"])
     rendered = chosen.join(_rendered(turns), ["tree", "branch"])
     return rendered.select("conv_id", "branch", "leaf_id", "score", "formatted", "loss_spans")
 
@@ -107,27 +105,33 @@ def _nodes(messages: DataFrame) -> DataFrame:
     return single.select(*ids, tree.alias("tree"), node.alias("node"), "content.*")
 
 
-def _jumps(nodes: DataFrame) -> list[DataFrame]:
-    """Table ``k`` sums ``2 ** k`` messages from each node up, and names the one ``above`` them.
+def _climb(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """The jumps, and the ``score`` and ``length`` of the path to each node that has a root.
 
-    Where a root comes sooner, the sums stop there and nothing is above.
+    Jump ``k`` names the node ``2 ** k`` messages ``above`` each node that lies so deep. A node that
+    has reached its root takes no more joins, so one long thread does not hold up the others.
     """
     first = nodes.select("tree", "node", F.col("parent").alias("above"), "score")
-    jumps = [first.withColumn("length", F.lit(1).cast("long"))]
-    was_open, still_open = None, jumps[0].where("above IS NOT NULL").count()
+    first = first.withColumn("length", F.lit(1).cast("long"))
+    arrived, climbing = first.where("above IS NULL"), first.where("above IS NOT NULL")
+    jumps, step, before = [], ["tree", "above"], None
     # Every join takes some node to its root, until only those in and under cycles are left.
-    while still_open and still_open != was_open:
-        onward = jumps[-1].toDF("tree", "above", "beyond", "more_score", "more_length")
-        doubled = lookup(jumps[-1], onward, ["tree", "above"]).select(
-            "tree",
-            "node",
-            F.col("beyond").alias("above"),
-            (F.col("score") + F.zeroifnull("more_score")).alias("score"),
-            (F.col("length") + F.zeroifnull("more_length")).alias("length"),
+    while (left := climbing.count()) not in (0, before):
+        known = arrived.union(climbing).toDF(*step, "beyond", "more_score", "more_length")
+        onward = known.join(climbing.select(*step).distinct(), step, "left_semi")
+        doubled = stash(
+            lookup(climbing, onward, step).select(
+                "tree",
+                "node",
+                F.col("beyond").alias("above"),
+                (F.col("score") + F.zeroifnull("more_score")).alias("score"),
+                (F.col("length") + F.zeroifnull("more_length")).alias("length"),
+            )
         )
-        jumps.append(stash(doubled))
-        was_open, still_open = still_open, jumps[-1].where("above IS NOT NULL").count()
-    return jumps
+        jumps.append(climbing)
+        arrived = arrived.union(doubled.where("above IS NULL"))
+        climbing, before = doubled.where("above IS NOT NULL"), left
+    return jumps, arrived.drop("above")
 
 
 def _best_paths(nodes: DataFrame, to_root: DataFrame, branches: int | None) -> DataFrame:
@@ -135,7 +139,7 @@ def _best_paths(nodes: DataFrame, to_root: DataFrame, branches: int | None) -> D
     leaves = nodes.select("tree", "node", "conv_id", F.col("message_id").alias("leaf_id"))
     paths = (
         leaves.join(parents, ["tree", "node"], "left_anti")
-        .join(to_root.where("above IS NULL"), ["tree", "node"])
+        .join(to_root, ["tree", "node"])
         .withColumn("score", F.col("score") / F.col("length"))
     )
     order = Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("length"), "leaf_id")
@@ -143,12 +147,21 @@ def _best_paths(nodes: DataFrame, to_root: DataFrame, branches: int | None) -> D
     return ranked if branches is None else ranked.where(F.col("branch") <= branches)
 
 
-def _with_ancestors(members: DataFrame, jump: DataFrame, distance: int) -> DataFrame:
-    """The messages known to be on each path, and those one jump above them."""
-    joined = members.join(jump.select("tree", "node", "above"), ["tree", "node"], "left")
-    both = joined.select("tree", "branch", "depth", F.posexplode(F.array("node", "above")))
-    depth = (F.col("depth") - F.col("pos") * distance).alias("depth")
-    return both.where("col IS NOT NULL").select("tree", "branch", F.col("col").alias("node"), depth)
+def _unrolled(paths: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """``tree, branch, node, depth`` of every message on the paths, from the longest jump down.
+
+    Each jump doubles the messages known on a path. A path joins in at the first that fits into it.
+    """
+    leaves = paths.select("tree", "branch", "node", F.col("length").alias("depth"))
+    members = leaves.limit(0)
+    for level, jump in reversed(list(enumerate(jumps))):
+        distance = 1 << level
+        members = members.union(leaves.where(F.col("depth").between(distance + 1, 2 * distance)))
+        joined = members.join(jump.select("tree", "node", "above"), ["tree", "node"], "left")
+        both = joined.select("tree", "branch", "depth", F.posexplode(F.array("node", "above")))
+        found = F.col("col").alias("node"), F.expr(f"depth - pos * {distance}").alias("depth")
+        members = both.where("col IS NOT NULL").select("tree", "branch", *found)
+    return members.union(leaves.where("depth = 1"))
 
 
 def _rendered(turns: DataFrame) -> DataFrame:

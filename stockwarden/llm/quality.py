@@ -27,6 +27,7 @@ VIEWS = ("content", "metadata")
 _SCORES = ("content_score", "metadata_score", "score")
 _CONTENT_BITS = 9
 _CATEGORY_SLOTS = 64
+_ROWS_AT_ONCE = 1024
 # One label in this many is kept from the views, to calibrate them.
 _CALIBRATION_SHARE = 4
 _NOT_LINE_BREAK = bytes(byte != ord("\n") for byte in range(256))
@@ -77,7 +78,7 @@ def score_quality(
     """
     slots = [F.pmod(F.xxhash64(F.lit(name), name), F.lit(_CATEGORY_SLOTS)) for name in metadata]
     columns = [text_bytes(), F.array(*slots).cast("array<long>")]
-    views = per_chunk(_views, "content binary, metadata binary", columns, max_rows=1024)
+    views = per_chunk(_views, "content binary, metadata binary", columns, max_rows=_ROWS_AT_ONCE)
     draw = F.xxhash64("doc_id", "text", *metadata).alias("draw")
     rows = documents.select("doc_id", draw, views.alias("views"))
     rows = stash(rows.select("doc_id", "draw", "views.*"))
@@ -107,8 +108,11 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float) -> Lo
     """
     good, bad = labels.sum(), len(labels) - labels.sum()
     targets = np.where(labels, (good + 1) / (good + 2), 1 / (bad + 2))
-    centre, scale = features.mean(axis=0), features.std(axis=0) + 1e-3
-    design = np.column_stack([(features - centre) / scale, np.ones(len(labels), np.float32)])
+    centre = features.mean(axis=0)
+    design = np.ones((len(labels), len(centre) + 1), features.dtype)
+    centred = np.subtract(features, centre, out=design[:, :-1])
+    scale = np.sqrt(np.einsum("ij,ij->j", centred, centred) / len(labels)) + 1e-3
+    centred /= scale
     ridge = np.append(np.full(len(centre), penalty), 1e-6)
 
     def loss(weights: np.ndarray) -> float:
@@ -118,9 +122,12 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float) -> Lo
     weights = np.zeros(len(ridge))
     for _ in range(25):
         chances = _sigmoid(design @ weights.astype(design.dtype))
-        weighted = design * np.sqrt(chances * (1 - chances))[:, None]
+        curvature = np.diag(ridge)
+        for rows in np.array_split(np.arange(len(labels)), 1 + len(labels) // _ROWS_AT_ONCE):
+            weighted = design[rows] * np.sqrt(chances[rows] * (1 - chances[rows]))[:, None]
+            curvature += weighted.T @ weighted
         slope = (chances - targets).astype(design.dtype) @ design + ridge * weights
-        step = np.linalg.solve(weighted.T @ weighted + np.diag(ridge), slope)
+        step = np.linalg.solve(curvature, slope)
         if step @ slope < 1e-4 * len(labels):
             break
         weights = min((weights - step / 2**halvings for halvings in range(4)), key=loss)

@@ -33,8 +33,8 @@ type Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Sou
 MAX_PATTERNS = 100_000
 # The cost of a word rises this many times per epoch, which evens out the use of patterns.
 _COST_STEPS = 4
-# The seeded order is cut into slices by so many leading bits, so no task adds up a whole pattern.
-_SLICE_BITS = 14
+# So many bits of the seeded order cut a pattern into lots, and as many again a lot into slices.
+_LOT_BITS = 8
 
 
 class Mix(NamedTuple):
@@ -66,8 +66,7 @@ def mix_sources(
     maps sources to weights, or makes that map from the sources in code point order with null last.
     A target stops at ``max_epochs`` times its source's size, and no document is used more often.
     Where overlaps make the targets unreachable together, as many words are routed as can be.
-    Documents are used whole, so a source is off by at most one document per pattern it draws on,
-    and usually by less than the shortest.
+    Documents are used whole, so a source is off by at most one document per pattern it draws on.
 
     Null is a source like any other. Documents without words or without sources are never used,
     and an empty table gives an empty mix. Every row is a document, whatever its id and however
@@ -82,7 +81,7 @@ def mix_sources(
         per_chunk(_word_counts, "long", [text_bytes()]).alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
     )
-    rows = rows.withColumn("slice", F.shiftright("draw", 64 - _SLICE_BITS))
+    rows = rows.withColumn("slice", F.shiftright("draw", 64 - 2 * _LOT_BITS))
     slices = stash(rows.groupBy("pattern", "slice").agg(F.sum("size").alias("words")))
 
     found = sorted(slices.groupBy("pattern").sum("words").take(MAX_PATTERNS + 1))
@@ -184,31 +183,35 @@ def _source_sizes(capacities: Mapping[Pattern, int]) -> dict[Source, int]:
     return {source: sizes[source] for source in sorted(sizes, key=lambda s: (s is None, s))}
 
 
-def _lay_out(slices: pa.Table) -> pa.Table:
-    """The ``offset`` of each of one pattern's slices on its tape.
+def _lay_out(lots: pa.Table) -> pa.Table:
+    """The ``offset`` of each of one pattern's lots on its tape.
 
     They follow the seeded order, but one that would reach across the end of a stretch waits for
     those that still fit. So a long document does not decide how near a source comes to its target.
     """
-    slices = slices.sort_by("slice")
-    words, length = slices["words"].to_pylist(), slices["length"][0].as_py()
-    cuts = sorted(end % length for end in slices["ends"][0].as_py())
+    lots = lots.sort_by("lot")
+    words, length = lots["words"].to_pylist(), lots["length"][0].as_py()
+    cuts = sorted(end % length for end in lots["ends"][0].as_py())
     offsets, reached = {}, 0
     for cut, number in product([*cuts, length], range(len(words))):
         if number not in offsets and reached + words[number] <= cut:
             offsets[number], reached = reached, reached + words[number]
-    return slices.append_column("offset", pa.array(map(offsets.get, range(len(words)))))
+    return lots.append_column("offset", pa.array(map(offsets.get, range(len(words)))))
 
 
 def _choose(rows: DataFrame, slices: DataFrame, plan: DataFrame, max_epochs: int) -> DataFrame:
     """Give each use of a document to the source in whose stretch of the tape its middle lies."""
+    slices = slices.withColumn("lot", F.shiftright("slice", _LOT_BITS))
+    lots = slices.groupBy("pattern", "lot").agg(F.sum("words").alias("words"))
     # The plan has at most MAX_PATTERNS rows.
-    planned = slices.join(F.broadcast(plan), "pattern")
-    schema = planned.withColumn("offset", F.col("words")).schema
-    offsets = planned.groupBy("pattern").applyInArrow(_lay_out, schema)
+    lots = lots.join(F.broadcast(plan), "pattern")
+    schema = lots.withColumn("offset", F.col("words")).schema
+    lots = lots.groupBy("pattern").applyInArrow(_lay_out, schema).drop("words")
+    through = F.sum("words").over(Window.partitionBy("pattern", "lot").orderBy("slice"))
+    offsets = slices.withColumn("within", through - F.col("words")).join(lots, ["pattern", "lot"])
     lined_up = scan(rows, ["pattern", "slice"], ["draw", "size"], {"reached": running_sum("size")})
     placed = lined_up.join(offsets, ["pattern", "slice"])
-    placed = placed.withColumn("middle", F.expr("offset + reached - size / 2"))
+    placed = placed.withColumn("middle", F.expr("offset + within + reached - size / 2"))
 
     def stretch(epoch: int) -> Column:
         place = F.col("middle") + epoch * F.col("length")

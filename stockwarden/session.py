@@ -16,6 +16,8 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM never compiles a longer method, so Spark should split such a stage instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs that work in passes repeat their plans, which then need not be compiled again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,7 +7,7 @@ Length, positional and suffix filters thin them out, and each remaining pair is
 Groups of copies do not become all their pairs. Equal sets are joined as one. The holders of a
 prefix shingle are first tried against one hub among them, which connects most near copies, and the
 full join then looks only between sets that are not yet connected. The components are exactly those
-of all links. Shingles are compared by 56-bit hashes.
+of all links; ``jaccard_join`` lists the links themselves. Shingles are compared by 56-bit hashes.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,52 @@ from stockwarden.llm.texts import (
 from stockwarden.operators.skew import hot_keys_of_each, lookup
 
 _HASH_BITS = 56
+# In place of a root, for all sets that are connected to no other.
+_ALONE = -1
+
+
+class JaccardJoin(NamedTuple):
+    """Classes of documents with equal sets of shingles, and all links between the classes."""
+
+    members: DataFrame  # ``doc_id, n_shingles, class_id, n_links`` for each document
+    links: DataFrame  # ``left_id, right_id, similarity`` once per pair of classes
+
+
+def jaccard_join(
+    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+) -> JaccardJoin:
+    """Every link that ``jaccard_components`` follows, with copies represented by one class.
+
+    A class is named by its smallest id, and a link gives the smaller name first, with null last.
+    ``n_links`` counts the other rows that a row is linked with, its copies included. Odd rows are
+    treated as in ``jaccard_components``; a text without words is a class of its own.
+
+    Different texts that are all alike have a link per pair. If only the groups are wanted,
+    ``jaccard_components`` finds them without listing those.
+    """
+    share = _share(shingle_words, threshold)
+    rows, sets = _ordered_sets(documents, shingle_words, share)
+    unconnected = _prefix_postings(sets, share).withColumn("root", F.lit(_ALONE))
+    candidates = settle(_pairs_across_components(settle(unconnected), share))
+    links = _verified(candidates, sets, share)
+    for side in ("left", "right"):
+        named = sets.select("node", "doc_id", "copies").toDF(side, f"{side}_id", f"{side}_copies")
+        links = lookup(settle(links), named, [side])
+    links = settle(links)
+
+    reached = links.select("left", "right_copies").union(links.select("right", "left_copies"))
+    reached = reached.union(sets.select("node", F.col("copies") - 1)).toDF("node", "others")
+    degrees = reached.groupBy("node").agg(F.sum("others").alias("n_links"))
+    classes = sets.select("node", "digest", F.col("doc_id").alias("class_id")).join(degrees, "node")
+    members = lookup(rows.drop("tokens"), classes, ["digest"]).select(
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        F.coalesce("class_id", "doc_id").alias("class_id"),
+        F.zeroifnull("n_links").alias("n_links"),
+    )
+    names = F.array_sort(F.array("left_id", "right_id"))
+    ends = names[0].alias("left_id"), names[1].alias("right_id")
+    return JaccardJoin(members, links.select(*ends, "similarity"))
 
 
 def jaccard_components(
@@ -73,11 +120,16 @@ def drop_near_duplicates(
     return single.join(surplus, "key", "left_anti").select("row.*")
 
 
-def _grouped(documents: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """Each row's key, id and set size, and the first key and id of its component."""
+def _share(shingle_words: int, threshold: float) -> Fraction:
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold must be in (0, 1], and a shingle needs at least one word")
-    share = Fraction(threshold).limit_denominator(10_000)
+    return Fraction(threshold).limit_denominator(10_000)
+
+
+def _ordered_sets(
+    documents: DataFrame, shingle_words: int, share: Fraction
+) -> tuple[DataFrame, DataFrame]:
+    """Each row's set, rare first, and as numbered nodes the distinct ones that could link."""
     texts = documents.select(
         document_key().alias("key"), F.col("doc_id").cast("long"), text_bytes().alias("text")
     )
@@ -93,10 +145,17 @@ def _grouped(documents: DataFrame, shingle_words: int, threshold: float) -> Data
     sets = settle(
         rows.where(F.col("digest").isNotNull())
         .groupBy("digest", "size")
-        .agg(F.min("key"), F.min("doc_id"), F.first("tokens"))
-        .toDF("digest", "size", "key", "doc_id", "tokens")
+        .agg(F.min("key"), F.min("doc_id"), F.first("tokens"), F.count("*"))
+        .toDF("digest", "size", "key", "doc_id", "tokens", "copies")
         .withColumn("node", F.monotonically_increasing_id())
     )
+    return rows, sets
+
+
+def _grouped(documents: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """Each row's key, id and set size, and the first key and id of its component."""
+    share = _share(shingle_words, threshold)
+    rows, sets = _ordered_sets(documents, shingle_words, share)
     members = settle(_with_roots(sets.drop("tokens"), _connect(sets, share)))
     firsts = members.groupBy("root").agg(
         F.min("key").alias("first_key"), F.min("doc_id").alias("first_id")
@@ -168,12 +227,12 @@ def _connect(sets: DataFrame, share: Fraction) -> DataFrame:
     meeting = settle(lookup(postings, hubs, ["token"]).where(F.col("other").isNotNull()))
 
     tried = settle(_distinct_pairs(meeting.where(_can_link(share))))
-    roots = connected_components(_verified(tried, sets, share))
+    roots = connected_components(_verified(tried, sets, share).drop("similarity"))
     apart = _pairs_across_components(settle(_with_roots(meeting.drop("other"), roots)), share)
     untried = settle(apart.join(tried, ["left", "right"], "left_anti"))
     if untried.isEmpty():
         return roots
-    return connected_components(roots.union(_verified(untried, sets, share)))
+    return connected_components(roots.union(_verified(untried, sets, share).drop("similarity")))
 
 
 def _prefix_postings(sets: DataFrame, share: Fraction) -> DataFrame:
@@ -219,7 +278,8 @@ def _pairs_across_components(postings: DataFrame, share: Fraction) -> DataFrame:
     cell = F.struct("size", "rest", "root").alias("other")
     indexed = postings.where(F.col("rest") >= _at_least(2 * F.col("size"), share / (1 + share)))
     cells = settle(indexed.select("token", cell).distinct())
-    wanted = F.expr("root != other.root AND size >= other.size") & _can_link(share)
+    apart = (F.col("root") != F.col("other.root")) | (F.col("root") == _ALONE)
+    wanted = apart & (F.col("size") >= F.col("other.size")) & _can_link(share)
     passed = lookup(postings, cells, ["token"]).where(wanted)
     members = indexed.select("token", cell, F.col("node").alias("member"))
     opened = lookup(members, settle(passed), ["token", "other"]).where("node IS NOT NULL")
@@ -228,7 +288,7 @@ def _pairs_across_components(postings: DataFrame, share: Fraction) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, share: Fraction) -> DataFrame:
-    """The pairs that pass the suffix filter and then reach the threshold."""
+    """The pairs that pass the suffix filter and reach the threshold, with their similarity."""
     for side, hot in zip(("left", "right"), hot_keys_of_each(pairs, ["left"], ["right"])):
         named = sets.select("node", "size", "tokens").toDF(side, f"{side}_size", f"{side}_tokens")
         pairs = lookup(pairs, named, [side], hot=hot)
@@ -238,10 +298,12 @@ def _verified(pairs: DataFrame, sets: DataFrame, share: Fraction) -> DataFrame:
         for batch in batches:
             sizes = batch["left_size"].to_numpy() + batch["right_size"].to_numpy()
             needed = -(-sizes * part.numerator // part.denominator)
-            linked = map(_overlaps, _sides(batch, "left"), _sides(batch, "right"), needed.tolist())
-            yield batch.select(["left", "right"]).filter(pa.array(linked, pa.bool_()))
+            found = map(_overlap, _sides(batch, "left"), _sides(batch, "right"), needed.tolist())
+            common = np.fromiter(found, np.int64)
+            ends, similarity = batch.select(["left", "right"]), pa.array(common / (sizes - common))
+            yield ends.append_column("similarity", similarity).filter(common >= needed)
 
-    return pairs.mapInArrow(verify, "left long, right long")
+    return pairs.mapInArrow(verify, "left long, right long, similarity double")
 
 
 def _sides(batch: pa.RecordBatch, side: str) -> Iterator[tuple[np.ndarray, int]]:
@@ -252,13 +314,14 @@ def _sides(batch: pa.RecordBatch, side: str) -> Iterator[tuple[np.ndarray, int]]
         yield tokens[start:end], end - start - rest
 
 
-def _overlaps(left: tuple[np.ndarray, int], right: tuple[np.ndarray, int], needed: int) -> bool:
+def _overlap(left: tuple[np.ndarray, int], right: tuple[np.ndarray, int], needed: int) -> int:
+    """The number of common tokens, or 0 if the suffix filter shows that they are too few."""
     (ours, our_cut), (theirs, their_cut) = left, right
     if min(our_cut, their_cut) + overlap_bound(ours[our_cut:], theirs[their_cut:]) < needed:
-        return False
+        return 0
     both = np.concatenate([ours, theirs])
     both.sort(kind="stable")
-    return bool(np.count_nonzero(both[1:] == both[:-1]) >= needed)
+    return int(np.count_nonzero(both[1:] == both[:-1]))
 
 
 def overlap_bound(ours: np.ndarray, theirs: np.ndarray, depth: int = 2) -> int:

@@ -12,17 +12,26 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stockwarden.llm import jaccard
-from stockwarden.llm.jaccard import drop_near_duplicates, jaccard_components, overlap_bound
+from stockwarden.llm.jaccard import (
+    drop_near_duplicates,
+    jaccard_components,
+    jaccard_join,
+    overlap_bound,
+)
 from tests.llm.corpora import documents, odd_rows, prose, spaced_words
 from tests.support import assert_same_rows
 
 
-def by_all_pairs(rows, width=5, threshold=Fraction(4, 5)):
+def shingle_sets(rows, width=5):
     sets = []
     for words in (spaced_words(row[1]) for row in rows):
         places = range(max(len(words) - width + 1, bool(words)))
         sets.append({tuple(words[start : start + width]) for start in places})
-    group = list(range(len(rows)))
+    return sets
+
+
+def by_all_pairs(rows, width=5, threshold=Fraction(4, 5)):
+    sets, group = shingle_sets(rows, width), list(range(len(rows)))
     for a, b in combinations(range(len(rows)), 2):
         common = len(sets[a] & sets[b])
         if common and common >= threshold * (len(sets[a]) + len(sets[b]) - common):
@@ -52,6 +61,35 @@ def test_families_of_near_copies_and_odd_rows(either_spark):
     assert_same_rows(result, by_all_pairs(rows))
 
 
+def test_the_join_lists_every_link_between_classes_and_counts_those_of_each_row(spark):
+    rng = random.Random(20)
+    texts = [prose(rng, rng.randint(40, 120)) for _ in range(6)]
+    for _ in range(150):
+        texts.append(edited(rng, rng.choice(texts), rng.randint(0, 2)))
+    rows = [*enumerate(texts), *odd_rows(), (None, texts[0]), (None, f"{texts[1]} more")]
+    sets = list(map(frozenset, shingle_sets(rows)))
+
+    def similarity(ours, theirs):
+        return Fraction(len(ours & theirs), len(ours | theirs) or 1)
+
+    def nulls_last(ids):
+        return sorted(ids, key=lambda doc_id: (doc_id is None, doc_id))
+
+    names = {own: nulls_last(row[0] for row, s in zip(rows, sets) if s == own)[0] for own in sets}
+    pairs = ((names[a], names[b], similarity(a, b)) for a, b in combinations(names, 2))
+    links = [(*nulls_last(ends), float(alike)) for *ends, alike in pairs if 5 * alike >= 4]
+    members = [
+        (row[0], len(own), names[own], sum(5 * similarity(own, other) >= 4 for other in sets) - 1)
+        if own
+        else (row[0], 0, row[0], 0)
+        for row, own in zip(rows, sets)
+    ]
+    joined = jaccard_join(documents(spark, rows))
+    assert len(links) > 100
+    assert_same_rows(joined.links.collect(), links)
+    assert_same_rows(joined.members.collect(), members)
+
+
 @pytest.mark.parametrize("threshold", [0.6, 0.75])
 def test_small_sets_over_few_words_where_hubs_are_not_enough(spark, threshold):
     rng, words = random.Random(4), "abcdefghijklmnopqrstuv"
@@ -93,6 +131,7 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
 
 def test_an_empty_table(spark):
     assert jaccard_components(documents(spark, [])).collect() == []
+    assert [part.collect() for part in jaccard_join(documents(spark, []))] == [[], []]
 
 
 @settings(deadline=None, database=None, derandomize=True)

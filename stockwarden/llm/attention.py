@@ -5,12 +5,13 @@ result and the current subword pass a rectified layer, and a softmax gives the c
 subword. With a single head, the query and key projections are one matrix, and the value projection
 is part of the layer that follows.
 
-Arrays are laid out by feature, position and window, so that all loops run along a batch of windows.
-The causal mask is a list of the pairs of positions that it lets through; no other is computed.
+A batch has a row per position and a column per window. Attention is a stack of small matrix
+products, one per window. The layers after it have a column per token, so that their loops are long.
 """
 
 from __future__ import annotations
 
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +23,7 @@ type Weights = dict[str, np.ndarray]
 # Scores are held within this range, so that their exponentials stay within single precision.
 _LARGEST_SCORE = 40.0
 _WINDOWS_PER_STEP = 256
-_WINDOWS_SCORED_AT_ONCE = 768
+_WINDOWS_SCORED_AT_ONCE = 512
 
 
 class Shape(NamedTuple):
@@ -74,105 +75,100 @@ def initial_weights(shape: Shape, class_counts: np.ndarray, seed: int) -> Weight
 
 
 class _Pass(NamedTuple):
-    """What a forward pass computes. From ``hidden`` on there is one column per token."""
+    """What a forward pass computes. From ``scale`` on there is one column per token."""
 
-    embedded: np.ndarray
+    embedded: np.ndarray  # by window, position and feature
+    keys: np.ndarray  # the same by window, feature and position
     queries: np.ndarray
-    attention: np.ndarray  # one row per pair of the mask
-    attended: np.ndarray
+    attention: np.ndarray  # by window, query and key; not yet divided by its sum
+    attended: np.ndarray  # likewise undivided
+    scale: np.ndarray  # one over that sum
+    recalled: np.ndarray  # what the context adds to the hidden layer
     hidden: np.ndarray
     odds: np.ndarray
 
 
-def _causal_mask(context: int, skipped: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """The query and key of each pair, by query. The first ``skipped`` positions ask nothing."""
-    return np.nonzero(np.arange(skipped, context)[:, None] >= np.arange(context))
-
-
-def _products(queries: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The inner product of each pair of the mask. The queries are the last positions."""
-    asking = enumerate(queries.swapaxes(0, 1), keys.shape[1] - queries.shape[1] + 1)
-    return np.concatenate([np.einsum("fw,fkw->kw", own, keys[:, :seen]) for seen, own in asking])
-
-
-def _weighted_sums(shares: np.ndarray, values: np.ndarray, skipped: int = 0) -> np.ndarray:
-    """For each query of the mask, the sum of the values that it sees, weighted by their pairs."""
-    sums, done = np.empty(values[:, skipped:].shape, values.dtype), 0
-    for seen, own in enumerate(sums.swapaxes(0, 1), skipped + 1):
-        np.einsum("kw,fkw->fw", shares[done : done + seen], values[:, :seen], out=own)
-        done += seen
-    return sums
+@cache
+def _distances(context: int, skipped: int = 0) -> np.ndarray:
+    """How far each key lies before each query. The first ``skipped`` positions ask nothing."""
+    return np.arange(skipped, context)[:, None] - np.arange(context)
 
 
 def _exponentials(scores: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(scores, -_LARGEST_SCORE, _LARGEST_SCORE, out=scores), out=scores)
+    if scores.max() > _LARGEST_SCORE or scores.min() < -_LARGEST_SCORE:
+        np.clip(scores, -_LARGEST_SCORE, _LARGEST_SCORE, out=scores)
+    return np.exp(scores, out=scores)
 
 
 def _flat(batch: np.ndarray) -> np.ndarray:
-    return batch.reshape(len(batch), -1)
+    return batch.reshape(-1, batch.shape[-1])
 
 
 def _forward(weights: Weights, inputs: np.ndarray, skipped: int = 0) -> _Pass:
-    embedded = weights["embedding"].T.take(inputs, axis=1)
-    current, (query, key) = _flat(embedded[:, skipped:]), _causal_mask(len(inputs), skipped)
-    queries = (weights["query"].T @ current).reshape(len(current), -1, inputs.shape[1])
-    attention = _products(queries, embedded)
-    attention += weights["distance"][skipped + query - key, None]
-    totals = (query == np.arange(queries.shape[1])[:, None]) @ _exponentials(attention)
-    attention *= (1 / totals)[query]
-    attended = _weighted_sums(attention, embedded, skipped)
-    hidden = weights["from_token"] @ current
-    hidden += weights["from_context"] @ _flat(attended)
+    embedded = weights["embedding"].take(inputs.T, axis=0)
+    current, distances = _flat(embedded[:, skipped:]), _distances(len(inputs), skipped)
+    queries = (current @ weights["query"]).reshape(len(embedded), len(distances), -1)
+    # Small products with a transposed view take three times as long as with a copy.
+    keys = embedded.mT.copy()
+    attention = _exponentials(queries @ keys)
+    attention *= _exponentials(weights["distance"][distances]) * (distances >= 0)
+    scale = 1 / (_flat(attention) @ np.ones(len(inputs), attention.dtype))
+    attended = _flat(attention @ embedded)
+    recalled = weights["from_context"] @ attended.T
+    recalled *= scale
+    hidden = weights["from_token"] @ current.T
+    hidden += recalled
     hidden += weights["hidden_bias"]
-    np.maximum(hidden, 0, out=hidden)
+    np.maximum(hidden, np.zeros_like(scale), out=hidden)
     scores = weights["output"] @ hidden
     scores += weights["output_bias"]
-    return _Pass(embedded, queries, attention, attended, hidden, _exponentials(scores))
+    odds = _exponentials(scores)
+    return _Pass(embedded, keys, queries, attention, attended, scale, recalled, hidden, odds)
 
 
 def _cells(targets: np.ndarray) -> np.ndarray:
     """Where each token's target class lies among the flattened odds."""
-    return targets.ravel().astype(np.int64) * targets.size + np.arange(targets.size)
+    return targets.T.ravel().astype(np.int64) * targets.size + np.arange(targets.size)
 
 
 def log_likelihoods(weights: Weights, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """The natural log probability of the target classes, given for a batch's last positions."""
     odds = _forward(weights, inputs, len(inputs) - len(targets)).odds
-    return np.log(odds.take(_cells(targets)) / odds.sum(axis=0)).reshape(targets.shape)
+    return np.log(odds.take(_cells(targets)) / odds.sum(axis=0)).reshape(targets.T.shape).T
 
 
 def gradients(
     weights: Weights, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray
 ) -> Weights:
     """The gradient of the mean negative log likelihood of the targets that count."""
-    embedded, queries, attention, attended, hidden, d_scores = _forward(weights, inputs)
-    shares = counted.ravel().astype(hidden.dtype) / int(np.count_nonzero(counted))
+    forward = _forward(weights, inputs)
+    embedded, keys, queries, attention, attended, scale, recalled, hidden, d_scores = forward
+    shares = counted.T.ravel().astype(hidden.dtype) / int(np.count_nonzero(counted))
     d_scores *= shares / d_scores.sum(axis=0)
     d_scores.ravel()[_cells(targets)] -= shares
     d_hidden = weights["output"].T @ d_scores
     d_hidden *= hidden > 0
 
-    query, key = _causal_mask(len(inputs))
-    d_attended = (weights["from_context"].T @ d_hidden).reshape(embedded.shape)
-    d_attention = _products(d_attended, embedded)
-    d_attention -= np.einsum("fqw,fqw->qw", d_attended, attended)[query]
+    d_recalled = d_hidden * scale
+    d_attended = (d_recalled.T @ weights["from_context"]).reshape(embedded.shape)
+    d_attention = d_attended @ keys
+    d_attention -= np.einsum("ft,ft->t", d_recalled, recalled).reshape(len(embedded), -1, 1)
     d_attention *= attention
-    d_queries = _flat(_weighted_sums(d_attention, embedded))
-    d_embedded = weights["from_token"].T @ d_hidden
-    d_embedded += weights["query"] @ d_queries
-    # Seen from the keys, the mask is the same with time reversed.
-    by_key, reversed_in_time = np.lexsort([-query, -key]), np.s_[:, ::-1]
-    d_keys = d_embedded.reshape(embedded.shape)[reversed_in_time]
-    d_keys += _weighted_sums(attention[by_key], d_attended[reversed_in_time])
-    d_keys += _weighted_sums(d_attention[by_key], queries[reversed_in_time])
-
-    rows = len(weights["embedding"])
+    d_queries = _flat(d_attention @ embedded)
+    d_embedded = d_hidden.T @ weights["from_token"]
+    d_embedded += d_queries @ weights["query"].T.copy()
+    d_embedded += _flat(attention.mT @ d_attended)
+    d_embedded += _flat(d_attention.mT @ queries)
+
+    rows, seen = len(weights["embedding"]), inputs.T.ravel()
+    # Masked pairs have no gradient, so it does not matter which distance they are added to.
+    distances = np.abs(_distances(len(inputs))).ravel()
     return {
-        "embedding": np.stack([np.bincount(inputs.ravel(), part, rows) for part in d_embedded], 1),
-        "query": _flat(embedded) @ d_queries.T,
-        "distance": np.bincount(query - key, d_attention.sum(axis=1)),
-        "from_token": d_hidden @ _flat(embedded).T,
-        "from_context": d_hidden @ _flat(attended).T,
+        "embedding": np.stack([np.bincount(seen, part, rows) for part in d_embedded.T], 1),
+        "query": _flat(embedded).T @ d_queries,
+        "distance": np.bincount(distances, d_attention.sum(axis=0).ravel()),
+        "from_token": d_hidden @ _flat(embedded),
+        "from_context": d_recalled @ attended,
         "hidden_bias": d_hidden.sum(axis=1, keepdims=True),
         "output": d_scores @ hidden.T,
         "output_bias": d_scores.sum(axis=1, keepdims=True),

@@ -4,6 +4,9 @@ The vectors are dealt into shards and the queries into blocks, and each task tak
 sorts the shard along every dimension. A query walks down those lists from the end that favours it
 and scores each vector that it meets in full. The values at the depth reached bound the score of all
 vectors not yet met, so it stops once that bound cannot beat its kth result.
+
+Queries walk in step and share the vectors that they meet, so scoring is one matrix product. Each
+still has its own bound, and leaves the walk at its own depth.
 """
 
 from __future__ import annotations
@@ -16,10 +19,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockwarden.llm.arrays import offsets_of
 from stockwarden.llm.tallies import group_count
 from stockwarden.sources.scratch import stash
 
 _RESULT = pa.schema((name, pa.int64()) for name in ("query_id", "variant", "vec_id", "score"))
+# Below every score; marks a place in a ranking that no vector holds.
+VACANT = np.iinfo(np.int64).min + 1
+_QUERIES_IN_STEP = 256
+_VECTORS_AT_ONCE = 2048
 
 
 def top_inner_products(
@@ -28,7 +36,7 @@ def top_inner_products(
     k: int = 10,
     scale: int = 1024,
     shard_values: int = 1 << 21,
-    block_queries: int = 1024,
+    block_queries: int = 1 << 13,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score`` of each query's ``k`` best vectors, or all if fewer.
 
@@ -78,34 +86,67 @@ class SortedLists:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         self.ids, self.vectors = ids, vectors
         self.order = np.argsort(vectors.T, axis=1).astype(np.int32)
-
-    def top(self, query: np.ndarray, k: int, skipped_id: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The best ids, their scores, and the number of vectors that had to be scored."""
-        size, dimensions = len(self.ids), np.flatnonzero(query) if query.any() else np.arange(1)
-        weights = query[dimensions]
-        unseen = self.ids != skipped_id
-        best_ids, best_scores, depth, scored = self.ids[:0], np.zeros(0, np.int64), 0, 0
-        while unseen.any():
-            steps = np.arange(depth, depth := min(2 * depth + k, size))
-            places = np.where(weights[:, None] > 0, size - 1 - steps, steps)
-            met = self.order[dimensions[:, None], places]
-            before = unseen.copy()
-            unseen[met] = False
-            fresh = np.flatnonzero(before != unseen)
-            scored += len(fresh)
-            ids = np.concatenate([best_ids, self.ids[fresh]])
-            scores = np.concatenate([best_scores, self.vectors[fresh] @ query])
-            if len(best_scores) == k:
-                contending = scores >= best_scores[-1]
-                ids, scores = ids[contending], scores[contending]
-            kept = np.lexsort([ids, -scores])[:k]
-            best_ids, best_scores = ids[kept], scores[kept]
-            # The bound mixes many vectors and may leave 64 bits, so it is a Python integer.
-            bound = math.sumprod(weights.tolist(), self.vectors[met[:, -1], dimensions].tolist())
+        self.longest = _longest(vectors)
+
+    def top(
+        self, queries: np.ndarray, k: int, skipped_ids: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each query, the best ids, their scores, and the number of vectors that it scored."""
+        size, dimensions = len(self.ids), np.arange(len(self.order))
+        ids, scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), VACANT)
+        walking, scored = np.arange(len(queries)), np.zeros(len(queries), np.int64)
+        # Doubles multiply far faster, and are exact while no partial sum can leave 53 bits.
+        exact = np.float64 if _longest(queries) * self.longest < 2.0**52 else np.int64
+        unseen, depth = np.ones(size, bool), 0
+        while len(walking) and unseen.any():
+            weights = queries[walking].astype(exact)
+            steps = slice(depth, depth := min(2 * depth + k, size))
+            fresh = np.flatnonzero(self._met(weights, steps) & unseen)
+            unseen[fresh] = False
+            scored[walking] += len(fresh)
+            for first in range(0, len(fresh), _VECTORS_AT_ONCE):
+                rows = fresh[first : first + _VECTORS_AT_ONCE]
+                products = (weights @ self.vectors[rows].astype(exact).T).astype(np.int64)
+                products[skipped_ids[walking, None] == self.ids[rows]] = VACANT
+                merged = _merged(ids[walking], scores[walking], self.ids[rows], products)
+                ids[walking], scores[walking] = merged
+            low, high = self.vectors[self.order[:, [depth - 1, -depth]].T, dimensions]
+            terms = weights.astype(np.float64) * np.where(weights > 0, high, low)
+            # The bound mixes many vectors and may leave 64 bits, so it is a double, rounded up.
+            bounds = terms.sum(axis=1) + np.abs(terms).sum(axis=1) * len(dimensions) * 2.0**-50
             # A vector that only equals the kth score could still win by its id.
-            if len(best_scores) == k and bound < int(best_scores[-1]):
-                break
-        return best_ids, best_scores, scored
+            walking = walking[bounds >= scores[walking, -1]]
+        return ids, scores, scored
+
+    def _met(self, weights: np.ndarray, steps: slice) -> np.ndarray:
+        """Whether each vector lies at these depths from an end that favours some query."""
+        from_above, from_below = (weights > 0).any(axis=0), (weights < 0).any(axis=0)
+        # A query of zeros favours no end, and may take any.
+        from_below[0] |= not weights.any(axis=1).all()
+        met = np.zeros(len(self.ids), bool)
+        met[self.order[:, ::-1][from_above, steps]] = met[self.order[from_below, steps]] = True
+        return met
+
+
+def _longest(vectors: np.ndarray) -> float:
+    return float(np.linalg.norm(vectors, axis=1).max(initial=1))
+
+
+def _merged(
+    ids: np.ndarray, scores: np.ndarray, new_ids: np.ndarray, new_scores: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's ranking, after the same further vectors have been offered to all."""
+    (queries, k), least = scores.shape, scores[:, -1:]
+    if len(new_ids) > k and (least == VACANT).any():
+        least = np.maximum(least, np.partition(new_scores, -k, axis=1)[:, [-k]])
+    query, column = np.divmod(np.flatnonzero(new_scores >= least), len(new_ids))
+    new_ids, new_scores = new_ids[column], new_scores[query, column]
+    enters = (new_scores > scores[query, -1]) | (new_ids < ids[query, -1])
+    query = np.append(np.arange(queries).repeat(k), query[enters])
+    ids, scores = np.append(ids, new_ids[enters]), np.append(scores, new_scores[enters])
+    order = np.lexsort([ids, -scores, query])
+    kept = order[offsets_of(np.bincount(query))[:-1, None] + np.arange(k)]
+    return ids[kept], scores[kept]
 
 
 def _quantised(rows: DataFrame, scale: int) -> DataFrame:
@@ -125,8 +166,10 @@ def _search_tile(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
         matrix[np.arange(width) < own[:, None]] = pc.list_flatten(side["vector"]).to_numpy()
 
     index = SortedLists(shard["vec_id"].to_numpy(), vectors)
-    asked = zip(queries, block["vec_id"].to_pylist())
-    ids, scores, _ = zip(*(index.top(query, k, own_id) for query, own_id in asked))
-    askers = block.take(np.repeat(np.arange(len(block)), [len(own) for own in ids]))
-    columns = askers["vec_id"], askers["variant"], np.concatenate(ids), np.concatenate(scores)
-    return pa.table(list(columns), schema=_RESULT)
+    own_ids, k = block["vec_id"].to_numpy(), min(k, len(shard))
+    parts = np.array_split(np.arange(len(block)), math.ceil(len(block) / _QUERIES_IN_STEP))
+    rankings = (index.top(queries[part], k, own_ids[part]) for part in parts)
+    ids, scores, _ = map(np.concatenate, zip(*rankings))
+    held = np.nonzero(scores != VACANT)
+    askers = block.select(["vec_id", "variant"]).take(held[0])
+    return pa.table([*askers.columns, ids[held], scores[held]], schema=_RESULT)

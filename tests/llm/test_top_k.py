@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from stockwarden.llm.top_k import SortedLists, top_inner_products
+from stockwarden.llm.top_k import VACANT, SortedLists, top_inner_products
 from tests.llm.corpora import table
 from tests.support import assert_same_rows
 
@@ -48,11 +48,31 @@ def test_ties_copies_ragged_and_unusable_vectors_in_any_tiling(spark, options):
 def test_the_walk_stops_early_where_the_bound_falls_quickly():
     vectors = np.random.default_rng(0).integers(-1000, 1000, (20_000, 2))
     query = np.array([3, -2])
-    ids, scores, scored = SortedLists(np.arange(20_000), vectors).top(query, 10, -1)
+    index = SortedLists(np.arange(20_000), vectors)
+    (ids,), (scores,), (scored,) = index.top(query[None], 10, np.array([-1]))
     assert ids.tolist() == np.argsort(-(vectors @ query), kind="stable")[:10].tolist()
     assert scores.tolist() == (vectors[ids] @ query).tolist() and scored < 2_000
 
 
+def test_queries_in_step_each_stop_at_their_own_depth():
+    vectors = np.random.default_rng(1).integers(-1000, 1000, (20_000, 3))
+    queries = np.array([[1, 0, 0], [3, -2, 2], [0, 0, 0]])
+    *_, scored = SortedLists(np.arange(20_000), vectors).top(queries, 10, np.full(3, -1))
+    assert scored[0] < scored[1] < scored[2] == 20_000
+
+
+@pytest.mark.parametrize("base", [0, 10**9])
+@pytest.mark.parametrize("size", [1, 7, 6000])
+def test_scores_that_differ_by_one_are_told_apart_at_any_magnitude(base, size):
+    rng = np.random.default_rng(size)
+    ids, vectors = rng.permutation(size) - 3, base + rng.integers(-2, 3, (size, 4))
+    found, scores, _ = SortedLists(ids, vectors).top(vectors[:40], 10, ids[:40])
+    for query, own_id, own, own_scores in zip(vectors, ids, found, scores):
+        others, held = ids != own_id, own_scores != VACANT
+        expected = sorted(zip(-(vectors[others] @ query), ids[others]))[:10]
+        assert list(zip(-own_scores[held], own[held])) == expected
+
+
 def test_fewer_vectors_than_asked_for_and_empty_tables(spark):
     two = [(1, [0.5]), (2, [-0.25])]
     assert search(spark, two[:1], two) == [(1, 1, 2, -131_072)]

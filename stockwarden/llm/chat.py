@@ -22,6 +22,9 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 TRAINED_ROLE = "assistant"
 # Percent-encoding of what would end a role's line or begin a marker.
 _ROLE_CODES = {"%": "%25", "\n": "%0A", "<": "%3C"}
+# The time to plan nested joins grows much faster than their number.
+_JUMPS_PER_PLAN = 4
+_PAGE_CHARS = 256
 
 
 def format_reply_trees(messages: DataFrame, branches: int | None = 1) -> DataFrame:
@@ -82,12 +85,24 @@ def parse_turns(formatted: Column) -> Column:
 
 
 def text_under_loss(formatted: Column, loss_spans: Column) -> Column:
-    """All that the loss mask covers, unescaped, with nothing between the spans."""
+    """All that the loss mask covers, unescaped, with nothing between the spans.
 
-    def read(span: Column) -> Column:
-        return unescape(F.substr(formatted, span["start"] + 1, span["length"]))
+    Spark finds a code point by walking from the start of its string. So the conversation is cut
+    into pages once, and each span is read from its own pages, which keeps the work linear.
+    """
+
+    def read_spans(pages: Column) -> Column:
+        def read(span: Column) -> Column:
+            start, length = span["start"], span["length"]
+            first, last = ((place / _PAGE_CHARS).cast("int") for place in (start, start + length))
+            own = F.transform(F.sequence(first, last), lambda number: F.get(pages, number))
+            return unescape(F.substr(F.array_join(own, ""), start % _PAGE_CHARS + 1, length))
+
+        return F.array_join(F.transform(loss_spans, read), "")
 
-    return F.array_join(F.transform(loss_spans, read), "")
+    pages = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}"), 0)
+    # As the argument of a function the pages are computed once, and not again for each span.
+    return F.transform(F.array(pages), read_spans)[0]
 
 
 def _nodes(messages: DataFrame) -> DataFrame:
@@ -161,6 +176,8 @@ def _unrolled(paths: DataFrame, jumps: list[DataFrame]) -> DataFrame:
         both = joined.select("tree", "branch", "depth", F.posexplode(F.array("node", "above")))
         found = F.col("col").alias("node"), F.expr(f"depth - pos * {distance}").alias("depth")
         members = both.where("col IS NOT NULL").select("tree", "branch", *found)
+        if level and level % _JUMPS_PER_PLAN == 0:
+            members = stash(members)
     return members.union(leaves.where("depth = 1"))
 
 

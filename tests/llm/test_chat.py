@@ -87,6 +87,17 @@ def test_no_text_or_role_can_forge_a_turn_and_all_come_back(spark):
     assert_same_rows(read_back(result), expected)
 
 
+def test_the_loss_mask_of_a_very_long_conversation_is_read_back(spark):
+    rng = random.Random(21)
+    formatted = "".join(rng.choices("ab é🙂\n\r\u2028", k=1 << 22))
+    spans = [(start, rng.choice([0, 1, 30])) for start in range(0, len(formatted), 64)]
+    spans += [(255, 2), (256, 256), (100, 70_000), (len(formatted) - 1, 1), (len(formatted), 0)]
+    schema = "formatted string, spans array<struct<start: int, length: int>>"
+    given = spark.createDataFrame([(formatted, spans)], schema)
+    ((read,),) = given.select(text_under_loss(F.col("formatted"), F.col("spans"))).collect()
+    assert read == "".join(formatted[start : start + length] for start, length in spans)
+
+
 def test_chains_keep_repeated_rows_and_put_null_turns_last(spark):
     rows = [(1, None, "user", "z"), (1, 5, "user", "b"), (1, 5, "user", "a")]
     rows += [(1, 2, "x", None)] * 2

@@ -1,14 +1,14 @@
-"""Rehearsing deliveries that were logged but never arrived."""
+"""Rehearsing deliveries that were logged but never arrived, on a log with unique event ids."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwarden.faults.sampling import Count, pick_rows
+from stockwarden.faults.sampling import Count
 from stockwarden.functions.events import is_type
-from stockwarden.functions.logic import or_zero, present
-from stockwarden.operators.skew import lookup
+from stockwarden.functions.logic import holds, or_zero, present
+from stockwarden.operators.ordered import running_min, scan
 from stockwarden.operators.stock_checks import phantom_replenishment
 from stockwarden.sources.scratch import stash
 from stockwarden.vocabulary import DELIVERY, SHELF, SNAPSHOT
@@ -16,39 +16,72 @@ from stockwarden.vocabulary import DELIVERY, SHELF, SNAPSHOT
 _DELIVERY = ("event_id", *SHELF, "event_timestamp", "units_transferred")
 
 
-def _counts(events: DataFrame) -> DataFrame:
-    counts = events.where(is_type(SNAPSHOT) & present("event_timestamp", "stock_on_hand"))
-    return counts.select("node_id", F.col("event_timestamp").alias("counted_at"))
+def _counted_deliveries(events: DataFrame) -> DataFrame:
+    """The deliveries that a stock count of their store follows, each with the first such count."""
+    is_delivery = is_type(DELIVERY) & (F.col("units_transferred") > 0)
+    is_count = is_type(SNAPSHOT) & present("stock_on_hand")
+    relevant = events.where((is_delivery | is_count) & present("node_id", "event_timestamp"))
+    # Counts sort after the deliveries of their instant. Of several at once, the greatest holds.
+    greatest_first = (-F.col("stock_on_hand").cast("bigint")).alias("rank")
+    count = F.when(is_count, F.struct("event_timestamp", greatest_first, "stock_on_hand"))
+    followed = scan(
+        relevant.select(*_DELIVERY, "event_type", "stock_on_hand"),
+        ["node_id"],
+        ["event_timestamp", is_count],
+        {"next": running_min(count, backwards=True)},
+    )
+    return followed.where(is_delivery & present("next")).select(
+        *_DELIVERY,
+        F.col("next.event_timestamp").alias("count_timestamp"),
+        F.col("next.stock_on_hand").alias("count_clean"),
+    )
 
 
-def choose_phantoms(events: DataFrame, deliveries: int, seed: int) -> DataFrame:
-    """So many deliveries, from those with a stock count before and after them to show the loss."""
-    span = F.min("counted_at").alias("first"), F.max("counted_at").alias("last")
-    received = events.where(is_type(DELIVERY) & (F.col("units_transferred") > 0)).select(*_DELIVERY)
-    spanned = lookup(received, _counts(events).groupBy("node_id").agg(*span), ["node_id"])
-    eligible = spanned.where("event_timestamp > first AND event_timestamp <= last")
-    return stash(pick_rows(eligible, Count(deliveries), (seed, "phantom")).select(*_DELIVERY))
+def choose_phantoms(events: DataFrame, phantoms: int, seed: int) -> DataFrame:
+    """Every delivery that a count follows, with so many of them marked as ``injected``."""
+    deliveries = stash(_counted_deliveries(events))
+    chosen = Count(phantoms).chosen(deliveries, F.col("event_id"), (seed, "phantom"))
+    return deliveries.withColumn("injected", chosen)
 
 
-def without_arrivals(events: DataFrame, phantoms: DataFrame) -> DataFrame:
-    """The events, with the units of each phantom missing from its store's next stock count."""
-    # Both broadcasts are bounded by the number of phantoms that was asked for.
-    later = _counts(events).join(F.broadcast(phantoms), "node_id")
+def _with_losses(rows: DataFrame, time: str, deliveries: DataFrame) -> DataFrame:
+    """Add the units that are ``lost`` from the count of each row's store at its ``time``."""
     losses = (
-        later.where("counted_at >= event_timestamp")
-        .groupBy(*_DELIVERY)
-        .agg(F.min("counted_at").alias("counted_at"))
-        .groupBy("node_id", F.col("counted_at").alias("event_timestamp"))
+        deliveries.where("injected")
+        .groupBy("node_id", F.col("count_timestamp").alias(time))
         .agg(F.sum("units_transferred").alias("lost"))
     )
-    joined = events.join(F.broadcast(losses), ["node_id", "event_timestamp"], "left")
+    # There are no more losses than phantoms were asked for.
+    return rows.join(F.broadcast(losses), ["node_id", time], "left").fillna(0, ["lost"])
+
+
+def without_arrivals(events: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The events, with the units of each phantom missing from its store's next stock count.
+
+    Losses add up, so the stock becomes a ``bigint``.
+    """
     counted = F.col("stock_on_hand") - or_zero(F.when(is_type(SNAPSHOT), F.col("lost")))
-    return joined.withColumn("stock_on_hand", counted.try_cast("int")).select(*events.columns)
+    joined = _with_losses(events, "event_timestamp", deliveries)
+    return joined.withColumn("stock_on_hand", counted).select(*events.columns)
+
+
+def judge_phantoms(corrupted: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each delivery with the verdict of the detector, which sees nothing but the corrupted log."""
+    reported = phantom_replenishment(corrupted).select("event_id", F.lit(True).alias("detected"))
+    injected, detected = F.col("injected"), holds("detected")
+    outcome = F.when(injected & detected, "caught").when(injected, "missed")
+    drilled = _with_losses(deliveries, "count_timestamp", deliveries)
+    return drilled.join(reported, "event_id", "left").select(
+        *deliveries.columns,
+        (F.col("count_clean") - F.col("lost")).alias("count_drilled"),
+        detected.alias("detected"),
+        outcome.when(detected, "false_alarm").otherwise("quiet").alias("outcome"),
+    )
 
 
-def judge_phantoms(corrupted: DataFrame, phantoms: DataFrame) -> DataFrame:
-    """Every delivery that is a phantom or is reported as one: caught, missed or a false alarm."""
-    reported = phantom_replenishment(corrupted).select(*_DELIVERY, F.lit(False))
-    marked = phantoms.withColumn("injected", F.lit(True)).union(reported)
-    outcome = F.when(F.every("injected"), "missed").when(F.some("injected"), "caught")
-    return marked.groupBy(*_DELIVERY).agg(outcome.otherwise("false_alarm").alias("outcome"))
+def phantom_score(judged: DataFrame) -> DataFrame:
+    """One row with the deliveries injected, caught, missed and falsely flagged, and the recall."""
+    outcomes = ("caught", "missed", "false_alarm")
+    counts = (F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in outcomes)
+    totals = judged.agg(F.count_if("injected").alias("injected"), *counts)
+    return totals.withColumn("recall", F.try_divide("caught", "injected"))

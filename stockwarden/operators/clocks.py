@@ -194,3 +194,27 @@ def repair_device_clocks(
         .select(*events.columns, correction.otherwise(NO_CORRECTION).alias("correction"))
         .withColumns({"event_timestamp_raw": time, "event_timestamp": repaired})
     )
+
+
+def recover_event_times(flagged: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The events whose temporal flags show a lost clock time, with arrival less lag in its place.
+
+    Both faults keep the date, so an estimate is only trusted if it falls on that date. Otherwise,
+    and if the lag is unknown, negative or smeared, the time stays and ``recovered`` is false.
+    """
+    time, arrival, lag = map(F.col, ("event_timestamp", "arrived_at", "processing_lag_hours"))
+    buffered, truncated = F.col("flag_batch_heartbeat"), F.col("flag_midnight_rollover")
+    seconds = F.round(lag * 3600)
+    # Longer lags lead to an earlier date. Leaving them out first keeps the interval in range.
+    within_reach = seconds <= clock.in_seconds(arrival - clock.midnight(time))
+    usable = (lag >= 0) & (lag != policy.smeared_lag_hours) & within_reach
+    estimate = arrival - F.make_dt_interval(secs=F.when(usable, seconds).cast("decimal(18,6)"))
+    recovered = holds(estimate.cast("date") == clock.event_date())
+    return flagged.where(buffered | truncated).withColumns(
+        {
+            "fault": F.when(buffered, "batch_heartbeat").otherwise("midnight_rollover"),
+            "event_timestamp_raw": time,
+            "event_timestamp": F.when(recovered, estimate).otherwise(time),
+            "recovered": recovered,
+        }
+    )

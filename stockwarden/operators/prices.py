@@ -33,6 +33,10 @@ def _base_prices(products: DataFrame) -> DataFrame:
     return products.where(usable).select("product_id", "base_price")
 
 
+def _without_tax(price: Column, policy: Policy) -> Column:
+    return F.round(price / exact(policy.tax_factor), _PRICE_PLACES).cast("decimal(18,2)")
+
+
 def remove_price_tax(
     lines: DataFrame, products: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -42,7 +46,7 @@ def remove_price_tax(
     tax. A price that would still be is wrong in some other way, and stays as it is.
     """
     billed = F.col("unit_price")
-    net = F.round(billed / exact(policy.tax_factor), _PRICE_PLACES).cast("decimal(18,2)")
+    net = _without_tax(billed, policy)
     limit = F.col("base_price").try_cast("decimal(30,12)") * exact(policy.tax_suspicion_factor)
     taxed = holds((billed > limit) & (net <= limit))
     return lookup(normalize_prices(lines), _base_prices(products), ["product_id"]).select(
@@ -54,6 +58,33 @@ def remove_price_tax(
     )
 
 
+def revenue_without_tax(
+    lines: DataFrame, products: DataFrame, formats: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Each revenue line once, with its revenue split into a net amount and tax, in exact decimals.
+
+    Only XML suppliers' systems add tax, so a price holds it if it is theirs and suspiciously far
+    above the base price. Each line is judged alone, credits too. Unlike ``remove_price_tax``, this
+    goes by the supplier, and does not ask whether the net price is plausible.
+    """
+    xml_products = _base_prices(products).join(formats.where("sftp_xml"), "product_id", "semi")
+    kept = ("line_id", "sale_date", "node_id", "product_id", "units")
+    price = parse_decimal(commas_as_dots(F.col("unit_price")), 18, _PRICE_PLACES)
+    priced = lines.select(*kept, "unit_price").distinct().select(*kept, price.alias("billed_price"))
+
+    units, billed, net = F.col("units"), F.col("billed_price"), F.col("net_price")
+    limit = F.col("base_price").try_cast("decimal(24,6)") * exact(policy.tax_suspicion_factor)
+    taxed = holds(billed > limit)
+    return (
+        lookup(priced, xml_products, ["product_id"])
+        .withColumn("tax_removed", taxed)
+        .withColumn("net_price", F.when(taxed, _without_tax(billed, policy)).otherwise(billed))
+        .withColumn("net_revenue", (units * net).cast("decimal(38,2)"))
+        .withColumn("tax_amount", (units * (billed - net)).cast("decimal(38,2)"))
+        .drop("base_price")
+    )
+
+
 def _in_parts(decimal: Column, double: Column) -> tuple[Column, Column]:
     """An amount as a decimal that can be summed exactly, and a double for whatever that leaves.
 

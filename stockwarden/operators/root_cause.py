@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwarden.functions.clock import midnight
-from stockwarden.functions.logic import any_of, or_zero
+from stockwarden.functions.logic import any_of, holds, or_zero, present
 from stockwarden.operators import flags
 from stockwarden.operators.bronze import flag_events
 from stockwarden.operators.ingest import parsed_once
@@ -26,6 +26,13 @@ SUPPLIER_FAULTS = {
     "gst_drift": flags.flag_gst_drift,
 }
 
+# The parts of a scanner that its events can give away, with the flags that do so.
+SYMPTOMS_OF_CAUSE = {
+    "firmware": (flags.flag_future_timestamp, flags.flag_midnight_rollover),
+    "network": (flags.flag_batch_heartbeat, flags.flag_extreme_lag),
+    "touchscreen": (flags.flag_near_duplicate, flags.flag_fat_finger),
+}
+
 
 def _in_month(month: date, lead_in: timedelta = timedelta()) -> Column:
     first = month.replace(day=1)
@@ -75,6 +82,35 @@ def firmware_discrepancies(bronze: DataFrame, scanners: DataFrame, month: date)
     return lookup(per_store, ranked, ["firmware_version"])
 
 
+def scanner_repair_list(bronze: DataFrame, scanners: DataFrame) -> DataFrame:
+    """One row per scanner and physical cause, ranked within the cause by its faulty events.
+
+    A scanner is a device id at one node, registered or not. An event counts under every cause that
+    it shows, and a clock battery that is registered as dead spoils all of its scanner's events.
+    """
+    scanner = ["node_id", "device_id"]
+    showing = {cause: any_of(flags.names(rules)) for cause, rules in SYMPTOMS_OF_CAUSE.items()}
+    counts = (F.count_if(shows).alias(cause) for cause, shows in showing.items())
+    identified = bronze.where(present(*scanner))
+    per_scanner = identified.groupBy(*scanner).agg(F.count("*").alias("events"), *counts)
+    register = scanners.select(
+        F.col("assigned_node_id").alias("node_id"),
+        *("device_id", "firmware_version", "last_calibrated", "battery_backed_rtc"),
+        F.lit(True).alias("registered"),
+    )
+    details = ("registered", "firmware_version", "last_calibrated", "events")
+    per_cause = (
+        per_scanner.join(register, scanner, "left")
+        .withColumn("registered", holds("registered"))
+        .withColumn("clock_battery", F.when(~F.col("battery_backed_rtc"), F.col("events")))
+        .unpivot([*scanner, *details], ["clock_battery", *showing], "cause", "faulty_events")
+        .where("faulty_events > 0")
+        .select(*scanner, "cause", *details, "faulty_events")
+        .withColumn("fault_share", F.col("faulty_events") / F.col("events"))
+    )
+    return with_dense_rank(stash(per_cause), "faulty_events", "repair_rank", by=["cause"])
+
+
 def cohort_fault_rates(bronze: DataFrame, devices: DataFrame, formats: DataFrame) -> DataFrame:
     """The flagged share of events inside and outside each scanner and supplier cohort."""
     per_device = (

@@ -107,12 +107,13 @@ class Median(Measure):
         return carry
 
 
-def with_dense_rank(rows: DataFrame, count: str, name: str) -> DataFrame:
+def with_dense_rank(rows: DataFrame, count: str, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Rank rows by a count, 1 for the largest, with equal counts sharing a rank.
 
-    Only the distinct counts are ranked in one task. Counts that add up to n events have at most
-    sqrt(2n) + 1 distinct values, however many rows hold them.
+    Rows are ranked among those that share the ``by`` columns, which must not be null. Only the
+    distinct counts are ranked in one task. Counts that add up to n events have at most sqrt(2n) + 1
+    distinct values, however many rows hold them.
     """
-    rank = F.dense_rank().over(Window.orderBy(F.desc(count)))
-    ranks = rows.select(count).distinct().withColumn(name, rank)
-    return rows.join(ranks, count).select(*rows.columns, name)
+    rank = F.dense_rank().over(Window.partitionBy(*by).orderBy(F.desc(count)))
+    ranks = rows.select(*by, count).distinct().withColumn(name, rank)
+    return rows.join(ranks, [*by, count]).select(*rows.columns, name)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwarden.functions.events import is_type, own_stock_change
 from stockwarden.functions.logic import holds, narrow, or_zero, present
-from stockwarden.operators.ingest import having, timed
+from stockwarden.operators.ingest import CAST_COLUMNS, having, timed
 from stockwarden.operators.ordered import (
+    Measure,
     last_known,
+    position,
     previous,
     running_max,
     running_min,
@@ -73,22 +77,28 @@ def _moves_a_shelf() -> Column:
     return is_type(SALE, RETURN, DELIVERY, LATERAL) & present("event_type", *SHELF)
 
 
-def _with_expected_stock(movements: DataFrame) -> DataFrame:
-    """Add the last delivery, the stock implied since, and whether a sale reports less than that."""
+def _with_expected_stock(
+    movements: DataFrame, tiebreak: Sequence[str] = (), **further: Measure
+) -> DataFrame:
+    """Add the last delivery, the stock implied since, and whether a sale reports less than that.
+
+    Any ``further`` measures are taken in the same order, and in the same shuffle.
+    """
     # A delivery fixes the offset between the running flow and the real stock until the next one.
     offset = F.col("stock_on_hand") - F.col("flow")
     anchor = F.when(is_type(DELIVERY), F.struct("event_id", offset.alias("offset")))
     ordered = scan(
         timed(movements),
         SHELF,
-        _MOVEMENT_ORDER,
-        {"flow": running_sum(own_stock_change())},
+        (*_MOVEMENT_ORDER, *tiebreak),
+        {"flow": running_sum(own_stock_change()), **further},
         {"anchor": last_known(anchor)},
         hot=hot_keys(movements, SHELF),
     )
     expected = F.col("anchor.offset") + F.col("flow")
     return ordered.select(
         *movements.columns,
+        *further,
         F.col("anchor.event_id").alias("transfer_event_id"),
         narrow(expected).alias("expected_stock"),
         holds(is_type(SALE) & (F.col("stock_on_hand") < expected)).alias("out_of_order"),
@@ -117,6 +127,23 @@ def mark_out_of_order(events: DataFrame) -> DataFrame:
     return judged.unionByName(others, allowMissingColumns=True).drop("_moves")
 
 
+def sequence_silver(silver: DataFrame) -> DataFrame:
+    """Every stored silver row, with ``flag_out_of_order`` and its roll-ups set, and ``event_seq``.
+
+    That numbers each shelf's events by their corrected time. Rows without a shelf or a time have no
+    number and no such flag, and are not shuffled.
+    """
+    placed = present(*SHELF, "event_timestamp")
+    remaining = [name for name in CAST_COLUMNS if name not in (*SHELF, *_MOVEMENT_ORDER)]
+    tiebreak = ["flag_count", *remaining]
+    judged = _with_expected_stock(silver.where(placed), tiebreak, event_seq=position())
+    flag = F.col("out_of_order")
+    count = F.col("flag_count") + flag.cast("int")
+    verdicts = {"flag_out_of_order": flag, "flag_count": count, "any_flag": count > 0}
+    numbered = judged.withColumns(verdicts).select(*silver.columns, "event_seq")
+    return numbered.unionByName(silver.where(~placed), allowMissingColumns=True)
+
+
 def phantom_replenishment(events: DataFrame) -> DataFrame:
     """Deliveries that the store's next stock count does not reflect.
 

@@ -10,9 +10,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwarden.faults import modes, phantoms, recall, sampling
+from stockwarden.faults import accuracy, modes, phantoms, recall, sampling
 from stockwarden.faults.drill import Drill, as_received, injection_totals
+from stockwarden.functions.clock import midnight
 from stockwarden.functions.events import is_type
+from stockwarden.operators.healing import heal_events
+from stockwarden.operators.ingest import accept_events, cast_events
 from stockwarden.operators.profiles import visible_faults
 from stockwarden.plans.inputs import Inputs
 from stockwarden.policy import DEFAULT_POLICY, Policy
@@ -180,11 +183,41 @@ def phantom_delivery_drill(
     seed: int = DEFAULT_SEED,
     deliveries: int = 10,
 ) -> DataFrame:
-    """Let ten logged deliveries never arrive, and show which of them the detector finds."""
+    """Let ten logged deliveries never arrive, and show which of them the detector finds.
+
+    Returns every delivery that a stock count follows. A report gives the detector's recall.
+    """
     clean, store = Inputs(spark, data_dir)["clean_events"], Warehouse(spark, warehouse)
     chosen = phantoms.choose_phantoms(clean, deliveries, seed)
     corrupted = store.replace(_DRILLS, "phantom_events", phantoms.without_arrivals(clean, chosen))
-    return phantoms.judge_phantoms(corrupted, chosen)
+    judged = store.replace(_DRILLS, "phantom_verdicts", phantoms.judge_phantoms(corrupted, chosen))
+    store.report(phantom_score=phantoms.phantom_score(judged))
+    return judged
+
+
+def healing_accuracy(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Apply all 25 faults, heal the copy, and compare every event with the truth.
+
+    The repairs see only the stored copy, as text and without any record of its faults. A report
+    counts the events per outcome, overall and per mode.
+    """
+    inputs, store = Inputs(spark, data_dir, policy), Warehouse(spark, warehouse)
+    drill, _ = _full_drill(inputs, seed)
+    feed = store.replace(_DRILLS, "unhealed_events", drill.corrupted())
+    arrived = cast_events(feed).withColumn("arrived_at", midnight(policy.window_end))
+    masters = (inputs["dim_product"], inputs["dim_node"])
+    healed = heal_events(accept_events(arrived), inputs.devices, inputs.formats, *masters, policy)
+    observed = healed.events.where(F.col("source") == "observed")
+    verdicts = accuracy.judge_healing(inputs["clean_events"], drill.annotated(), observed)
+    judged = store.replace(_DRILLS, "healing_verdicts", verdicts)
+    store.report(healing_outcomes=accuracy.healing_outcomes(judged))
+    return judged
 
 
 def detection_recall(

@@ -80,6 +80,17 @@ def cohort_fault_rates(
     return root_cause.cohort_fault_rates(inputs.flagged, inputs.devices, inputs.formats)
 
 
+def scanner_repair_list(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Trace faulty events to their scanner and physical cause, and rank what to fix first."""
+    inputs = Inputs(spark, data_dir, policy)
+    # Of simultaneous copies from several scanners, the same one must count as first as in bronze.
+    traits = (inputs.devices, inputs.formats)
+    flagged = bronze.flag_events(inputs.accepted, *traits, policy, tiebreak=["device_id"])
+    return root_cause.scanner_repair_list(flagged, inputs["dim_scanner"])
+
+
 def supplier_scorecard(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwarden.functions.clock import event_month, month_number
+from stockwarden.functions.logic import or_zero
 from stockwarden.operators import bronze, demand, flags, ingest, nodes, profiles, root_cause, silver
 from stockwarden.operators.network import flatten_hierarchy
+from stockwarden.operators.stock_checks import sequence_silver
 from stockwarden.plans.inputs import Inputs
 from stockwarden.policy import DEFAULT_POLICY, Policy
 from stockwarden.session import side_by_side
@@ -26,6 +28,32 @@ log = logging.getLogger(__name__)
 RAW_TABLES = ("raw_events", "raw_nodes", "dim_node", "dim_scanner", "dim_product", "dim_supplier")
 LAYERS = ("bronze", "silver", "gold")
 
+# The main question in Spark SQL, over the warehouse's views. It reads one partition of bronze.
+FIRMWARE_RANKING = """
+    WITH per_scanner AS (
+        SELECT device_id, node_id AS assigned_node_id, count(*) AS discrepancies
+        FROM bronze_events
+        WHERE any_flag AND event_month = year(:month) * 100 + month(:month)
+        GROUP BY ALL
+    ),
+    per_store AS (
+        SELECT firmware_version, assigned_node_id AS node_id, sum(discrepancies) AS discrepancies
+        FROM per_scanner JOIN raw_dim_scanner USING (device_id, assigned_node_id)
+        WHERE firmware_version IS NOT NULL
+        GROUP BY ALL
+    ),
+    per_version AS (
+        SELECT
+            firmware_version,
+            sum(discrepancies) AS firmware_total,
+            count(*) AS stores_affected,
+            dense_rank() OVER (ORDER BY sum(discrepancies) DESC) AS firmware_rank
+        FROM per_store
+        GROUP BY firmware_version
+    )
+    SELECT * FROM per_store JOIN per_version USING (firmware_version)
+"""
+
 
 class _Build:
     """The steps of one run. Each replaces one table, reading earlier ones from storage."""
@@ -97,20 +125,25 @@ class _Build:
         return self.store.replace("gold", "firmware_discrepancies", rows)
 
 
-def load_raw_layer(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Land the six feeds as CSV and load them into the raw layer as text, uncleaned and complete.
-
-    Returns the rows, nulls and characters of each loaded column, to reconcile with the source.
-    """
-    inputs, store = Inputs(spark, data_dir), Warehouse(spark, warehouse)
+def _load_raw(inputs: Inputs, store: Warehouse) -> dict[str, DataFrame]:
+    """Land each feed as CSV and replace its raw table with that text; return the stored tables."""
 
     def load(name: str) -> DataFrame:
         landed = store.export("landing", name, inputs[name])
-        loaded = store.replace("raw", name, read_raw(spark, landed, TABLES[name]))
-        return profiles.load_profile(name, loaded, TABLES[name])
+        return store.replace("raw", name, read_raw(store.spark, landed, TABLES[name]))
 
     loads = (partial(load, name) for name in RAW_TABLES)
-    return reduce(DataFrame.unionByName, side_by_side(spark, loads))
+    return dict(zip(RAW_TABLES, side_by_side(store.spark, loads)))
+
+
+def load_raw_layer(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Land the six feeds as CSV and load them into the raw layer as text, uncleaned and complete.
+
+    Returns the rows, nulls and characters of each loaded column, to reconcile with the source.
+    """
+    loaded = _load_raw(Inputs(spark, data_dir), Warehouse(spark, warehouse))
+    lines = (profiles.load_profile(name, rows, TABLES[name]) for name, rows in loaded.items())
+    return reduce(DataFrame.unionByName, lines)
 
 
 def bronze_events(
@@ -164,6 +197,25 @@ def silver_events(
     return build.silver_events()
 
 
+def silver_sequenced_events(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Build silver, then number each shelf's events and flag the sales that are out of order.
+
+    The stored table keeps every column and row of silver.
+    """
+    store = Warehouse(spark, warehouse)
+    rows = sequence_silver(silver_events(spark, data_dir, store.root, policy))
+    stored = store.replace("silver", "silver_sequenced_events", rows, event_month=event_month())
+    return stored.select(
+        *("event_id", "event_type", "node_id", "product_id", "event_timestamp", "stock_on_hand"),
+        *("event_seq", "flag_out_of_order", "flag_count", "any_flag"),
+    )
+
+
 def firmware_discrepancies(
     spark: SparkSession,
     data_dir: str,
@@ -222,3 +274,48 @@ def run_layers(
     tables = [(layer, step.__name__) for layer, steps in build.steps.items() for step in steps]
     stored = {table[1]: build.store.read(*table) for table in tables if build.store.has(*table)}
     return bronze.layer_summary(spark, stored)
+
+
+def _catalogue_line(spark: SparkSession, layer: str, name: str, view: str) -> DataFrame:
+    """A table's rows and flagged rows, as a query by its name finds them."""
+    table = spark.table(view)
+    if "any_flag" in table.columns:
+        flagged = F.count_if("any_flag")
+    elif "discrepancies" in table.columns:
+        flagged = or_zero(F.sum("discrepancies"))
+    else:
+        flagged = F.lit(None).cast("bigint")
+    return table.agg(
+        F.lit(layer).alias("layer"),
+        F.lit(name).alias("table_name"),
+        F.lit(view).alias("sql_name"),
+        F.count("*").alias("row_count"),
+        flagged.alias("flagged_rows"),
+    )
+
+
+def sql_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Take the landed feeds through the stored raw layer to gold, and name every table for SQL.
+
+    Each layer reads only stored ones, and gold is a SQL query over their names. Returns one row per
+    table, with the view under which the session finds it from now on.
+    """
+    store = Warehouse(spark, warehouse)
+    tables = [("raw", name) for name in _load_raw(Inputs(spark, data_dir), store)]
+    build = _Build(spark, f"{store.root}/raw", store.root, policy)
+    for layer in ("bronze", "silver"):
+        for step in build.steps[layer]:
+            step()
+            tables.append((layer, step.__name__))
+    views = {table: store.create_view(*table) for table in tables}
+
+    gold = ("gold", "firmware_discrepancies")
+    store.replace(*gold, spark.sql(FIRMWARE_RANKING, {"month": policy.window_end}))
+    views[gold] = store.create_view(*gold)
+    lines = (_catalogue_line(spark, *table, view) for table, view in views.items())
+    return reduce(DataFrame.unionByName, lines)

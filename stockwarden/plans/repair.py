@@ -6,18 +6,20 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwarden.functions.clock import event_month
+from stockwarden.functions.clock import event_month, in_first_second, in_last_second
 from stockwarden.functions.events import is_type
 from stockwarden.operators import (
     clocks,
     coverage,
     duplicates,
+    flags,
     healing,
     prices,
     products,
     repairs,
     stock_checks,
 )
+from stockwarden.operators.ingest import timed
 from stockwarden.plans.inputs import Inputs
 from stockwarden.policy import DEFAULT_POLICY, Policy
 from stockwarden.sources.schemas import ARRIVED_EVENTS, EVENTS
@@ -55,6 +57,21 @@ def repair_device_clocks(
     )
 
 
+def recover_event_times(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Rebuild the clock times lost to buffered uploads and midnight truncation from the lag."""
+    inputs = Inputs(spark, data_dir, policy)
+    # Only these few events can show either fault, so no others are joined to their scanners.
+    at_day_edge = in_first_second("event_timestamp") | in_last_second("event_timestamp")
+    suspects = timed(inputs.events).where(at_day_edge)
+    flagged = flags.with_temporal_flags(suspects, inputs.devices, policy)
+    return clocks.recover_event_times(flagged, policy).select(
+        *("event_id", "node_id", "device_id", "arrived_at"),
+        *("fault", "event_timestamp_raw", "event_timestamp", "recovered"),
+    )
+
+
 def deduplicate_events(
     spark: SparkSession,
     data_dir: str,
@@ -125,13 +142,22 @@ def remove_price_tax(
     return prices.remove_price_tax(inputs["revenue_lines"], inputs["dim_product"], policy)
 
 
+def revenue_without_tax(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Take the tax out of prices billed by XML suppliers, and restate each line's revenue."""
+    inputs = Inputs(spark, data_dir, policy)
+    lines, catalogue = inputs["revenue_lines"], inputs["dim_product"]
+    return prices.revenue_without_tax(lines, catalogue, inputs.formats, policy)
+
+
 def mark_out_of_order(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
     """Store the accepted events with a mark on each sale that is out of order on its shelf."""
     marked = stock_checks.mark_out_of_order(Inputs(spark, data_dir).accepted.select(*EVENTS))
     store = Warehouse(spark, warehouse)
-    return store.replace("silver", "sequenced_events", marked, event_month=event_month())
+    return store.replace("silver", "marked_out_of_order", marked, event_month=event_month())
 
 
 def fill_blackouts(

@@ -80,18 +80,23 @@ class Warehouse:
         log.info("wrote %s", path)
         return path
 
-    def create_views(self) -> list[str]:
-        """Make the layers' Parquet tables, as they stand, views of the session; return their names.
+    def create_view(self, layer: str, name: str) -> str:
+        """Make a Parquet table, as it stands, a view of the session; return the view's name.
 
         A view is called ``<layer>_<table>``, or as its table if that begins with the layer already.
         """
-        views = []
-        for layer in QUERYABLE_LAYERS:
-            for name in Folder(self.spark, f"{self.root}/{layer}").names("*"):
-                if not name.endswith(".csv") and self.has(layer, name):
-                    views.append(f"{layer}_{name.removeprefix(f'{layer}_')}")
-                    self.read(layer, name).createOrReplaceTempView(views[-1])
-        return views
+        view = f"{layer}_{name.removeprefix(f'{layer}_')}"
+        self.read(layer, name).createOrReplaceTempView(view)
+        return view
+
+    def create_views(self) -> list[str]:
+        """Make all the layers' Parquet tables views of the session; return their names."""
+        return [
+            self.create_view(layer, name)
+            for layer in QUERYABLE_LAYERS
+            for name in Folder(self.spark, f"{self.root}/{layer}").names("*")
+            if not name.endswith(".csv") and self.has(layer, name)
+        ]
 
     def report(self, **reports: DataFrame) -> None:
         """Store each report whole in the reports layer, and show its first rows in the log."""

@@ -530,6 +530,118 @@ def _products_and_prices():
     net = [("11.00", False), ("10.00", True), ("12.99", False), (None, False), ("12.00", False)]
     yield example("remove_price_tax", "net_price, tax_removed", net)
 
+    billed = [("X", 1, 3, "44.33"), ("X", 1, 3, "47,55"), ("X", 1, -2, "44.335")]
+    billed += [("X", 1, None, "59"), ("X", 1, 1, "junk"), ("P", 1, 1, "11.80")]
+    billed += [("X", 1, 2_000_000_000, "1.18e15")]
+    catalogue = [product("P"), product("X", supplier_id="SUP_002", base_price=40.3)]
+    tables = {"revenue_lines": lines(*billed) * 2, **CATALOGUE, "dim_product": catalogue}
+    restated = [
+        (False, "44.33", "132.99", "0.00"),
+        (True, "40.30", "120.90", "21.75"),
+        (True, "37.58", "-75.16", "-13.52"),
+        (True, "50.00", None, None),
+        (False, None, None, None),
+        (False, "11.80", "11.80", "0.00"),
+        (True, f"{10**15}.00", f"{2 * 10**24}.00", f"{36 * 10**22}.00"),
+    ]
+    shown = "tax_removed, net_price, net_revenue, tax_amount"
+    yield example("revenue_without_tax", shown, restated)
+
+
+def _scanners_and_sequences():
+    def example(job, *rest):
+        return Example(job, tables, *rest)
+
+    register = [
+        scanner("dead", battery_backed_rtc=False),
+        scanner("dead", "DS_B"),
+        scanner("old", firmware_version="v1.1.0"),
+        scanner("slow", avg_sync_latency_ms=501),
+    ]
+    lags = {"half up": 1 / 32, "to midnight": 13, "day before": 13.001, "absurd": "1e308"}
+    lags |= {"negative": -1, "unknown": "n/a"}
+    tables = feed(
+        *(event(name, time="2026-06-10", device="old", lag=lag) for name, lag in lags.items()),
+        event("smeared", time="2026-06-04", device="old", lag=155.5),
+        event("day after", time="2026-06-09", device="old", lag=1),
+        event("sound scanner", time="2026-06-10", device="slow", lag=1),
+        *[event("buffered", time="2026-06-09 23:59:59.5", device="slow", lag="20,5")] * 2,
+        dim_scanner=register,
+    )
+    lost = ("day before", "absurd", "negative", "unknown")
+    times = [
+        ("half up", "midnight_rollover", clock("12:58:07"), True),
+        ("to midnight", "midnight_rollover", clock("00:00:00"), True),
+        *((name, "midnight_rollover", clock("00:00:00"), False) for name in lost),
+        ("smeared", "midnight_rollover", "2026-06-04 00:00:00", False),
+        ("day after", "midnight_rollover", "2026-06-09 00:00:00", False),
+        *[("buffered", "batch_heartbeat", "2026-06-09 16:30:00", True)] * 2,
+    ]
+    yield example("recover_event_times", "event_id, fault, event_timestamp, recovered", times)
+
+    tables = feed(
+        event("E1", time=noon(1), device="dead", lag=25, sold=999999),
+        event("E2", time=noon(2), device="dead", lag=25),
+        event("E3", time=noon(3), device="dead", node="DS_B", lag=25),
+        event("E4", time="2026-06-04", device="old", lag=25),
+        event("E5", time=noon(5), device="old"),
+        event("E5", time=noon(5), device="stray"),
+        event("no scanner", time=noon(6), lag=25),
+        dim_scanner=register,
+    )
+    repairs = [
+        ("DS_A", "dead", "clock_battery", True, 2, 1.0, 1),
+        ("DS_A", "dead", "network", True, 2, 1.0, 1),
+        ("DS_A", "dead", "touchscreen", True, 1, 0.5, 1),
+        ("DS_B", "dead", "network", True, 1, 1.0, 2),
+        ("DS_A", "old", "firmware", True, 1, 0.5, 1),
+        ("DS_A", "old", "network", True, 1, 0.5, 2),
+        ("DS_A", "stray", "touchscreen", False, 1, 1.0, 1),
+    ]
+    shown = "node_id, device_id, cause, registered, faulty_events, fault_share, repair_rank"
+    yield example("scanner_repair_list", shown, repairs)
+
+    tables = feed(
+        event("delivery", DELIVERY, "2025-12-01 01:00:00", stock=50),
+        event("count", SNAPSHOT, "2025-12-01 02:00:00", stock=0),
+        *[event("drifted", time="2025-11-30 22:00:00", device="dead", sold=2, stock=46)] * 2,
+        event("no shelf", product=None, sold=2, stock=0),
+        event("no time", time="never", sold=2, stock=0),
+        dim_scanner=register,
+    )
+    sequence = [
+        ("delivery", 1, False, 0, False),
+        ("count", 2, False, 0, False),
+        ("drifted", 3, True, 3, True),
+        ("drifted", 4, False, 3, True),
+        ("no shelf", None, False, 0, False),
+        ("no time", None, False, 0, False),
+    ]
+    shown = "event_id, event_seq, flag_out_of_order, flag_count, any_flag"
+    yield example("silver_sequenced_events", shown, sequence)
+
+    def logged(event_id, kind, hour, stock=0, moved=0, node="DS_A"):
+        row = {"event_id": event_id, "event_type": kind, "event_timestamp": at(clock(f"{hour:02}"))}
+        return {**row, "node_id": node, "stock_on_hand": stock, "units_transferred": moved}
+
+    counts = [(6, 100), (9, 130), (9, 7), (12, 500)]
+    deliveries = [("early", 5, 4), ("first", 7, 10), ("at the count", 9, 20), ("hidden", 10, 5)]
+    deliveries += [("empty", 11, 0), ("uncounted", 13, 9)]
+    log = [logged(f"count {n}", SNAPSHOT, *count) for n, count in enumerate(counts)]
+    log += [logged(name, DELIVERY, hour, moved=units) for name, hour, units in deliveries]
+    log += [logged(f"B{hour}", SNAPSHOT, hour, node="DS_B") for hour in (6, 9)]
+    log += [logged(f"vast {n}", DELIVERY, 7, moved=2**31 - 1, node="DS_B") for n in (1, 2)]
+    tables = {"clean_events": log}
+    verdicts = [
+        ("early", 6, 100, 96, "missed"),
+        ("first", 9, 130, 100, "caught"),
+        ("at the count", 9, 130, 100, "caught"),
+        ("hidden", 12, 500, 495, "missed"),
+        *((f"vast {n}", 9, 0, 2 - 2**32, "caught") for n in (1, 2)),
+    ]
+    shown = "event_id, hour(count_timestamp), count_clean, count_drilled, outcome"
+    yield example("phantom_delivery_drill", shown, verdicts)
+
 
 def _planning():
     def example(job, *rest):
@@ -576,5 +688,6 @@ EXAMPLES = [
     *_stock(),
     *_quantities(),
     *_products_and_prices(),
+    *_scanners_and_sequences(),
     *_planning(),
 ]

@@ -11,13 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockwarden import Policy
-from stockwarden.faults import modes
+from stockwarden.faults import accuracy, modes
 from stockwarden.faults.drill import Drill
 from stockwarden.faults.swaps import swap_timestamps
 from stockwarden.operators.clocks import repair_device_clocks
 from stockwarden.plans import drills
 from stockwarden.plans.inputs import Inputs
 from stockwarden.plans.sql import statement
+from stockwarden.sources.csv_files import read_raw
 from stockwarden.sources.schemas import EVENTS, NODES, SCANNERS
 from stockwarden.sources.warehouse import REPORTS, Warehouse
 from stockwarden.vocabulary import DELIVERY, LATERAL, RETURN, SALE, SNAPSHOT
@@ -303,10 +304,73 @@ def test_a_quiet_ordinary_day_is_a_false_alarm_of_masking(spark, tmp_path):
 
 def test_phantom_deliveries_change_only_counts_and_are_caught(spark, medium_dir, clean, tmp_path):
     outcomes = drills.phantom_delivery_drill(spark, medium_dir, str(tmp_path)).collect()
-    injected = [row for row in outcomes if row.outcome != "false_alarm"]
+    injected = [row for row in outcomes if row.injected]
     assert len(injected) == 10 and sum(row.outcome == "caught" for row in injected) > 5
-    stored = Warehouse(spark, str(tmp_path)).read("drills", "phantom_events").collect()
+    store = Warehouse(spark, str(tmp_path))
+    stored = store.read("drills", "phantom_events").collect()
     changed = [row for row in stored if any(row[n] != clean[row.event_id][n] for n in EVENTS)]
     assert len(stored) == len(clean) and {row.event_type for row in changed} == {SNAPSHOT}
     lost = sum(clean[row.event_id]["stock_on_hand"] - row.stock_on_hand for row in changed)
     assert lost == sum(row.units_transferred for row in injected)
+
+    seen = Counter(row.outcome for row in outcomes)
+    score = (10, seen["caught"], seen["missed"], seen["false_alarm"], seen["caught"] / 10)
+    assert tuple(store.read(REPORTS, "phantom_score").first()) == score
+
+
+def test_phantoms_depend_on_the_seed_and_not_on_the_plan(spark, spark_at_scale, small_dir):
+    def verdicts(session, seed):
+        return set(drills.phantom_delivery_drill(session, small_dir, seed=seed).collect())
+
+    assert verdicts(spark_at_scale, 1) == verdicts(spark, 1) != verdicts(spark, 2)
+
+
+def test_each_outcome_of_healing(spark):
+    truth = events(spark, *[{}] * 6)
+    hits = [("E0", []), ("E1", [20, 1]), ("E1", [1, 13]), ("E2", [15]), ("E4", [14]), ("E5", [10])]
+    healed = events(
+        spark,
+        {"event_id": "E0"},
+        {"event_id": "E1"},
+        {"event_id": "E3", "units_sold": 2, "stock_on_hand": None},
+        {"event_id": "E4"},
+        {"event_id": "E4", "event_timestamp": at("2026-01-05 12:00:01"), "units_sold": 0},
+        {"event_id": "E5", "rto_reason": ""},
+    )
+    injected = spark.createDataFrame(hits, "event_id string, modes array<int>")
+    judged = accuracy.judge_healing(truth, injected, healed).orderBy("event_id")
+    shown = judged.select("modes", "healed_rows", "units_sold", "wrong_fields", "outcome")
+    assert list(map(tuple, shown.collect())) == [
+        ([], 1, 1, [], "intact"),
+        ([1, 13, 20], 1, 1, [], "restored"),
+        ([15], 0, None, [], "lost"),
+        ([], 1, 2, ["stock_on_hand", "units_sold"], "harmed"),
+        ([14], 2, 1, [], "unrepaired"),
+        ([10], 1, 1, ["rto_reason"], "unrepaired"),
+    ]
+
+
+def test_healing_is_scored_on_the_faults_of_the_full_drill(spark, medium_dir, clean, tmp_path):
+    rows = drills.healing_accuracy(spark, medium_dir, str(tmp_path)).collect()
+    assert sorted(row.event_id for row in rows) == sorted(clean)
+
+    store = Warehouse(spark, str(tmp_path))
+    log = drills.inject_all_faults(spark, medium_dir, store.root).collect()
+    saved = read_raw(spark, store.current("drills", "corrupted_events.csv"), EVENTS)
+    assert Counter(saved.collect()) == Counter(store.read("drills", "unhealed_events").collect())
+    # The log counts nodes for mode 9, one event of each pair for mode 25, and copies apart.
+    events_per_hit = {9: 0, 25: 2}
+    for line in log:
+        hit = [row for row in rows if line.mode in row.modes]
+        copies = sum(mode in row.modes for row in hit for mode in (13, 14) if mode < line.mode)
+        logged = line.rows_affected * events_per_hit.get(line.mode, 1)
+        assert len(hit) <= logged <= len(hit) + copies, line
+
+    drifted = [row for row in rows if row.modes == [1] and row.healed_rows]
+    assert drifted
+    assert all(row.event_timestamp == clean[row.event_id]["event_timestamp"] for row in drifted)
+    assert {row.outcome for row in rows if 15 in row.modes} == {"lost"}
+
+    report = store.read(REPORTS, "healing_outcomes").collect()
+    counted = Counter((mode, row.outcome) for row in rows for mode in (None, *row.modes))
+    assert {(row.mode, row.outcome): row.events for row in report} == counted

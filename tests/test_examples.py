@@ -15,11 +15,12 @@ from stockwarden.plans import all_jobs
 from tests.examples import EXAMPLES, Example
 from tests.support import assert_same_rows, write_tables
 
-# Jobs whose values are drawn, estimated or learnt, and are checked by tests of their own.
+# Jobs that draw, estimate or learn their values, or that name views, have tests of their own.
 CHECKED_ELSEWHERE = {
     *("geocode_nodes", "attribute_device", "approximate_feed_profile", "pick_rows"),
     *("iterative_outlier_limits", "baseline_demand_model", "detection_recall"),
-    *("phantom_delivery_drill", *(name for name in all_jobs() if name.startswith("inject_"))),
+    *("healing_accuracy", *(name for name in all_jobs() if name.startswith("inject_"))),
+    "sql_warehouse",
 }
 
 

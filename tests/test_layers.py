@@ -14,7 +14,9 @@ from stockwarden.operators import root_cause, silver
 from stockwarden.plans import all_jobs, layers, master_data, profiling, repair
 from stockwarden.sources.csv_files import read_raw
 from stockwarden.sources.warehouse import REPORTS, Warehouse
-from tests.support import assert_matches_sql, assert_same_rows, plan_of
+from stockwarden.vocabulary import RETURN
+from tests.examples import event, feed, scanner
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, write_tables
 
 
 def files_under(folder: Path) -> set[Path]:
@@ -169,3 +171,31 @@ def test_the_command_line_needs_a_warehouse_for_a_job_that_stores_tables(small_d
 def test_a_contradictory_policy_is_refused(contradiction):
     with pytest.raises(ValueError):
         Policy(**contradiction)
+
+
+def test_sql_finds_every_layer_by_name_and_a_rerun_replaces_the_rows(spark, small_dir, tmp_path):
+    session, warehouse = spark.newSession(), str(tmp_path / "warehouse")
+    tables = layers.sql_warehouse(session, small_dir, warehouse).collect()
+    view_of = {row.table_name: row.sql_name for row in tables}
+    assert [row.layer for row in tables] == ["raw"] * 6 + ["bronze"] * 4 + ["silver", "gold"]
+    gold = session.table(view_of["firmware_discrepancies"])
+    assert assert_matches_sql(gold, "firmware_discrepancies", small_dir) > 0
+    ranking = session.sql(layers.FIRMWARE_RANKING, {"month": date(2026, 6, 30)})
+    assert re.search(r"PartitionFilters: \[[^]]*= 202606", plan_of(ranking))
+
+    # CSV turns empty text into null, so these made-up returns lose their reason and their node.
+    unexplained = event("E1", RETURN, rto=1, rto_reason="", device="D")
+    returns = feed(unexplained, event("E2", RETURN, node=""), dim_scanner=[scanner("D")])
+    tables = layers.sql_warehouse(session, write_tables(tmp_path / "in", returns), warehouse)
+    sizes = {row.table_name: (row.row_count, row.flagged_rows) for row in tables.collect()}
+    assert sizes == dict.fromkeys(view_of, (0, None)) | {
+        "raw_events": (2, None),
+        "dim_scanner": (1, None),
+        "bronze_events": (2, 1),
+        "bronze_ingestion_log": (1, None),
+        "bronze_nodes": (0, 0),
+        "silver_events": (2, 1),
+        "firmware_discrepancies": (1, 1),
+    }
+    answer = session.sql(f"SELECT * FROM {view_of['firmware_discrepancies']}").collect()
+    assert list(map(tuple, answer)) == [("v2.0.1", "DS_A", 1, 1, 1, 1)]

@@ -25,6 +25,8 @@ SPLIT_AT_SCALE = (
     *("unmatched_transfers", "pair_transfers_with_sales", "grouped_outliers"),
     *("iterative_outlier_limits", "peer_demand_divergence", "resequence_events", "stock_ledger"),
     *("stock_divergence", "allocate_replenishment", "rebalance_laterally", "stream_bronze"),
+    *("silver_sequenced_events", "scanner_repair_list"),
+    *("recover_event_times", "revenue_without_tax"),
 )
 
 

@@ -31,6 +31,12 @@ _FEATURE_BITS = 14
 _ROWS_AT_ONCE = 16
 # Texts are of a similar length if their byte counts have as many binary digits.
 _LENGTH_CLASSES = 33
+# The first classes, of less than 128 bytes, hold the very short texts.
+_SHORT_CLASSES = 8
+# Fewer distinct texts could easily be far ones, and are not trusted with a median or a centroid.
+_ENOUGH_TEXTS = 10
+# In a small sample, this share of it is enough for a centroid.
+_ENOUGH_SHARE = 0.05
 _SPACE = ord(" ")
 _LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256))
 _VERDICT = "lang_pred string, score double, rejected boolean, length_class int"
@@ -55,9 +61,10 @@ def fit_languages(
     """Learn from the rows of ``text, lang`` that have a language and a letter.
 
     Centroids are fitted on at most ``sample_per_language`` distinct texts, chosen by their hash.
-    Document frequencies and rejection limits come from all rows: a text is rejected if its cosine
-    is below ``closeness`` times the mean for its language and length, and also three deviations
-    below that mean. Without such rows, the model knows no language.
+    Document frequencies come from all rows, and rejection limits from all distinct texts: a text
+    is rejected if its cosine is below ``closeness`` times the median for its language and length.
+    Very short texts vary more, so their limit gives way to three deviations below that median, but
+    by no more than half. Without such rows, the model knows no language.
     """
     labelled = documents.where(F.col("lang").isNotNull() & _has_letter()).select(
         F.col("lang").cast("string"), _valid_text().alias("text")
@@ -171,12 +178,16 @@ def _sample(labelled: DataFrame, sizes: dict[str, int], most: int) -> DataFrame:
 
 
 def _k_means(vectors: np.ndarray, clusters: int, rounds: int = 10) -> np.ndarray:
-    """The sum of each cluster of spherical k-means. Clusters that run empty are given up."""
+    """The sum of each cluster of spherical k-means. Clusters that run empty are given up.
+
+    So are those of a few stray texts, which could never be far from a centroid of their own.
+    """
     totals = vectors[:clusters]
     for _ in range(rounds):
         nearest = (vectors @ _normalised(totals).T).argmax(axis=1)
         totals = (nearest == np.unique(nearest)[:, None]).astype(np.float32) @ vectors
-    return totals
+    sizes = np.unique_counts(nearest).counts
+    return totals[sizes >= min(_ENOUGH_TEXTS, _ENOUGH_SHARE * len(vectors), sizes.max())]
 
 
 def _are_genuine(languages: Sequence[str], totals: np.ndarray) -> np.ndarray:
@@ -193,18 +204,31 @@ def _are_genuine(languages: Sequence[str], totals: np.ndarray) -> np.ndarray:
 
 
 def _rejection_limits(model: LanguageModel, labelled: DataFrame, closeness: float) -> np.ndarray:
-    """By centroid and length class, from the scores of all texts that are given its language."""
-    judged = labelled.select(_verdict(model).alias("verdict")).select("verdict.*")
-    # Decimals add up to the same in any order.
+    """By centroid and length class, from all distinct texts that are given its language."""
+    judged = labelled.select(F.xxhash64("text").alias("text"), _verdict(model).alias("verdict"))
+    # Decimals add up to the same in any order, and leave a median only 10,001 values to count.
     score = F.col("score").cast("decimal(5,4)")
     mean, square = (F.avg(power).cast("double") for power in (score, score * score))
-    limit = F.least(closeness * mean, mean - 3 * F.sqrt(F.abs(square - mean * mean)))
-    limits = judged.groupBy("lang_pred", "length_class").agg(limit).collect()
-    curves = {language: [(0, 0.0)] for language in model.languages}
-    for language, *point in sorted(limits):
-        curves[language].append(point)
-    classes = range(_LENGTH_CLASSES)
-    return np.stack([np.interp(classes, *zip(*curves[language])) for language in model.languages])
+    figures = F.count("*"), F.median(score), F.sqrt(F.abs(square - mean * mean))
+    cells = judged.select("text", "verdict.*").distinct().groupBy("lang_pred", "length_class")
+    tables = {language: np.zeros((len(figures), _LENGTH_CLASSES)) for language in model.languages}
+    for language, length_class, *found in cells.agg(*figures).collect():
+        tables[language][:, length_class] = found
+    return np.stack([_limits_by_length(*tables[name], closeness) for name in model.languages])
+
+
+def _limits_by_length(
+    texts: np.ndarray, medians: np.ndarray, deviations: np.ndarray, closeness: float
+) -> np.ndarray:
+    """One language's limits. Length classes with few texts go by their fuller neighbours."""
+    full = texts >= np.clip(texts.max(), 1, _ENOUGH_TEXTS)
+    usual = np.interp(range(_LENGTH_CLASSES), [0, *np.flatnonzero(full)], [0, *medians[full]])
+    short, longer = slice(_SHORT_CLASSES), slice(_SHORT_CLASSES, None)
+    # Cosines rise with length, so a median that falls is that of a class crowded by far texts.
+    usual[longer] = np.maximum.accumulate(usual[longer])
+    limits, lenient = closeness * usual, np.where(full, usual - 3 * deviations, 0)
+    limits[short] = np.clip(lenient, limits / 2, limits)[short]
+    return limits
 
 
 def _verdict(model: LanguageModel) -> Column:

@@ -49,6 +49,24 @@ def test_far_texts_are_rejected_and_letterless_ones_undetermined(spark, model):
     assert_same_rows(kept.select("doc_id").collect(), [r[:1] for r in result if not r.rejected])
 
 
+@pytest.mark.parametrize("words", [8, 60, 2000])
+def test_a_labelled_foreign_text_is_rejected_though_its_copies_are_a_third_of_rows(spark, words):
+    rng, clean = random.Random(7), texts(8, 200)
+    # Foreign texts and their wrong labels, made up for the test.
+    copied, single = prose(rng, words, "ru"), prose(rng, words, "ru")
+    far = [(1000 + number, copied, "en") for number in range(100)] + [(2000, single, "en")]
+    given = documents(spark, clean + far)
+    kept = drop_unidentified(given, fit_languages(given))
+    assert_same_rows(kept.select("doc_id").collect(), [row[:1] for row in clean])
+
+
+def test_very_short_texts_of_known_languages_stay(spark):
+    rng = random.Random(9)
+    rows = [(n, prose(rng, rng.randint(1, 6), lang), lang) for n, lang in enumerate(KNOWN * 60)]
+    given = documents(spark, rows + texts(10, 200))
+    assert drop_unidentified(given, fit_languages(given)).count() == given.count()
+
+
 def test_several_centroids_cover_a_language_with_two_scripts(spark):
     rng = random.Random(5)
     rows = [(n, prose(rng, 50, style), "two") for n, style in enumerate(["ru", "de"] * 30)]

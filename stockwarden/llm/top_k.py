@@ -26,6 +26,9 @@ from stockwarden.sources.scratch import stash
 _RESULT = pa.schema((name, pa.int64()) for name in ("query_id", "variant", "vec_id", "score"))
 # Below every score; marks a place in a ranking that no vector holds.
 VACANT = np.iinfo(np.int64).min + 1
+# Stands for any score from here down, which is an error only if it gets into a ranking.
+_TOO_LOW = VACANT + 1
+_OVERFLOW = "a score among the best does not fit into 64 bits; use a smaller scale"
 _QUERIES_IN_STEP = 256
 _VECTORS_AT_ONCE = 2048
 
@@ -42,8 +45,9 @@ def top_inner_products(
 
     Both tables have ``vec_id, embedding``. A component ``x`` counts as ``floor(scale * x)``, so
     scores are exact integers. Ties go to the smaller id, and rows with the query's id are skipped.
-    Shorter vectors are padded with zeros. Rows take no part if their id or vector is null, if a
-    component is null or not finite, or if the vector is so long that a score could leave 64 bits.
+    Shorter vectors are padded with zeros. Rows take no part if their id or vector is null, or if a
+    component is null or not finite. Vectors of any norm are searched; it is an error if a score
+    that belongs in the result leaves 64 bits, whose three lowest values are reserved.
     Repeated vectors are separate results. A repeated query is answered once, and different ones
     that share an id each get a ranking. Other columns are ignored.
 
@@ -77,16 +81,17 @@ def top_inner_products(
     )
     order = Window.partitionBy("query_id", "variant").orderBy(F.desc("score"), "vec_id")
     ranked = found.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    score = F.when(F.col("score") > _TOO_LOW, F.col("score")).otherwise(F.raise_error(_OVERFLOW))
+    return ranked.where(F.col("rank") <= k).withColumn("score", score)
 
 
 class SortedLists:
-    """One shard's integer vectors, with their order along each dimension."""
+    """One shard's vectors of whole numbers, with their order along each dimension."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         self.ids, self.vectors = ids, vectors
         self.order = np.argsort(vectors.T, axis=1).astype(np.int32)
-        self.longest = _longest(vectors)
+        self.norms = _norms(vectors)
 
     def top(
         self, queries: np.ndarray, k: int, skipped_ids: np.ndarray
@@ -95,29 +100,40 @@ class SortedLists:
         size, dimensions = len(self.ids), np.arange(len(self.order))
         ids, scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), VACANT)
         walking, scored = np.arange(len(queries)), np.zeros(len(queries), np.int64)
-        # Doubles multiply far faster, and are exact while no partial sum can leave 53 bits.
-        exact = np.float64 if _longest(queries) * self.longest < 2.0**52 else np.int64
         unseen, depth = np.ones(size, bool), 0
         while len(walking) and unseen.any():
-            weights = queries[walking].astype(exact)
+            weights = queries[walking]
             steps = slice(depth, depth := min(2 * depth + k, size))
             fresh = np.flatnonzero(self._met(weights, steps) & unseen)
             unseen[fresh] = False
             scored[walking] += len(fresh)
             for first in range(0, len(fresh), _VECTORS_AT_ONCE):
                 rows = fresh[first : first + _VECTORS_AT_ONCE]
-                products = (weights @ self.vectors[rows].astype(exact).T).astype(np.int64)
-                products[skipped_ids[walking, None] == self.ids[rows]] = VACANT
+                products = self._scores(weights, rows, skipped_ids[walking])
                 merged = _merged(ids[walking], scores[walking], self.ids[rows], products)
                 ids[walking], scores[walking] = merged
             low, high = self.vectors[self.order[:, [depth - 1, -depth]].T, dimensions]
             terms = weights.astype(np.float64) * np.where(weights > 0, high, low)
             # The bound mixes many vectors and may leave 64 bits, so it is a double, rounded up.
             bounds = terms.sum(axis=1) + np.abs(terms).sum(axis=1) * len(dimensions) * 2.0**-50
+            bounds = np.where(np.isnan(bounds), np.inf, np.maximum(bounds, _TOO_LOW))
             # A vector that only equals the kth score could still win by its id.
             walking = walking[bounds >= scores[walking, -1]]
         return ids, scores, scored
 
+    def _scores(self, queries: np.ndarray, rows: np.ndarray, skipped_ids: np.ndarray) -> np.ndarray:
+        """Exact scores of some rows. The two norms of a pair bound all its partial sums."""
+        vectors, norms, query_norms = self.vectors[rows], self.norms[rows], _norms(queries)
+        skipped, reach = skipped_ids[:, None] == self.ids[rows], query_norms.max() * norms.max()
+        # Doubles multiply far faster, and are exact while no partial sum can leave 53 bits.
+        exact = np.float64 if reach < 2.0**52 else np.int64
+        scores = (queries.astype(exact) @ vectors.astype(exact).T).astype(np.int64)
+        scores[skipped] = VACANT
+        if reach >= 2.0**62:
+            for query, row in np.argwhere((np.outer(query_norms, norms) >= 2.0**62) & ~skipped):
+                scores[query, row] = _checked_score(queries[query], vectors[row])
+        return scores
+
     def _met(self, weights: np.ndarray, steps: slice) -> np.ndarray:
         """Whether each vector lies at these depths from an end that favours some query."""
         from_above, from_below = (weights > 0).any(axis=0), (weights < 0).any(axis=0)
@@ -128,8 +144,16 @@ class SortedLists:
         return met
 
 
-def _longest(vectors: np.ndarray) -> float:
-    return float(np.linalg.norm(vectors, axis=1).max(initial=1))
+def _norms(vectors: np.ndarray) -> np.ndarray:
+    return np.maximum(np.linalg.norm(vectors, axis=1), 1)
+
+
+def _checked_score(query: np.ndarray, vector: np.ndarray) -> int:
+    """One score in integers of any size. One that is too high would lead its ranking."""
+    score = sum(int(x) * int(y) for x, y in zip(query.tolist(), vector.tolist()) if x and y)
+    if score >= 1 << 63:
+        raise OverflowError(_OVERFLOW)
+    return max(score, _TOO_LOW)
 
 
 def _merged(
@@ -150,10 +174,14 @@ def _merged(
 
 
 def _quantised(rows: DataFrame, scale: int) -> DataFrame:
-    scaled = F.transform(F.col("embedding").cast("array<double>"), lambda x: x * scale)
+    def whole(x: Column) -> Column:
+        # Larger doubles are whole already, and need not fit the long that ``floor`` gives.
+        return F.when(F.abs(x) < 2.0**52, F.floor(x).cast("double")).otherwise(x)
+
+    embedding = F.col("embedding").cast("array<double>")
     # Null, infinite and NaN components all make this comparison fail.
-    usable = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x) < 2.0**62
-    vector = F.transform(scaled, lambda x: F.floor(x)).alias("vector")
+    usable = F.forall(embedding, lambda x: F.abs(x) < math.inf)
+    vector = F.transform(embedding, lambda x: whole(x * scale)).alias("vector")
     named = rows.where(F.col("vec_id").isNotNull())
     return named.where(usable).select(F.col("vec_id").cast("long"), vector)
 
@@ -161,14 +189,16 @@ def _quantised(rows: DataFrame, scale: int) -> DataFrame:
 def _search_tile(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     lengths = [pc.list_value_length(side["vector"]).to_numpy() for side in (block, shard)]
     width = max(1, *(int(own.max()) for own in lengths))
-    queries, vectors = (np.zeros((len(own), width), np.int64) for own in lengths)
+    queries, vectors = (np.zeros((len(own), width)) for own in lengths)
     for matrix, side, own in zip((queries, vectors), (block, shard), lengths):
         matrix[np.arange(width) < own[:, None]] = pc.list_flatten(side["vector"]).to_numpy()
 
-    index = SortedLists(shard["vec_id"].to_numpy(), vectors)
     own_ids, k = block["vec_id"].to_numpy(), min(k, len(shard))
     parts = np.array_split(np.arange(len(block)), math.ceil(len(block) / _QUERIES_IN_STEP))
-    rankings = (index.top(queries[part], k, own_ids[part]) for part in parts)
+    # Norms and bounds may overflow, which only means that more pairs are checked.
+    with np.errstate(over="ignore", invalid="ignore"):
+        index = SortedLists(shard["vec_id"].to_numpy(), vectors)
+        rankings = [index.top(queries[part], k, own_ids[part]) for part in parts]
     ids, scores, _ = map(np.concatenate, zip(*rankings))
     held = np.nonzero(scores != VACANT)
     askers = block.select(["vec_id", "variant"]).take(held[0])

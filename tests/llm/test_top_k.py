@@ -12,7 +12,7 @@ from stockwarden.llm.top_k import VACANT, SortedLists, top_inner_products
 from tests.llm.corpora import table
 from tests.support import assert_same_rows
 
-UNUSABLE = [(90, None), (91, [1.0, None]), (92, [math.nan]), (93, [-math.inf]), (94, [1e30])]
+UNUSABLE = [(90, None), (91, [1.0, None]), (92, [math.nan]), (93, [-math.inf]), (94, [math.inf])]
 
 
 def search(spark, queries, vectors, **options):
@@ -45,6 +45,25 @@ def test_ties_copies_ragged_and_unusable_vectors_in_any_tiling(spark, options):
     assert_same_rows(result, by_scoring_all(queries, vectors))
 
 
+@pytest.mark.parametrize("options", [{}, {"shard_values": 30, "block_queries": 2}])
+def test_vectors_of_any_norm_are_found_and_can_ask(spark, options):
+    rng = random.Random(21)
+    short = [(number, [rng.uniform(-1, 1), 0.5, 0.5]) for number in range(40)]
+    long = [(50, [3e6]), (51, [-8e12, 0.001]), (52, [2.0, 1e30, -1e30]), (53, [1.0] * 3 + [1e308])]
+    for queries, vectors in ((short, short + long), (long, short), (long[1:2], short + long[1:2])):
+        result = search(spark, queries, vectors, **options)
+        assert sorted(map(tuple, result)) == sorted(by_scoring_all(queries, vectors))
+
+
+def test_a_score_beyond_64_bits_is_an_error_only_if_it_belongs_in_the_result(spark):
+    queries, others = [(0, [1.0])], [(number, [0.5]) for number in range(1, 11)]
+    for vectors in ([*others, (94, [1e30])], [*others[1:], (94, [-1e30])]):
+        with pytest.raises(Exception, match="does not fit into 64 bits"):
+            search(spark, queries, vectors)
+    result = search(spark, queries, [*others, (94, [-1e30])])
+    assert_same_rows(result, by_scoring_all(queries, others))
+
+
 def test_the_walk_stops_early_where_the_bound_falls_quickly():
     vectors = np.random.default_rng(0).integers(-1000, 1000, (20_000, 2))
     query = np.array([3, -2])

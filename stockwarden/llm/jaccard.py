@@ -51,13 +51,14 @@ class JaccardJoin(NamedTuple):
 
 
 def jaccard_join(
-    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, components: bool = False
 ) -> JaccardJoin:
     """Every link that ``jaccard_components`` follows, with copies represented by one class.
 
     A class is named by its smallest id, and a link gives the smaller name first, with null last.
     ``n_links`` counts the other rows that a row is linked with, its copies included. Odd rows are
-    treated as in ``jaccard_components``; a text without words is a class of its own.
+    treated as in ``jaccard_components``; a text without words is a class of its own. With
+    ``components``, members also get the ``component_id`` that the links lead to.
 
     Different texts that are all alike have a link per pair. If only the groups are wanted,
     ``jaccard_components`` finds them without listing those.
@@ -76,11 +77,18 @@ def jaccard_join(
     reached = reached.union(sets.select("node", F.col("copies") - 1)).toDF("node", "others")
     degrees = reached.groupBy("node").agg(F.sum("others").alias("n_links"))
     classes = sets.select("node", "digest", F.col("doc_id").alias("class_id")).join(degrees, "node")
+    further = []
+    if components:
+        rooted = settle(_with_roots(classes, connected_components(links.select("left", "right"))))
+        firsts = rooted.groupBy("root").agg(F.min("class_id").alias("first_id"))
+        classes = lookup(rooted, firsts, ["root"])
+        further = [F.coalesce("first_id", "doc_id").alias("component_id")]
     members = lookup(rows.drop("tokens"), classes, ["digest"]).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("class_id", "doc_id").alias("class_id"),
         F.zeroifnull("n_links").alias("n_links"),
+        *further,
     )
     names = F.array_sort(F.array("left_id", "right_id"))
     ends = names[0].alias("left_id"), names[1].alias("right_id")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockwarden.llm.chat import as_reply_chains, format_reply_trees, parse_turns, text_under_loss
 from stockwarden.llm.decontamination import find_contamination
-from stockwarden.llm.jaccard import jaccard_components
+from stockwarden.llm.jaccard import jaccard_join
 from stockwarden.llm.language import fit_languages, identify_languages
 from stockwarden.llm.licenses import scan_licenses
 from stockwarden.llm.lm_scoring import score_texts
@@ -94,8 +94,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The group of each document, where documents that share 80% of their shingles are linked."""
-    return jaccard_components(_documents(spark, data_dir))
+    """Each document's group and number of links. Those that share 80% of shingles are linked."""
+    members = jaccard_join(_documents(spark, data_dir), components=True).members
+    return members.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

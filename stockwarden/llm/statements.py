@@ -110,7 +110,8 @@ reached(doc_id, other) AS (
 SELECT
     doc_id,
     (SELECT count(*) FROM shingles WHERE shingles.doc_id = reached.doc_id) AS n_shingles,
-    min(other) AS component_id
+    min(other) AS component_id,
+    (SELECT count(*) FROM links WHERE one = reached.doc_id AND links.other != one) AS n_links
 FROM reached
 GROUP BY doc_id
 """

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stockwarden.llm import jaccard
+from stockwarden.llm import jaccard, queries
 from stockwarden.llm.jaccard import (
     drop_near_duplicates,
     jaccard_components,
@@ -90,6 +90,20 @@ def test_the_join_lists_every_link_between_classes_and_counts_those_of_each_row(
     assert_same_rows(joined.members.collect(), members)
 
 
+def test_the_job_counts_every_link_inside_a_group_of_near_copies(spark, tmp_path):
+    words = [f"w{number}" for number in range(120)]
+    chain = [" ".join(words[start : start + 100]) for start in (0, 10, 20)]
+    base = prose(random.Random(22), 100)
+    near = [f"{base} copy{number % 20}" for number in range(30)]
+    rows = [*enumerate(chain + near), (None, base), *odd_rows()]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    counts = [1, 2, 1] + [30] * 31 + [int(row[0] == -3) for row in odd_rows()]
+    expected = [(*row, count) for row, count in zip(by_all_pairs(rows), counts, strict=True)]
+    result = queries.near_duplicate_groups(spark, str(tmp_path))
+    assert result.columns == ["doc_id", "n_shingles", "component_id", "n_links"]
+    assert_same_rows(result.collect(), expected)
+
+
 @pytest.mark.parametrize("threshold", [0.6, 0.75])
 def test_small_sets_over_few_words_where_hubs_are_not_enough(spark, threshold):
     rng, words = random.Random(4), "abcdefghijklmnopqrstuv"

@@ -33,7 +33,7 @@ class Shape(NamedTuple):
     context: int = 16  # subwords in a window
     overlap: int = 4  # of those, how many only give context when a text is scored
     classes: int = 16  # that the softmax chooses from
-    embeddings: int = 1024  # the commonest subwords get their own, and the rest share the last
+    embeddings: int | None = None  # by default one per subword in training, and one for the rest
 
 
 class Windows(NamedTuple):
@@ -186,7 +186,8 @@ def train(
 ) -> Weights:
     """Adam over all windows of the texts in a seeded order, with a rate that falls to zero.
 
-    That is one epoch, or as many as it takes to make ``min_steps``.
+    That is one epoch, or as many as it takes to make ``min_steps``. A step moves only the
+    embeddings of its own subwords, so its cost does not grow with the vocabulary.
     """
     context, random = len(weights["distance"]), np.random.default_rng(seed)
     windows = windows_over(offsets, context, overlap=0)
@@ -195,18 +196,37 @@ def train(
         order = random.permutation(len(windows.starts))
         batches += np.array_split(order, -(-len(order) // _WINDOWS_PER_STEP))
 
-    values = flatten(weights)
-    weights = shaped_like(weights, values)
-    mean, square = np.zeros_like(values), np.zeros_like(values)
+    layers = {name: values for name, values in weights.items() if name != "embedding"}
+    values, table = flatten(layers), weights["embedding"].astype(np.float32)
+    layers = shaped_like(layers, values)
+    moments, table_moments = (np.zeros((2, *own.shape), np.float32) for own in (values, table))
     for step, batch in enumerate(batches, 1):
         places, counted = windows.places(batch, context)
-        seen = inputs.take(places).astype(np.int64)
-        slope = flatten(gradients(weights, seen, targets.take(places), counted))
-        mean += 0.1 * (slope - mean)
-        square += 0.01 * (slope * slope - square)
+        rows, seen = _renumbered(inputs.take(places).astype(np.int64), len(table))
+        used, used_moments = table.take(rows, axis=0), table_moments.take(rows, axis=1)
+        slopes = gradients(layers | {"embedding": used}, seen, targets.take(places), counted)
         size = rate * (1 - (step - 1) / len(batches)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-        values -= size * mean / (np.sqrt(square) + 1e-8)
-    return weights
+        _descend(used, used_moments, slopes.pop("embedding").astype(np.float32), size)
+        _descend(values, moments, flatten(slopes), size)
+        table[rows], table_moments[:, rows] = used, used_moments
+    return layers | {"embedding": table}
+
+
+def _renumbered(ids: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids, all below ``size``, and the place of each id among them."""
+    present, places = np.zeros(size, bool), np.empty(size, np.int64)
+    present[ids] = True
+    distinct = np.flatnonzero(present)
+    places[distinct] = np.arange(len(distinct))
+    return distinct, places.take(ids)
+
+
+def _descend(values: np.ndarray, moments: np.ndarray, slope: np.ndarray, size: float) -> None:
+    """One step of Adam, in place."""
+    mean, square = moments
+    mean += 0.1 * (slope - mean)
+    square += 0.01 * (slope * slope - square)
+    values -= size * mean / (np.sqrt(square) + 1e-8)
 
 
 def score_tokens(

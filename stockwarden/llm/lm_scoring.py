@@ -5,8 +5,9 @@ A given byte-level BPE vocabulary spells the words as subwords. The softmax over
 (Goodman, 2001): the network in ``attention`` predicts a subword's class from the subwords before
 it, and corpus counts give its share of that class. Classes gather subwords that follow the same.
 
-Training covers every training token. Shards of the corpus are trained on side by side and their
-weights averaged, in rounds of one, four, sixteen and more shards.
+Training covers every training token, and every subword among them has its own embedding. Shards of
+the corpus are trained on side by side, in rounds of one, four, sixteen and more shards, and each
+weight is averaged over the shards that moved it.
 """
 
 from __future__ import annotations
@@ -134,6 +135,7 @@ def score_texts(
     ends, tokens, words, subwords = learning.agg(F.count("*"), *amounts).first()
 
     coding = _fit_coding(learning, speller.end_mark + 1, shape)
+    shape = shape._replace(embeddings=int(coding.rows.max()) + 1)
     weights = initial_weights(shape, coding.class_counts, seed)
     weights = _fit_network(learning, coding, weights, -(-subwords // shard_tokens), seed)
 
@@ -210,8 +212,9 @@ def _fit_coding(learning: DataFrame, size: int, shape: Shape) -> _Coding:
     classes, seen = by_frequency % shape.classes, np.flatnonzero(table.any(axis=1))
     classes[seen] = _cluster(table[seen], classes[seen], shape.classes)
     class_counts = np.maximum(np.bincount(classes, counts, shape.classes), SMOOTHING)
+    embeddings = shape.embeddings or len(seen) + 1
     return _Coding(
-        rows=np.minimum(by_frequency, shape.embeddings - 1).astype(np.uint16),
+        rows=np.minimum(by_frequency, embeddings - 1).astype(np.uint16),
         classes=classes.astype(np.uint16),
         log_shares=np.log(counts / class_counts[classes]).astype(np.float32),
         class_counts=class_counts,
@@ -247,10 +250,12 @@ def _train_and_average(
     def learn(shard: pa.Table) -> pa.Table:
         ids, offsets = unpacked(shard.sort_by("draw")["ids"], np.uint16)
         values = flatten(train(weights, *coding.examples(ids), offsets, rate, seed))
-        grains = np.rint(values / _GRAIN).astype(np.int64)
-        return pa.table({"place": np.arange(len(values)), "grains": grains})
+        moved = np.flatnonzero(values != flatten(weights))
+        grains = np.rint(values[moved] / _GRAIN).astype(np.int64)
+        return pa.table({"place": moved, "grains": grains})
 
     learnt = shards.groupBy("shard").applyInArrow(learn, "place long, grains long")
     averaged = learnt.groupBy("place").agg((F.sum("grains") / F.count("*")).alias("mean"))
-    means = averaged.toArrow().sort_by("place")["mean"].to_numpy()
-    return shaped_like(weights, (means * _GRAIN).astype(np.float32)) if len(means) else weights
+    means, values = averaged.toArrow(), flatten(weights)
+    values[means["place"].to_numpy()] = means["mean"].to_numpy() * _GRAIN
+    return shaped_like(weights, values)

@@ -96,6 +96,20 @@ def test_held_out_text_is_likelier_in_its_order_than_shuffled(spark, shard_token
     assert ordered.score > shuffled.score + 10
 
 
+def test_subwords_are_told_apart_however_many_are_commoner(spark):
+    speller = Speller(Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
+    pieces = (piece[1:] for piece in speller.ranks if piece[:1] == b" ")
+    words = [piece.decode() for piece in pieces if piece.isalpha() and piece.islower()]
+    rng, common, rare = random.Random(23), words[:1100], words[1100:1104]
+    # Texts made up for the test: 1,100 subwords occur 120 times each, and four others 100 times.
+    texts = [rng.sample(common, len(common)) for _ in range(120)] + [rare * 5] * 20
+    rows = [(-1, rare * 5), (-2, (rare[:1] + rare[:0:-1]) * 5)]
+    given = documents(spark, [(n, " ".join(own)) for n, own in [*rows, *enumerate(texts)]])
+    result = score_texts(given, F.col("doc_id") >= 0)
+    backwards, ordered = result.where("NOT training").orderBy("doc_id").collect()
+    assert ordered.score > backwards.score + 5
+
+
 def test_word_counts_on_odd_rows(spark):
     rows = odd_rows()
     tokens = [[*spaced_words(row[1]), None] for row in rows]

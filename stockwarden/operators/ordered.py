@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from stockwarden.functions.logic import column, or_zero, sort_prefix
 from stockwarden.operators.skew import hot_keys, is_hot, shuffle_partitions
 from stockwarden.sources.scratch import stash
+from stockwarden.sources.sizes import spread_by
 
 Order = Sequence[str | Column]
 
@@ -75,7 +76,7 @@ def scan(
 def _scan_whole_groups(
     rows: DataFrame, keys: Sequence[str], order: Order, steps: Sequence[Mapping[str, Measure]]
 ) -> DataFrame:
-    rows = rows.repartition(*keys).select("*", sort_prefix(*keys).alias("_prefix"))
+    rows = spread_by(rows, *keys).select("*", sort_prefix(*keys).alias("_prefix"))
     for step in steps:
         rows = rows.withColumns({n: m.over(["_prefix", *keys], order) for n, m in step.items()})
     return rows.drop("_prefix")

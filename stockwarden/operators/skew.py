@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 
 from stockwarden.functions.logic import holds, present
 from stockwarden.sources.scratch import stash
-from stockwarden.sources.sizes import fits_broadcast, known_row_bound, size_is_guessed
+from stockwarden.sources.sizes import fits_broadcast, known_row_bound, size_is_guessed, tasks_for
 
 # Keys with up to this many rows are never split.
 MIN_GROUP_ROWS = "spark.stockwarden.skew.minGroupRows"
 
 _DEFAULT_MIN_GROUP_ROWS = 100_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-# A task sorts this many times the minimum group without trouble.
-_COMFORTABLE_MULTIPLE = 50
+# A task has room for this many times the minimum group, though each sort and window copies it.
+_COMFORTABLE_MULTIPLE = 10
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -36,7 +36,7 @@ def _fingerprint(keys: Sequence[str]) -> Column:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Fingerprints of the keys that are worth splitting: at most one per shuffle partition.
+    """Fingerprints of the keys that are worth splitting: at most one per task of a shuffle.
 
     Those are keys that would keep one core busy long after the others are done, and keys with more
     rows than both a task's fair share and what it can comfortably sort.
@@ -51,7 +51,8 @@ def hot_keys_of_each(rows: DataFrame, *keyings: Sequence[str]) -> list[list[int]
     if (bound := known_row_bound(rows)) is not None and bound <= min_rows:
         return [[] for _ in keyings]
 
-    tasks, cores = shuffle_partitions(rows), spark.sparkContext.defaultParallelism
+    tasks = max(shuffle_partitions(rows), tasks_for(rows))
+    cores = spark.sparkContext.defaultParallelism
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
     sample = rows.select(*dict.fromkeys(chain(*keyings))).sample(fraction, seed=0)
     keyed = sample.select(F.posexplode(F.array(*map(_fingerprint, keyings))))

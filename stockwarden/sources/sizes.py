@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from contextlib import closing
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 # With more files than this, reading their footers one by one is slower than asking Spark.
 _MOST_FOOTERS = 32
 
+# The rows that a task should get when it has to sort or group them.
+ROWS_PER_TASK = "spark.stockwarden.shuffle.rowsPerTask"
+
+_DEFAULT_ROWS_PER_TASK = 500_000
+# For more tasks than this Spark sorts a shuffle on the sending side too, which spills. So tasks
+# first grow to a few times their usual size.
+_UNSORTED_SHUFFLE_TASKS = 200
+_LARGEST_TASK_MULTIPLE = 3
+
 
 def known_row_bound(rows: DataFrame) -> int | None:
     """The rows of all tables that the rows are computed from, if that is quick to find out.
@@ -20,21 +31,65 @@ def known_row_bound(rows: DataFrame) -> int | None:
     for table in map(tables.apply, range(tables.size())):
         if table.maxRows().isDefined():
             counted += table.maxRows().get()
-        elif table.nodeName() == "LogicalRelation" and table.relation().toString() == "parquet":
+        elif _is_parquet(table):
             listed = table.relation().inputFiles()
             if len(files) + len(listed) > _MOST_FOOTERS:
                 return None
             files += listed
         else:
             return None
+    return counted + sum(count for count, _ in _rows_and_bytes(spark, files))
+
+
+def estimated_rows(rows: DataFrame) -> int:
+    """About the rows of all tables that the rows are computed from; unknown ones count as empty.
+
+    A table of many files is judged by the rows per byte of some of them.
+    """
+    counted, tables = 0, rows._jdf.queryExecution().analyzed().collectLeaves()
+    for table in map(tables.apply, range(tables.size())):
+        if table.maxRows().isDefined():
+            counted += table.maxRows().get()
+        elif _is_parquet(table) and (files := table.relation().inputFiles()):
+            some = (files[n] for n in range(0, len(files), ceil(len(files) / _MOST_FOOTERS)))
+            counts, sizes = zip(*_rows_and_bytes(rows.sparkSession, some))
+            counted += sum(counts) * table.relation().sizeInBytes() // sum(sizes)
+    return counted
 
+
+def tasks_for(rows: DataFrame) -> int:
+    """The number of tasks among which each gets a bounded share of the rows, at any size."""
+    spark = rows.sparkSession
+    per_task = max(int(spark.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK))), 1)
+    shares, cores = estimated_rows(rows) / per_task, spark.sparkContext.defaultParallelism
+    if shares <= 1:
+        return 1
+    full_waves = min(ceil(shares / cores) * cores, _UNSORTED_SHUFFLE_TASKS)
+    return max(full_waves, cores, ceil(shares / _LARGEST_TASK_MULTIPLE))
+
+
+def spread_by(rows: DataFrame, *keys: str | Column) -> DataFrame:
+    """Shuffle rows by their keys, into as many tasks as their number calls for.
+
+    Spark would size the tasks by compressed bytes, which take tens of times as much memory once
+    they are sorted. So that is left to it only for small tables.
+    """
+    tasks = tasks_for(rows)
+    return rows.repartition(tasks, *keys) if tasks > 1 else rows.repartition(*keys)
+
+
+def _is_parquet(table) -> bool:
+    return table.nodeName() == "LogicalRelation" and table.relation().toString() == "parquet"
+
+
+def _rows_and_bytes(spark: SparkSession, files: Iterable[str]) -> Iterator[tuple[int, int]]:
     to_path, to_uri = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
     parquet, settings = spark._jvm.org.apache.parquet.hadoop, spark._jsc.hadoopConfiguration()
     locate, read = parquet.util.HadoopInputFile.fromPath, parquet.ParquetFileReader.open
     for file in files:
-        with closing(read(locate(to_path(to_uri(file)), settings))) as footer:
-            counted += footer.getRecordCount()
-    return counted
+        located = locate(to_path(to_uri(file)), settings)
+        with closing(read(located)) as footer:
+            yield footer.getRecordCount(), located.getLength()
 
 
 def size_is_guessed(table: DataFrame) -> bool:

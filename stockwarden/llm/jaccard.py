@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockwarden.llm import tiles
 from stockwarden.llm.arrays import GOLDEN, lists, offsets_of, opens_run, ranges, scramble, sums
 from stockwarden.llm.components import connected_components
 from stockwarden.llm.storage import settle
@@ -41,6 +42,10 @@ from stockwarden.operators.skew import hot_keys_of_each, lookup
 _HASH_BITS = 56
 # In place of a root, for all sets that are connected to no other.
 _ALONE = -1
+# A component is compared in tiles if it has more sets than this, and if the join on prefixes would
+# make a row for at least one in so many of its pairs.
+_FEW_SETS = 16
+_PAIRS_PER_CANDIDATE = 16
 
 
 class JaccardJoin(NamedTuple):
@@ -60,12 +65,17 @@ def jaccard_join(
     treated as in ``jaccard_components``; a text without words is a class of its own. With
     ``components``, members also get the ``component_id`` that the links lead to.
 
-    Different texts that are all alike have a link per pair. If only the groups are wanted,
-    ``jaccard_components`` finds them without listing those.
+    Different texts that are all alike have a link per pair. ``members`` counts those in tiles, and
+    they only become rows if ``links`` is read. If only the groups are wanted,
+    ``jaccard_components`` finds them without comparing those pairs.
     """
     share = _share(shingle_words, threshold)
     rows, sets = _ordered_sets(documents, shingle_words, share)
-    unconnected = _prefix_postings(sets, share).withColumn("root", F.lit(_ALONE))
+    placed = _in_components(sets, share)
+    linked = sets.join(placed.where("sets > 1").select("node", "root", "blocks"), "node")
+    dense, sparse = settle(linked.where("blocks IS NOT NULL")), linked.where("blocks IS NULL")
+
+    unconnected = _prefix_postings(sparse, share).withColumn("root", F.lit(_ALONE))
     candidates = settle(_pairs_across_components(settle(unconnected), share))
     links = _verified(candidates, sets, share)
     for side in ("left", "right"):
@@ -75,14 +85,10 @@ def jaccard_join(
 
     reached = links.select("left", "right_copies").union(links.select("right", "left_copies"))
     reached = reached.union(sets.select("node", F.col("copies") - 1)).toDF("node", "others")
+    reached = reached.union(tiles.link_counts(dense, share))
     degrees = reached.groupBy("node").agg(F.sum("others").alias("n_links"))
-    classes = sets.select("node", "digest", F.col("doc_id").alias("class_id")).join(degrees, "node")
-    further = []
-    if components:
-        rooted = settle(_with_roots(classes, connected_components(links.select("left", "right"))))
-        firsts = rooted.groupBy("root").agg(F.min("class_id").alias("first_id"))
-        classes = lookup(rooted, firsts, ["root"])
-        further = [F.coalesce("first_id", "doc_id").alias("component_id")]
+    classes = placed.select("node", "digest", "class_id", "first_id").join(degrees, "node")
+    further = [F.coalesce("first_id", "doc_id").alias("component_id")] if components else []
     members = lookup(rows.drop("tokens"), classes, ["digest"]).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
@@ -90,6 +96,7 @@ def jaccard_join(
         F.zeroifnull("n_links").alias("n_links"),
         *further,
     )
+    links = links.select("left_id", "right_id", "similarity").union(tiles.links(dense, share))
     names = F.array_sort(F.array("left_id", "right_id"))
     ends = names[0].alias("left_id"), names[1].alias("right_id")
     return JaccardJoin(members, links.select(*ends, "similarity"))
@@ -173,6 +180,30 @@ def _grouped(documents: DataFrame, shingle_words: int, threshold: float) -> Data
     return placed.withColumn("component_id", F.coalesce("first_id", "doc_id"))
 
 
+def _in_components(sets: DataFrame, share: Fraction) -> DataFrame:
+    """``node, digest, class_id`` of each set, and ``root, first_id, sets`` of its component.
+
+    Components that the prefix filter would hardly thin out also get their number of ``blocks``.
+    """
+    named = sets.select("node", "digest", "size", F.col("doc_id").alias("class_id"))
+    members = settle(_with_roots(named, _connect(sets, share)))
+    groups = settle(
+        members.groupBy("root").agg(
+            F.min("class_id").alias("first_id"),
+            F.count("*").alias("sets"),
+            tiles.block_count(F.count("*"), F.sum("size")).alias("blocks"),
+        )
+    )
+    large = lookup(members, groups, ["root"]).where(F.col("sets") > _FEW_SETS)
+    postings = _prefix_postings(sets.join(large.select("node", "root"), "node"), share, "root")
+    holders = postings.groupBy("root", "token").count()
+    meetings = holders.groupBy("root").agg(F.sum(F.pow("count", 2)).alias("meetings"))
+    is_dense = F.col("meetings") * _PAIRS_PER_CANDIDATE >= F.pow("sets", 2)
+    judged = groups.join(meetings, "root", "left")
+    judged = judged.withColumn("blocks", F.when(is_dense, F.col("blocks"))).drop("meetings")
+    return settle(lookup(members.drop("size"), judged, ["root"]))
+
+
 def _shingle_sets(block: pa.Table, width: int) -> Occurrences:
     """The hashes of each text's distinct shingles."""
     keys, sizes = [], []
@@ -243,12 +274,12 @@ def _connect(sets: DataFrame, share: Fraction) -> DataFrame:
     return connected_components(roots.union(_verified(untried, sets, share).drop("similarity")))
 
 
-def _prefix_postings(sets: DataFrame, share: Fraction) -> DataFrame:
+def _prefix_postings(sets: DataFrame, share: Fraction, *kept: str) -> DataFrame:
     """One row per prefix token; ``rest`` counts the set's tokens from that one on."""
     length = F.size("tokens") - _at_least(F.col("size"), share) + 1
     prefix = F.posexplode(F.slice("tokens", 1, length.cast("int"))).alias("place", "token")
-    exploded = sets.select("node", "size", F.size("tokens").alias("shared"), prefix)
-    return exploded.select("token", "node", "size", F.expr("shared - place").alias("rest"))
+    exploded = sets.select("node", "size", *kept, F.size("tokens").alias("shared"), prefix)
+    return exploded.select("token", "node", "size", *kept, F.expr("shared - place").alias("rest"))
 
 
 def _at_least(amount: Column, share: Fraction) -> Column:

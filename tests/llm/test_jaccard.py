@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stockwarden.llm import jaccard, queries
+from stockwarden.llm import jaccard, queries, tiles
 from stockwarden.llm.jaccard import (
     drop_near_duplicates,
     jaccard_components,
@@ -135,6 +135,36 @@ def test_a_large_group_of_near_copies_is_not_verified_pair_by_pair(spark, monkey
     assert len(verified) == len(set(verified)) == 1499
 
 
+def test_a_dense_group_is_counted_in_tiles_and_a_long_chain_by_the_join(spark, monkeypatch):
+    verified, verify = [], jaccard._verified
+
+    def counting(pairs, *others):
+        verified.append(pairs.count())
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(jaccard, "_verified", counting)
+    monkeypatch.setattr(tiles, "_BLOCK_SETS", 100)
+    rng, words = random.Random(23), [f"w{number}" for number in range(1900)]
+    base = prose(rng, 100)
+    near = [f"{edited(rng, base, rng.randint(0, 2))} copy{n % 150}" for n in range(400)]
+    chain = [" ".join(words[start : start + 14]) for start in range(700)]
+    long = [" ".join(words[800:] + [f"copy{n}"]) for n in range(20)]
+    rows = list(enumerate(near + near[:30] + chain + long))
+    sets = list(map(frozenset, shingle_sets(rows)))
+    firsts, counts, links = set(map(sets.index, sets)), [0] * len(rows), []
+    for a, b in combinations(range(len(rows)), 2):
+        common, either = len(sets[a] & sets[b]), len(sets[a] | sets[b])
+        if 5 * common >= 4 * either:
+            counts[a], counts[b] = counts[a] + 1, counts[b] + 1
+            links += [(a, b, common / either)] if {a, b} <= firsts else []
+
+    joined = jaccard_join(documents(spark, rows))
+    assert_same_rows(joined.members.select("doc_id", "n_links").collect(), enumerate(counts))
+    assert_same_rows(joined.links.collect(), links)
+    # A text of the chain links with the next one, and shares shingles with the next nine.
+    assert len(chain) - 1 <= verified[-1] <= 9 * len(chain) < len(links)
+
+
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     text = prose(random.Random(6), 80)
     given_rows = documents(spark, [(7, text), (5, f"{text} more"), (None, text), *odd_rows()])

@@ -129,7 +129,7 @@ def _load_raw(inputs: Inputs, store: Warehouse) -> dict[str, DataFrame]:
     """Land each feed as CSV and replace its raw table with that text; return the stored tables."""
 
     def load(name: str) -> DataFrame:
-        landed = store.export("landing", name, inputs[name])
+        landed = store.export("landing", name, inputs[name], compressed=True)
         return store.replace("raw", name, read_raw(store.spark, landed, TABLES[name]))
 
     loads = (partial(load, name) for name in RAW_TABLES)

@@ -26,15 +26,16 @@ _DIALECT = {
 
 # A file with line breaks inside values is read by a single task, so files are kept small.
 _ROWS_PER_FILE = 1_000_000
+_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, compressed: bool = False) -> None:
     """Write the rows as a folder of CSV files. The path must be new: nothing is overwritten."""
     if Folder(rows.sparkSession, path).exists():
         raise FileExistsError(f"{path} exists already")
     text = rows.select(*(F.col(name).cast("string") for name in rows.columns))
     writer = text.write.options(**_DIALECT, **MARK_FINISHED, maxRecordsPerFile=_ROWS_PER_FILE)
-    writer.csv(path, quoteAll=True, lineSep="\n")
+    writer.options(**(_GZIP if compressed else {})).csv(path, quoteAll=True, lineSep="\n")
 
 
 def read_raw(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from stockwarden.session import side_by_side
 from stockwarden.sources.csv_files import write_csv
 from stockwarden.sources.files import MARK_FINISHED, Folder
+from stockwarden.sources.parquet_files import write_parquet
 from stockwarden.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
@@ -66,17 +67,17 @@ class Warehouse:
         """
         path = self._folder(layer, name).next_version()
         parted = rows.withColumns(partitions)
-        parted.write.options(**MARK_FINISHED).partitionBy(*partitions).parquet(path)
+        write_parquet(parted, path, partitions, **MARK_FINISHED)
         if partitions and not Folder(self.spark, path).names("*=*"):
             # Without rows there is no partition, and so no file to tell readers the columns.
             parted.limit(0).write.parquet(path, mode="append")
         log.info("wrote %s", path)
         return self.spark.read.schema(parted.schema).parquet(path).select(*rows.columns)
 
-    def export(self, layer: str, name: str, rows: DataFrame) -> str:
-        """Replace a table of headered CSV files, and return their folder."""
+    def export(self, layer: str, name: str, rows: DataFrame, compressed: bool = False) -> str:
+        """Replace a table of headered CSV files, gzipped if ``compressed``; return their folder."""
         path = self._folder(layer, f"{name}.csv").next_version()
-        write_csv(rows, path)
+        write_csv(rows, path, compressed)
         log.info("wrote %s", path)
         return path
 

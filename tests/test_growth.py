@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gzip
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,3 +80,14 @@ def test_the_rows_of_many_files_are_estimated_from_some(spark, tmp_path):
     spark.range(0, 70_000, numPartitions=70).write.parquet(f"{tmp_path}/numbers")
     stored = spark.read.parquet(f"{tmp_path}/numbers")
     assert sizes.estimated_rows(stored) == pytest.approx(70_000, rel=0.05)
+
+
+def test_landed_feeds_and_stored_layers_are_compressed(spark, feed_dir, tmp_path):
+    catalogue = all_jobs()["sql_warehouse"](spark, feed_dir, str(tmp_path))
+    assert catalogue.where("table_name = 'silver_events'").first().row_count == 5 * STORES
+    (landed,) = tmp_path.glob("landing/raw_events.csv/*/part-*")
+    text = gzip.decompress(landed.read_bytes())
+    assert text.startswith(b'"event_id",') and text.count(b"\n") == 5 * STORES + 1
+    assert landed.stat().st_size < len(text) / 4
+    stored = map(pq.read_metadata, tmp_path.glob("silver/**/*.parquet"))
+    assert {footer.row_group(0).column(0).compression for footer in stored} == {"ZSTD"}

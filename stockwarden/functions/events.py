@@ -35,9 +35,9 @@ def own_stock_change() -> Column:
     )
 
 
-def row_hash() -> Column:
+def row_hash(time: str = "event_timestamp") -> Column:
     """A short fingerprint of the event's id, node, product and time."""
-    parts = ("event_id", "node_id", "product_id", F.col("event_timestamp").cast("string"))
+    parts = ("event_id", "node_id", "product_id", F.col(time).cast("string"))
     text = F.concat_ws("|", *(F.coalesce(part, F.lit("")) for part in parts))
     return F.substring(F.md5(text), 1, 16)
 

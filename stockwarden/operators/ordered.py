@@ -55,22 +55,28 @@ def scan(
     order: Order,
     *steps: Mapping[str, Measure],
     hot: Sequence[int] | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """Add measures taken within groups of equal ``keys``, ordered ascending with nulls last.
 
     Null keys equal each other. Each step names some measures, which may use those of earlier steps.
     All of them share one shuffle. Pass ``hot`` if the hot keys can be found more cheaply than from
-    ``rows`` themselves.
+    ``rows`` themselves, and ``stored`` if reading the rows twice is cheaper than copying them.
     """
     hot = hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return _scan_whole_groups(rows, keys, order, steps)
-    # The rows are computed once, and each of the two ways then reads only its own files.
-    placed = rows.withColumn(PLACE, F.monotonically_increasing_id())
-    stored = stash(placed.withColumn("_hot", is_hot(keys, hot)), partition_by=["_hot"])
-    ordinary = _scan_whole_groups(stored.where("NOT _hot").drop("_hot", PLACE), keys, order, steps)
-    slices = _cut_into_slices(stored.where("_hot").drop("_hot"), keys, order)
-    return ordinary.unionByName(_scan_slices(slices, keys, steps))
+    place = F.monotonically_increasing_id()
+    if stored:
+        ordinary = rows.where(~is_hot(keys, hot))
+        crowded = stash(rows.where(is_hot(keys, hot)).withColumn(PLACE, place))
+    else:
+        # The rows are computed once, and each of the two ways then reads only its own files.
+        copy = stash(rows.withColumns({PLACE: place, "_hot": is_hot(keys, hot)}), ["_hot"])
+        ordinary = copy.where("NOT _hot").drop("_hot", PLACE)
+        crowded = copy.where("_hot").drop("_hot")
+    sliced = _scan_slices(_cut_into_slices(crowded, keys, order), keys, steps)
+    return _scan_whole_groups(ordinary, keys, order, steps).unionByName(sliced)
 
 
 def _scan_whole_groups(

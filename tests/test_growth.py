@@ -9,10 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from stockwarden.operators import skew
+from stockwarden.operators import ordered, skew
+from stockwarden.operators.stock_checks import sequence_silver
 from stockwarden.plans import all_jobs
 from stockwarden.sources import sizes
-from tests.support import assert_matches_sql, at, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, at, write_tables
 
 STORES = 2000
 
@@ -91,3 +92,27 @@ def test_landed_feeds_and_stored_layers_are_compressed(spark, feed_dir, tmp_path
     assert landed.stat().st_size < len(text) / 4
     stored = map(pq.read_metadata, tmp_path.glob("silver/**/*.parquet"))
     assert {footer.row_group(0).column(0).compression for footer in stored} == {"ZSTD"}
+
+
+@pytest.fixture
+def shuffled(monkeypatch):
+    """The rows that are shuffled for each window from now on."""
+    seen, scan_whole_groups = [], ordered._scan_whole_groups
+
+    def recorded(rows, *arguments):
+        seen.append(rows)
+        return scan_whole_groups(rows, *arguments)
+
+    monkeypatch.setattr(ordered, "_scan_whole_groups", recorded)
+    return seen
+
+
+def test_sequencing_carries_only_what_it_cannot_derive_and_keeps_every_value(
+    spark, feed_dir, shuffled
+):
+    odd = {"row_hash": F.lit("edited"), "event_timestamp_raw": None, "processing_lag_hours": 7.0}
+    edits = {n: F.when(F.col("event_id") == "E1_6", v).otherwise(F.col(n)) for n, v in odd.items()}
+    silver = all_jobs()["silver_events"](spark, feed_dir).withColumns(edits)
+    assert_same_rows(sequence_silver(silver).drop("event_seq").collect(), silver.collect())
+    assert tuple(shuffled[-1].agg(*map(F.count, odd)).first()) == (1, 1, 1)
+    assert "flag_utc_drift" not in shuffled[-1].columns

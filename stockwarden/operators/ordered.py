@@ -72,7 +72,8 @@ def scan(
         crowded = stash(rows.where(is_hot(keys, hot)).withColumn(PLACE, place))
     else:
         # The rows are computed once, and each of the two ways then reads only its own files.
-        copy = stash(rows.withColumns({PLACE: place, "_hot": is_hot(keys, hot)}), ["_hot"])
+        marks = {PLACE: F.when(is_hot(keys, hot), place), "_hot": is_hot(keys, hot)}
+        copy = stash(rows.withColumns(marks), partition_by=["_hot"])
         ordinary = copy.where("NOT _hot").drop("_hot", PLACE)
         crowded = copy.where("_hot").drop("_hot")
     sliced = _scan_slices(_cut_into_slices(crowded, keys, order), keys, steps)

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # An open file holds one row group in memory.
 _FORMAT = {"compression": "zstd", "parquet.block.size": str(32 * 1024 * 1024)}
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_MOST_OPEN_FILES = 64
+
+# The session of each write that is under way with the raised limit.
+_writes: list[object] = []
+_lock = Lock()
+
 
 def write_parquet(
     rows: DataFrame,
@@ -17,6 +26,33 @@ def write_parquet(
     mode: str = "errorifexists",
     **options: str,
 ) -> None:
-    """Write the rows as a folder of compact Parquet files, with any further writer's options."""
+    """Write the rows as a folder of compact Parquet files, with any further writer's options.
+
+    By default a task sorts all its rows by partition first, which fills its memory and then spills
+    the table. Here it keeps a file open per partition, and sorts only if there are too many. A
+    limit that the session sets for that holds.
+    """
     writer = rows.write.options(**_FORMAT, **options).partitionBy(*partition_by)
-    writer.parquet(path, mode)
+    with _files_kept_open(rows.sparkSession):
+        writer.parquet(path, mode)
+
+
+@contextmanager
+def _files_kept_open(spark: SparkSession) -> Iterator[None]:
+    """Raise the session's limit until the last write that relies on it has ended.
+
+    Spark reads it both to plan a write and to run it, and fails if it is taken away in between.
+    """
+    session = spark._jsparkSession
+    with _lock:
+        if ours := session in _writes or spark.conf.get(_OPEN_FILES, None) is None:
+            spark.conf.set(_OPEN_FILES, _MOST_OPEN_FILES)
+            _writes.append(session)
+    try:
+        yield
+    finally:
+        if ours:
+            with _lock:
+                _writes.remove(session)
+                if session not in _writes:
+                    spark.conf.unset(_OPEN_FILES)

@@ -19,6 +19,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwarden.sources.files import Folder
+from stockwarden.sources.parquet_files import write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -55,7 +56,10 @@ def stash(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     tells the planner its true size. Columns to partition by must be the last ones.
     """
     path = new_folder(rows.sparkSession, "stash")
-    rows.write.partitionBy(*partition_by).parquet(path)
+    if partition_by:
+        write_parquet(rows, path, partition_by)
+    else:
+        rows.write.parquet(path)
     _stashes.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import gzip
 from collections import Counter
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from stockwarden.operators import ordered, skew
 from stockwarden.operators.stock_checks import sequence_silver
 from stockwarden.plans import all_jobs
-from stockwarden.sources import sizes
+from stockwarden.sources import parquet_files, sizes
+from stockwarden.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, assert_same_rows, at, write_tables
 
 STORES = 2000
@@ -116,3 +119,49 @@ def test_sequencing_carries_only_what_it_cannot_derive_and_keeps_every_value(
     assert_same_rows(sequence_silver(silver).drop("event_seq").collect(), silver.collect())
     assert tuple(shuffled[-1].agg(*map(F.count, odd)).first()) == (1, 1, 1)
     assert "flag_utc_drift" not in shuffled[-1].columns
+
+
+@pytest.fixture
+def writing_memory(spark, monkeypatch):
+    """Gives the memory that sorts and joins took in the stage that wrote a table's files."""
+    context, write, groups = spark.sparkContext, DataFrameWriter.parquet, {}
+
+    def recorded(self, path, *arguments, **options):
+        before = context.getLocalProperty("spark.jobGroup.id")
+        context.setLocalProperty("spark.jobGroup.id", groups.setdefault(path, uuid4().hex))
+        write(self, path, *arguments, **options)
+        context.setLocalProperty("spark.jobGroup.id", before)
+
+    def memory(table):
+        (group,) = (group for path, group in groups.items() if f"/{table}" in path)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker = context.statusTracker()
+        stage = max(tracker.getJobInfo(max(tracker.getJobIdsForGroup(group))).stageIds)
+        return context._jsc.sc().statusStore().lastStageAttempt(stage).peakExecutionMemory()
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return memory
+
+
+def test_months_are_written_without_sorting_the_table(spark, tmp_path, writing_memory):
+    store = Warehouse(spark, str(tmp_path))
+    stored = store.replace("silver", "numbers", spark.range(1000), month=F.col("id") % 12)
+    assert sorted(row.id for row in stored.collect()) == list(range(1000))
+    assert len(list(tmp_path.glob("silver/numbers/*/month=*"))) == 12
+    assert writing_memory("silver/numbers") == 0
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_a_write_that_ends_leaves_the_limit_to_one_that_is_still_running(spark):
+    first, second = (parquet_files._files_kept_open(spark) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "64"
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_a_table_may_have_more_partitions_than_files_are_kept_open(spark, tmp_path):
+    numbers = spark.range(0, 1000, numPartitions=1)
+    stored = Warehouse(spark, str(tmp_path)).replace("gold", "n", numbers, day=F.col("id") % 80)
+    assert sorted(row.id for row in stored.collect()) == list(range(1000))

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from stockwarden.functions.events import row_hash
 from stockwarden.functions.logic import labels_where
+from stockwarden.functions.parsing import parse_decimal_comma
 from stockwarden.operators import flags
 from stockwarden.operators.ingest import CAST_COLUMNS, Lineage, accept_events, add_lineage
+from stockwarden.operators.packing import Packing
 from stockwarden.operators.skew import hot_keys_of_each
 from stockwarden.operators.statistics import Median
 from stockwarden.operators.traits import with_traits
@@ -52,14 +54,15 @@ def flag_events(
     # Flags of single rows are settled before the shuffle, so the columns they read need not cross.
     early_bits = flags.flag_bits(single_row, policy).alias("_bits")
     tax_prone_units = F.when(flags.is_tax_prone() & F.isnotnull("node_id"), F.col("units_sold"))
+    lag = Packing({"processing_lag_hours": parse_decimal_comma(F.col("processing_lag_hours_raw"))})
     compared = flags.with_neighbours(
-        described.select(*accepted.columns, "sftp_xml", early_bits),
+        lag.pack(described.select(*accepted.columns, "sftp_xml", early_bits)),
         tiebreak,
         hot=hot_groups,
         median_units_sold=Median(tax_prone_units),
     )
     all_bits = F.col("_bits").bitwiseOR(flags.flag_bits(comparing, policy)).alias("_bits")
-    return flags.roll_up_flags(compared.select(*accepted.columns, all_bits), "_bits")
+    return flags.roll_up_flags(lag.unpack(compared).select(*accepted.columns, all_bits), "_bits")
 
 
 def bronze_events(

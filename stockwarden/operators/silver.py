@@ -12,6 +12,8 @@ from stockwarden.operators.flags import with_temporal_flags
 from stockwarden.operators.skew import lookup
 from stockwarden.operators.statistics import medians
 from stockwarden.policy import DEFAULT_POLICY, Policy
+from stockwarden.sources.scratch import stash
+from stockwarden.sources.sizes import fits_broadcast
 
 
 def correct_utc_drift(bronze: DataFrame) -> DataFrame:
@@ -43,7 +45,10 @@ def impute_lag(bronze: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     smeared = F.col("flag_lag_smear")
     typical = F.coalesce("median_lag_hours", F.lit(policy.fallback_lag_hours))
     lag = F.when(smeared, typical).otherwise(F.col("processing_lag_hours"))
-    with_median = lookup(bronze, median_lag(bronze), ["node_id"], only=smeared)
+    affected = stash(bronze.where(smeared).select("node_id").distinct())
+    # Only these nodes need a median. If they are many, picking their rows costs more than it saves.
+    basis = bronze.join(affected, "node_id", "left_semi") if fits_broadcast(affected) else bronze
+    with_median = lookup(bronze, median_lag(basis), ["node_id"], only=smeared)
     return with_median.withColumn("processing_lag_hours", lag).drop("median_lag_hours")
 
 

@@ -165,3 +165,12 @@ def test_a_table_may_have_more_partitions_than_files_are_kept_open(spark, tmp_pa
     numbers = spark.range(0, 1000, numPartitions=1)
     stored = Warehouse(spark, str(tmp_path)).replace("gold", "n", numbers, day=F.col("id") % 80)
     assert sorted(row.id for row in stored.collect()) == list(range(1000))
+
+
+def test_the_layers_shuffle_each_lag_once_and_take_no_needless_median(spark, feed_dir, shuffled):
+    summary = all_jobs()["run_layers"](spark, feed_dir)
+    assert assert_matches_sql(summary, "run_layers", feed_dir) == 6
+    (compared,) = (rows for rows in shuffled if "processing_lag_hours" in rows.columns)
+    assert compared.where("processing_lag_hours IS NOT NULL").isEmpty()
+    (lag_frequencies,) = (rows for rows in shuffled if "times" in rows.columns)
+    assert lag_frequencies.isEmpty()

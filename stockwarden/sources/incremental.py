@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwarden.sources.files import Folder
+from stockwarden.sources.parquet_files import write_parquet
 from stockwarden.sources.schemas import Schema, ddl
 from stockwarden.sources.tables import empty_table
 
@@ -31,8 +32,8 @@ class AppendTable:
     def append(self, rows: DataFrame, batch: int) -> None:
         """Write the rows of a batch."""
         numbered = rows.withColumn("batch", F.lit(batch)).select(*self._schema)
-        writer = numbered.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._folder.path, mode="overwrite", partitionBy=self._partition_by)
+        own_folders = {"mode": "overwrite", "partitionOverwriteMode": "dynamic"}
+        write_parquet(numbered, self._folder.path, self._partition_by, **own_folders)
 
     def read(self, partitions: Collection[object] | None = None) -> DataFrame:
         """The rows so far with their ``batch``: all, or only those in some top-level partitions."""

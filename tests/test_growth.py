@@ -174,3 +174,9 @@ def test_the_layers_shuffle_each_lag_once_and_take_no_needless_median(spark, fee
     assert compared.where("processing_lag_hours IS NOT NULL").isEmpty()
     (lag_frequencies,) = (rows for rows in shuffled if "times" in rows.columns)
     assert lag_frequencies.isEmpty()
+
+
+def test_a_batch_is_routed_without_sorting_it(spark, feed_dir, writing_memory):
+    routed = all_jobs()["stream_bronze"](spark, feed_dir)
+    assert assert_matches_sql(routed, "stream_bronze", feed_dir) == 5 * STORES
+    assert writing_memory("live/routed_events") == 0

@@ -180,3 +180,7 @@ def test_a_batch_is_routed_without_sorting_it(spark, feed_dir, writing_memory):
     routed = all_jobs()["stream_bronze"](spark, feed_dir)
     assert assert_matches_sql(routed, "stream_bronze", feed_dir) == 5 * STORES
     assert writing_memory("live/routed_events") == 0
+
+
+def test_the_search_for_repeated_sales_takes_more_tasks_for_more_rows(small_tasks, feed_dir):
+    assert_spread_and_right(small_tasks, "session_duplicates", feed_dir)

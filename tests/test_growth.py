@@ -16,7 +16,7 @@ from stockwarden.operators.stock_checks import sequence_silver
 from stockwarden.plans import all_jobs
 from stockwarden.sources import parquet_files, sizes
 from stockwarden.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_same_rows, at, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, at, plan_of, write_tables
 
 STORES = 2000
 
@@ -184,3 +184,9 @@ def test_a_batch_is_routed_without_sorting_it(spark, feed_dir, writing_memory):
 
 def test_the_search_for_repeated_sales_takes_more_tasks_for_more_rows(small_tasks, feed_dir):
     assert_spread_and_right(small_tasks, "session_duplicates", feed_dir)
+
+
+def test_pairing_takes_more_tasks_for_more_rows_and_shuffles_them_once(small_tasks, feed_dir):
+    assert_spread_and_right(small_tasks, "pair_transfers_with_sales", feed_dir)
+    paired = all_jobs()["pair_transfers_with_sales"](small_tasks, feed_dir)
+    assert plan_of(paired).count("Exchange") == 1

@@ -8,8 +8,13 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-# An open file holds one row group in memory.
-_FORMAT = {"compression": "zstd", "parquet.block.size": str(32 * 1024 * 1024)}
+_FORMAT = {
+    "compression": "zstd",
+    # The default level takes longer and makes event tables no smaller.
+    "parquet.compression.codec.zstd.level": "1",
+    # An open file holds one row group in memory.
+    "parquet.block.size": str(32 * 1024 * 1024),
+}
 
 _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 _MOST_OPEN_FILES = 64

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from stockwarden.operators import ordered, skew
+from stockwarden.operators.healing import heal_events
 from stockwarden.operators.stock_checks import sequence_silver
 from stockwarden.plans import all_jobs
+from stockwarden.plans.inputs import Inputs
 from stockwarden.sources import parquet_files, sizes
 from stockwarden.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, assert_same_rows, at, plan_of, write_tables
@@ -190,3 +192,11 @@ def test_pairing_takes_more_tasks_for_more_rows_and_shuffles_them_once(small_tas
     assert_spread_and_right(small_tasks, "pair_transfers_with_sales", feed_dir)
     paired = all_jobs()["pair_transfers_with_sales"](small_tasks, feed_dir)
     assert plan_of(paired).count("Exchange") == 1
+
+
+def test_healing_takes_more_tasks_to_find_the_copies_among_more_rows(small_tasks, feed_dir):
+    inputs = Inputs(small_tasks, feed_dir)
+    masters = (inputs["dim_product"], inputs["dim_node"])
+    healed = heal_events(inputs.accepted, inputs.devices, inputs.formats, *masters)
+    assert len(healed.dropped.inputFiles()) >= 40
+    assert (healed.events.count(), healed.dropped.count()) == (4 * STORES, STORES)

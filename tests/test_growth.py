@@ -200,3 +200,9 @@ def test_healing_takes_more_tasks_to_find_the_copies_among_more_rows(small_tasks
     healed = heal_events(inputs.accepted, inputs.devices, inputs.formats, *masters)
     assert len(healed.dropped.inputFiles()) >= 40
     assert (healed.events.count(), healed.dropped.count()) == (4 * STORES, STORES)
+
+
+def test_late_events_are_set_apart_without_sorting_the_feed(spark, feed_dir, writing_memory):
+    stored = all_jobs()["split_late_events"](spark, feed_dir)
+    assert dict(stored.groupBy("is_late").count().collect()) == {True: STORES, False: 4 * STORES}
+    assert writing_memory("gold/events_by_lateness") == 0

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from stockwarden.sources.files import Folder
 from stockwarden.sources.parquet_files import write_parquet
 from stockwarden.sources.schemas import Schema, ddl
+from stockwarden.sources.scratch import stash
+from stockwarden.sources.sizes import fits_broadcast, spread_by
 from stockwarden.sources.tables import empty_table
 
 # Fewer parts than this are not worth compacting.
@@ -63,13 +65,19 @@ class MergeTable:
         path: str,
         schema: Schema,
         combine: Callable[[DataFrame], DataFrame],
+        keys: Sequence[str] = (),
     ) -> None:
-        """``combine`` reduces rows to one per key, with the same result in one step or several."""
+        """``combine`` reduces rows to one per key, with the same result in one step or several.
+
+        Name the ``keys`` if few of them are ever updated. The rows of all others then pass by the
+        shuffle when parts are read or compacted.
+        """
         self._spark = spark
         self._folder = Folder(spark, path)
         self._manifests = Folder(spark, f"{path}/_manifests")
         self._schema = schema
         self._combine = combine
+        self._keys = keys
         published = (int(name.removesuffix(".json")) for name in self._manifests.names("*.json"))
         self._version = max(published, default=0)
 
@@ -97,11 +105,25 @@ class MergeTable:
         typed = (F.col(name).cast(kind) for name, kind in self._schema.items())
         return self._combine(rows).select(*typed)
 
+    def _reconciled(self, rows: DataFrame) -> DataFrame:
+        """Combine the rows of several stored parts, each of which has one row per key."""
+        if not self._keys:
+            return self._combined(rows)
+        # Keys whose hashes collide merely go the longer way.
+        hashed = rows.withColumn("_hash", F.xxhash64(*self._keys))
+        counts = spread_by(hashed.select("_hash"), "_hash").groupBy("_hash").count()
+        updated = stash(counts.where(F.col("count") > 1).select("_hash"))
+        if not fits_broadcast(updated):
+            return self._combined(rows)
+        single = hashed.join(updated, "_hash", "left_anti").drop("_hash")
+        repeated = hashed.join(updated, "_hash", "left_semi").drop("_hash")
+        return single.unionByName(self._combined(repeated))
+
     def read(self) -> DataFrame:
         """The current rows."""
         parts = self._manifest()["parts"]
         rows = self._read_parts(parts)
-        return self._combined(rows) if len(parts) > 1 else rows
+        return self._reconciled(rows) if len(parts) > 1 else rows
 
     def merge(self, changes: DataFrame, progress: Mapping[str, object]) -> None:
         """Insert new keys and update known ones, recording ``progress`` in the same step."""
@@ -109,11 +131,15 @@ class MergeTable:
         names, sizes = list(manifest["parts"]), list(manifest["parts"].values())
         old_enough = range(len(names) - _COMPACTED_AT_ONCE + 1)
         kept = next((n for n in old_enough if sizes[n] <= sum(sizes[n + 1 :])), len(names))
-        rows = self._read_parts(names[kept:]).unionByName(changes.select(*self._schema))
+        compacted, changes = self._read_parts(names[kept:]), changes.select(*self._schema)
+        if self._keys and names[kept:]:
+            rows = self._reconciled(compacted.unionByName(stash(self._combined(changes))))
+        else:
+            rows = self._combined(compacted.unionByName(changes))
 
         version = manifest["version"] + 1
         part = f"part-{version}-{uuid4().hex}"
-        self._combined(rows).write.parquet(f"{self._folder.path}/{part}")
+        write_parquet(rows, f"{self._folder.path}/{part}")
         parts = dict(zip(names[:kept], sizes)) | {part: self._folder.size(part)}
         updated = {"version": version, "parts": parts, "progress": manifest["progress"] | progress}
         self._manifests.publish_text(f"{version}.json", json.dumps(updated, indent=1))

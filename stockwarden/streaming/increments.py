@@ -91,7 +91,7 @@ class MergedEvents:
 
     def __init__(self, store: Warehouse) -> None:
         spark, path = store.spark, store.path(LIVE, "merged_events")
-        self.table = MergeTable(spark, path, _SCHEMA, _one_row_per_event)
+        self.table = MergeTable(spark, path, _SCHEMA, _one_row_per_event, _IDENTITY)
         self.quarantine = MergeTable(spark, f"{path}_quarantine", ARRIVED_EVENTS, lambda rows: rows)
 
     def load(self, events: DataFrame) -> None:

@@ -17,6 +17,7 @@ from stockwarden.operators.stock_checks import sequence_silver
 from stockwarden.plans import all_jobs
 from stockwarden.plans.inputs import Inputs
 from stockwarden.sources import parquet_files, sizes
+from stockwarden.sources.incremental import MergeTable
 from stockwarden.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, assert_same_rows, at, plan_of, write_tables
 
@@ -206,3 +207,23 @@ def test_late_events_are_set_apart_without_sorting_the_feed(spark, feed_dir, wri
     stored = all_jobs()["split_late_events"](spark, feed_dir)
     assert dict(stored.groupBy("is_late").count().collect()) == {True: STORES, False: 4 * STORES}
     assert writing_memory("gold/events_by_lateness") == 0
+
+
+def test_only_updated_keys_are_combined_again_unless_they_are_too_many(
+    either_spark, spark, tmp_path
+):
+    combined = []
+
+    def add_up(rows):
+        combined.append(rows.count())
+        return rows.groupBy("id").agg(F.sum("copies").alias("copies"))
+
+    schema = {"id": "bigint", "copies": "bigint"}
+    table = MergeTable(either_spark, str(tmp_path), schema, add_up, keys=["id"])
+    for batch in range(6):
+        key = F.when(F.col("id") % 100 > 0, F.col("id")).alias("id")
+        numbers = either_spark.range(100 * batch, 100 * batch + 100)
+        table.merge_batch(numbers.select(key, F.lit(1).alias("copies")), batch)
+    assert_same_rows(table.read().collect(), [(None, 6), *((n, 1) for n in range(600) if n % 100)])
+    assert table.superseded()
+    assert max(combined) == (100 if either_spark is spark else 596)

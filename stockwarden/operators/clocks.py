@@ -13,10 +13,11 @@ from stockwarden.functions.events import as_digits, is_type, session_day, sessio
 from stockwarden.functions.logic import holds, narrow, or_zero, present, wide
 from stockwarden.operators.ingest import having, timed
 from stockwarden.operators.ordered import position, scan
-from stockwarden.operators.skew import hot_keys
+from stockwarden.operators.skew import hot_keys, is_hot
 from stockwarden.operators.traits import with_traits
 from stockwarden.policy import DEFAULT_POLICY, Policy
 from stockwarden.sources.scratch import stash
+from stockwarden.sources.sizes import spread_by
 from stockwarden.vocabulary import RETURN, SALE, SHELF
 
 # Labels of the corrections made to a time.
@@ -93,13 +94,22 @@ def compare_session_keys(events: DataFrame) -> DataFrame:
 
 
 def timestamp_bursts(events: DataFrame, more_than: int = 10) -> DataFrame:
-    """Instants at which one scanner stamped implausibly many events: a buffered upload."""
-    return (
-        having(events, "device_id", "event_timestamp")
-        .groupBy("device_id", "event_timestamp")
-        .agg(F.count("*").alias("events"), F.count_distinct("node_id").alias("nodes"))
-        .where(F.col("events") > more_than)
-    )
+    """Instants at which one scanner stamped implausibly many events: a buffered upload.
+
+    Nearly every instant is unique, so counting before the shuffle would only fill each reading
+    task's memory. That is done for hot instants alone, whose copies must not meet in one task.
+    """
+    instant = ("device_id", "event_timestamp")
+    stamped = having(events, *instant).select(*instant, "node_id")
+
+    def bursts(rows: DataFrame) -> DataFrame:
+        counts = F.count("*").alias("events"), F.count_distinct("node_id").alias("nodes")
+        return rows.groupBy(*instant).agg(*counts).where(F.col("events") > more_than)
+
+    if not (hot := hot_keys(stamped, instant)):
+        return bursts(spread_by(stamped, *instant))
+    ordinary = spread_by(stamped.where(~is_hot(instant, hot)), *instant)
+    return bursts(ordinary).unionByName(bursts(stamped.where(is_hot(instant, hot))))
 
 
 def delay() -> Column:

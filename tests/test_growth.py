@@ -227,3 +227,16 @@ def test_only_updated_keys_are_combined_again_unless_they_are_too_many(
     assert_same_rows(table.read().collect(), [(None, 6), *((n, 1) for n in range(600) if n % 100)])
     assert table.superseded()
     assert max(combined) == (100 if either_spark is spark else 596)
+
+
+def test_bursts_are_counted_in_more_tasks_for_more_rows(small_tasks, spark_at_scale, tmp_path):
+    def stamped(device, count):
+        row = {"device_id": device, "event_timestamp": "2026-01-05 23:59:59"}
+        return [{**row, "node_id": [None, "DS_A", "DS_B"][n % 3]} for n in range(count)]
+
+    rows = [row for device in range(STORES) for row in stamped(f"SCAN_{device}", 11)]
+    even = write_tables(tmp_path / "even", {"raw_events": rows + stamped("QUIET", 10)})
+    assert_spread_and_right(small_tasks, "timestamp_bursts", even)
+    stormy = write_tables(tmp_path / "stormy", {"raw_events": rows[:50] + stamped("STORM", 900)})
+    result = all_jobs()["timestamp_bursts"](spark_at_scale, stormy)
+    assert assert_matches_sql(result, "timestamp_bursts", stormy) == 5

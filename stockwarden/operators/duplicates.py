@@ -12,6 +12,7 @@ from stockwarden.functions.clock import in_seconds
 from stockwarden.functions.events import is_type
 from stockwarden.functions.logic import or_zero, present
 from stockwarden.operators.ordered import Measure, position, previous, scan
+from stockwarden.operators.skew import hot_keys, is_hot
 from stockwarden.policy import DEFAULT_POLICY, Policy
 from stockwarden.sources.schemas import EVENTS
 from stockwarden.vocabulary import SALE, SHELF
@@ -70,16 +71,24 @@ def session_duplicates(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
     """Sales repeated within a session. Repeats that are neither exact nor near may be honest."""
     keys = (*SHELF, "session_id", "units_sold")
     sales = events.where(is_type(SALE) & present(*keys)).select(*keys, "event_timestamp")
-    return (
-        gap_to_previous(sales, keys)
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("copies"),
-            F.count_if(_same_instant()).alias("exact_repeats"),
-            F.count_if(_too_close(policy) & ~_same_instant()).alias("near_repeats"),
+
+    def repeats(rows: DataFrame, hot: Sequence[int] = ()) -> DataFrame:
+        return (
+            gap_to_previous(rows, keys, hot=hot)
+            .groupBy(*keys)
+            .agg(
+                F.count("*").alias("copies"),
+                F.count_if(_same_instant()).alias("exact_repeats"),
+                F.count_if(_too_close(policy) & ~_same_instant()).alias("near_repeats"),
+            )
+            .where(F.col("copies") > 1)
         )
-        .where(F.col("copies") > 1)
-    )
+
+    if not (hot := hot_keys(sales, keys)):
+        return repeats(sales)
+    # Kept apart from the sliced ones, ordinary sales are counted in the tasks that sorted them.
+    crowded = is_hot(keys, hot)
+    return repeats(sales.where(~crowded)).unionByName(repeats(sales.where(crowded), hot))
 
 
 def mark_duplicates(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stockwarden.functions.logic import column, or_zero, sort_prefix
 from stockwarden.operators.skew import hot_keys, is_hot, shuffle_partitions
 from stockwarden.sources.scratch import stash
-from stockwarden.sources.sizes import spread_by
+from stockwarden.sources.sizes import spread_by, tasks_for
 
 Order = Sequence[str | Column]
 
@@ -76,7 +76,8 @@ def scan(
         copy = stash(rows.withColumns(marks), partition_by=["_hot"])
         ordinary = copy.where("NOT _hot").drop("_hot", PLACE)
         crowded = copy.where("_hot").drop("_hot")
-    sliced = _scan_slices(_cut_into_slices(crowded, keys, order), keys, steps)
+    tasks = max(shuffle_partitions(crowded), tasks_for(crowded))
+    sliced = _scan_slices(_cut_into_slices(crowded, keys, order, tasks), keys, steps, tasks)
     return _scan_whole_groups(ordinary, keys, order, steps).unionByName(sliced)
 
 
@@ -89,36 +90,41 @@ def _scan_whole_groups(
     return rows.drop("_prefix")
 
 
-def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Order, tasks: int) -> DataFrame:
     """Number the rows in order and store them, so that every later pass sees the same cuts.
 
     Ties are broken by a row number, which lets a cut fall inside a run of identical rows. That
     number is stored before it is shuffled on, since a task that reruns could number its rows
-    differently. The number of slices is fixed: identical rows compress to almost nothing, and Spark
+    differently. The number of slices is given: identical rows compress to almost nothing, and Spark
     would merge their slices again if it went by size.
     """
     ranking = [F.asc_nulls_last(part) for part in (*keys, *order, PLACE)]
     return stash(
-        rows.repartitionByRange(shuffle_partitions(rows), *ranking)
+        rows.repartitionByRange(tasks, *ranking)
         .sortWithinPartitions(*ranking)
         .withColumns({SLICE: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()})
     )
 
 
 def _scan_slices(
-    slices: DataFrame, keys: Sequence[str], steps: Sequence[Mapping[str, Measure]]
+    slices: DataFrame, keys: Sequence[str], steps: Sequence[Mapping[str, Measure]], tasks: int
 ) -> DataFrame:
-    rows = _one_task_per_slice(slices)
+    rows = _one_task_per_slice(slices, tasks)
     for step in steps:
         for name, measure in step.items():
-            rows = _with_carry(rows, measure.carries(slices, keys), keys, measure.by, name)
+            rows = _with_carry(rows, measure.carries(slices, keys), keys, measure.by, name, tasks)
         # Until here, each measure's column has held its carry.
         slices = rows = rows.withColumns({n: m.carried(keys, F.col(n)) for n, m in step.items()})
     return rows.drop(SLICE, PLACE)
 
 
 def _with_carry(
-    rows: DataFrame, carries: DataFrame, keys: Sequence[str], by: Sequence[str], name: str
+    rows: DataFrame,
+    carries: DataFrame,
+    keys: Sequence[str],
+    by: Sequence[str],
+    name: str,
+    tasks: int,
 ) -> DataFrame:
     # Boxed in a struct, null keys match each other.
     piece = F.struct(SLICE, *keys, *by).alias("_piece")
@@ -127,16 +133,16 @@ def _with_carry(
     # few unless many narrower groups reach across slices, so they are counted.
     if by:
         carries = stash(carries)
-    if by and carries.count() > _BROADCAST_CARRIES_PER_SLICE * shuffle_partitions(rows):
-        joined = _one_task_per_slice(rows.select("*", piece).join(carries, "_piece", "left"))
+    if by and carries.count() > _BROADCAST_CARRIES_PER_SLICE * tasks:
+        joined = _one_task_per_slice(rows.select("*", piece).join(carries, "_piece", "left"), tasks)
     else:
         joined = rows.select("*", piece).join(F.broadcast(carries), "_piece", "left")
     return joined.drop("_piece")
 
 
-def _one_task_per_slice(slices: DataFrame) -> DataFrame:
+def _one_task_per_slice(slices: DataFrame, tasks: int) -> DataFrame:
     """Hashing would put several slices in one task and leave other tasks idle."""
-    return slices.repartitionById(shuffle_partitions(slices), SLICE)
+    return slices.repartitionById(tasks, SLICE)
 
 
 def group_window(keys: Sequence[str], order: Order, backwards: bool = False) -> WindowSpec:

@@ -240,3 +240,39 @@ def test_bursts_are_counted_in_more_tasks_for_more_rows(small_tasks, spark_at_sc
     stormy = write_tables(tmp_path / "stormy", {"raw_events": rows[:50] + stamped("STORM", 900)})
     result = all_jobs()["timestamp_bursts"](spark_at_scale, stormy)
     assert assert_matches_sql(result, "timestamp_bursts", stormy) == 5
+
+
+@pytest.fixture(scope="module")
+def small_groups(spark):
+    """A session with tasks as small, which also splits keys of a few hundred rows."""
+    session = spark.newSession()
+    session.conf.set(sizes.ROWS_PER_TASK, "250")
+    session.conf.set(skew.MIN_GROUP_ROWS, "50")
+    return session
+
+
+def test_a_storm_of_retries_leaves_the_other_sales_spread_over_their_tasks(small_groups, tmp_path):
+    def sold(store, copies):
+        sale = {
+            "event_type": "customer_fulfillment",
+            "node_id": f"DS_{store}",
+            "product_id": "PROD_002",
+            "session_id": f"SES_{store}",
+            "units_sold": "1",
+        }
+        times = ["2026-01-05 08:00:00", "2026-01-05 08:00:00.4", None, "2026-01-05 09:00:00"]
+        return [{**sale, "event_timestamp": times[n % 4]} for n in range(copies)]
+
+    # Made-up sales: one store sends its own thousands of times, and every other store twice.
+    rows = [row for store in range(STORES) for row in sold(store, 2 if store else 6000)]
+    stormy = write_tables(tmp_path, {"raw_events": rows})
+    assert_spread_and_right(small_groups, "session_duplicates", stormy)
+
+
+@pytest.mark.parametrize("count", [6000, 12_000])
+def test_a_larger_hot_group_is_cut_into_more_slices(small_groups, count):
+    rows = small_groups.range(count).withColumn("node_id", F.lit("DS_1"))
+    scanned = ordered.scan(rows, ["node_id"], ["id"], {"before": ordered.previous("id")})
+    found = scanned.select("id", "before", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row[:2] for row in found) == [(n, n - 1 if n else None) for n in range(count)]
+    assert max(Counter(row.task for row in found).values()) <= 500

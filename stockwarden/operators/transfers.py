@@ -20,6 +20,9 @@ from stockwarden.vocabulary import DELIVERY, SALE, SHELF
 # Hubs dispatch to stores between these clock times, both inclusive.
 DISPATCH_WINDOW = (timedelta(hours=3), timedelta(hours=6))
 
+# A shelf is paired in stretches of this many bands, each of which borrows one band of sales.
+_BANDS_PER_STRETCH = 8
+
 
 def unmatched_transfers(
     events: DataFrame, dispatches: DataFrame, policy: Policy = DEFAULT_POLICY
@@ -59,10 +62,14 @@ def pair_transfers_with_sales(
     A band join would list every pair first. Here time is cut into blocks as long as the band, so
     each band is the tail of one block plus the head of the next. Two running minima, restarted at
     each block, find the best sale of both parts in linear time (van Herk's sliding minimum).
+
+    A busy shelf does not meet in one task: its deliveries are paired in separate stretches of time,
+    and a sale within reach of the next or the previous stretch goes there too.
     """
     reach = timedelta(days=within_days)
     time, is_sale = F.col("event_timestamp"), F.isnotnull("sale")
-    keys = ("node_id", "product")
+    shelf = ("node_id", "product")
+    keys = (*shelf, "stretch")
     no_id = F.isnull("event_id").alias("no_id")
     shelved = events.where(is_type(DELIVERY, SALE) & present(*SHELF))
     shelved = shelved.withColumn("product", canonical_product(policy))
@@ -73,7 +80,10 @@ def pair_transfers_with_sales(
         F.when(is_type(DELIVERY), F.col("event_id")).alias("transfer_event_id"),
         F.when(is_type(SALE), F.struct("arrived_at", time, no_id, "event_id")).alias("sale"),
     )
-    block = F.floor(F.unix_date(event_date()) / (2 * within_days))
+    day, band_days = F.unix_date(event_date()), 2 * within_days
+    block, margin = F.floor(day / band_days), F.when(is_sale, within_days).otherwise(0)
+    ends = (F.floor(end / (_BANDS_PER_STRETCH * band_days)) for end in (day - margin, day + margin))
+    rows = rows.withColumn("stretch", F.explode(F.sequence(*ends)))
 
     def best_of_nearest(block_rank: Column) -> Column:
         return F.when(is_sale, F.struct(block_rank.alias("block"), "sale"))
@@ -82,7 +92,8 @@ def pair_transfers_with_sales(
         sale = F.col(found)["sale"]
         return F.when(sale["event_timestamp"].between(time - reach, time + reach), sale)
 
-    hot = hot_keys(shelved, keys)
+    # Only a hot shelf can have a hot stretch, and shelves are sampled without parsing any time.
+    hot = hot_keys(rows, keys) if hot_keys(shelved, shelf) else []
     at_band_end = [F.when(is_sale, time).otherwise(time + reach), ~is_sale]
     rows = scan(rows, keys, at_band_end, {"head": running_min(best_of_nearest(-block))}, hot=hot)
     at_band_start = [F.when(is_sale, time).otherwise(time - reach), is_sale]

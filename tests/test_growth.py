@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 from collections import Counter
+from datetime import timedelta
 from uuid import uuid4
 
 import pyarrow.parquet as pq
@@ -276,3 +277,24 @@ def test_a_larger_hot_group_is_cut_into_more_slices(small_groups, count):
     found = scanned.select("id", "before", F.spark_partition_id().alias("task")).collect()
     assert sorted(row[:2] for row in found) == [(n, n - 1 if n else None) for n in range(count)]
     assert max(Counter(row.task for row in found).values()) <= 500
+
+
+def test_one_busy_shelf_is_paired_in_many_tasks_and_loses_no_sale(small_tasks, tmp_path):
+    # Made-up deliveries, each with sales at both ends of its reach and just beyond, which take
+    # turns to arrive first.
+    day, beyond = timedelta(days=1), timedelta(days=1, seconds=1)
+    sales = [("customer_fulfillment", offset) for offset in (-beyond, -day, beyond, day)]
+    rows = [
+        {
+            "event_id": f"E{delivery}_{n}",
+            "event_type": kind,
+            "event_timestamp": str(at("2010-01-01 00:00") + delivery * 3.25 * day + offset),
+            "node_id": "DS_1",
+            "product_id": "PROD_002",
+            "arrived_at": at("2030-01-01 00:00") + (delivery + n) % 5 * day,
+        }
+        for delivery in range(STORES)
+        for n, (kind, offset) in enumerate([*sales, ("inbound_transfer", timedelta())])
+    ]
+    busy = write_tables(tmp_path, {"raw_events": rows})
+    assert_spread_and_right(small_tasks, "pair_transfers_with_sales", busy)
